@@ -17,7 +17,6 @@ from tablecare.functions.images import row_image
 from tablecare.operators.joins import with_true_size
 from tablecare.operators.keyed import operation
 from tablecare.operators.reports import labelled, union_all
-from tablecare.operators.skew import find_hot_keys
 from tablecare.operators.windows import Following, Preceding, RunningCount, over_groups
 
 ROW = ("table_name", "row_key")
@@ -59,10 +58,10 @@ def replay_records(records: DataFrame, tables: Mapping[str, DataFrame], image: I
         return labelled(imaged, table_name=name)
 
     # The tables' own rows have no seq, which sorts them before their key's records.
-    starts = union_all(starting_rows(name, table) for name, table in tables.items())
+    starts = with_true_size(union_all(starting_rows(name, table) for name, table in tables.items()))
     states = records.unionByName(starts, allowMissingColumns=True)
     previous = {"previous": Preceding(F.struct("seq", "new_row"))}
-    replayed = over_groups(states, ROW, ["seq"], previous, distinct=True, hot=find_hot_keys(records, ROW))
+    replayed = over_groups(states, ROW, ["seq"], previous, distinct=True, skewed_like=records)
     return replayed.where(F.isnotnull("seq")).select(
         *records.columns,
         operation(F.col("previous.new_row"), F.col("new_row")).alias("op"),
@@ -82,7 +81,7 @@ def row_versions(table: DataFrame, records: DataFrame) -> DataFrame:
     written = records.select("seq", "is_delete", *table.columns)
     states = written.unionByName(table.withColumn("is_delete", F.lit(False)), allowMissingColumns=True)
     measures = {"version": RunningCount(~F.col("is_delete")), "to_seq": Following(F.col("seq"))}
-    history = over_groups(states, [key], ["seq"], measures, distinct=True, hot=find_hot_keys(records, [key]))
+    history = over_groups(states, [key], ["seq"], measures, distinct=True, skewed_like=records)
     return history.where(~F.col("is_delete")).select(
         key,
         "version",

@@ -9,7 +9,6 @@ from tablecare.backup.runs import DIFFERENTIAL, FULL, INCREMENTAL, distinct_runs
 from tablecare.functions.sizes import BYTE_TOTAL
 from tablecare.operators.graphs import REACHES_TOP, follow_chains
 from tablecare.operators.joins import lookup, with_true_size
-from tablecare.operators.skew import find_hot_keys
 from tablecare.operators.windows import RunningCount, over_groups
 
 
@@ -28,8 +27,8 @@ def plan_restores(reports: DataFrame) -> DataFrame:
     follows = (F.col("kind") == INCREMENTAL) & (finish_order() > F.col("base"))
     chosen = anchored.where(is_anchor | follows).select(*runs.columns)
 
-    hot = find_hot_keys(runs, ["db_name"])
-    plan = over_groups(chosen, ["db_name"], ["finished_at", "run_id"], {"step": RunningCount()}, distinct=True, hot=hot)
+    order = ["finished_at", "run_id"]
+    plan = over_groups(chosen, ["db_name"], order, {"step": RunningCount()}, distinct=True, skewed_like=runs)
     return plan.select("db_name", F.col("step").cast("int"), "run_id", "kind", "finished_at", "size_bytes")
 
 

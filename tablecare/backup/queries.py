@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecare.backup import chains, forecasts, reports
+from tablecare.backup import chains, forecasts, reports, schedule
 from tablecare.backup.exports import TableBackups
 from tablecare.backup.runs import FULL
 from tablecare.functions.stamps import utc_now
@@ -58,7 +58,17 @@ def backup_agent_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_backups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of days on which a database missed its nightly backup."""
-    return reports.days_without_backup(_reports(spark, data_dir))
+    return schedule.days_without_backup(_reports(spark, data_dir))
+
+
+def missed_full_backups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the weeks in which a database missed its weekly full backup."""
+    return schedule.weeks_without_full_backup(_reports(spark, data_dir))
+
+
+def database_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how large each database was at its latest full backup."""
+    return reports.database_sizes(_reports(spark, data_dir))
 
 
 def restore_plan(spark: SparkSession, data_dir: str) -> DataFrame:

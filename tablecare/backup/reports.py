@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecare.backup.runs import distinct_runs, failed, finish_order, sized_full_backups, succeeded
 from tablecare.functions.sizes import BYTE_TOTAL, bytes_to_mb, integer_divide, pretty_size
-from tablecare.operators.rewrites import is_true
 from tablecare.operators.windows import RunningCount, over_groups
 
 LOG_SCHEMA = """
@@ -54,8 +53,8 @@ def failure_alerts(reports: DataFrame) -> DataFrame:
 def run_history(reports: DataFrame) -> DataFrame:
     """Each database's runs, numbered from the newest."""
     runs = reports.select("run_id", "db_name", "kind", "status", "size_bytes", "finished_at")
-    newest_first = [F.desc("finished_at"), F.desc("run_id")]
-    numbered = over_groups(runs, ["db_name"], newest_first, {"sort_position": RunningCount()}, distinct=True)
+    position = {"sort_position": RunningCount()}
+    numbered = over_groups(runs, ["db_name"], ["finished_at", "run_id"], position, descending=True, distinct=True)
     size = bytes_to_mb(F.col("size_bytes")).alias("size_mb")
     return numbered.select("run_id", "db_name", "sort_position", "kind", "status", size, "finished_at")
 
@@ -73,8 +72,12 @@ def storage_used(reports: DataFrame) -> DataFrame:
 
 
 def database_sizes(reports: DataFrame) -> DataFrame:
-    """Each database's ``size_bytes``, going by its latest successful full backup."""
-    return sized_full_backups(reports).groupBy("db_name").agg(F.max_by("size_bytes", finish_order()).alias("size_bytes"))
+    """Each database's size, going by its latest successful full backup, and when that was measured."""
+    size = F.max_by("size_bytes", finish_order())
+    per_database = sized_full_backups(reports).groupBy("db_name")
+    return per_database.agg(
+        F.max("finished_at").alias("measured_at"), size.alias("size_bytes"), pretty_size(size).alias("size_text")
+    )
 
 
 def agent_versions(reports: DataFrame) -> DataFrame:
@@ -84,31 +87,3 @@ def agent_versions(reports: DataFrame) -> DataFrame:
     return per_version.agg(
         F.count("*").alias("runs"), F.count_if(failed()).alias("failed"), F.count_distinct("db_name").alias("db_count")
     )
-
-
-def days_without_backup(reports: DataFrame) -> DataFrame:
-    """The stretches of days on which a database had no successful run, with the runs that failed in them.
-
-    A database is watched from its own first run to the last run of any database. Runs are reduced to one row
-    per database and day first, so the windows are bounded by the calendar, and no empty day is ever listed.
-    """
-    dated = reports.withColumn("day", F.to_date("finished_at"))
-    last_watched_day = dated.agg(F.max("day")).scalar()
-    days = dated.groupBy("db_name", "day").agg(
-        F.bool_or(is_true(succeeded())).alias("covered"),
-        F.count_distinct(F.when(failed(), F.col("run_id"))).alias("failed_runs"),
-    )
-
-    # A stretch begins with a covered day, or with the database's first day, and lasts until the next one begins.
-    covered = F.col("covered")
-    stretch = F.count_if(covered).over(Window.partitionBy("db_name").orderBy("day"))
-    per_stretch = days.withColumn("stretch", stretch).groupBy("db_name", "stretch")
-    stretches = per_stretch.agg(
-        F.min("day").alias("begins"),
-        F.min(F.date_add("day", covered.cast("int"))).alias("first_day"),
-        F.sum(F.when(covered, 0).otherwise(F.col("failed_runs"))).alias("failed_runs"),
-    )
-    next_begins = F.lead("begins").over(Window.partitionBy("db_name").orderBy("stretch"))
-    last_day = F.coalesce(F.date_sub(next_begins, 1), last_watched_day)
-    gaps = stretches.withColumn("last_day", last_day).withColumn("missed_days", F.date_diff("last_day", "first_day") + 1)
-    return gaps.where(F.col("missed_days") > 0).select("db_name", "first_day", "last_day", "missed_days", "failed_runs")

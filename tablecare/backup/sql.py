@@ -65,6 +65,23 @@ FROM uncovered u LEFT JOIN {RUNS} r ON r.db_name = u.db_name AND r.finished_at::
 GROUP BY u.db_name, gap
 """
 
+MISSED_FULL_BACKUPS = f"""
+WITH runs AS (SELECT *, date_trunc('week', finished_at)::DATE AS week_start FROM {RUNS}),
+watched AS (
+    SELECT db_name, unnest(range(min(week_start), (SELECT max(week_start) FROM runs), INTERVAL 7 DAY))::DATE AS week_start
+    FROM runs GROUP BY db_name
+)
+SELECT db_name, week_start, count(*) FILTER (status = 'FAILED') AS failed_runs
+FROM watched LEFT JOIN (FROM runs WHERE kind = 'FULL') USING (db_name, week_start)
+GROUP BY ALL HAVING count(*) FILTER (status = 'SUCCEEDED') = 0
+"""
+
+DATABASE_SIZES = f"""
+SELECT db_name, finished_at AS measured_at, size_bytes, {size_text("size_bytes")} AS size_text
+FROM backup_runs WHERE status = 'SUCCEEDED' AND kind = 'FULL' AND size_bytes IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY db_name ORDER BY finished_at DESC, run_id DESC) = 1
+"""
+
 RESTORE_PLAN = f"""
 WITH ordered AS (
     SELECT *, row_number() OVER (PARTITION BY db_name ORDER BY finished_at, run_id) AS place

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablecare.functions.images import row_hashes
 from tablecare.operators.graphs import follow_chains
 from tablecare.operators.joins import lookup
-from tablecare.operators.reports import aggregate_rows, labelled, union_all
+from tablecare.operators.reports import aggregate_rows, labelled, total, union_all
 
 # Each key of the business tables, and the columns that refer to it.
 REFERENCES = {
@@ -96,9 +96,9 @@ def _check_links(key_values: DataFrame, links: Mapping[str, DataFrame]) -> DataF
 
     def figures(rows: Column) -> dict[str, Column]:
         return {
-            "row_count": _sum_if(rows, F.lit(True)),
-            "null_rows": _sum_if(rows, F.isnull("value")),
-            "orphan_rows": _sum_if(rows, is_orphan),
+            "row_count": total(rows),
+            "null_rows": total(F.when(F.isnull("value"), rows)),
+            "orphan_rows": total(F.when(is_orphan, rows)),
             "orphan_keys": F.count_if(is_orphan & (rows > 0)),
         }
 
@@ -114,8 +114,8 @@ def check_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     per_key = rows.groupBy(*keys).agg(F.count("*").alias("rows"), (differ[0] | differ[1]).alias("rows_differ"))
     has_null = F.array_contains(F.array(*[F.isnull(key) for key in keys]), True)
     figures = per_key.agg(
-        _sum_if(F.col("rows"), F.lit(True)).alias("row_count"),
-        _sum_if(F.col("rows"), has_null).alias("null_key_rows"),
+        total("rows").alias("row_count"),
+        total(F.when(has_null, F.col("rows"))).alias("null_key_rows"),
         F.count_if(~has_null & (F.col("rows") > 1)).alias("repeated_keys"),
         F.count_if(~has_null & F.col("rows_differ")).alias("conflicting_keys"),
     )
@@ -136,7 +136,3 @@ def trace_managers(employees: DataFrame) -> DataFrame:
         F.col("last_node").alias("top_employee_id"),
         (F.col("length") - 1).cast("int").alias("depth"),
     )
-
-
-def _sum_if(count: Column, condition: Column) -> Column:
-    return F.coalesce(F.sum(F.when(condition, count)), F.lit(0))

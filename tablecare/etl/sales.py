@@ -17,8 +17,7 @@ from tablecare.sources.stored import StoredTable
 
 def widen_order_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Each line of a known order with its customer, date, product category, and gross and net amounts."""
-    ordered = lookup(lines, orders.select("order_id", "customer_id", "order_date"), ["order_id"], "inner")
-    return lookup(ordered, products.select("product_id", "category_name"), ["product_id"], skewed_like=lines).select(
+    return _with_order_and_category(lines, orders, products).select(
         "order_id",
         "product_id",
         "customer_id",
@@ -61,12 +60,11 @@ def break_down_revenue(
 ) -> DataFrame:
     """Lines, buyers and net revenue per spending tier, standardised country and product category.
 
-    The lines are read once. After they are totalled, an order or a customer has one row per category at most,
-    which bounds the join and the window below and makes each remaining row one buyer.
+    Once the lines are totalled, a customer has one row per category at most. That bounds the join and the window
+    below, which share one shuffle, and makes each remaining row one buyer.
     """
-    categorized = lookup(lines, products.select("product_id", "category_name"), ["product_id"])
-    per_order = line_totals(categorized, "order_id", "category_name").join(orders, "order_id")
-    per_customer = add_up(per_order, "customer_id", "category_name").join(customers, "customer_id")
+    placed = _with_order_and_category(lines, orders, products)
+    per_customer = line_totals(placed, "customer_id", "category_name").join(customers, "customer_id")
     # Lines without a category count toward the tier, so they are dropped only afterwards.
     segmented = per_customer.withColumns(
         {
@@ -82,5 +80,10 @@ def break_down_revenue(
     )
 
 
+def _with_order_and_category(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    ordered = lookup(lines, orders.select("order_id", "customer_id", "order_date"), ["order_id"], "inner")
+    return lookup(ordered, products.select("product_id", "category_name"), ["product_id"], skewed_like=lines)
+
+
 def _with_category(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("category_name"))

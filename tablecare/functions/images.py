@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import ArrayType, StructField, StructType, TimestampNTZType, TimestampType
 
 # Spark's defaults leave out null fields and cut times to milliseconds; an image must give the row back.
 _LOSSLESS_JSON = {
@@ -21,7 +21,7 @@ def row_image(columns: Sequence[str]) -> Column:
     return F.to_json(F.struct(*columns), _LOSSLESS_JSON)
 
 
-def parse_image(image: Column | str, schema: StructType) -> Column:
+def parse_image(image: Column | str, schema: StructType | ArrayType) -> Column:
     """The row in a JSON image. A damaged image fails the job instead of turning into nulls."""
     return F.from_json(image, schema, {**_LOSSLESS_JSON, "mode": "FAILFAST"})
 

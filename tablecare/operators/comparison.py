@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecare.errors import VerificationError
 from tablecare.functions.images import row_hashes
+from tablecare.operators.reports import aggregate_rows, labelled, total, union_all
+
+_ORIGIN = "_origin"
 
 
 def same_columns(source: DataFrame, copy: DataFrame) -> bool:
@@ -19,40 +24,18 @@ def compare_checksums(source: DataFrame, copy: DataFrame) -> DataFrame:
 
     The 128-bit fingerprints of the source's rows are added up and those of the copy's are subtracted.
     """
-    if not same_columns(source, copy):
-        return _row_counts(source, copy).withColumn("verified", F.lit(False))
-    sign = F.when(F.col("in_source"), 1).otherwise(-1)
-    halves = [half.alias(f"hash_{index}") for index, half in enumerate(row_hashes(source.columns))]
-    balances = [_total(F.col(f"hash_{index}").cast("decimal(20,0)") * sign) for index in range(len(halves))]
-    verified = (_total(sign) == 0) & (balances[0] == 0) & (balances[1] == 0)
-    return _both(source, copy, *halves).agg(*_side_counts(), verified.alias("verified"))
 
+    def fingerprints(rows: DataFrame, sign: int) -> DataFrame:
+        return labelled(rows.select(*row_hashes(sorted(rows.columns))).toDF("high", "low"), sign=sign)
 
-def compare_rows(source: DataFrame, copy: DataFrame) -> DataFrame:
-    """One row that also counts the rows which the copy lacks and which it has in excess.
+    def cancels(value: Column) -> Column:
+        return total(value.cast("decimal(20,0)") * F.col("sign")) == 0
 
-    Those counts are null when the columns differ. Equal rows are counted in each task before the shuffle.
-    """
-    agree = same_columns(source, copy)
-    if agree:
-        per_row = _both(source, copy, F.struct(*source.columns).alias("row")).groupBy("row").agg(*_side_counts())
-        surplus = F.col("source_rows") - F.col("restored_rows")
-        counts = per_row.agg(
-            _total(F.col("source_rows")).alias("source_rows"),
-            _total(F.col("restored_rows")).alias("restored_rows"),
-            _total(F.greatest(surplus, F.lit(0))).alias("missing_rows"),
-            _total(F.greatest(-surplus, F.lit(0))).alias("extra_rows"),
-        )
-    else:
-        unknown = F.lit(None).cast("bigint")
-        counts = _row_counts(source, copy).withColumns({"missing_rows": unknown, "extra_rows": unknown})
-    verified = (F.col("missing_rows") + F.col("extra_rows")).eqNullSafe(0)
-    return counts.select(
-        "source_rows",
-        "restored_rows",
-        F.lit(agree).alias("same_columns"),
-        "missing_rows",
-        "extra_rows",
+    verified = F.lit(same_columns(source, copy)) & cancels(F.col("high")) & cancels(F.col("low"))
+    both = fingerprints(source, 1).union(fingerprints(copy, -1))
+    return both.agg(
+        F.count_if(F.col("sign") > 0).alias("source_rows"),
+        F.count_if(F.col("sign") < 0).alias("restored_rows"),
         verified.alias("verified"),
     )
 
@@ -66,18 +49,37 @@ def require_same_rows(source: DataFrame, copy: DataFrame) -> None:
         )
 
 
-def _both(source: DataFrame, copy: DataFrame, *columns: Column) -> DataFrame:
-    from_source = source.select(F.lit(True).alias("in_source"), *columns)
-    return from_source.union(copy.select(F.lit(False), *columns))
-
+def compare_rows(source: DataFrame, copies: Mapping[str, DataFrame]) -> DataFrame:
+    """For each named copy, count exactly the rows that it lacks and those that it has in excess.
 
-def _side_counts() -> list[Column]:
-    return [F.count_if("in_source").alias("source_rows"), F.count_if(~F.col("in_source")).alias("restored_rows")]
-
-
-def _row_counts(source: DataFrame, copy: DataFrame) -> DataFrame:
-    return _both(source, copy).agg(*_side_counts())
-
-
-def _total(value: Column) -> Column:
-    return F.coalesce(F.sum(value), F.lit(0))
+    Both counts are null for a copy with other columns. The source is read once however many copies there are,
+    and equal rows are counted in each task before the one shuffle.
+    """
+    tables = [source, *copies.values()]
+    in_source, *in_copies = [F.col(f"_count_{origin}") for origin in range(len(tables))]
+
+    def figures(copy: DataFrame, in_copy: Column) -> dict[str, Column]:
+        comparable = F.lit(same_columns(source, copy))
+        missing = total(F.greatest(in_source - in_copy, F.lit(0)))
+        extra = total(F.greatest(in_copy - in_source, F.lit(0)))
+        return {
+            "source_rows": total(in_source),
+            "restored_rows": total(in_copy),
+            "same_columns": comparable,
+            "missing_rows": F.when(comparable, missing),
+            "extra_rows": F.when(comparable, extra),
+            "verified": comparable & (missing == 0) & (extra == 0),
+        }
+
+    lines = {name: figures(copy, in_copy) for (name, copy), in_copy in zip(copies.items(), in_copies)}
+    return aggregate_rows(_count_each_row(tables), "copy_name", lines)
+
+
+def _count_each_row(tables: Sequence[DataFrame]) -> DataFrame:
+    """Each distinct row with its count in every table. A table unlike the first adds only blank rows."""
+    source = tables[0]
+    blank = [F.lit(None).cast(field.dataType).alias(field.name) for field in source.schema]
+    alike = [rows if same_columns(source, rows) else rows.select(*blank) for rows in tables]
+    tagged = union_all(rows.withColumn(_ORIGIN, F.lit(origin)) for origin, rows in enumerate(alike))
+    counts = [F.count_if(F.col(_ORIGIN) == origin).alias(f"_count_{origin}") for origin in range(len(tables))]
+    return tagged.groupBy(*source.columns).agg(*counts)

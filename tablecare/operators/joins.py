@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecare.operators.skew import HotKeys, find_hot_keys
+from tablecare.operators.skew import find_hot_keys
 from tablecare.operators.windows import Preceding, over_groups
 from tablecare.sources.working import materialize
 
@@ -70,8 +70,7 @@ def lookup(
 
     if fits_broadcast(dimension):
         return join(rows, F.broadcast(dimension), keys)
-    witness = rows if skewed_like is None else skewed_like
-    hot = find_hot_keys(witness, [key for key in keys if key in witness.columns])
+    hot = find_hot_keys(rows if skewed_like is None else skewed_like, keys)
     if not hot:
         return join(rows, dimension, keys)
 
@@ -89,17 +88,21 @@ def as_of(
     time: str,
     value: str,
     *,
-    distinct: bool = False,
-    hot: HotKeys | None = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Give each row the ``value`` that ``history`` last set for its key at or before its ``time``, or null.
+    """Give each distinct row the ``value`` that ``history`` last set for its key at or before its ``time``.
 
-    Both sides are merged into one sequence per key, so the cost is that of a sort. A join on the keys
-    with a condition on time would pair each row with its key's whole history. ``distinct`` and ``hot`` are as
-    in ``over_groups``.
+    Both sides are merged into one sequence per key, so the cost is that of a sort. A join on the keys with a
+    condition on time would pair each row with its key's whole history. ``skewed_like`` stands in for ``rows``
+    as it does in ``lookup``, and needs the ``time`` column too.
     """
     settings = history.select(*keys, time, F.col(value).alias("_setting"), F.lit(False).alias("_asks"))
     merged = rows.withColumn("_asks", F.lit(True)).unionByName(settings, allowMissingColumns=True)
+    if skewed_like is not None:
+        shared = [name for name in (*keys, time) if name in skewed_like.columns]
+        skewed_like = skewed_like.select(*shared).unionByName(history.select(*shared))
+
+    order = [time, "_asks", *rows.drop(time, *keys).columns]
     last_set = {value: Preceding(F.col("_setting"))}
-    answered = over_groups(merged, keys, [time, "_asks"], last_set, distinct=distinct, hot=hot)
+    answered = over_groups(merged, keys, order, last_set, distinct=True, skewed_like=skewed_like)
     return answered.where("_asks").drop("_asks", "_setting")

@@ -10,38 +10,29 @@ from pyspark.sql import functions as F
 
 from tablecare.session import shared_folder
 
-SLICE = "_slice"
-POSITION = "_position"
-
 # monotonically_increasing_id() keeps a row's index within its partition in this many low bits.
-_POSITION_BITS = 33
-
-Order = Sequence[Column | str]
+_INDEX_BITS = 33
 
 
-def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
-    """Sort rows into consecutive slices and add each row's ``SLICE`` and its ``POSITION`` there, both from 0.
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
+    """Add the column ``name``, which numbers all rows in ``order`` without gaps.
 
-    The result is checkpointed, because Spark draws new slice boundaries each time it plans a sort.
+    After a distributed sort, a row's number is its index in its partition plus the sizes of the partitions
+    before it; only those sizes are collected. The result stays sorted, so writing it gives files that are in
+    order by name.
     """
+    index = F.monotonically_increasing_id().bitwiseAND(2**_INDEX_BITS - 1)
+    placed = rows.orderBy(*order).withColumns({"_partition": F.spark_partition_id(), "_index": index})
+    # Spark draws new partition boundaries each time it plans a sort, so this one must be kept.
     shared_folder(rows.sparkSession)
-    position = F.monotonically_increasing_id().bitwiseAND(2**_POSITION_BITS - 1)
-    return rows.orderBy(*order).withColumns({SLICE: F.spark_partition_id(), POSITION: position}).checkpoint()
-
+    placed = placed.checkpoint()
 
-def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
-    """Add the column ``name``, which numbers all rows in ``order`` without gaps.
-
-    A row's number is its position in its slice plus the sizes of the slices before it; only those sizes are
-    collected. The result stays sorted, so writing it gives files that are in order by name.
-    """
-    slices = sorted_slices(rows, order)
-    sizes = dict(slices.groupBy(SLICE).count().collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    first_of_slice = F.lit(list(firsts)).cast("array<bigint>")[F.col(SLICE)]
-    return slices.withColumn(name, first_of_slice + F.col(POSITION)).drop(SLICE, POSITION)
+    sizes = dict(placed.groupBy("_partition").count().collect())
+    firsts = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=start)
+    first_of_partition = F.lit(list(firsts)).cast("array<bigint>")[F.col("_partition")]
+    return placed.withColumn(name, first_of_partition + F.col("_index")).drop("_partition", "_index")
 
 
-def top_rows(rows: DataFrame, order: Order, count: int, name: str = "place") -> DataFrame:
+def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, name: str = "place") -> DataFrame:
     """The first ``count`` rows in ``order``, numbered from 1. Each task passes on only its own first rows."""
     return rows.orderBy(*order).limit(count).withColumn(name, F.row_number().over(Window.orderBy(*order)))

@@ -14,6 +14,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda whole, part: whole.unionByName(part), parts)
 
 
+def total(value: Column | str) -> Column:
+    """The sum of the non-null values, which is 0 rather than null when there are none."""
+    return F.coalesce(F.sum(value), F.lit(0))
+
+
 def aggregate_rows(rows: DataFrame, label: str, lines: Mapping[str, Mapping[str, Column]]) -> DataFrame:
     """Compute many aggregates in one scan and lay them out as rows, also when there is no input.
 

@@ -1,4 +1,8 @@
-"""Finding the keys that hold more rows than one task should get."""
+"""Finding the keys that hold more rows than one task should get, and places at which to cut their rows.
+
+What is found here only decides how operators spread their work. They process every row, and give the same
+result whichever keys count as hot and wherever the cuts fall.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
+from tablecare.functions.images import parse_image, row_image
 from tablecare.session import task_count
 
 HOT_ROWS_SETTING = "spark.tablecare.hotKeyRows"
@@ -18,21 +23,17 @@ _DEFAULT_HOT_ROWS = 50_000
 # How often the smallest hot key is expected to show up in the sample.
 _SIGHTINGS = 100
 
-# Hot keys are cut into parts well below a task's share, so that a few parts may meet in one task.
-_PARTS_PER_TASK = 8
-
-
-def _key_hash(key: StructType) -> Column:
-    # Equal values hash alike only when their types are equal too.
-    return F.xxhash64(*[F.col(field.name).try_cast(field.dataType) for field in key])
+# Hot keys are cut into parts well below a task's share, so that several parts may meet in one task.
+_PARTS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of a key, by their hash, each with the number of parts to cut its rows into."""
+    """The hot values of a key. ``parts`` maps each one's hash to a number of parts of about ``part_rows`` rows."""
 
     key: StructType
     parts: Mapping[int, int]
+    part_rows: float
 
     def __bool__(self) -> bool:
         return bool(self.parts)
@@ -47,22 +48,65 @@ class HotKeys:
         return F.when(self.is_hot(), counts[_key_hash(self.key)]).otherwise(1)
 
 
+@dataclass(frozen=True, eq=False)
+class Cuts:
+    """Places at which the hot keys' sorted rows are cut into consecutive parts.
+
+    ``place`` is a row's key hash and order as a struct, and ``images`` are the cuts' places as JSON, in order.
+    """
+
+    hot: HotKeys
+    place: Column
+    images: Sequence[str]
+
+    @property
+    def has_ties(self) -> bool:
+        """Whether very many rows share one place, where no cut can separate them."""
+        return len(set(self.images)) < len(self.images)
+
+    def with_part(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column that counts, by binary search, the cuts before each hot row. It is 0 for all other rows."""
+        placed = rows.withColumn("_place", F.when(self.hot.is_hot(), self.place))
+        cuts = parse_image(F.lit(f"[{','.join(self.images)}]"), ArrayType(placed.schema["_place"].dataType))
+        strides = F.lit([2**power for power in range(len(self.images).bit_length(), -1, -1)])
+
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(F.get(cuts, passed + stride - 1) < F.col("_place"), passed + stride).otherwise(passed)
+
+        part = F.when(F.isnull("_place"), 0).otherwise(F.aggregate(strides, F.lit(0), advance))
+        return placed.withColumn(name, part).drop("_place")
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys with at least ``spark.tablecare.hotKeyRows`` rows and half of a task's fair share.
 
-    Only the key columns are read, and only a sample of them is shuffled. The answer merely decides how
-    operators spread their work: they process every row, and give the same result whichever keys count as hot.
-    At most twice as many keys as there are tasks can reach that share, which bounds what is collected.
+    Only those of ``keys`` that ``rows`` has are read, and only a sample of them is shuffled. At most twice as
+    many keys as there are tasks can reach that share, which bounds what is collected.
     """
     spark = rows.sparkSession
     tasks = task_count(spark)
     hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
     fraction = min(1.0, _SIGHTINGS / hot_rows)
-    key = rows.select(*keys).schema
+    key = StructType([rows.schema[name] for name in keys if name in rows.columns])
 
     sample = rows.select(_key_hash(key).alias("key_hash")).sample(fraction, seed=0)
-    frequent = sample.rollup("key_hash").count().where(F.col("count") >= round(fraction * hot_rows))
+    frequent = sample.rollup("key_hash").count().where(F.col("count") >= min(hot_rows, _SIGHTINGS))
     counts = dict(frequent.orderBy(F.desc("count"), "key_hash").limit(2 * tasks + 1).collect())
     fair_share = counts.pop(None, 0) / tasks
-    hot = {value: count for value, count in counts.items() if count >= fair_share / 2}
-    return HotKeys(key, {value: math.ceil(_PARTS_PER_TASK * count / fair_share) for value, count in hot.items()})
+    part_size = fair_share / _PARTS_PER_TASK
+    parts = {value: math.ceil(count / part_size) for value, count in counts.items() if count >= fair_share / 2}
+    return HotKeys(key, parts, part_size / fraction)
+
+
+def find_cuts(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Cuts:
+    """Cut the hot keys' rows, sorted by ``order``, at about one randomly drawn row per part."""
+    place = [_key_hash(hot.key).alias("_key_hash"), *map(F.col, order)]
+    drawn = rows.where(hot.is_hot()).select(*place).sample(min(1.0, 1 / hot.part_rows), seed=0)
+    in_order = drawn.orderBy(*drawn.columns).limit(2 * sum(hot.parts.values()))
+    images = [image for (image,) in in_order.select(row_image(drawn.columns)).collect()]
+    return Cuts(hot, F.struct(*place), images)
+
+
+def _key_hash(key: StructType) -> Column:
+    # Equal values hash alike only when their types are equal too.
+    return F.xxhash64(*[F.col(field.name).try_cast(field.dataType) for field in key])

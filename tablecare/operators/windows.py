@@ -1,136 +1,171 @@
 """Window functions over groups that may be too large for one task.
 
-Ordinary groups get an ordinary window. The rows of hot groups are sorted into slices, the window runs over
-each slice, and a second window over one summary row per slice supplies what lies beyond the slice's ends.
+Without hot keys this is an ordinary window. With them, each hot group is cut into consecutive parts and the
+window runs over each part. A second window, over one summary row per part, supplies what lies beyond a part's
+ends. Either way the rows themselves are shuffled once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tablecare.operators.ordering import POSITION, SLICE, Order, sorted_slices
-from tablecare.operators.skew import HotKeys, find_hot_keys
+from tablecare.operators.skew import find_cuts, find_hot_keys
 
+_PIECE = "_piece"
 
-class Measure(Protocol):
-    """A window function whose value can be put together from slices."""
 
-    def over(self, rows: WindowSpec, beyond: Column) -> Column:
-        """The value for a row, given what the other slices contribute (null for nothing)."""
+@dataclass(frozen=True)
+class RowOrder:
+    """The order of the rows within a group. With ``distinct``, rows that tie are copies and count once."""
+
+    columns: Sequence[str]
+    descending: bool
+    distinct: bool
+
+    def sort_keys(self, *columns: str) -> list[Column]:
+        """Columns to sort by, in this order's direction."""
+        return [F.desc(name) if self.descending else F.asc(name) for name in columns]
+
+    def first(self, value: Column) -> Column:
+        """The aggregate that picks the first non-null value."""
+        return (F.max_by if self.descending else F.min_by)(value, self._place_if(value.isNotNull()))
+
+    def last(self, value: Column) -> Column:
+        """The aggregate that picks the last non-null value."""
+        return (F.min_by if self.descending else F.max_by)(value, self._place_if(value.isNotNull()))
+
+    def count(self, condition: Column) -> Column:
+        """The aggregate that counts the rows which meet a condition."""
+        return F.count_distinct(self._place_if(condition)) if self.distinct else F.count_if(condition)
+
+    def _place_if(self, condition: Column) -> Column:
+        return F.when(condition, F.struct(*self.columns))
+
 
-    def summary(self) -> Column:
-        """The aggregate of one slice that the other slices need."""
+class Measure(Protocol):
+    """A window function whose value can be put together from the parts of a group."""
+
+    def over(self, rows: WindowSpec) -> Column:
+        """A row's value within its part."""
 
-    def beyond(self, summary: Column, slices: WindowSpec) -> Column:
-        """What the summaries of the other slices contribute to a slice."""
+    def summary(self, order: RowOrder) -> Column:
+        """The aggregate of a part that the other parts need."""
 
+    def beyond(self, summary: Column, parts: WindowSpec) -> Column:
+        """What the summaries of the other parts contribute to a part."""
 
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+    def combine(self, within: Column, beyond: Column) -> Column:
+        """A row's value in its whole group. ``beyond`` is null if no other part contributes."""
+        return F.coalesce(within, beyond)
 
 
 @dataclass(frozen=True, eq=False)
-class Preceding:
+class Preceding(Measure):
     """The nearest non-null value among the group's earlier rows."""
 
     value: Column
 
-    def over(self, rows: WindowSpec, beyond: Column) -> Column:
-        return F.coalesce(F.last(self.value, ignorenulls=True).over(_earlier(rows)), beyond)
+    def over(self, rows: WindowSpec) -> Column:
+        return F.last(self.value, ignorenulls=True).over(rows.rowsBetween(Window.unboundedPreceding, -1))
 
-    def summary(self) -> Column:
-        return F.max_by(self.value, F.when(self.value.isNotNull(), F.col(POSITION)))
+    def summary(self, order: RowOrder) -> Column:
+        return order.last(self.value)
 
-    def beyond(self, summary: Column, slices: WindowSpec) -> Column:
-        return F.last(summary, ignorenulls=True).over(_earlier(slices))
+    def beyond(self, summary: Column, parts: WindowSpec) -> Column:
+        return Preceding(summary).over(parts)
 
 
 @dataclass(frozen=True, eq=False)
-class Following:
+class Following(Measure):
     """The value in the group's next row. It may be null only in the group's first row."""
 
     value: Column
 
-    def over(self, rows: WindowSpec, beyond: Column) -> Column:
-        return F.coalesce(F.lead(self.value).over(rows), beyond)
+    def over(self, rows: WindowSpec) -> Column:
+        return F.lead(self.value).over(rows)
 
-    def summary(self) -> Column:
-        return F.min_by(self.value, POSITION)
+    def summary(self, order: RowOrder) -> Column:
+        return order.first(self.value)
 
-    def beyond(self, summary: Column, slices: WindowSpec) -> Column:
-        return F.lead(summary).over(slices)
+    def beyond(self, summary: Column, parts: WindowSpec) -> Column:
+        return Following(summary).over(parts)
 
 
 @dataclass(frozen=True, eq=False)
-class RunningCount:
+class RunningCount(Measure):
     """The number of the group's rows so far that meet a condition; without one, the row's number."""
 
-    condition: Column | None = None
+    condition: Column | bool = True
 
-    def over(self, rows: WindowSpec, beyond: Column) -> Column:
-        so_far = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return self.summary().over(so_far) + F.coalesce(beyond, F.lit(0))
+    def over(self, rows: WindowSpec) -> Column:
+        return F.count_if(F.lit(self.condition)).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
-    def summary(self) -> Column:
-        return F.count("*") if self.condition is None else F.count_if(self.condition)
+    def summary(self, order: RowOrder) -> Column:
+        return order.count(F.lit(self.condition))
 
-    def beyond(self, summary: Column, slices: WindowSpec) -> Column:
-        return F.sum(summary).over(_earlier(slices))
+    def beyond(self, summary: Column, parts: WindowSpec) -> Column:
+        return F.sum(summary).over(parts.rowsBetween(Window.unboundedPreceding, -1))
+
+    def combine(self, within: Column, beyond: Column) -> Column:
+        return within + F.coalesce(beyond, F.lit(0))
 
 
 def over_groups(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Order,
+    order_by: Sequence[str],
     measures: Mapping[str, Measure],
     *,
+    descending: bool = False,
     distinct: bool = False,
-    hot: HotKeys | None = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add one column per measure, computed over the rows with equal ``keys`` in ``order``.
+    """Add one column per measure, computed over the rows with equal ``keys`` in the order of ``order_by``.
+
+    ``distinct`` says that rows with equal keys and order are copies, and keeps one of each. That takes no
+    shuffle of its own unless one row has a great many copies.
 
-    ``distinct`` says that rows with equal keys and order are copies, and keeps one of each without a shuffle
-    of its own. ``hot`` saves looking for hot keys in ``rows``; it may cover only some of the key columns.
+    When ``rows`` are costly to compute, ``skewed_like`` names a plain table in which to look for hot keys. It
+    needs some of the key columns and the first of ``order_by``.
     """
-    hot = find_hot_keys(rows, keys) if hot is None else hot
+    order = RowOrder(order_by, descending, distinct)
+    witness = rows if skewed_like is None else skewed_like
+    hot = find_hot_keys(witness, keys)
     if not hot:
-        return _over_whole_groups(rows, keys, order, measures, distinct)
-    hot_rows = rows.where(hot.is_hot())
-    sliced = _over_slices(hot_rows.distinct() if distinct else hot_rows, keys, order, measures)
-    return _over_whole_groups(rows.where(~hot.is_hot()), keys, order, measures, distinct).unionByName(sliced)
+        return _measure(rows, keys, order, measures)
+
+    cuts = find_cuts(witness, hot, list(takewhile(lambda name: name in witness.columns, order_by)))
+    if distinct and cuts.has_ties:
+        rows = rows.distinct()
+    # A struct is equal to itself even with nulls inside, so the join below can reuse the window's shuffle.
+    pieces = cuts.with_part(rows, "_part").withColumn(_PIECE, F.struct(*keys, "_part")).drop("_part")
+    within = _measure(pieces.drop(*keys), [_PIECE], order, measures)
+    joined = within.join(_contributions(pieces.where(hot.is_hot()), keys, order, measures), _PIECE, "left")
+
+    unpacked = {key: F.col(_PIECE)[key] for key in keys}
+    combined = {name: measure.combine(F.col(name), F.col("_beyond")[name]) for name, measure in measures.items()}
+    return joined.withColumns({**unpacked, **combined}).select(*rows.columns, *measures)
+
+
+def _measure(rows: DataFrame, keys: Sequence[str], order: RowOrder, measures: Mapping[str, Measure]) -> DataFrame:
+    group = Window.partitionBy(*keys).orderBy(*order.sort_keys(*order.columns))
+    if order.distinct:
+        is_first_copy = F.row_number().over(group) == F.rank().over(group)
+        rows = rows.withColumn("_is_first_copy", is_first_copy).where("_is_first_copy").drop("_is_first_copy")
+    return rows.withColumns({name: measure.over(group) for name, measure in measures.items()})
 
 
-def _over_whole_groups(
-    rows: DataFrame, keys: Sequence[str], order: Order, measures: Mapping[str, Measure], distinct: bool
+def _contributions(
+    pieces: DataFrame, keys: Sequence[str], order: RowOrder, measures: Mapping[str, Measure]
 ) -> DataFrame:
-    group = Window.partitionBy(*keys).orderBy(*order)
-    if distinct:
-        first_copy = F.row_number().over(group) == F.rank().over(group)
-        rows = rows.withColumn("_first_copy", first_copy).where("_first_copy").drop("_first_copy")
-    return rows.withColumns({name: measure.over(group, F.lit(None)) for name, measure in measures.items()})
-
-
-def _over_slices(rows: DataFrame, keys: Sequence[str], order: Order, measures: Mapping[str, Measure]) -> DataFrame:
-    slices = sorted_slices(rows, [*keys, *order])
-    piece = F.struct(*keys, SLICE).alias("_piece")
-    beyond = {name: f"_beyond_{name}" for name in measures}
-
-    group = Window.partitionBy(*keys)
-    summaries = slices.groupBy(*keys, SLICE).agg(*[measure.summary().alias(name) for name, measure in measures.items()])
-    contributions = summaries.select(
-        piece,
-        (F.count("*").over(group) > 1).alias("_is_cut"),
-        *[measure.beyond(F.col(name), group.orderBy(SLICE)).alias(beyond[name]) for name, measure in measures.items()],
-    )
-    # Only a slice's first and last group can be cut, so this has at most two rows per slice.
-    cut_pieces = F.broadcast(contributions.where("_is_cut").drop("_is_cut"))
-
-    within_piece = Window.partitionBy(*keys, SLICE).orderBy(POSITION)
-    values = {name: measure.over(within_piece, F.col(beyond[name])) for name, measure in measures.items()}
-    measured = slices.select("*", piece).join(cut_pieces, "_piece", "left").withColumns(values)
-    return measured.drop("_piece", SLICE, POSITION, *beyond.values())
+    """For each part of a hot group, the struct ``_beyond`` with what the group's other parts add to each measure."""
+    summaries = pieces.groupBy(_PIECE).agg(*[measure.summary(order).alias(name) for name, measure in measures.items()])
+    parts = Window.partitionBy(*[F.col(_PIECE)[key] for key in keys]).orderBy(*order.sort_keys(f"{_PIECE}._part"))
+    beyond = [measure.beyond(F.col(name), parts).alias(name) for name, measure in measures.items()]
+    return summaries.select(_PIECE, F.struct(*beyond).alias("_beyond"))

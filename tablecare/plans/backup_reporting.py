@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablecare.backup import reports
 from tablecare.backup.runs import failed, succeeded
 from tablecare.functions.sizes import BYTE_TOTAL, pretty_size
-from tablecare.operators.reports import metrics
+from tablecare.operators.reports import metrics, total
 from tablecare.session import run_together
 from tablecare.sources.inputs import InputFolder
 from tablecare.sources.schemas import conform
@@ -29,5 +29,5 @@ def run_backup_reporting(spark: SparkSession, data_dir: str, output_dir: str | N
     )
 
     runs = metrics(log, total_runs=F.count("*"), succeeded_runs=F.count_if(succeeded()), failed_runs=F.count_if(failed()))
-    total_size = F.coalesce(F.sum(F.col("size_bytes").cast(BYTE_TOTAL)), F.lit(0))
+    total_size = total(F.col("size_bytes").cast(BYTE_TOTAL))
     return runs.unionByName(metrics(reports.database_sizes(run_reports), database_size=pretty_size(total_size)))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecare.etl import cleaning, countries, quality, sales, segments
-from tablecare.operators.reports import labelled, metrics, union_all
+from tablecare.operators.reports import labelled, metrics, total, union_all
 from tablecare.session import run_together
 from tablecare.sources.inputs import InputFolder
 from tablecare.sources.stored import OutputFolder, StoredTable
@@ -60,8 +60,7 @@ class Loader:
         return self._describe("customer_segments", "order_count").union(self._describe("product_sales", "units_sold"))
 
     def _describe(self, name: str, measure: str) -> DataFrame:
-        total = F.coalesce(F.sum(measure), F.lit(0)).alias("total")
-        figures = self.output[name].read().agg(F.count("*").alias("row_count"), total)
+        figures = self.output[name].read().agg(F.count("*").alias("row_count"), total(measure).alias("total"))
         return labelled(figures, table_name=name, outcome=self.outcomes[name])
 
     def _keep_or_build(self, name: str, build: Callable[[StoredTable], DataFrame]) -> DataFrame:

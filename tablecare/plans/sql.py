@@ -1,7 +1,7 @@
 """What the whole jobs report, stated plainly in DuckDB's SQL. The tests compare the two."""
 
 from tablecare.audit.sql import COLUMNS, replayed, table_after
-from tablecare.backup.sql import RUNS, size_text
+from tablecare.backup.sql import DATABASE_SIZES, RUNS, size_text
 from tablecare.etl.sql import CLEAN_CUSTOMERS, CUSTOMER_SEGMENTS, QUALITY_ISSUES
 from tablecare.security.sql import PROTECTED_COLUMNS
 from tablecare.tuning.sql import CUSTOMER_RENTALS, TOP_PAYERS, TOP_RENTERS
@@ -70,12 +70,8 @@ FROM catalog_columns c GROUP BY db_name
 """
 
 BACKUP_REPORT = f"""
-WITH latest_full AS (
-    FROM {RUNS} WHERE status = 'SUCCEEDED' AND kind = 'FULL' AND size_bytes IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY db_name ORDER BY finished_at DESC, run_id DESC) = 1
-)
 SELECT 'total_runs' AS metric, count(*)::VARCHAR AS value FROM {RUNS}
 UNION ALL SELECT 'succeeded_runs', count(*)::VARCHAR FROM {RUNS} WHERE status = 'SUCCEEDED'
 UNION ALL SELECT 'failed_runs', count(*)::VARCHAR FROM {RUNS} WHERE status = 'FAILED'
-UNION ALL SELECT 'database_size', {size_text("coalesce(sum(size_bytes), 0)")} FROM latest_full
+UNION ALL SELECT 'database_size', {size_text("coalesce(sum(size_bytes), 0)")} FROM ({DATABASE_SIZES})
 """

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tablecare.operators.joins import as_of, lookup, with_true_size
 from tablecare.operators.rewrites import is_true
-from tablecare.operators.skew import find_hot_keys
 from tablecare.security.rights import EVERYONE, PRIVILEGES, RIGHT, in_force, membership_changes, right_changes
 from tablecare.sources.working import materialize
 
@@ -39,15 +38,13 @@ def judge_requests(statements: DataFrame, catalog: DataFrame) -> DataFrame:
     ever_granted = rights.where("granted").select(*RIGHT).distinct()
     routes = materialize(lookup(_routes(statements), ever_granted, RIGHT, "left_semi"))
 
-    # Any hot membership or right lies in a hot database.
-    hot = find_hot_keys(statements, ["db_name"])
     tries = lookup(requests, routes, _NEED)
     for history, keys, answer in (
         (memberships, ("db_name", "user_name", "grantee"), "holds_role"),
         (rights, RIGHT, "has_right"),
     ):
         history = history.withColumnRenamed("granted", answer)
-        tries = as_of(tries, history, keys, "statement_id", answer, distinct=True, hot=hot)
+        tries = as_of(tries, history, keys, "statement_id", answer, skewed_like=requests)
 
     succeeds = is_true(F.col("has_right") & (F.col("holds_role") | ~F.col("needs_role")))
     verdicts = tries.groupBy("statement_id", *_NEED).agg(F.bool_or(succeeds).alias("allowed"))

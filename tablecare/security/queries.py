@@ -44,6 +44,11 @@ def encrypt_emails(
     return encryption.decrypt_column(shown, "email", secret, into="decrypted_email")
 
 
+def role_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each database's users and roles, whether they log in, and their memberships."""
+    return rights.list_names(InputFolder(spark, data_dir)["statement_log"])
+
+
 def grant_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List who has been granted what on the sensitive tables, with wildcards expanded and revokes applied."""
     return rights.report_grants(rights.in_force(rights.right_changes(*_log_and_catalog(spark, data_dir))))

@@ -52,7 +52,7 @@ def _expand_wildcards(wildcards: DataFrame, catalog: DataFrame) -> DataFrame:
     public_table = F.when(in_public_schema(), F.col("table_name")).alias("table_name")
     listed = materialize(catalog.select("db_name", "taken_at", public_table).distinct())
     snapshots = listed.select("db_name", "taken_at", F.col("taken_at").alias("logged_at")).distinct()
-    dated = as_of(wildcards.drop("table_name").distinct(), snapshots, ["db_name"], "logged_at", "taken_at")
+    dated = as_of(wildcards.drop("table_name"), snapshots, ["db_name"], "logged_at", "taken_at")
     return lookup(dated, listed.where(F.isnotnull("table_name")), SNAPSHOT, "inner").drop("taken_at")
 
 
@@ -91,6 +91,27 @@ def spread_to_members(rights: DataFrame, memberships: DataFrame) -> DataFrame:
     return privileges.agg(F.bool_or("direct").alias("direct"), F.count_if(~F.col("direct")).alias("via_roles"))
 
 
+def list_names(statements: DataFrame) -> DataFrame:
+    """Each database's users and roles other than the built-in ones.
+
+    ``logs_in`` tells whether the name ever sent a statement. ``members`` and ``roles`` count the memberships in
+    force in which it is the role and the member.
+    """
+    mentions = statements.select(
+        "db_name",
+        F.col("user_name").alias("sender"),
+        F.when(F.col("command").isin("GRANT", "GRANT ROLE"), F.col("grantee")).alias("grantee"),
+        F.when(F.col("command") == "GRANT ROLE", F.col("object_name")).alias("given_role"),
+    ).unpivot("db_name", None, "part", "name")
+    sides = in_force(membership_changes(statements)).unpivot("db_name", ["member", "role_name"], "part", "name")
+    names = mentions.unionByName(sides).where(~F.col("name").isin(*BUILT_IN_GRANTEES))
+    return names.groupBy("db_name", "name").agg(
+        F.bool_or(F.col("part") == "sender").alias("logs_in"),
+        F.count_if(F.col("part") == "role_name").alias("members"),
+        F.count_if(F.col("part") == "member").alias("roles"),
+    )
+
+
 def close_over_roles(memberships: DataFrame) -> DataFrame:
     """Every role that a member reaches through roles of roles, with the ``hops`` of the shortest chain."""
     as_edge = {"db_name": "graph", "member": "source", "role_name": "target"}

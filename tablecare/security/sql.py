@@ -54,6 +54,18 @@ per_privilege AS (
     SELECT db_name, member, role_name FROM role_changes GROUP BY ALL HAVING arg_max(granted, statement_id)
 )"""
 
+ROLE_INVENTORY = f"""
+WITH {_RIGHTS}, names AS (
+    SELECT db_name, user_name AS name FROM statements
+    UNION SELECT db_name, grantee FROM statements WHERE command IN ('GRANT', 'GRANT ROLE')
+    UNION SELECT db_name, object_name FROM statements WHERE command = 'GRANT ROLE'
+)
+SELECT db_name, name, EXISTS (FROM statements s WHERE s.db_name = n.db_name AND user_name = name) AS logs_in,
+       (SELECT count(*) FROM memberships m WHERE m.db_name = n.db_name AND role_name = name) AS members,
+       (SELECT count(*) FROM memberships m WHERE m.db_name = n.db_name AND member = name) AS roles
+FROM names n WHERE name NOT IN ('postgres', 'PUBLIC')
+"""
+
 GRANT_REPORT = f"""
 WITH {_RIGHTS}
 SELECT * FROM rights WHERE table_name IN ('customer', 'payment', 'rental') AND grantee NOT IN ('postgres', 'PUBLIC')

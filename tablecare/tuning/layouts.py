@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecare.operators.joins import estimated_bytes
+from tablecare.operators.reports import total
 from tablecare.operators.skew import find_hot_keys
 from tablecare.sources.stored import REPLACE, StoredTable, Write
 
@@ -36,6 +37,25 @@ def cluster_table(
     return table.replace(rows.repartitionByRange(*order).sortWithinPartitions(*order), options=options, check=check)
 
 
+def measure_skipping(rows: DataFrame, key: str) -> DataFrame:
+    """One row that tells how well the files under ``rows`` serve lookups by an integer key.
+
+    ``scanned_share`` is the share of all rows that lie in files which a lookup cannot skip by their least and
+    greatest key, on average over all values in the key's range. It is 1 for a table in no particular order.
+    """
+    value = F.col(key).cast("decimal(20,0)")
+    per_file = rows.groupBy("_metadata.file_path").agg(
+        F.count("*").alias("rows"), F.min(value).alias("least"), F.max(value).alias("greatest")
+    )
+    rows_scanned = F.sum(F.col("rows") * (F.col("greatest") - F.col("least") + 1).cast("double"))
+    lookups = (F.max("greatest") - F.min("least") + 1).cast("double")
+    return per_file.agg(
+        F.count("*").alias("files"),
+        total("rows").alias("row_count"),
+        (rows_scanned / lookups / F.sum("rows")).alias("scanned_share"),
+    )
+
+
 def bucket_count(*tables: DataFrame) -> int:
     """A number of buckets that suits the largest table and keeps every core busy; a power of two."""
     cores = tables[0].sparkSession.sparkContext.defaultParallelism

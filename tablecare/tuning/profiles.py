@@ -1,4 +1,4 @@
-"""How large tables are and how their values are spread. Each profile is one scan that shuffles only summaries."""
+"""How large tables are, how much they are used, and how their values are spread. Each profile takes one scan."""
 
 from __future__ import annotations
 
@@ -38,6 +38,18 @@ def measure_tables(tables: Mapping[str, DataFrame], paths: Mapping[str, str]) ->
     )
 
 
+def count_table_use(statements: DataFrame) -> DataFrame:
+    """The reads and writes that each table name gets, and from how many databases, by the statement log."""
+    command = F.col("command")
+    requests = statements.where(command.isin("SELECT", "INSERT", "UPDATE", "DELETE") & F.isnotnull("object_name"))
+    uses = requests.select("statement_id", "db_name", "object_name", (command == "SELECT").alias("is_read")).distinct()
+    return uses.groupBy(F.col("object_name").alias("table_name")).agg(
+        F.count_if("is_read").alias("reads"),
+        F.count_if(~F.col("is_read")).alias("writes"),
+        F.count_distinct("db_name").alias("db_count"),
+    )
+
+
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Each column's position and type, the table's rows, and the column's nulls."""
     lines = {

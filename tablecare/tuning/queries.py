@@ -10,13 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecare.operators.ordering import number_rows
+from tablecare.operators.ordering import number_rows, top_rows
 from tablecare.operators.reports import labelled, union_all
 from tablecare.session import run_together
 from tablecare.sources.inputs import BUSINESS_TABLES, InputFolder
 from tablecare.sources.stored import OutputFolder
 from tablecare.tuning import customers, profiles
-from tablecare.tuning.layouts import BucketedCopy, bucket_count
+from tablecare.tuning.layouts import BucketedCopy, bucket_count, measure_skipping
 
 # The large tables, and the columns on which they are joined or looked up.
 JOIN_KEYS = {
@@ -34,6 +34,12 @@ def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.measure_tables(tables.by_name(*BUSINESS_TABLES), paths)
 
 
+def busiest_tables(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """Find the tables that are read most often over all databases, and so gain most from tuning."""
+    use = profiles.count_table_use(InputFolder(spark, data_dir)["statement_log"])
+    return top_rows(use, [F.desc("reads"), "table_name"], count)
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every column that the business tables' files have, with its position, type, rows and nulls."""
     tables = InputFolder(spark, data_dir)
@@ -83,6 +89,14 @@ def customer_rentals(
     return customers.rentals_of(customers.cluster_rentals(InputFolder(spark, data_dir)["rentals"], table), customer_id)
 
 
+def lookup_skipping(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Measure the share of rentals that a lookup by customer must scan, before and after reorganising them."""
+    rentals = InputFolder(spark, data_dir)["rentals"]
+    clustered = customers.cluster_rentals(rentals, OutputFolder(spark, output_dir)["rentals_by_customer"])
+    layouts = {"original": rentals, "clustered": clustered}
+    return union_all(labelled(measure_skipping(rows, "customer_id"), layout=name) for name, rows in layouts.items())
+
+
 def customer_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store customers, rentals and payments in matching buckets, and join them into one row per customer."""
     sources = InputFolder(spark, data_dir).read("shop_customers", "rentals", "payments")

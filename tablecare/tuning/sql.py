@@ -17,6 +17,15 @@ SELECT table_name, column_name, ordinal_position::INT AS ordinal_position,
 FROM ({_NULL_COUNTS}) JOIN information_schema.columns USING (table_name, column_name)
 """
 
+BUSIEST_TABLES = """
+SELECT object_name AS table_name, count(*) FILTER (command = 'SELECT') AS reads,
+       count(*) FILTER (command <> 'SELECT') AS writes, count(DISTINCT db_name) AS db_count,
+       (row_number() OVER (ORDER BY reads DESC, table_name))::INT AS place
+FROM (SELECT DISTINCT * FROM statement_log)
+WHERE command IN ('SELECT', 'INSERT', 'UPDATE', 'DELETE') AND object_name IS NOT NULL
+GROUP BY object_name QUALIFY place <= 5
+"""
+
 TOP_RENTERS = """
 SELECT customer_id, (row_number() OVER (ORDER BY rental_count DESC, customer_id))::INT AS place,
        first_name, last_name, rental_count

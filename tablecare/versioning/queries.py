@@ -24,6 +24,11 @@ def schema_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.list_current_columns(_catalog(spark, data_dir))
 
 
+def upgrade_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each schema's tables and columns before an upgrade, to check them against afterwards."""
+    return snapshots.count_objects(_catalog(spark, data_dir))
+
+
 def schema_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append each table's column count to the rollback log, for the snapshots that it doesn't hold yet."""
     log = AppendLog(OutputFolder(spark, output_dir)["column_count_log"], snapshots.COLUMN_COUNT_SCHEMA)

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecare.operators.joins import lookup, with_true_size
-from tablecare.operators.skew import find_hot_keys
 from tablecare.operators.windows import RunningCount, over_groups
 
 SNAPSHOT = ("db_name", "taken_at")
@@ -18,10 +17,10 @@ def in_public_schema() -> Column:
     return F.col("table_schema") == "public"
 
 
-def latest_snapshot(catalog: DataFrame, wanted: Column) -> DataFrame:
+def latest_snapshot(catalog: DataFrame, wanted: Column | None = None) -> DataFrame:
     """The ``wanted`` rows of each database's latest snapshot, which is found among all rows."""
     latest = with_true_size(catalog.groupBy("db_name").agg(F.max("taken_at").alias("taken_at")))
-    return lookup(catalog.where(wanted), latest, SNAPSHOT, "left_semi")
+    return lookup(catalog if wanted is None else catalog.where(wanted), latest, SNAPSHOT, "left_semi")
 
 
 def list_current_columns(catalog: DataFrame) -> DataFrame:
@@ -29,7 +28,14 @@ def list_current_columns(catalog: DataFrame) -> DataFrame:
     current = latest_snapshot(catalog, in_public_schema())
     columns = current.select("db_name", "table_name", "column_name", "ordinal_position", "data_type", "taken_at")
     order = ["table_name", "ordinal_position", "column_name"]
-    return over_groups(columns, ["db_name"], order, {"line_no": RunningCount()}, hot=find_hot_keys(catalog, ["db_name"]))
+    return over_groups(columns, ["db_name"], order, {"line_no": RunningCount()}, skewed_like=catalog)
+
+
+def count_objects(catalog: DataFrame) -> DataFrame:
+    """The tables and columns that each schema of each database has now."""
+    current = latest_snapshot(catalog.select(*SNAPSHOT, "table_schema", "table_name"))
+    per_schema = current.groupBy(*SNAPSHOT, "table_schema")
+    return per_schema.agg(F.count_distinct("table_name").alias("table_count"), F.count("*").alias("column_count"))
 
 
 def count_columns(listed: DataFrame) -> DataFrame:

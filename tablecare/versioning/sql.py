@@ -8,6 +8,11 @@ SELECT db_name, table_name, column_name, ordinal_position, data_type, taken_at,
 FROM ({LATEST_SNAPSHOTS}) WHERE table_schema = 'public'
 """
 
+OBJECT_COUNTS = f"""
+SELECT db_name, taken_at, table_schema, count(DISTINCT table_name) AS table_count, count(*) AS column_count
+FROM ({LATEST_SNAPSHOTS}) GROUP BY ALL
+"""
+
 COLUMN_COUNTS = """
 SELECT db_name, taken_at, table_name, count(*)::INT AS column_count
 FROM catalog_columns WHERE table_schema = 'public' GROUP BY ALL
