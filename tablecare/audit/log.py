@@ -73,10 +73,13 @@ def roll_back(table: DataFrame, name: str, log: DataFrame, from_seq: int | None)
     """The table with every logged change from ``from_seq`` on undone; with None, nothing is undone.
 
     Only a row's first undone change matters: its old image is the row to bring back, and without one the row goes.
+    An image from which columns were hidden fails the job, because their values would be lost.
     """
     undone = log.where((F.col("table_name") == name) & (F.col("seq") >= from_seq))
     earliest = undone.groupBy("row_key").agg(F.min_by("old_row", "seq").alias("image"))
-    parsed = earliest.withColumn("row", parse_image("image", table.schema))
+    lacks_columns = F.array_size(F.array_except(F.lit(table.columns), F.json_object_keys("image"))) > 0
+    whole_image = F.when(lacks_columns, F.raise_error(f"an image lacks columns of {name}")).otherwise(F.col("image"))
+    parsed = earliest.withColumn("row", parse_image(whole_image, table.schema))
     key = key_of(table)
     values = [F.col("row")[column].alias(column) for column in table.drop(key).columns]
     reversals = parsed.select(F.col("row_key").alias(key), F.isnull("image").alias("is_delete"), *values)
@@ -84,5 +87,5 @@ def roll_back(table: DataFrame, name: str, log: DataFrame, from_seq: int | None)
 
 
 def roll_back_table(table: StoredTable, log_table: StoredTable, from_seq: int | None) -> DataFrame:
-    """Replace a stored table by its rolled-back rows. The log must have been kept with no column hidden."""
+    """Replace a stored table by its rolled-back rows, going by a stored log."""
     return table.replace(roll_back(table.read(), table.name, log_table.read(), from_seq))

@@ -109,14 +109,3 @@ SELECT run_id, db_name, full_run_id IS NOT NULL AS restorable, full_run_id, chai
        bytes::DECIMAL(38,0) AS chain_bytes
 FROM good LEFT JOIN chains USING (run_id, db_name)
 """
-
-SIZE_FORECAST = f"""
-WITH points AS (
-    SELECT *, (epoch_us(finished_at) - epoch_us(max(finished_at) OVER (PARTITION BY db_name))) / 86400e6 AS day
-    FROM {RUNS} WHERE kind = 'FULL' AND status = 'SUCCEEDED' AND size_bytes IS NOT NULL
-)
-SELECT db_name, count(*) AS runs, max(finished_at) AS last_full_at,
-       if(min(day) < 0, regr_slope(size_bytes, day), NULL) AS bytes_per_day,
-       avg(size_bytes) + bytes_per_day * (30 - avg(day)) AS forecast_bytes
-FROM points GROUP BY db_name
-"""

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecare.functions.text import ascii_lower
@@ -22,8 +23,10 @@ _LEVELS = {
     "anyone": (),
 }
 
-# By how many customers a store and country must favour another region to overrule the store.
+# To overrule its store, a country must favour another region by this many customers, and its votes must be
+# this many times likelier as a habit of its own than as chance.
 _MIN_LEAD = 2
+_MIN_LIKELIHOOD_RATIO = 100
 
 
 def split_customers(customers: DataFrame) -> DataFrame:
@@ -36,21 +39,16 @@ def split_customers(customers: DataFrame) -> DataFrame:
 def fit_region_model(training: DataFrame) -> DataFrame:
     """The commonest region at each level, as rows of ``level``, ``store_id``, ``country`` and ``region``.
 
-    A store's region is overruled for one country only on more evidence than a single customer, so rare
-    spellings of a country don't make the model worse than going by the store alone.
+    A store's region is overruled for one country only on clear evidence, so that countries with few customers
+    don't make the model worse than going by the store alone.
     """
     votes = materialize(training.groupBy("store_id", "country", "region").agg(F.count("*").alias("votes")))
     favourites = {level: _commonest(votes, inputs) for level, inputs in _LEVELS.items()}
-
-    for_store = lookup(votes, favourites["store"], ["store_id", "region"], "left_semi", null_safe=True)
-    rivals = for_store.select("store_id", "country", F.col("votes").alias("store_votes"))
-    contested = lookup(favourites["store_and_country"], rivals, ["store_id", "country"], null_safe=True)
-    lead = F.col("votes") - F.coalesce("store_votes", F.lit(0))
-    favourites["store_and_country"] = contested.where(lead >= _MIN_LEAD)
+    favourites["store_and_country"] = _convincing(favourites["store_and_country"], favourites["store"], votes)
 
     def rules(level: str) -> DataFrame:
-        inputs = [F.col(name) if name in _LEVELS[level] else F.lit(None).alias(name) for name in ("store_id", "country")]
-        return labelled(favourites[level].select(*inputs, "region"), level=level)
+        unused = {name: F.lit(None) for name in ("store_id", "country") if name not in _LEVELS[level]}
+        return labelled(favourites[level].withColumns(unused).select("store_id", "country", "region"), level=level)
 
     return union_all(rules(level) for level in _LEVELS)
 
@@ -78,3 +76,24 @@ def _commonest(votes: DataFrame, inputs: Sequence[str]) -> DataFrame:
     totals = votes.groupBy(*inputs, "region").agg(F.sum("votes").alias("votes"))
     winner = F.min_by("region", F.struct(-F.col("votes"), "region"))
     return totals.groupBy(*inputs).agg(winner.alias("region"), F.max("votes").alias("votes"))
+
+
+def _convincing(challengers: DataFrame, store_favourites: DataFrame, votes: DataFrame) -> DataFrame:
+    """The favourites of a store and country that clearly beat the store's own favourite there."""
+
+    def attach(rows: DataFrame, counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        totals = counts.groupBy(*keys).agg(F.sum("votes").alias(name))
+        return lookup(rows, totals, keys, null_safe=True, skewed_like=votes).fillna({name: 0})
+
+    for_favourite = lookup(votes, store_favourites, ["store_id", "region"], "left_semi", null_safe=True)
+    contests = attach(challengers, for_favourite, ["store_id", "country"], "rival_votes")
+    contests = attach(contests, votes, ["store_id", "region"], "votes_in_store")
+    contests = attach(contests, store_favourites, ["store_id"], "rival_votes_in_store")
+
+    def evidence(side: str) -> Column:
+        share_here = F.col(side) / (F.col("votes") + F.col("rival_votes"))
+        share_in_store = F.col(f"{side}_in_store") / (F.col("votes_in_store") + F.col("rival_votes_in_store"))
+        return F.when(F.col(side) > 0, F.col(side) * F.log(share_here / share_in_store)).otherwise(0)
+
+    leads = F.col("votes") - F.col("rival_votes") >= _MIN_LEAD
+    return contests.where(leads & (evidence("votes") + evidence("rival_votes") >= math.log(_MIN_LIKELIHOOD_RATIO)))

@@ -1,5 +1,6 @@
 import os
 
+import hypothesis
 import pytest
 
 from tablecare.operators.skew import HOT_ROWS_SETTING
@@ -17,6 +18,12 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# Every example runs Spark jobs, so there are few of them, and they are the same in every run.
+hypothesis.settings.register_profile(
+    "spark", max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(hypothesis.HealthCheck)
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
