@@ -31,7 +31,9 @@ def record_key(tables: Mapping[str, DataFrame]) -> Column:
 def check_feed(feed: DataFrame, tables: Mapping[str, DataFrame]) -> None:
     """Refuse a feed that cannot carry every column of the tables."""
     problems = [
-        f"for {name}, {problem}" for name, table in tables.items() for problem in schema_problems(feed.schema, table.schema)
+        f"for {name}, {problem}"
+        for name, table in tables.items()
+        for problem in schema_problems(feed.schema, table.schema)
     ]
     if problems:
         raise SchemaError(f"the change feed does not fit its tables: {'; '.join(problems)}")

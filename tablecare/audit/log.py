@@ -39,8 +39,9 @@ def log_feed(
 
 def change_history(feed: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Who changed which table and how, numbered from the newest. Of the tables only the keys are read."""
-    changes = replay_feed(feed, tables, lambda schema: F.lit(True)).select("seq", "table_name", "op", "actor", "changed_at")
-    numbered = number_rows(changes, [F.desc("changed_at"), F.desc("seq")], "sort_position")
+    changes = replay_feed(feed, tables, lambda schema: F.lit(True))
+    shown = changes.select("seq", "table_name", "op", "actor", "changed_at")
+    numbered = number_rows(shown, [F.desc("changed_at"), F.desc("seq")], "sort_position")
     return numbered.select("seq", "sort_position", "table_name", "op", "actor", "changed_at")
 
 

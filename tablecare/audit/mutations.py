@@ -35,7 +35,8 @@ class Insert:
 
     def touched(self, table: DataFrame) -> DataFrame:
         """The rows that this step touches, with their images ``old_row`` and ``new_row``."""
-        return conform(self.rows, table.schema).withColumns({"old_row": F.lit(None), "new_row": row_image(table.columns)})
+        inserted = conform(self.rows, table.schema)
+        return inserted.withColumns({"old_row": F.lit(None), "new_row": row_image(table.columns)})
 
 
 @dataclass(frozen=True, eq=False)

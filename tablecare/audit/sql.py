@@ -34,7 +34,8 @@ def replayed(table: str) -> str:
                 ELSE if(old_row IS NULL, 'INSERT', 'UPDATE') END AS op
     FROM (
         SELECT *, lag(new_row) OVER history AS old_row, lag(seq) OVER history AS previous_seq
-        FROM (SELECT {key} AS row_key, if(is_delete, NULL, {row}) AS new_row, seq, actor, changed_at FROM ({records(table)})
+        FROM (SELECT {key} AS row_key, if(is_delete, NULL, {row}) AS new_row, seq, actor, changed_at
+              FROM ({records(table)})
               UNION ALL SELECT {key}, {row}, NULL, NULL, NULL FROM {table})
         WINDOW history AS (PARTITION BY row_key ORDER BY seq NULLS FIRST)
     ) WHERE seq IS NOT NULL"""
@@ -46,7 +47,9 @@ def _json_image(table: str, row: str) -> str:
             return f"to_json(strftime({row}.{column}, '%Y-%m-%dT%H:%M:%S.%f'))"
         return f"{row}.amount" if column == "amount" else f"to_json({row}.{column})"
 
-    fields = " || ',' || ".join(f"""'"{name}":' || coalesce({value(name)}::VARCHAR, 'null')""" for name in COLUMNS[table])
+    fields = " || ',' || ".join(
+        f"""'"{name}":' || coalesce({value(name)}::VARCHAR, 'null')""" for name in COLUMNS[table]
+    )
     return f"if({row} IS NULL, NULL, '{{' || {fields} || '}}')"
 
 
@@ -60,7 +63,8 @@ RENTALS_AFTER_FEED = table_after("rentals")
 
 CUSTOMER_CHANGES = f"""
 SELECT seq, row_key AS customer_id, op, if(op = 'INSERT', NULL, previous_seq) AS previous_seq,
-       old_row.email AS old_email, new_row.email AS new_email, old_row.region AS old_region, new_row.region AS new_region
+       old_row.email AS old_email, new_row.email AS new_email,
+       old_row.region AS old_region, new_row.region AS new_region
 FROM ({replayed("shop_customers")}) WHERE op IS NOT NULL
 """
 
@@ -95,7 +99,9 @@ SELECT seq, row_number() OVER (ORDER BY changed_at DESC, seq DESC) AS sort_posit
 FROM ({AUDIT_ENTRIES})
 """
 
-FIELD_CHANGES = "WITH " + ", ".join(f"{table}_changes AS ({replayed(table)})" for table in COLUMNS) + " UNION ALL ".join(
+_CHANGES_PER_TABLE = ", ".join(f"{table}_changes AS ({replayed(table)})" for table in COLUMNS)
+
+FIELD_CHANGES = f"WITH {_CHANGES_PER_TABLE}" + " UNION ALL ".join(
     f"""
     SELECT seq, '{column}' AS column_name, table_name, row_key, actor,
            {_field_text("old_row", column)} AS old_value, {_field_text("new_row", column)} AS new_value

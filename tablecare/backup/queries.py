@@ -38,7 +38,7 @@ def backup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backup_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise a warning for every failed backup run."""
-    return reports.failure_alerts(_reports(spark, data_dir))
+    return reports.failure_alerts(_reports(spark, data_dir)).distinct()
 
 
 def backup_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,8 @@ def predict_backup_duration(spark: SparkSession, data_dir: str, output_dir: str
     output = OutputFolder(spark, output_dir)
     runs = forecasts.timed_runs(_reports(spark, data_dir))
     training = runs.where(F.col("subset") == forecasts.TRAIN)
-    predictions = forecasts.predict_durations(runs, output["duration_model"].replace(forecasts.fit_duration_model(training)))
+    model = output["duration_model"].replace(forecasts.fit_duration_model(training))
+    predictions = forecasts.predict_durations(runs, model)
     output["duration_model_error"].replace(forecasts.score_durations(predictions))
     return predictions.select("run_id", "subset", "actual_seconds", "predicted_seconds")
 

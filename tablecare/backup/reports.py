@@ -36,7 +36,11 @@ def log_entries(reports: DataFrame) -> DataFrame:
 
 def outcome_counts() -> list[Column]:
     """The aggregates ``total``, ``succeeded`` and ``failed`` over distinct runs."""
-    return [F.count("*").alias("total"), F.count_if(succeeded()).alias("succeeded"), F.count_if(failed()).alias("failed")]
+    return [
+        F.count("*").alias("total"),
+        F.count_if(succeeded()).alias("succeeded"),
+        F.count_if(failed()).alias("failed"),
+    ]
 
 
 def count_outcomes(reports: DataFrame) -> DataFrame:
@@ -45,9 +49,9 @@ def count_outcomes(reports: DataFrame) -> DataFrame:
 
 
 def failure_alerts(reports: DataFrame) -> DataFrame:
-    """One warning per failed run. The reports may also be a stream."""
+    """A warning for each report of a failed run, repeats included. The reports may also be a stream."""
     alert = F.concat(F.lit("WARNING: "), "kind", F.lit(" backup failed!")).alias("alert")
-    return reports.where(failed()).select("run_id", "db_name", alert, "finished_at").distinct()
+    return reports.where(failed()).select("run_id", "db_name", alert, "finished_at")
 
 
 def run_history(reports: DataFrame) -> DataFrame:

@@ -33,14 +33,14 @@ def days_without_backup(reports: DataFrame) -> DataFrame:
     )
     next_begins = F.lead("begins").over(Window.partitionBy("db_name").orderBy("stretch"))
     last_day = F.coalesce(F.date_sub(next_begins, 1), last_watched_day)
-    gaps = stretches.withColumn("last_day", last_day).withColumn("missed_days", F.date_diff("last_day", "first_day") + 1)
+    gaps = stretches.withColumns({"last_day": last_day, "missed_days": F.date_diff(last_day, "first_day") + 1})
     return gaps.where(F.col("missed_days") > 0).select("db_name", "first_day", "last_day", "missed_days", "failed_runs")
 
 
 def weeks_without_full_backup(reports: DataFrame) -> DataFrame:
     """The weeks, Monday to Sunday, in which a database had no successful full backup, with those that failed.
 
-    The week of the last run may still be under way, and is not judged.
+    The week of the last run may still be under way, and is not checked.
     """
     dated = reports.withColumn("week_start", F.trunc(F.to_date("finished_at"), "week"))
     current_week = dated.agg(F.max("week_start")).scalar()

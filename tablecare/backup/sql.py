@@ -29,11 +29,13 @@ count(*) AS total, count(*) FILTER (status = 'SUCCEEDED') AS succeeded, count(*)
 BACKUP_OUTCOMES = f"SELECT kind, {OUTCOME_COUNTS} FROM {RUNS} GROUP BY kind"
 
 BACKUP_ALERTS = f"""
-SELECT run_id, db_name, 'WARNING: ' || kind || ' backup failed!' AS alert, finished_at FROM {RUNS} WHERE status = 'FAILED'
+SELECT run_id, db_name, 'WARNING: ' || kind || ' backup failed!' AS alert, finished_at
+FROM {RUNS} WHERE status = 'FAILED'
 """
 
 BACKUP_HISTORY = f"""
-SELECT run_id, db_name, row_number() OVER (PARTITION BY db_name ORDER BY finished_at DESC, run_id DESC) AS sort_position,
+SELECT run_id, db_name,
+       row_number() OVER (PARTITION BY db_name ORDER BY finished_at DESC, run_id DESC) AS sort_position,
        kind, status, {_SIZE_MB} AS size_mb, finished_at
 FROM {RUNS}
 """
@@ -68,7 +70,8 @@ GROUP BY u.db_name, gap
 MISSED_FULL_BACKUPS = f"""
 WITH runs AS (SELECT *, date_trunc('week', finished_at)::DATE AS week_start FROM {RUNS}),
 watched AS (
-    SELECT db_name, unnest(range(min(week_start), (SELECT max(week_start) FROM runs), INTERVAL 7 DAY))::DATE AS week_start
+    SELECT db_name,
+           unnest(range(min(week_start), (SELECT max(week_start) FROM runs), INTERVAL 7 DAY))::DATE AS week_start
     FROM runs GROUP BY db_name
 )
 SELECT db_name, week_start, count(*) FILTER (status = 'FAILED') AS failed_runs

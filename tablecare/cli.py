@@ -91,21 +91,21 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_options(parser: argparse.ArgumentParser, command: Callable[..., DataFrame], needs_output: bool) -> None:
-    parameters = inspect.signature(command).parameters
-    parser.add_argument("--input", required=True, help="the folder to read")
-    parser.add_argument("--output", required=needs_output, help="the folder to write tables to")
-    parser.add_argument("--master", help="the Spark master, unless spark-submit has set one")
+def _add_options(parser: argparse.ArgumentParser, command: Callable[..., DataFrame], is_job: bool) -> None:
+    parameters, add = inspect.signature(command).parameters, parser.add_argument
+    add("--input", required=True, help="the folder to read")
+    add("--output", required=is_job, help="the folder to write tables to")
+    add("--master", help="the Spark master, unless spark-submit has set one")
     if "refresh" in parameters:
-        parser.add_argument("--refresh", action="store_true", help="rebuild complete tables too")
+        add("--refresh", action="store_true", help="rebuild complete tables too")
     if "secret" in parameters:
-        parser.add_argument("--passphrase-file", dest="secret", type=_read_secret, metavar="FILE", required=needs_output)
+        add("--passphrase-file", dest="secret", type=_read_secret, metavar="FILE", required=is_job)
     if "export_name" in parameters:
-        parser.add_argument("--name", dest="export_name", required=needs_output, help="the export's name, such as a date")
+        add("--name", dest="export_name", required=is_job, help="the export's name, such as a date")
     if "kind" in parameters:
-        parser.add_argument("--kind", choices=KINDS, default=FULL)
+        add("--kind", choices=KINDS, default=FULL)
     if "every" in parameters:
-        parser.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute' or the like")
+        add("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute' or the like")
 
 
 def _read_secret(path: str) -> Secret:

@@ -44,12 +44,12 @@ def load_crm_files(csv_path: str, output: OutputFolder) -> DataFrame:
         .when(F.isnotnull("credit_limit") & credit_limit.isNull(), "bad_credit_limit")
     )
     delivered = read_csv(output.spark, csv_path, INPUT_SCHEMAS["crm_customers"])
-    judged = materialize(delivered.distinct().withColumn("reason", reason))
-    sound = judged.where(F.isnull("reason")).withColumn("credit_limit", credit_limit).drop(MALFORMED, "reason")
+    checked = materialize(delivered.distinct().withColumn("reason", reason))
+    sound = checked.where(F.isnull("reason")).withColumn("credit_limit", credit_limit).drop(MALFORMED, "reason")
     run_together(
         output.spark,
         lambda: loaded.append_new(sound, ["record_id"]),
-        lambda: quarantine.append_new(judged.where(F.isnotnull("reason")), delivered.columns),
+        lambda: quarantine.append_new(checked.where(F.isnotnull("reason")), delivered.columns),
     )
 
     set_aside = quarantine.read().withColumn("credit_limit", credit_limit).withColumnRenamed("reason", "outcome")

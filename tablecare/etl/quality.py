@@ -45,7 +45,9 @@ def count_known_issues(customers: DataFrame, orders: DataFrame, products: DataFr
     """The five gaps that the raw tables are known to have."""
     return union_all(
         [
-            count_issues(orders, unshipped_orders=F.isnull("shipped_date"), orders_without_region=F.isnull("ship_region")),
+            count_issues(
+                orders, unshipped_orders=F.isnull("shipped_date"), orders_without_region=F.isnull("ship_region")
+            ),
             count_issues(customers, customers_without_region=F.isnull("region")),
             count_issues(products, discontinued_products=F.col("discontinued") == 1),
             count_issues(employees, employees_without_manager=F.isnull("reports_to")),
@@ -53,7 +55,7 @@ def count_known_issues(customers: DataFrame, orders: DataFrame, products: DataFr
     )
 
 
-def judge_order_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+def check_order_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Every line with the first ``reason`` to reject it, which is null for a sound line."""
     order_ids = orders.select("order_id", F.lit(True).alias("has_order"))
     product_ids = products.select("product_id", F.lit(True).alias("has_product"))

@@ -34,9 +34,9 @@ def quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_order_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the sound order lines, quarantine the others with a reason, and return the quarantined ones."""
     tables, output = InputFolder(spark, data_dir), OutputFolder(spark, output_dir)
-    judged = quality.judge_order_lines(*tables.read("order_details", "shop_orders", "products"))
+    checked = quality.check_order_lines(*tables.read("order_details", "shop_orders", "products"))
     verdict = F.when(F.isnull("reason"), "accepted").otherwise("quarantined")
-    stored = output["checked_order_lines"].replace(judged.withColumn("verdict", verdict), partition_by="verdict")
+    stored = output["checked_order_lines"].replace(checked.withColumn("verdict", verdict), partition_by="verdict")
     return stored.where(F.col("verdict") == "quarantined").drop("verdict")
 
 
@@ -49,7 +49,8 @@ def key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which candidate keys are fit for comparing, merging and exporting their table."""
     tables = InputFolder(spark, data_dir)
     return union_all(
-        labelled(quality.check_key(tables[name], keys), table_name=name) for name, keys in quality.CANDIDATE_KEYS.items()
+        labelled(quality.check_key(tables[name], keys), table_name=name)
+        for name, keys in quality.CANDIDATE_KEYS.items()
     )
 
 
@@ -129,7 +130,7 @@ def segments_monthly_refresh(
 
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of gross spend per country, to judge the tier thresholds by."""
+    """Estimate percentiles of gross spend per country, to hold the tier thresholds against."""
     spend = segments.gross_spend(*_purchases(spark, data_dir))
     country = recode(F.col("country"), countries.SHOP_COUNTRY_NAMES)
     return spend_models.spend_percentiles(spend.withColumn("country", country), "country")
@@ -162,6 +163,11 @@ def revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.break_down_revenue(*_purchases(spark, data_dir), InputFolder(spark, data_dir)["products"])
 
 
+def load_crm_delivery(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load a folder of the CRM's CSV files, converting typed-in numbers and quarantining bad records."""
+    return crm.load_crm_files(csv_dir, OutputFolder(spark, output_dir))
+
+
 def recode_countries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, codes: Mapping[str, str] = crm.CRM_COUNTRY_CODES
 ) -> DataFrame:

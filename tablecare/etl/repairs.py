@@ -10,7 +10,8 @@ from tablecare.operators.rewrites import delete_rows, update_rows
 from tablecare.sources.schemas import conform
 from tablecare.sources.stored import StoredTable
 
-PAYMENT_LEDGER_SCHEMA = "payment_id BIGINT NOT NULL, customer_ref STRING, amount DECIMAL(18,2), paid_on DATE, note STRING"
+PAYMENT_LEDGER_SCHEMA = """
+    payment_id BIGINT NOT NULL, customer_ref STRING, amount DECIMAL(18,2), paid_on DATE, note STRING"""
 
 
 def swap_reversed_dates(orders: DataFrame) -> DataFrame:

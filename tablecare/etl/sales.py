@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablecare.errors import VerificationError
 from tablecare.etl.countries import SHOP_COUNTRY_NAMES
-from tablecare.etl.segments import FIXED_TIERS, Tiers, add_up, line_totals
+from tablecare.etl.segments import FIXED_TIERS, Tiers, line_totals
 from tablecare.functions.money import gross_amount, net_amount, round_money
 from tablecare.functions.text import recode
 from tablecare.operators.joins import lookup

@@ -1,4 +1,4 @@
-"""Judging the fixed spending tiers against the data, and learning better ones."""
+"""Holding the fixed spending tiers against the data, and learning better ones."""
 
 from __future__ import annotations
 
@@ -59,12 +59,13 @@ def _spend_histogram(spend: DataFrame) -> list[Row]:
     """Rising ranges of spend, cut at quantiles for the dense parts and at even steps for the tails."""
     amount = F.col("gross_spend")
     logged = spend.select(amount, F.log(amount).alias("log_spend"))
-    fractions = F.lit(np.linspace(0, 1, _HISTOGRAM_CUTS))
-    least, most, quantiles = logged.agg(F.min(amount), F.max(amount), F.percentile_approx("log_spend", fractions)).first()
+    sketch = F.percentile_approx("log_spend", F.lit(np.linspace(0, 1, _HISTOGRAM_CUTS)))
+    least, most, quantiles = logged.agg(F.min(amount), F.max(amount), sketch).first()
     if least is None:
         return []
 
-    cuts = sorted({-math.inf, *quantiles, *np.linspace(quantiles[0], quantiles[-1], _HISTOGRAM_CUTS).tolist(), math.inf})
+    even_steps = np.linspace(quantiles[0], quantiles[-1], _HISTOGRAM_CUTS).tolist()
+    cuts = sorted({-math.inf, *quantiles, *even_steps, math.inf})
     bucketed = Bucketizer(splits=cuts, inputCol="log_spend", outputCol="range").transform(logged)
     # The extremes get ranges of their own, so that three distinct spends always make three ranges.
     histogram = bucketed.groupBy("range", amount == least, amount == most).agg(

@@ -74,7 +74,8 @@ WITH RECURSIVE below AS (
     SELECT employee_id, if(reports_to IS NULL, 'ok', 'broken') AS outcome, employee_id AS top_employee_id, 0 AS depth
     FROM employees WHERE reports_to IS NULL OR reports_to NOT IN (SELECT employee_id FROM employees)
     UNION ALL
-    SELECT e.employee_id, outcome, top_employee_id, depth + 1 FROM employees e JOIN below b ON e.reports_to = b.employee_id
+    SELECT e.employee_id, outcome, top_employee_id, depth + 1
+    FROM employees e JOIN below b ON e.reports_to = b.employee_id
 )
 SELECT employee_id, coalesce(outcome, 'loop') AS outcome, top_employee_id, depth
 FROM employees LEFT JOIN below USING (employee_id)
@@ -180,7 +181,8 @@ FROM ({STANDARDIZED_CUSTOMERS}) GROUP BY 1, 2
 MERGED_CUSTOMERS = f"""
 WITH merged AS (
     SELECT customer_id, coalesce(r.company_name, c.company_name) AS company_name,
-           coalesce(CASE country_code WHEN 'US' THEN 'USA' WHEN 'GB' THEN 'UK' ELSE country_code END, c.country) AS country,
+           coalesce(CASE country_code WHEN 'US' THEN 'USA' WHEN 'GB' THEN 'UK' ELSE country_code END, c.country)
+               AS country,
            coalesce(r.region, c.region) AS region
     FROM shop_customers c FULL JOIN ({_NEWEST_CRM_RECORDS}) r USING (customer_id)
 )

@@ -31,7 +31,7 @@ def compare_checksums(source: DataFrame, copy: DataFrame) -> DataFrame:
     def cancels(value: Column) -> Column:
         return total(value.cast("decimal(20,0)") * F.col("sign")) == 0
 
-    verified = F.lit(same_columns(source, copy)) & cancels(F.col("high")) & cancels(F.col("low"))
+    verified = F.lit(same_columns(source, copy)) & cancels(F.lit(1)) & cancels(F.col("high")) & cancels(F.col("low"))
     both = fingerprints(source, 1).union(fingerprints(copy, -1))
     return both.agg(
         F.count_if(F.col("sign") > 0).alias("source_rows"),

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecare.session import shared_folder
+from tablecare.sources.working import checkpointed
 
 # monotonically_increasing_id() keeps a row's index within its partition in this many low bits.
 _INDEX_BITS = 33
@@ -22,10 +22,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     order by name.
     """
     index = F.monotonically_increasing_id().bitwiseAND(2**_INDEX_BITS - 1)
-    placed = rows.orderBy(*order).withColumns({"_partition": F.spark_partition_id(), "_index": index})
     # Spark draws new partition boundaries each time it plans a sort, so this one must be kept.
-    shared_folder(rows.sparkSession)
-    placed = placed.checkpoint()
+    placed = checkpointed(rows.orderBy(*order).withColumns({"_partition": F.spark_partition_id(), "_index": index}))
 
     sizes = dict(placed.groupBy("_partition").count().collect())
     firsts = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=start)

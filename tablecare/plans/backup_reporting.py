@@ -28,6 +28,8 @@ def run_backup_reporting(spark: SparkSession, data_dir: str, output_dir: str | N
         lambda: output["backup_alerts"].replace(reports.failure_alerts(log)),
     )
 
-    runs = metrics(log, total_runs=F.count("*"), succeeded_runs=F.count_if(succeeded()), failed_runs=F.count_if(failed()))
+    runs = metrics(
+        log, total_runs=F.count("*"), succeeded_runs=F.count_if(succeeded()), failed_runs=F.count_if(failed())
+    )
     total_size = total(F.col("size_bytes").cast(BYTE_TOTAL))
     return runs.unionByName(metrics(reports.database_sizes(run_reports), database_size=pretty_size(total_size)))

@@ -56,7 +56,9 @@ AUDIT_REPORT = " UNION ALL ".join(
             FROM ({replayed(table)})"""
             for table, columns in COLUMNS.items()
         ),
-        f"SELECT 'other', 0, 0, 0, 0, 0, count(DISTINCT seq), 0 FROM change_feed WHERE table_name NOT IN {tuple(COLUMNS)}",
+        f"""
+        SELECT 'other', 0, 0, 0, 0, 0, count(DISTINCT seq), 0
+        FROM change_feed WHERE table_name NOT IN {tuple(COLUMNS)}""",
     ]
 )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecare.operators.joins import as_of, lookup, with_true_size
+from tablecare.operators.reports import labelled
 from tablecare.operators.rewrites import is_true
 from tablecare.security.rights import EVERYONE, PRIVILEGES, RIGHT, in_force, membership_changes, right_changes
 from tablecare.sources.working import materialize
@@ -25,7 +26,7 @@ def requests_in(statements: DataFrame) -> DataFrame:
     )
 
 
-def judge_requests(statements: DataFrame, catalog: DataFrame) -> DataFrame:
+def decide_requests(statements: DataFrame, catalog: DataFrame) -> DataFrame:
     """Mark each request ``allowed`` if its user, a role they then held, or PUBLIC then had the right it needs.
 
     A request is tried against the few grantees that could ever have allowed it. Two as-of lookups then tell
@@ -71,14 +72,14 @@ def find_unused_rights(statements: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def _routes(statements: DataFrame) -> DataFrame:
     """For each distinct need, the grantees whose right would meet it, and whether that ``needs_role``."""
-    requests = requests_in(statements).select(*_NEED).dropna()
+    is_named = F.isnotnull("db_name") & F.isnotnull("user_name") & F.isnotnull("table_name")
+    requests = requests_in(statements).where(is_named).select(*_NEED)
     needs = requests.distinct()
     given = _as_user_and_grantee(membership_changes(statements)).where("granted")
     roles = with_true_size(given.select("db_name", "user_name", "grantee").distinct())
     by_role = lookup(needs, roles, ["db_name", "user_name"], "inner", skewed_like=requests)
     outright = needs.withColumn("grantee", F.explode(F.array("user_name", F.lit(EVERYONE))))
-    routes = by_role.withColumn("needs_role", F.lit(True)).unionByName(outright.withColumn("needs_role", F.lit(False)))
-    return routes.groupBy(*_NEED, "grantee").agg(F.bool_and("needs_role").alias("needs_role"))
+    return labelled(by_role, needs_role=True).unionByName(labelled(outright, needs_role=False))
 
 
 def _as_user_and_grantee(memberships: DataFrame) -> DataFrame:

@@ -77,7 +77,8 @@ def decrypt_column(
 
 def try_decrypt(rows: DataFrame, column: str, secret: Secret) -> DataFrame:
     """Recover what the secret opens, and add an ``outcome`` of 'ok', 'wrong_secret' or 'no_value'."""
-    outcome = F.when(F.isnull(encrypted_name(column)), "no_value").when(F.isnull(column), "wrong_secret").otherwise("ok")
+    ciphertext = encrypted_name(column)
+    outcome = F.when(F.isnull(ciphertext), "no_value").when(F.isnull(column), "wrong_secret").otherwise("ok")
     return decrypt_column(rows, column, secret, strict=False).withColumn("outcome", outcome)
 
 

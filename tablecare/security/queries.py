@@ -70,7 +70,7 @@ def role_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_access(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mark every request allowed or denied by the rights of its time, and store the denials per user too."""
     output = OutputFolder(spark, output_dir)
-    verdicts = output["access_verdicts"].replace(access.judge_requests(*_log_and_catalog(spark, data_dir)))
+    verdicts = output["access_verdicts"].replace(access.decide_requests(*_log_and_catalog(spark, data_dir)))
     output["denied_requests"].replace(access.count_denials(verdicts))
     return verdicts
 

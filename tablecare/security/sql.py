@@ -20,7 +20,8 @@ WHERE regexp_matches(translate(column_name, 'ACEHNPRSTY', 'acehnprsty'), 'encryp
 PLAINTEXT_EXPOSURE = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, '{column}' AS column_name, count({column}) AS non_null_values,
-           count(*) FILTER (regexp_matches({column}, '[A-Za-z0-9._-]+@[A-Za-z0-9.-]+[.][A-Za-z]{{2,}}')) AS exposed_values
+           count(*) FILTER (regexp_matches({column}, '[A-Za-z0-9._-]+@[A-Za-z0-9.-]+[.][A-Za-z]{{2,}}'))
+               AS exposed_values
     FROM {table}"""
     for table, columns in _TEXT_COLUMNS.items()
     for column in columns.split()
@@ -35,7 +36,8 @@ per_privilege AS (
            (SELECT max(taken_at) FROM (SELECT DISTINCT db_name, taken_at FROM catalog_columns) c
             WHERE c.db_name = s.db_name AND c.taken_at <= s.logged_at) AS taken_at
     FROM statements s
-    WHERE command IN ('GRANT', 'REVOKE') AND grantee IS NOT NULL AND (privilege = 'ALL' OR privilege IN {_DATA_COMMANDS})
+    WHERE command IN ('GRANT', 'REVOKE') AND grantee IS NOT NULL
+      AND (privilege = 'ALL' OR privilege IN {_DATA_COMMANDS})
 ), right_changes AS (
     SELECT db_name, grantee, object_name AS table_name, privilege, statement_id, granted
     FROM per_privilege WHERE object_name <> '*'

@@ -6,6 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -41,8 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise ConfigurationError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tablecare-")
-    if context.getCheckpointDir() is None:
+        folder = Path(tempfile.mkdtemp(prefix="tablecare-")).as_uri()
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -64,5 +65,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     still finish before the first error is raised.
     """
     with ThreadPoolExecutor(_MAX_ACTIONS_AT_ONCE) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

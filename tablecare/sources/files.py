@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from tablecare.session import fresh_folder
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+class ScratchFolder:
+    """A folder under a new random name. It is the only kind of path that this library ever removes."""
+
+    def __init__(self, spark: SparkSession):
+        self.path = fresh_folder(spark, "work")
+        self._file_system, self._location = _locate(spark, self.path)
+
+    def discard_at_exit(self) -> None:
+        """Have the folder, once written, removed when the application ends."""
+        self._file_system.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._file_system.cancelDeleteOnExit(self._location)
+        self._file_system.delete(self._location, True)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -45,3 +60,8 @@ def data_bytes(spark: SparkSession, path: str) -> int:
     hidden = file_system.globStatus(_locate(spark, f"{path}/[_.]*")[1]) or []
     not_data = sum(file_system.getContentSummary(status.getPath()).getLength() for status in hidden)
     return file_system.getContentSummary(location).getLength() - not_data
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -118,6 +118,7 @@ class StoredTable:
         rows: DataFrame,
         *,
         label: str | None = None,
+        facts: Mapping[str, Any] | None = None,
         partition_by: str | None = None,
         options: Mapping[str, str] | None = None,
         check: Callable[[DataFrame], Mapping[str, Any] | None] | None = None,
@@ -125,29 +126,29 @@ class StoredTable:
         """Make ``rows`` the table's contents and return them as stored. They may be read from the table itself.
 
         ``check`` sees the written rows before any reader does. It may raise, which leaves the old contents in
-        place, or return facts to note with the write. ``partition_by`` and ``options`` go to the Parquet writer.
+        place, or return more ``facts`` to note. ``partition_by`` and ``options`` go to the Parquet writer.
         """
         write = self.begin(REPLACE, label)
         rows.write.options(**(options or {})).parquet(write.path, partitionBy=partition_by)
         stored = self.spark.read.schema(rows.schema).parquet(write.path)
-        facts = check(stored) if check else None
-        write.complete(rows.schema, **(facts or {}))
+        findings = check(stored) if check else None
+        write.complete(rows.schema, **(facts or {}), **(findings or {}))
         return stored
 
     def create_if_absent(self, rows: DataFrame) -> DataFrame:
         """Write the table unless it exists, and return its rows either way."""
         return self.read() if self.exists() else self.replace(rows)
 
-    def append(self, rows: DataFrame, *, label: str | None = None) -> None:
+    def append(self, rows: DataFrame, *, label: str | None = None, facts: Mapping[str, Any] | None = None) -> None:
         """Add rows, creating the table if need be. An append whose label is already complete does nothing."""
         if label is not None and self.has_write(label):
             return
-        writes = self.current_writes()
-        if writes and writes[-1].schema().simpleString() != rows.schema.simpleString():
-            raise SchemaError(f"{self.name} holds {writes[-1].schema().simpleString()}, not {rows.schema.simpleString()}")
+        offered = rows.schema.simpleString()
+        if self.exists() and (held := self.last_write().schema().simpleString()) != offered:
+            raise SchemaError(f"{self.name} holds {held}, not {offered}")
         write = self.begin(APPEND, label)
         rows.write.parquet(write.path)
-        write.complete(rows.schema)
+        write.complete(rows.schema, **(facts or {}))
 
     def drop(self) -> None:
         """Make the table absent for new readers. Its files stay, as superseded folders."""

@@ -1,8 +1,13 @@
-"""Working tables: intermediate results and the few rows that a job knows by itself."""
+"""Working tables: intermediate results, and the few rows that a job knows by itself.
+
+Intermediate results go to the shared folder, never to executors' memory or disks, so they outlive any executor.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow
@@ -10,20 +15,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tablecare.session import fresh_folder
+from tablecare.session import shared_folder
+from tablecare.sources.files import ScratchFolder
 from tablecare.sources.schemas import as_struct
 
+_folders_in_scope: ContextVar[list[ScratchFolder]] = ContextVar("folders_in_scope")
+
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder and read them from there.
+    """Compute rows once into a working table, which lasts as long as the application or the ``working_scope``.
 
-    This cuts the lineage in a way that survives the loss of executors. It also shows the optimizer the true
-    size of the rows, so that they are broadcast if, and only if, they are small.
+    This cuts the lineage. It also shows the optimizer the true size of the rows, so that they are broadcast
+    if, and only if, they are small.
     """
-    spark = rows.sparkSession
-    path = fresh_folder(spark, "work")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = ScratchFolder(rows.sparkSession)
+    _folders_in_scope.get([]).append(folder)
+    rows.write.parquet(folder.path)
+    folder.discard_at_exit()
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def working_scope() -> Iterator[None]:
+    """Discard the working tables made inside the block when it ends, so that a stream does not pile them up."""
+    folders: list[ScratchFolder] = []
+    token = _folders_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _folders_in_scope.reset(token)
+        for folder in folders:
+            folder.discard()
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute rows once and, unlike ``materialize``, keep their partitions and their order."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
 
 
 def inline_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:

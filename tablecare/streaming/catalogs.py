@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablecare.operators.joins import lookup
 from tablecare.sources.stored import StoredTable
 from tablecare.sources.working import materialize
-from tablecare.streaming.jobs import StreamJob
+from tablecare.streaming.jobs import StreamJob, merge_each_batch
 from tablecare.streaming.upserts import UpsertTable, batch_label
 from tablecare.versioning.changes import CHANGED_TABLE, column_differences, consecutive_snapshots, table_changes
 
@@ -25,15 +25,14 @@ def schema_change_job(listings: DataFrame, log_table: StoredTable, catalog_table
     """
     log = UpsertTable(log_table, TABLE_CHANGE_SCHEMA, CHANGED_TABLE)
 
-    def log_batch(arrived: DataFrame, batch_id: int) -> None:
+    def changed_entries(arrived: DataFrame, batch_id: int) -> DataFrame:
         catalog_table.append(arrived, label=batch_label(batch_id))
         catalog = catalog_table.read()
-        if not log_table.exists():
-            log.merge(table_changes(column_differences(catalog, consecutive_snapshots(catalog))), batch_id)
-        elif not log.has_batch(batch_id):
-            log.merge(_revised_entries(arrived, catalog, log.read()), batch_id)
+        if log_table.exists():
+            return _revised_entries(arrived, catalog, log.read())
+        return table_changes(column_differences(catalog, consecutive_snapshots(catalog)))
 
-    return StreamJob(log_table.spark, listings.writeStream.foreachBatch(log_batch), log_table.path, log.read)
+    return merge_each_batch(listings, changed_entries, log)
 
 
 def _revised_entries(arrived: DataFrame, catalog: DataFrame, logged: DataFrame) -> DataFrame:

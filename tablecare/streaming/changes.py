@@ -16,7 +16,8 @@ from tablecare.operators.keyed import latest_per_key
 from tablecare.operators.reports import union_all
 from tablecare.sources.stored import StoredTable
 from tablecare.sources.working import materialize
-from tablecare.streaming.jobs import StreamJob, keep_current
+from tablecare.streaming.jobs import StreamJob, keep_current, merge_each_batch
+from tablecare.streaming.repeats import first_sightings
 from tablecare.streaming.upserts import UpsertTable
 
 ACTIVITY_SCHEMA = """
@@ -34,17 +35,15 @@ def audit_log_job(
     log = UpsertTable(log_table, f"{ENTRY_SCHEMA}, previous_seq BIGINT", ["seq"])
     image = json_image(hidden)
 
-    def log_batch(arrived: DataFrame, batch_id: int) -> None:
-        if not log_table.exists():
-            log.merge(replay_records(arrived, tables, image), batch_id)
-        elif not log.has_batch(batch_id):
-            log.merge(_revised_entries(arrived, log.read(), tables, image), batch_id)
+    def changed_entries(arrived: DataFrame, batch_id: int) -> DataFrame:
+        if log_table.exists():
+            return _revised_entries(arrived, log.read(), tables, image)
+        return replay_records(arrived, tables, image)
 
-    def entries() -> DataFrame:
-        return log.read().where(F.isnotnull("op")).drop("previous_seq")
+    def real_changes(entries: DataFrame) -> DataFrame:
+        return entries.where(F.isnotnull("op")).drop("previous_seq")
 
-    writer = imaged_records(feed, tables, image).writeStream.foreachBatch(log_batch)
-    return StreamJob(log_table.spark, writer, log_table.path, entries)
+    return merge_each_batch(imaged_records(feed, tables, image), changed_entries, log, real_changes)
 
 
 def _revised_entries(arrived: DataFrame, logged: DataFrame, tables: Mapping[str, DataFrame], image: Image) -> DataFrame:
@@ -86,8 +85,8 @@ def activity_job(feed: DataFrame, table: StoredTable, late_after: timedelta = ti
     is_late = F.col("received_at") > F.col("changed_at") + F.lit(late_after)
     hourly = feed.withColumns({"hour_start": hour_start, "is_late": is_late})
 
-    records = hourly.select(*hour, "seq", "is_delete", "is_late").dropDuplicates(["seq"])
-    first_acts = hourly.where(F.isnotnull("actor")).select(*hour, "actor").distinct()
+    records = first_sightings(hourly.select(*hour, "seq", "is_delete", "is_late"), "seq")
+    first_acts = first_sightings(hourly.where(F.isnotnull("actor")).select(*hour, "actor"), *hour, "actor")
     per_hour = records.unionByName(first_acts, allowMissingColumns=True).groupBy(*hour)
     counts = per_hour.agg(
         F.count("seq").alias("records"),

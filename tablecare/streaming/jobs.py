@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tablecare.sources.working import working_scope
 from tablecare.streaming.upserts import UpsertTable
 
 # State that never expires must not live on the executors' heaps.
@@ -63,3 +64,23 @@ def keep_current(aggregate: DataFrame, target: UpsertTable) -> StreamJob:
     """The job that merges the changed rows of a streaming aggregate into a table after each batch."""
     writer = aggregate.writeStream.outputMode("update").foreachBatch(target.merge)
     return StreamJob(aggregate.sparkSession, writer, target.table.path, target.read)
+
+
+def merge_each_batch(
+    stream: DataFrame,
+    changed_rows: Callable[[DataFrame, int], DataFrame],
+    target: UpsertTable,
+    shown: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> StreamJob:
+    """The job that merges ``changed_rows(batch, batch_id)`` into a table, exactly once for each batch.
+
+    ``shown`` turns the table into the job's result.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if not target.has_batch(batch_id):
+            with working_scope():
+                target.merge(changed_rows(batch, batch_id), batch_id)
+
+    writer = stream.writeStream.foreachBatch(merge)
+    return StreamJob(stream.sparkSession, writer, target.table.path, lambda: shown(target.read()))

@@ -10,9 +10,11 @@ from tablecare.backup.runs import succeeded
 from tablecare.functions.text import is_integer_text
 from tablecare.sources.stored import StoredTable
 from tablecare.streaming.jobs import StreamJob, keep_current
+from tablecare.streaming.repeats import first_sightings
 from tablecare.streaming.upserts import UpsertTable
 
-OUTCOME_SCHEMA = "db_name STRING, kind STRING, total BIGINT, succeeded BIGINT, failed BIGINT, last_success TIMESTAMP_NTZ"
+OUTCOME_SCHEMA = """
+    db_name STRING, kind STRING, total BIGINT, succeeded BIGINT, failed BIGINT, last_success TIMESTAMP_NTZ"""
 SUSPECT_SCHEMA = """
     db_name STRING, user_name STRING, log_date DATE, lookups BIGINT, suspect_lookups BIGINT,
     first_suspect_at TIMESTAMP_NTZ"""
@@ -20,17 +22,19 @@ SUSPECT_SCHEMA = """
 
 def failure_alert_job(reports: DataFrame, folder: str) -> StreamJob:
     """Append one warning per failed backup to a plain Parquet folder, which other streams can follow."""
-    alerts = failure_alerts(reports)
+    alerts = first_sightings(failure_alerts(reports), "run_id")
     writer = alerts.writeStream.format("parquet").option("path", folder)
-    return StreamJob(alerts.sparkSession, writer, folder, lambda: alerts.sparkSession.read.schema(alerts.schema).parquet(folder))
+    spark = alerts.sparkSession
+    return StreamJob(spark, writer, folder, lambda: spark.read.schema(alerts.schema).parquet(folder))
 
 
 def backup_outcome_job(reports: DataFrame, table: StoredTable) -> StreamJob:
     """Keep each database's outcome counts and last success current, per kind of backup."""
     keys = ("db_name", "kind")
-    runs = reports.select("run_id", *keys, "status", "finished_at").dropDuplicates(["run_id"])
+    runs = first_sightings(reports.select("run_id", *keys, "status", "finished_at"), "run_id")
     last_success = F.max(F.when(succeeded(), F.col("finished_at"))).alias("last_success")
-    return keep_current(runs.groupBy(*keys).agg(*outcome_counts(), last_success), UpsertTable(table, OUTCOME_SCHEMA, keys))
+    counts = runs.groupBy(*keys).agg(*outcome_counts(), last_success)
+    return keep_current(counts, UpsertTable(table, OUTCOME_SCHEMA, keys))
 
 
 def injection_alert_job(statements: DataFrame, table: StoredTable) -> StreamJob:
@@ -38,7 +42,7 @@ def injection_alert_job(statements: DataFrame, table: StoredTable) -> StreamJob:
     keys = ("db_name", "user_name", "log_date")
     suspect_at = F.when(~is_integer_text(F.col("argument")), F.col("logged_at")).alias("suspect_at")
     dated = statements.where(F.isnotnull("argument")).withColumn("log_date", F.to_date("logged_at"))
-    lookups = dated.select("statement_id", *keys, suspect_at).dropDuplicates(["statement_id"])
+    lookups = first_sightings(dated.select("statement_id", *keys, suspect_at), "statement_id")
     counts = lookups.groupBy(*keys).agg(
         F.count("*").alias("lookups"),
         F.count("suspect_at").alias("suspect_lookups"),

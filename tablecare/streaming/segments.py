@@ -9,7 +9,7 @@ from tablecare.etl.segments import FIXED_TIERS, Tiers, add_up, customer_totals
 from tablecare.functions.money import MONEY, round_money
 from tablecare.sources.stored import StoredTable
 from tablecare.sources.working import materialize
-from tablecare.streaming.jobs import StreamJob
+from tablecare.streaming.jobs import StreamJob, merge_each_batch
 from tablecare.streaming.upserts import UpsertTable
 
 # The unrounded sums are stored beside what readers see, so that rounding errors never build up.
@@ -27,16 +27,12 @@ def segment_job(
     """
     segments = UpsertTable(table, SEGMENT_SCHEMA, ["customer_id"])
 
-    def add_batch(arrived: DataFrame, batch_id: int) -> None:
-        if segments.has_batch(batch_id):
-            return
+    def new_totals(arrived: DataFrame, batch_id: int) -> DataFrame:
         totals = customer_totals(customers.select("customer_id"), orders, arrived)
         if table.exists():
             added = materialize(totals)
             earlier = segments.read().join(added, "customer_id", "left_semi").select(*added.columns)
             totals = add_up(earlier.unionByName(added), "customer_id")
-        shown = {"total_spend": round_money("net"), "segment": tiers.label(F.col("gross"))}
-        segments.merge(totals.withColumns(shown), batch_id)
+        return totals.withColumns({"total_spend": round_money("net"), "segment": tiers.label(F.col("gross"))})
 
-    writer = lines.writeStream.foreachBatch(add_batch)
-    return StreamJob(table.spark, writer, table.path, lambda: segments.read().drop("gross", "net"))
+    return merge_each_batch(lines, new_totals, segments, lambda rows: rows.drop("gross", "net"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,12 +20,27 @@ def batch_label(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
+def read_current(table: StoredTable) -> DataFrame:
+    """The rows of a table that a stream keeps: each key's latest, unless that removed the key.
+
+    Only the appended rows are aggregated. The large first write is merely filtered by their keys.
+    """
+    keys = table.last_write().facts()["keys"]
+    first, *later = table.current_writes()
+    rows = table.read_writes([first])
+    if later:
+        appended = table.read_writes(later)
+        untouched = null_safe_join(rows, appended.select(*keys), keys, "left_anti")
+        rows = untouched.unionByName(latest_per_key(appended, keys, "batch_id"))
+    return rows.where(~F.col("is_delete")).drop("is_delete", "batch_id")
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A table with one row per key, in which null is a key value like any other.
 
-    Each batch appends only its changed rows, and readers take every key's latest. After ``fold_after``
-    batches the appends are folded into one copy again. ``schema`` is DDL text.
+    Each batch appends only its changed rows. After ``fold_after`` batches the appends are folded into one copy
+    again. ``schema`` is DDL text.
     """
 
     table: StoredTable
@@ -35,7 +50,8 @@ class UpsertTable:
 
     def start_from(self, rows: DataFrame) -> None:
         """Give the table its first rows, unless it has been written before."""
-        self.table.create_if_absent(self._stored_form(rows, batch_id=-1))
+        if not self.table.exists():
+            self._write(self.table.replace, rows, batch_id=-1)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a batch has been merged."""
@@ -47,22 +63,15 @@ class UpsertTable:
             # A repeated batch must still be consumed, or its stateful operators would not save their state.
             rows.write.format("noop").mode("append").save()
             return
-        self.table.append(self._stored_form(rows, batch_id), label=batch_label(batch_id))
+        self._write(self.table.append, rows, batch_id)
         if len(self.table.current_writes()) > self.fold_after:
-            self.table.replace(self._stored_form(self.read(), batch_id))
+            self._write(self.table.replace, self.read(), batch_id)
 
     def read(self) -> DataFrame:
-        """The current rows. Only the appended rows are aggregated; the large first write is just filtered."""
-        writes = self.table.current_writes()
-        if not writes:
-            return inline_rows(self.table.spark, [], self.schema)
-        rows = self.table.read_writes(writes[:1])
-        if len(writes) > 1:
-            appended = self.table.read_writes(writes[1:])
-            untouched = null_safe_join(rows, appended.select(*self.keys), self.keys, "left_anti")
-            rows = untouched.unionByName(latest_per_key(appended, self.keys, "batch_id"))
-        return rows.where(~F.col("is_delete")).drop("is_delete", "batch_id")
-
-    def _stored_form(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """The current rows; none before the first batch."""
+        return read_current(self.table) if self.table.exists() else inline_rows(self.table.spark, [], self.schema)
+
+    def _write(self, store: Callable[..., object], rows: DataFrame, batch_id: int) -> None:
         schema = f"{self.schema}, is_delete BOOLEAN, batch_id BIGINT"
-        return conform(rows, schema, defaults={"is_delete": False, "batch_id": batch_id})
+        marked = conform(rows, schema, defaults={"is_delete": False, "batch_id": batch_id})
+        store(marked, label=batch_label(batch_id), facts={"keys": list(self.keys)})

@@ -1,8 +1,8 @@
-"""How large tables are, how much they are used, and how their values are spread. Each profile takes one scan."""
+"""How large tables are, how much they are used, and how well their columns are filled. Each profile takes one scan."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +12,6 @@ from tablecare.operators.ordering import top_rows
 from tablecare.operators.reports import aggregate_rows, labelled, union_all
 from tablecare.sources.files import data_bytes
 
-# 2 ** 14 registers give distinct counts a standard error of 0.8%.
-_DISTINCT_SKETCH_BITS = 14
-
-# A sketch of this many values counts each of them to within 0.1% of all rows.
-_FREQUENT_VALUES_TRACKED = 3000
-
 
 def measure_tables(tables: Mapping[str, DataFrame], paths: Mapping[str, str]) -> DataFrame:
     """Exact rows and bytes on disk for each table, ranked by rows, and a row 'total' that sums them."""
@@ -27,7 +21,7 @@ def measure_tables(tables: Mapping[str, DataFrame], paths: Mapping[str, str]) ->
         return labelled(rows.agg(F.count("*").alias("row_count"), size.alias("size_bytes")), table_name=name)
 
     parts = union_all(figures(name, rows) for name, rows in tables.items())
-    sums = parts.rollup("table_name").agg(F.sum("row_count").alias("row_count"), F.sum("size_bytes").alias("size_bytes"))
+    sums = parts.rollup("table_name").agg(*[F.sum(name).alias(name) for name in ("row_count", "size_bytes")])
     is_total = F.isnull("table_name")
     return top_rows(sums, [is_total, F.desc("row_count"), "table_name"], len(tables) + 1).select(
         F.coalesce("table_name", F.lit("total")).alias("table_name"),
@@ -62,35 +56,3 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         for position, field in enumerate(rows.schema, start=1)
     }
     return aggregate_rows(rows, "column_name", lines)
-
-
-def estimate_distinct_values(rows: DataFrame) -> DataFrame:
-    """Each column's exact number of non-null values and a HyperLogLog estimate of how many are distinct."""
-    lines = {
-        name: {
-            "non_null_values": F.count(name),
-            "distinct_estimate": F.hll_sketch_estimate(
-                F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _DISTINCT_SKETCH_BITS)
-            ),
-        }
-        for name in rows.columns
-    }
-    return aggregate_rows(rows, "column_name", lines)
-
-
-def estimate_frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
-    """The values that fill at least ``share`` of a column's non-null rows, from a frequent-items sketch.
-
-    Values are reported from three quarters of that share, so that the sketch's error cannot hide one.
-    """
-    reported_from = 0.75 * share
-    most_reported = F.lit(int(1 / reported_from) + 2)
-    tracked = F.lit(max(_FREQUENT_VALUES_TRACKED, int(30 / share)))
-    lines = {
-        name: {"non_null_rows": F.count(name), "top": F.call_function("approx_top_k", name, most_reported, tracked)}
-        for name in columns
-    }
-    counted = aggregate_rows(rows, "column_name", lines).select(
-        "column_name", F.inline("top").alias("key_value", "estimated_rows"), "non_null_rows"
-    )
-    return counted.where(F.isnotnull("key_value") & (F.col("estimated_rows") >= reported_from * F.col("non_null_rows")))

@@ -15,7 +15,7 @@ from tablecare.operators.reports import labelled, union_all
 from tablecare.session import run_together
 from tablecare.sources.inputs import BUSINESS_TABLES, InputFolder
 from tablecare.sources.stored import OutputFolder
-from tablecare.tuning import customers, profiles
+from tablecare.tuning import customers, profiles, sketches
 from tablecare.tuning.layouts import BucketedCopy, bucket_count, measure_skipping
 
 # The large tables, and the columns on which they are joined or looked up.
@@ -51,14 +51,14 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values in every column of the large tables, to choose keys to organise them by."""
     tables = InputFolder(spark, data_dir)
-    return union_all(labelled(profiles.estimate_distinct_values(tables[name]), table_name=name) for name in JOIN_KEYS)
+    return union_all(labelled(sketches.estimate_distinct_values(tables[name]), table_name=name) for name in JOIN_KEYS)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the join key values that hold 1% of their table or more."""
     tables = InputFolder(spark, data_dir)
     frequent = union_all(
-        labelled(profiles.estimate_frequent_values(tables[name], keys), table_name=name)
+        labelled(sketches.estimate_frequent_values(tables[name], keys), table_name=name)
         for name, keys in JOIN_KEYS.items()
     )
     key_column = F.concat_ws(".", "table_name", "column_name").alias("key_column")

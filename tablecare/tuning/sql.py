@@ -5,7 +5,8 @@ from tablecare.sources.inputs import BUSINESS_TABLES
 _NULL_COUNTS = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, column_name, (SELECT count(*) FROM {table}) AS row_count, null_count
-    FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM {table}) ON COLUMNS(*) INTO NAME column_name VALUE null_count)"""
+    FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM {table})
+          ON COLUMNS(*) INTO NAME column_name VALUE null_count)"""
     for table in BUSINESS_TABLES
 )
 

@@ -55,17 +55,20 @@ FROM differences WHERE command <> 'ALTER TABLE'
 
 SCHEMA_ROLLBACK_PLAN = f"""
 WITH differences AS (SELECT * FROM ({_ROLLBACK_DIFFERENCES}) WHERE table_schema = 'public')
-SELECT db_name, table_name, column_name, command, new_type AS target_type FROM differences WHERE command = 'CREATE TABLE'
+SELECT db_name, table_name, column_name, command, new_type AS target_type
+FROM differences WHERE command = 'CREATE TABLE'
 UNION SELECT db_name, table_name, NULL, command, NULL FROM differences WHERE command = 'DROP TABLE'
 UNION SELECT db_name, table_name, column_name,
-             CASE WHEN old_type IS NULL THEN 'ADD COLUMN' WHEN new_type IS NULL THEN 'DROP COLUMN' ELSE 'ALTER TYPE' END,
+             CASE WHEN old_type IS NULL THEN 'ADD COLUMN' WHEN new_type IS NULL THEN 'DROP COLUMN'
+                  ELSE 'ALTER TYPE' END,
              new_type
 FROM differences WHERE command = 'ALTER TABLE'
 """
 
 SCHEMA_DRIFT = f"""
 WITH layouts AS (
-    SELECT db_name, table_name, list(column_name) AS names, list([column_name, data_type] ORDER BY column_name) AS layout
+    SELECT db_name, table_name, list(column_name) AS names,
+           list([column_name, data_type] ORDER BY column_name) AS layout
     FROM ({LATEST_SNAPSHOTS}) WHERE table_schema = 'public' GROUP BY ALL
 ), standards AS (
     SELECT table_name, layout, any_value(names) AS names, min(db_name) AS standard_db FROM layouts GROUP BY 1, 2

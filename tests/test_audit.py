@@ -72,7 +72,8 @@ def test_only_net_changes_show_between_versions(spark, output):
     new = inline_rows(spark, [(1, "a", None), (2, "B", ""), (4, "d", None)], schema)
     changes = store_differences(old, new, ["id"], output["changes"])
     assert bag(changes) == bag([(2, "UPDATE", "name,region"), (3, "DELETE", None), (4, "INSERT", None)])
-    assert output["changes"].read().where("id = 2").select("old_row", "new_row").first() == ((2, "b", None), (2, "B", ""))
+    update = output["changes"].read().where("id = 2").first()
+    assert (update.old_row, update.new_row) == ((2, "b", None), (2, "B", ""))
 
 
 @pytest.mark.parametrize("stopped_table", ["/entries/", "/stock/"])

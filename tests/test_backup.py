@@ -8,7 +8,6 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tablecare.backup import queries
 from tablecare.backup.exports import TableBackups
@@ -103,7 +102,7 @@ def test_a_failed_export_is_logged_and_never_built_on(spark, backups):
     failing = {
         "repeated-key": inline_rows(spark, [(1, "a"), (1, "b")], "id INT, name STRING"),
         "other-columns": inline_rows(spark, [(1,)], "id INT"),
-        "task-error": spark.range(2).select(F.col("id").cast("int"), F.raise_error("unreadable").cast("string").alias("name")),
+        "task-error": spark.range(2).selectExpr("int(id) AS id", "string(raise_error('unreadable')) AS name"),
     }
     for name, rows in failing.items():
         run = backups.export(name, INCREMENTAL, rows)
@@ -114,8 +113,8 @@ def test_a_failed_export_is_logged_and_never_built_on(spark, backups):
 
 
 def test_full_exports_hold_their_sources_and_carry_on_past_a_failure(spark, any_dir, output):
-    names = ("absent", *queries.EXPORTED_TABLES)
-    runs = {row.table_name: row for row in queries.export_tables(spark, any_dir, output.path, names, "tonight").collect()}
+    records = queries.export_tables(spark, any_dir, output.path, ("absent", *queries.EXPORTED_TABLES), "tonight")
+    runs = {row.table_name: row for row in records.collect()}
     assert runs.pop("absent")[1:] == ("FULL", "FAILED", 0, 0, 0)
     assert sorted(runs) == sorted(queries.EXPORTED_TABLES)
     for name, run in runs.items():
@@ -162,10 +161,15 @@ def test_every_usable_run_gets_a_sensible_duration(spark, any_dir):
 def test_durations_are_predicted_as_well_as_by_a_line_per_kind(spark, large_dir, output):
     queries.predict_backup_duration(spark, large_dir, output.path)
     runs = run_sql(large_dir, TIMED_RUNS)[1]
+
+    def sizes_and_seconds(*wanted):
+        return np.array([(size, seconds) for _, kind, size, seconds, part in runs if (kind, part) == wanted], float).T
+
     errors = []
     for kind in KINDS:
-        train, test = (np.array([run[2:4] for run in runs if run[1::3] == (kind, part)], float) for part in ("train", "test"))
-        errors += list(abs(np.polyval(np.polyfit(*train.T, 1), test[:, 0]) - test[:, 1]))
+        line = np.polyfit(*sizes_and_seconds(kind, "train"), 1)
+        sizes, seconds = sizes_and_seconds(kind, "test")
+        errors.extend(abs(np.polyval(line, sizes) - seconds))
     stored = output["duration_model_error"].read().first()
     assert stored.test_runs == len(errors)
     assert stored.mean_error_seconds == pytest.approx(np.mean(errors))

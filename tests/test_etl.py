@@ -9,7 +9,6 @@ import numpy as np
 import pytest
 
 from tablecare.etl import cleaning, queries, sql
-from tablecare.etl.crm import load_crm_files
 from tablecare.etl.spend_models import learn_tiers
 from tablecare.sources.inputs import InputFolder
 from tablecare.sources.working import inline_rows
@@ -93,7 +92,8 @@ def test_months_loaded_in_several_runs_equal_one_run(spark, sample_dir, output):
     for before in (date(2023, 6, 15), date(2023, 6, 15), date(2024, 3, 1)):
         changes = queries.segments_monthly_refresh(spark, sample_dir, output.path, before)
         assert max(row.month_start for row in changes.collect()) < before.replace(day=1)
-    assert_matches_sql(queries.segments_monthly_refresh(spark, sample_dir, output.path), sample_dir, sql.MONTHLY_TIER_CHANGES)
+    changes = queries.segments_monthly_refresh(spark, sample_dir, output.path)
+    assert_matches_sql(changes, sample_dir, sql.MONTHLY_TIER_CHANGES)
 
     last_tiers = f"SELECT customer_id, arg_max(new_segment, month_start) AS segment FROM ({sql.MONTHLY_TIER_CHANGES})"
     stored = output["customer_tiers"].read().where("segment <> 'Low'").select("customer_id", "segment")
@@ -115,7 +115,7 @@ def test_merging_the_same_crm_records_again_changes_nothing(spark, awkward_dir,
     assert_matches_sql(output["crm_without_customer"].read(), awkward_dir, set_aside)
 
 
-def test_bad_crm_records_are_quarantined_as_typed_and_nothing_is_loaded_twice(tmp_path, output):
+def test_bad_crm_records_are_quarantined_as_typed_and_nothing_is_loaded_twice(spark, tmp_path, output):
     # The records, including the corrupted ones, are made up for the test.
     header = "record_id,customer_id,company_name,country_code,region,credit_limit,exported_at\n"
     good = '1,10,"Jam, ""Best""",US,"", 12.345 ,2024-12-01T23:00:00\n'
@@ -123,7 +123,7 @@ def test_bad_crm_records_are_quarantined_as_typed_and_nothing_is_loaded_twice(tm
     delivery = tmp_path / "delivery"
     delivery.mkdir()
     (delivery / "monday.csv").write_text(header + good + good + bad)
-    first = load_crm_files(str(delivery), output).collect()
+    first = queries.load_crm_delivery(spark, str(delivery), output.path).collect()
     assert {row.record_id: row.outcome for row in first} == {
         1: "loaded",
         2: "no_customer_id",
@@ -137,7 +137,7 @@ def test_bad_crm_records_are_quarantined_as_typed_and_nothing_is_loaded_twice(tm
     assert quarantined[4].malformed_record.strip() == "4,eleven,Rye"
 
     (delivery / "tuesday.csv").write_text(header + good + "5,12,Figs,,,,2024-12-02T23:00:00\n")
-    added = bag(load_crm_files(str(delivery), output)) - bag(first)
+    added = bag(queries.load_crm_delivery(spark, str(delivery), output.path)) - bag(first)
     assert [row[0] for row in added.elements()] == [5]
 
 
@@ -181,7 +181,7 @@ def test_learned_tiers_are_ordered_and_nearly_the_best_possible(spark, any_dir,
     [
         (["5", "5"], (None, None)),
         (["5", "5", "6"], ("6", None)),
-        (["0.01", "100000000000000000000.01", "100000000000000000000.02"], ("100000000000000000000.01", "100000000000000000000.02")),
+        (["0.01", f"{10**20}.01", f"{10**20}.02"], (f"{10**20}.01", f"{10**20}.02")),
     ],
 )
 def test_few_distinct_spends_get_a_tier_each(spark, spends, thresholds):
@@ -247,6 +247,7 @@ def test_regions_are_predicted_for_null_and_unseen_inputs(spark, as_if_large, aw
 
 def test_without_training_rows_no_region_is_predicted(spark, tmp_path):
     regions = {1: None, 2: "  UnKnown ", 3: " ", -5: "North"}
-    folder = write_tables(tmp_path, shop_customers=[{"customer_id": key, "region": name} for key, name in regions.items()])
+    customers = [{"customer_id": key, "region": name} for key, name in regions.items()]
+    folder = write_tables(tmp_path, shop_customers=customers)
     expected = [(1, "missing", None), (2, "missing", None), (3, "missing", None), (-5, "test", None)]
     assert bag(queries.impute_regions(spark, folder)) == bag(expected)

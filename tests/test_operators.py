@@ -29,11 +29,13 @@ NEVER_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adap
 @pytest.fixture
 def skewed(spark):
     """600,000 rows, of which a third have the key 0."""
-    return spark.range(600_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    return spark.range(600_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
 
 
 def largest_task_share(rows):
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("count"), F.max(rows.columns[-1])).collect()]
+    """The last column is aggregated too, or the optimizer would leave out the step that computes it."""
+    per_task = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(rows.columns[-1]))
+    sizes = [size for _, size, _ in per_task.collect()]
     return max(sizes) / sum(sizes)
 
 

@@ -47,7 +47,10 @@ EXPECTED = {
     run_tuning: (sql.TUNING_REPORT, {"rentals_by_customer": "FROM rentals", "payments_by_customer": "FROM payments"}),
     run_security_with_a_secret: (
         sql.SECURITY_REPORT,
-        {"effective_privileges": security_sql.EFFECTIVE_PRIVILEGES, "protected_columns": security_sql.PROTECTED_COLUMNS},
+        {
+            "effective_privileges": security_sql.EFFECTIVE_PRIVILEGES,
+            "protected_columns": security_sql.PROTECTED_COLUMNS,
+        },
     ),
     run_audit: (
         sql.AUDIT_REPORT,
@@ -107,7 +110,8 @@ def test_tables_are_backed_up_and_restored_from_the_command_line(spark, sample_d
 
 
 def test_the_command_line_fails_when_a_backup_does(spark, awkward_dir, output, capsys):
-    assert main(["backup", "--input", awkward_dir, "--output", output.path, "--name", "x", "--kind", "INCREMENTAL"]) == 1
+    without_a_base = ["--name", "monday", "--kind", "INCREMENTAL"]
+    assert main(["backup", "--input", awkward_dir, "--output", output.path, *without_a_base]) == 1
     assert "not every table was backed up" in capsys.readouterr().err
 
 

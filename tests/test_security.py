@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablecare.errors import ConfigurationError, VerificationError
-from tablecare.security import encryption, queries, sql
+from tablecare.security import encryption, queries
 from tablecare.security.encryption import Secret
 from tablecare.security.lookups import CustomerSearch, find_customer
 from tablecare.sources.inputs import InputFolder
@@ -29,9 +29,8 @@ def shows(text, secret):
 
 def test_stored_ciphertexts_are_all_different_and_decrypt_exactly(spark, any_dir):
     result = queries.encrypt_emails(spark, any_dir)
-    assert_matches_sql(
-        result.drop("email_encrypted"), any_dir, "SELECT customer_id, email, email AS decrypted_email FROM shop_customers"
-    )
+    expected = "SELECT customer_id, email, email AS decrypted_email FROM shop_customers"
+    assert_matches_sql(result.drop("email_encrypted"), any_dir, expected)
     rows = result.collect()
     assert all((row.email is None) == (row.email_encrypted is None) for row in rows)
     assert not any(row.email.encode() in row.email_encrypted for row in rows if row.email)
@@ -44,7 +43,8 @@ def test_the_plain_column_can_be_left_out_and_a_passphrase_brings_it_back(spark,
     stored = output["encrypted_customers"].read()
     assert "email" not in stored.columns
     recovered = encryption.decrypt_column(stored, "email", Secret.from_passphrase("made up"))
-    assert_matches_sql(recovered.select("customer_id", "email"), awkward_dir, "SELECT customer_id, email FROM shop_customers")
+    customers = InputFolder(spark, awkward_dir)["shop_customers"]
+    assert bag(recovered.select(*customers.columns)) == bag(customers)
 
 
 def test_lasting_output_is_never_encrypted_under_a_throwaway_secret(spark, awkward_dir, output):
@@ -84,13 +84,14 @@ def test_rotation_touches_only_stale_values_and_only_once(emails, output):
 @pytest.mark.parametrize("secrets", [{2: NEW_SECRET}, {1: NEW_SECRET, 2: NEW_SECRET}])
 def test_rotation_without_the_right_old_secret_loses_nothing(emails, output, secrets):
     table = output["emails"]
-    before = table.replace(encryption.encrypt_column(emails, "email", OLD_SECRET).withColumn("secret_version", F.lit(1)))
+    encrypted = encryption.encrypt_column(emails, "email", OLD_SECRET)
+    before = table.replace(encrypted.withColumn("secret_version", F.lit(1)))
     with pytest.raises(Exception, match="no secret was given|AES_CRYPTO_ERROR"):
         encryption.rotate_secret(table, "email", secrets)
     assert bag(table.read()) == bag(before)
 
 
-def test_requests_are_judged_by_the_rights_of_their_moment(spark, tmp_path, output):
+def test_requests_are_decided_by_the_rights_of_their_moment(spark, tmp_path, output):
     def change(command, object_name, grantee, privilege=None):
         return {"command": command, "object_name": object_name, "grantee": grantee, "privilege": privilege}, None
 
@@ -124,7 +125,8 @@ def test_requests_are_judged_by_the_rights_of_their_moment(spark, tmp_path, outp
         ],
     )
     verdicts = queries.check_access(spark, folder, output.path).select("statement_id", "allowed")
-    assert dict(verdicts.collect()) == {number: allowed for number, (_, allowed) in enumerate(story) if allowed is not None}
+    expected = {number: allowed for number, (_, allowed) in enumerate(story) if allowed is not None}
+    assert dict(verdicts.collect()) == expected
     assert bag(output["denied_requests"].read()) == bag([("main", "ann", 4), ("main", "bo", 1), ("main", None, 1)])
 
 

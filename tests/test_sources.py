@@ -1,6 +1,7 @@
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import example, given
@@ -13,7 +14,7 @@ from tablecare.session import run_together, shared_folder
 from tablecare.sources.csv_files import read_csv, write_csv
 from tablecare.sources.inputs import InputFolder
 from tablecare.sources.logs import AppendLog
-from tablecare.sources.working import inline_rows, materialize
+from tablecare.sources.working import inline_rows, materialize, working_scope
 from tests.support import Stopped, bag
 
 
@@ -130,6 +131,17 @@ def test_working_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_discards_its_own_working_tables_and_no_others(spark):
+    def exists(rows):
+        return Path(urlparse(rows.inputFiles()[0]).path).exists()
+
+    outside = materialize(spark.range(3))
+    with working_scope():
+        [inside] = run_together(spark, lambda: materialize(outside))
+        assert exists(inside)
+    assert exists(outside) and not exists(inside)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError):

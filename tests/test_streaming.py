@@ -14,7 +14,7 @@ from tablecare.sources.schemas import INPUT_SCHEMAS
 from tablecare.sources.working import inline_rows
 from tablecare.streaming import queries, sql
 from tablecare.streaming.monitoring import backup_outcome_job
-from tablecare.streaming.upserts import UpsertTable
+from tablecare.streaming.upserts import UpsertTable, read_current
 from tests.awkward_tables import AwkwardTables
 from tests.support import assert_matches_sql, bag, settings, write_file, write_tables
 
@@ -78,7 +78,8 @@ def test_a_snapshot_that_arrives_between_two_others_revises_the_log(spark, tmp_p
     times = sorted({row["taken_at"] for row in catalog})
     for index in (4, 1, 2, 0, 3):
         write_file(tmp_path, "catalog_columns", [row for row in catalog if row["taken_at"] == times[index]], str(index))
-        assert_matches_sql(queries.stream_schema_changes(spark, str(tmp_path), output.path), tmp_path, sql.TABLE_CHANGES)
+        log = queries.stream_schema_changes(spark, str(tmp_path), output.path)
+        assert_matches_sql(log, tmp_path, sql.TABLE_CHANGES)
 
 
 def test_a_running_stream_picks_up_new_files_and_leaves_the_session_as_it_was(spark, tmp_path, output):
@@ -105,5 +106,5 @@ def test_merged_batches_are_folded_without_changing_the_rows(spark, output):
         changes = [(key, batch_id, chance.random() < 0.3) for key in chance.sample([None, 1, 2, 3, 4], 3)]
         table.merge(inline_rows(spark, changes, "key INT, value INT, is_delete BOOLEAN"), batch_id)
         expected |= {key: None if is_delete else value for key, value, is_delete in changes}
-        assert bag(table.read()) == bag([row for row in expected.items() if row[1] is not None])
+        assert bag(read_current(output["values"])) == bag([row for row in expected.items() if row[1] is not None])
         assert len(table.table.current_writes()) <= 3

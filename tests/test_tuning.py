@@ -5,11 +5,11 @@ import pyarrow.parquet
 import pytest
 from pyspark.sql import functions as F
 
-from tablecare.sources.inputs import BUSINESS_TABLES, InputFolder
+from tablecare.sources.inputs import BUSINESS_TABLES
 from tablecare.tuning import queries, sql
 from tablecare.tuning.customers import summarize_activity
 from tablecare.tuning.layouts import BucketedCopy, cluster_table
-from tablecare.tuning.profiles import estimate_frequent_values
+from tablecare.tuning.sketches import estimate_frequent_values
 from tests.support import assert_matches_sql, bag, plan_of, run_sql
 
 
@@ -33,7 +33,8 @@ def assert_distinct_estimates(spark, folder):
     estimates = queries.approx_distinct_profile(spark, folder).collect()
     assert len(estimates) == 22
     for table, column, values, estimate in estimates:
-        [(exact_values, distinct)] = run_sql(folder, f"SELECT count({column}), count(DISTINCT {column}) FROM {table}")[1]
+        exact = f"SELECT count({column}), count(DISTINCT {column}) FROM {table}"
+        [(exact_values, distinct)] = run_sql(folder, exact)[1]
         assert values == exact_values
         assert abs(estimate - distinct) <= 0.03 * distinct
 
@@ -92,8 +93,7 @@ def test_the_scanned_share_equals_trying_every_lookup(spark, as_if_large, sample
 
 
 def test_a_clustered_copy_splits_a_hot_key_and_has_bloom_filters(spark, as_if_large, output):
-    number = F.col("id")
-    rows = spark.range(90_000).withColumns({"key": F.when(number % 3 == 0, 0).otherwise(number), "other": F.hash(number)})
+    rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key", "hash(id) AS other")
     copy = cluster_table(rows, output["copy"], ["key", "id"], ["other"])
     assert copy.exceptAll(rows).isEmpty() and copy.count() == 90_000
 
