@@ -50,7 +50,7 @@ def estimate_frequent_values(rows: DataFrame, columns: Sequence[str], share: flo
     estimate = F.col("estimated_rows")
     all_values = F.max(F.when(F.isnull("key_value"), estimate)).over(Window.partitionBy("column_name"))
     counted = counts.withColumn("non_null_rows", all_values)
-    return counted.where(F.isnotnull("key_value") & (estimate >= reported_from * F.col("non_null_rows")))
+    return counted.where(F.isnotnull("key_value") & (estimate >= 0.75 * share * F.col("non_null_rows")))
 
 
 def _sketch_in_groups(rows: DataFrame, sketches: Mapping[str, Column]) -> DataFrame:
