@@ -11,6 +11,7 @@ and a delete marker, which is only a key, for each row that has vanished.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass, replace
 from datetime import datetime
@@ -31,6 +32,8 @@ from tablecare.sources.logs import AppendLog
 from tablecare.sources.stored import OutputFolder, StoredTable
 from tablecare.sources.working import inline_rows
 
+_logger = logging.getLogger(__name__)
+
 RUN_SCHEMA = """
     table_name STRING, run_number INT, export_name STRING, kind STRING, status STRING, started_at TIMESTAMP_NTZ,
     finished_at TIMESTAMP_NTZ, base STRING, row_count BIGINT, delete_markers BIGINT, column_count INT,
@@ -89,7 +92,9 @@ class TableBackups:
         try:
             run = self._write(run, source if isinstance(source, DataFrame) else source())
         except (TablecareError, PySparkException, Py4JJavaError) as error:
-            run = replace(run, message=str(error).partition("\n")[0])
+            cause = error.java_exception if isinstance(error, Py4JJavaError) else error
+            run = replace(run, message=str(cause).partition("\n")[0])
+            _logger.warning("export %s of %s failed: %s", export_name, self.table_name, run.message)
         run = replace(run, finished_at=utc_now())
         self.run_log.append(inline_rows(self.folder.spark, [astuple(run)], RUN_SCHEMA))
         self._runs.append(run)

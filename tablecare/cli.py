@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,10 +53,36 @@ STEPS = {
 _ROWS_SHOWN = 50
 
 
+def _read_secret(path: str) -> Secret:
+    """A passphrase comes from a file because arguments show up in process lists and logs."""
+    try:
+        return Secret.from_passphrase(Path(path).read_text(encoding="utf-8").rstrip("\r\n"))
+    except OSError as error:
+        raise argparse.ArgumentTypeError(error.strerror) from error
+
+
+# The parameters of jobs and steps that can be set from the command line.
+_OPTIONS = {
+    "refresh": ("--refresh", {"action": "store_true", "help": "rebuild complete tables too"}),
+    "secret": ("--passphrase-file", {"type": _read_secret, "metavar": "FILE", "help": "holds the passphrase"}),
+    "keep_plain": ("--drop-plain", {"action": "store_false", "help": "leave the readable column out"}),
+    "hidden": ("--hide", {"nargs": "*", "metavar": "COLUMN", "help": "columns whose values must not show"}),
+    "export_name": ("--name", {"help": "the export's name, such as its date"}),
+    "kind": ("--kind", {"choices": KINDS, "help": f"the kind of export, {FULL} by default"}),
+    "tables": ("--tables", {"nargs": "+", "metavar": "TABLE", "help": "the tables to export"}),
+    "customer_id": ("--customer", {"type": int, "help": "the customer to look up"}),
+    "before": ("--before", {"type": date.fromisoformat, "metavar": "DATE", "help": "load only earlier months"}),
+    "upgraded_at": ("--upgraded-at", {"type": datetime.fromisoformat, "metavar": "TIME", "help": "in UTC"}),
+    "every": ("--every", {"metavar": "INTERVAL", "help": "keep running, with a batch every '1 minute' or the like"}),
+}
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job or step and show its first rows. Returns 1 if it was refused or a backup failed."""
     options = vars(_parser().parse_args(arguments))
     name = options.pop("command")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tablecare").setLevel(logging.INFO)
     try:
         result = _run(build_session(options.pop("master")), name, options)
         result.show(_ROWS_SHOWN, truncate=60)
@@ -92,22 +120,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_options(parser: argparse.ArgumentParser, command: Callable[..., DataFrame], is_job: bool) -> None:
-    parameters, add = inspect.signature(command).parameters, parser.add_argument
-    add("--input", required=True, help="the folder to read")
-    add("--output", required=is_job, help="the folder to write tables to")
-    add("--master", help="the Spark master, unless spark-submit has set one")
-    if "refresh" in parameters:
-        add("--refresh", action="store_true", help="rebuild complete tables too")
-    if "secret" in parameters:
-        add("--passphrase-file", dest="secret", type=_read_secret, metavar="FILE", required=is_job)
-    if "export_name" in parameters:
-        add("--name", dest="export_name", required=is_job, help="the export's name, such as a date")
-    if "kind" in parameters:
-        add("--kind", choices=KINDS, default=FULL)
-    if "every" in parameters:
-        add("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute' or the like")
-
-
-def _read_secret(path: str) -> Secret:
-    """A passphrase comes from a file because arguments show up in process lists and logs."""
-    return Secret.from_passphrase(Path(path).read_text(encoding="utf-8").rstrip("\r\n"))
+    """Offer the options that the command has parameters for. One that is left out keeps the command's default."""
+    parser.add_argument("--input", required=True, help="the folder to read")
+    parser.add_argument("--output", required=is_job, help="the folder to write tables to")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit has set one")
+    for name, parameter in inspect.signature(command).parameters.items():
+        if name in _OPTIONS:
+            flag, details = _OPTIONS[name]
+            is_required = parameter.default is parameter.empty
+            parser.add_argument(flag, dest=name, required=is_required, default=argparse.SUPPRESS, **details)

@@ -25,6 +25,7 @@ _SIGHTINGS = 100
 
 # Hot keys are cut into parts well below a task's share, so that several parts may meet in one task.
 _PARTS_PER_TASK = 16
+_MAX_PARTS = 2**16
 
 
 @dataclass(frozen=True)
@@ -92,9 +93,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     sample = rows.select(_key_hash(key).alias("key_hash")).sample(fraction, seed=0)
     frequent = sample.rollup("key_hash").count().where(F.col("count") >= min(hot_rows, _SIGHTINGS))
     counts = dict(frequent.orderBy(F.desc("count"), "key_hash").limit(2 * tasks + 1).collect())
-    fair_share = counts.pop(None, 0) / tasks
-    part_size = fair_share / _PARTS_PER_TASK
-    parts = {value: math.ceil(count / part_size) for value, count in counts.items() if count >= fair_share / 2}
+    sampled = counts.pop(None, 0)
+    part_size = sampled / min(_PARTS_PER_TASK * tasks, _MAX_PARTS)
+    parts = {value: math.ceil(count / part_size) for value, count in counts.items() if count >= sampled / tasks / 2}
     return HotKeys(key, parts, part_size / fraction)
 
 

@@ -92,7 +92,7 @@ def run_etl(spark: SparkSession, data_dir: str, output_dir: str | None = None, r
     )
     run_together(
         spark,
-        lambda: loader.load_summaries(customers, orders, lines, products),
+        lambda: output["load_summary"].replace(loader.load_summaries(customers, orders, lines, products)),
         lambda: loader.load_countries(customers, crm_records),
         lambda: loader.store("status_counts", cleaning.count_statuses(orders, products)),
     )

@@ -53,7 +53,9 @@ def _expand_wildcards(wildcards: DataFrame, catalog: DataFrame) -> DataFrame:
     listed = materialize(catalog.select("db_name", "taken_at", public_table).distinct())
     snapshots = listed.select("db_name", "taken_at", F.col("taken_at").alias("logged_at")).distinct()
     dated = as_of(wildcards.drop("table_name"), snapshots, ["db_name"], "logged_at", "taken_at")
-    return lookup(dated, listed.where(F.isnotnull("table_name")), SNAPSHOT, "inner").drop("taken_at")
+    # Few statements turn into many rights here, so they are spread over all cores, not by their own small size.
+    spread = dated.repartition(dated.sparkSession.sparkContext.defaultParallelism, "statement_id")
+    return lookup(spread, listed.where(F.isnotnull("table_name")), SNAPSHOT, "inner").drop("taken_at")
 
 
 def membership_changes(statements: DataFrame) -> DataFrame:

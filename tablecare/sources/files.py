@@ -28,8 +28,7 @@ class ScratchFolder:
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in name order."""
     file_system, location = _locate(spark, pattern)
-    statuses = file_system.globStatus(location) or []
-    return sorted(status.getPath().toString() for status in statuses)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -56,10 +55,12 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
 
 def data_bytes(spark: SparkSession, path: str) -> int:
     """The length of a file, or of all files in a folder except its markers and checksums. No file is opened."""
+    return _length(spark, path) - sum(_length(spark, hidden) for hidden in matching_paths(spark, f"{path}/[_.]*"))
+
+
+def _length(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
-    hidden = file_system.globStatus(_locate(spark, f"{path}/[_.]*")[1]) or []
-    not_data = sum(file_system.getContentSummary(status.getPath()).getLength() for status in hidden)
-    return file_system.getContentSummary(location).getLength() - not_data
+    return file_system.getContentSummary(location).getLength()
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -15,6 +15,7 @@ Nothing is ever deleted, and a table has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -29,6 +30,8 @@ from tablecare.sources import files
 
 REPLACE, APPEND, DROP = "replace", "append", "drop"
 
+_logger = logging.getLogger(__name__)
+
 _MARKER = "_COMPLETE.json"
 _FOLDER_NAME = re.compile(rf"(?P<number>[0-9]+)-(?P<mode>{REPLACE}|{APPEND}|{DROP})(?:-(?P<label>[\w.-]+))?")
 
@@ -47,6 +50,7 @@ class Write:
         """Make the write count, and note facts about it in the same step."""
         marker = json.dumps({"schema": schema.toNullable().jsonValue(), "facts": facts})
         files.publish_text(self.spark, f"{self.path}/{_MARKER}", marker)
+        _logger.info("completed %s", self.path)
 
     def schema(self) -> StructType:
         """The table's schema as of this write."""

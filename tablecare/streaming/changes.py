@@ -13,7 +13,6 @@ from tablecare.audit.log import ENTRY_SCHEMA
 from tablecare.audit.replay import ROW, Image, imaged_records, json_image, replay_records
 from tablecare.operators.joins import lookup, null_safe_join
 from tablecare.operators.keyed import latest_per_key
-from tablecare.operators.reports import union_all
 from tablecare.sources.stored import StoredTable
 from tablecare.sources.working import materialize
 from tablecare.streaming.jobs import StreamJob, keep_current, merge_each_batch
@@ -52,11 +51,12 @@ def _revised_entries(arrived: DataFrame, logged: DataFrame, tables: Mapping[str,
     A key is replayed only from just before its earliest arrival, so a long history is not sorted again.
     """
     earliest = materialize(arrived.groupBy(*ROW).agg(F.min("seq").alias("earliest")))
-    touched = lookup(logged, earliest, ROW, "inner")
     is_settled = F.col("seq") < F.col("earliest")
-    context = materialize(latest_per_key(touched.where(is_settled), ROW, "seq").unionByName(touched.where(~is_settled)))
+    # A key's settled entries form one group and shrink to the last; each later entry is a group of its own.
+    touched = lookup(logged, earliest, ROW, "inner").withColumn("open_seq", F.when(~is_settled, F.col("seq")))
+    context = materialize(latest_per_key(touched, [*ROW, "open_seq"], "seq"))
 
-    replayed = replay_records(union_all([arrived, context.select(*arrived.columns)]), tables, image)
+    replayed = replay_records(arrived.unionByName(context.select(*arrived.columns)), tables, image)
     unsettled = replayed.join(context.where(is_settled), "seq", "left_anti")
     return null_safe_join(unsettled, context.select("seq", "previous_seq"), ["seq", "previous_seq"], "left_anti")
 

@@ -77,8 +77,7 @@ class BucketedCopy:
 
     def write(self, rows: DataFrame, buckets: int) -> None:
         """Replace the copy. Tables that are to be joined need the same number of buckets."""
-        hot = None if self.is_unique else find_hot_keys(rows, [self.key])
-        is_hot = hot.is_hot() if hot else F.lit(False)
+        is_hot = F.lit(False) if self.is_unique else find_hot_keys(rows, [self.key]).is_hot()
         write = self.table.begin(REPLACE)
         # With one task per bucket, each bucket is one sorted file.
         writer = rows.where(~is_hot).repartition(buckets, self.key).write.bucketBy(buckets, self.key).sortBy(self.key)
