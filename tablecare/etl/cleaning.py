@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablecare.operators.reports import labelled
 
+# The placeholder for a missing region, and the statuses of orders and of products.
 UNKNOWN_REGION = "Unknown"
 PENDING, DELIVERED = "Pending", "Delivered"
 DISCONTINUED, ACTIVE = "Discontinued", "Active"

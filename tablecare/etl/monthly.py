@@ -57,7 +57,8 @@ def refresh_tiers(
     ledger.append(monthly_gross(customers, orders, lines))
 
     monthly = ledger.read()
-    totals = monthly.groupBy("customer_id").agg(F.sum("gross").cast(MONEY).alias("gross_to_date"))
+    bought = monthly.groupBy("customer_id").agg(F.sum("gross").cast(MONEY).alias("gross_to_date"))
+    totals = customers.select("customer_id").join(bought, "customer_id", "left")
     changes, _ = run_together(
         output.spark,
         lambda: output["tier_changes"].replace(tier_changes(monthly, tiers)),

@@ -7,10 +7,10 @@ ends. Either way the rows themselves are shuffled once.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -48,15 +48,18 @@ class RowOrder:
         return F.when(condition, F.struct(*self.columns))
 
 
-class Measure(Protocol):
+class Measure(ABC):
     """A window function whose value can be put together from the parts of a group."""
 
+    @abstractmethod
     def over(self, rows: WindowSpec) -> Column:
         """A row's value within its part."""
 
+    @abstractmethod
     def summary(self, order: RowOrder) -> Column:
         """The aggregate of a part that the other parts need."""
 
+    @abstractmethod
     def beyond(self, summary: Column, parts: WindowSpec) -> Column:
         """What the summaries of the other parts contribute to a part."""
 

@@ -19,6 +19,7 @@ from tablecare.versioning.snapshots import SNAPSHOT, in_public_schema
 PRIVILEGES = ("SELECT", "INSERT", "UPDATE", "DELETE")
 EVERYONE = "PUBLIC"
 
+# The tables that hold personal data, and the grantees that every database has from the start.
 SENSITIVE_TABLES = ("customer", "payment", "rental")
 BUILT_IN_GRANTEES = ("postgres", EVERYONE)
 

@@ -113,8 +113,7 @@ def customer_activity(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def sorted_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and number all orders, unshipped ones first and then the most recently shipped, in file name order."""
-    orders = InputFolder(spark, data_dir)["shop_orders"].select("order_id", "shipped_date", "ship_region")
     order = [F.desc_nulls_first("shipped_date"), F.asc_nulls_last("ship_region"), "order_id"]
-    numbered = number_rows(orders, order, "sort_position")
-    table = OutputFolder(spark, output_dir)["sorted_orders"]
-    return table.replace(numbered.select("order_id", "sort_position", "shipped_date", "ship_region"))
+    numbered = number_rows(InputFolder(spark, data_dir)["shop_orders"], order, "sort_position")
+    stored = OutputFolder(spark, output_dir)["sorted_orders"].replace(numbered)
+    return stored.select("order_id", "sort_position", "shipped_date", "ship_region")
