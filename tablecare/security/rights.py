@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablecare.operators.graphs import shortest_paths
 from tablecare.operators.joins import as_of, lookup
+from tablecare.session import parallelism
 from tablecare.sources.working import materialize
 from tablecare.versioning.snapshots import SNAPSHOT, in_public_schema
 
@@ -55,7 +56,7 @@ def _expand_wildcards(wildcards: DataFrame, catalog: DataFrame) -> DataFrame:
     snapshots = listed.select("db_name", "taken_at", F.col("taken_at").alias("logged_at")).distinct()
     dated = as_of(wildcards.drop("table_name"), snapshots, ["db_name"], "logged_at", "taken_at")
     # Few statements turn into many rights here, so they are spread over all cores, not by their own small size.
-    spread = dated.repartition(dated.sparkSession.sparkContext.defaultParallelism, "statement_id")
+    spread = dated.repartition(parallelism(dated.sparkSession), "statement_id")
     return lookup(spread, listed.where(F.isnotnull("table_name")), SNAPSHOT, "inner").drop("taken_at")
 
 

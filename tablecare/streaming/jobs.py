@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tablecare.session import parallelism, settings
 from tablecare.sources.working import working_scope
 from tablecare.streaming.upserts import UpsertTable
 
-# State that never expires must not live on the executors' heaps.
+# State that never expires must not live on the executors' heaps. A session's own choice wins.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,21 +35,14 @@ class StreamJob:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop; or, with an interval such as '1 minute', keep looking for more."""
-        spark = self.spark
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer.trigger(**trigger).option("checkpointLocation", f"{self.path}.checkpoint")
 
-        # A stream copies the session's settings as it starts. Those that the user has chosen are respected.
-        # Its number of state partitions is then fixed for good, so Spark's default of 200 suits few clusters.
-        defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-        try:
-            for name, value in unset.items():
-                spark.conf.set(name, value)
+        # A stream copies the session's settings as it starts. Its state partitions are never merged as batch
+        # partitions are, and each one is a store to open and commit in every batch.
+        state_store = {name: self.spark.conf.get(name, default) for name, default in _STATE_ON_DISK.items()}
+        with settings(self.spark, {**state_store, "spark.sql.shuffle.partitions": str(parallelism(self.spark))}):
             return writer.start()
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
 
     def run(self, every: str | None = None) -> DataFrame:
         """Start the stream, wait until it ends, and return the result."""

@@ -4,12 +4,12 @@ import hypothesis
 import pytest
 
 from tablecare.operators.skew import HOT_ROWS_SETTING
-from tablecare.session import build_session
+from tablecare.session import build_session, settings
 from tablecare.sources import files
 from tablecare.sources.schemas import INPUT_SCHEMAS
 from tablecare.sources.stored import OutputFolder
 from tests.awkward_tables import AwkwardTables
-from tests.support import Stopped, settings, write_tables
+from tests.support import Stopped, write_tables
 
 # Makes a few rows take the paths that large, skewed tables take.
 AS_IF_LARGE = {

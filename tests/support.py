@@ -61,19 +61,3 @@ def plan_of(rows, mode="simple"):
     with contextlib.redirect_stdout(io.StringIO()) as text:
         rows.explain(mode)
     return text.getvalue()
-
-
-@contextlib.contextmanager
-def settings(spark, values):
-    """Change session settings for a while."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -18,8 +18,9 @@ from tablecare.operators.ordering import number_rows
 from tablecare.operators.rewrites import delete_rows, update_rows
 from tablecare.operators.skew import find_hot_keys
 from tablecare.operators.windows import Following, Preceding, RunningCount, over_groups
+from tablecare.session import settings
 from tablecare.sources.working import inline_rows
-from tests.support import bag, plan_of, settings
+from tests.support import bag, plan_of
 
 KEYS = st.sampled_from([None, 1, 1, 1, 2, 3])
 VALUES = st.sampled_from([None, "", "a", "A"])

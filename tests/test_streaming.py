@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tablecare.audit.sql import AUDIT_ENTRIES
 from tablecare.backup.sql import BACKUP_ALERTS
+from tablecare.session import settings
 from tablecare.sources.inputs import BATCH_BYTES_SETTING, InputFolder
 from tablecare.sources.schemas import INPUT_SCHEMAS
 from tablecare.sources.working import inline_rows
@@ -16,7 +17,7 @@ from tablecare.streaming import queries, sql
 from tablecare.streaming.monitoring import backup_outcome_job
 from tablecare.streaming.upserts import UpsertTable, read_current
 from tests.awkward_tables import AwkwardTables
-from tests.support import assert_matches_sql, bag, settings, write_file, write_tables
+from tests.support import assert_matches_sql, bag, write_file, write_tables
 
 STREAMS = {
     queries.stream_audit_log: ("change_feed", AUDIT_ENTRIES),
