@@ -87,6 +87,6 @@ def roll_back(table: DataFrame, name: str, log: DataFrame, from_seq: int | None)
     return merge_changes(table, reversals, [key])
 
 
-def roll_back_table(table: StoredTable, log_table: StoredTable, from_seq: int | None) -> DataFrame:
-    """Replace a stored table by its rolled-back rows, going by a stored log."""
-    return table.replace(roll_back(table.read(), table.name, log_table.read(), from_seq))
+def roll_back_table(table: StoredTable, log_table: StoredTable, from_seq: int | None, target: StoredTable) -> DataFrame:
+    """Store a table's rolled-back rows in ``target``. The table itself is left in step with its log."""
+    return target.replace(roll_back(table.read(), table.name, log_table.read(), from_seq))

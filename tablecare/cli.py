@@ -18,9 +18,10 @@ from tablecare.backup.runs import FAILED, FULL, KINDS
 from tablecare.errors import TablecareError, VerificationError
 from tablecare.etl import queries as etl
 from tablecare.plans.audit import run_audit
-from tablecare.plans.backup_cycle import run_backup, run_restore
+from tablecare.plans.backup_cycle import run_backup, run_restore, run_verification
 from tablecare.plans.backup_reporting import run_backup_reporting
 from tablecare.plans.etl import run_etl
+from tablecare.plans.maintenance import run_comparison, run_rollback, run_rotation
 from tablecare.plans.security import run_security
 from tablecare.plans.tuning import run_tuning
 from tablecare.plans.versioning import run_schema_versioning
@@ -41,6 +42,10 @@ JOBS = {
     "backup-reporting": run_backup_reporting,
     "backup": run_backup,
     "restore": run_restore,
+    "verify": run_verification,
+    "compare": run_comparison,
+    "roll-back": run_rollback,
+    "rotate-secret": run_rotation,
 }
 
 STEPS = {
@@ -52,6 +57,9 @@ STEPS = {
 
 _ROWS_SHOWN = 50
 
+# The rows of a report that make its command fail.
+_UNSOUND_ROWS = {"backup": "NOT verified", "verify": "NOT verified", "export_tables": f"status = '{FAILED}'"}
+
 
 def _read_secret(path: str) -> Secret:
     """A passphrase comes from a file because arguments show up in process lists and logs."""
@@ -65,10 +73,14 @@ def _read_secret(path: str) -> Secret:
 _OPTIONS = {
     "refresh": ("--refresh", {"action": "store_true", "help": "rebuild complete tables too"}),
     "secret": ("--passphrase-file", {"type": _read_secret, "metavar": "FILE", "help": "holds the passphrase"}),
+    "secrets": ("--passphrase-files", {"type": _read_secret, "nargs": "+", "metavar": "FILE", "help": "oldest first"}),
     "keep_plain": ("--drop-plain", {"action": "store_false", "help": "leave the readable column out"}),
     "hidden": ("--hide", {"nargs": "*", "metavar": "COLUMN", "help": "columns whose values must not show"}),
     "export_name": ("--name", {"help": "the export's name, such as its date"}),
     "kind": ("--kind", {"choices": KINDS, "help": f"the kind of export, {FULL} by default"}),
+    "backup_dir": ("--backups", {"metavar": "FOLDER", "help": "the folder that the backup job wrote"}),
+    "earlier_dir": ("--earlier", {"metavar": "FOLDER", "help": "the folder with the earlier tables"}),
+    "since": ("--since", {"type": datetime.fromisoformat, "metavar": "TIME", "help": "in UTC"}),
     "tables": ("--tables", {"nargs": "+", "metavar": "TABLE", "help": "the tables to export"}),
     "customer_id": ("--customer", {"type": int, "help": "the customer to look up"}),
     "before": ("--before", {"type": date.fromisoformat, "metavar": "DATE", "help": "load only earlier months"}),
@@ -104,9 +116,8 @@ def _run(spark: SparkSession, name: str, options: dict) -> DataFrame:
 
 
 def _require_sound_backups(name: str, report: DataFrame) -> None:
-    unsound = {"backup": "NOT verified", "export_tables": f"status = '{FAILED}'"}.get(name)
-    if unsound and not report.where(unsound).isEmpty():
-        raise VerificationError("not every table was backed up; the run logs tell why")
+    if name in _UNSOUND_ROWS and not report.where(_UNSOUND_ROWS[name]).isEmpty():
+        raise VerificationError("not every table was backed up soundly")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -121,10 +132,13 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_options(parser: argparse.ArgumentParser, command: Callable[..., DataFrame], is_job: bool) -> None:
     """Offer the options that the command has parameters for. One that is left out keeps the command's default."""
+    # The first two are always the session and the input.
+    parameters = dict(list(inspect.signature(command).parameters.items())[2:])
+    needs_output = is_job and "output_dir" in parameters
     parser.add_argument("--input", required=True, help="the folder to read")
-    parser.add_argument("--output", required=is_job, help="the folder to write tables to")
+    parser.add_argument("--output", required=needs_output, help="the folder to write tables to")
     parser.add_argument("--master", help="the Spark master, unless spark-submit has set one")
-    for name, parameter in inspect.signature(command).parameters.items():
+    for name, parameter in parameters.items():
         if name in _OPTIONS:
             flag, details = _OPTIONS[name]
             is_required = parameter.default is parameter.empty

@@ -37,6 +37,12 @@ def metrics(rows: DataFrame, **aggregates: Column) -> DataFrame:
     return aggregate_rows(rows, "metric", lines)
 
 
+def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each table's ``table_name`` and ``row_count``."""
+    row_count = F.count("*").alias("row_count")
+    return union_all(labelled(rows.agg(row_count), table_name=name) for name, rows in tables.items())
+
+
 def labelled(rows: DataFrame, **labels: str | int) -> DataFrame:
     """The rows with constant columns in front."""
     return rows.select(*[F.lit(value).alias(name) for name, value in labels.items()], "*")

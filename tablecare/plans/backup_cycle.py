@@ -1,4 +1,4 @@
-"""The backup job for the changing tables: export, log, restore and verify; and the job that restores them."""
+"""The jobs that back up the changing tables, restore them, and verify a backup row by row."""
 
 from __future__ import annotations
 
@@ -6,18 +6,17 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablecare.audit.feed import key_of
 from tablecare.backup.exports import TableBackups
 from tablecare.backup.runs import FAILED, FULL
-from tablecare.operators.comparison import compare_checksums
-from tablecare.operators.reports import labelled, union_all
+from tablecare.operators.comparison import compare_checksums, compare_rows
+from tablecare.operators.reports import count_rows, union_all
 from tablecare.session import run_together
 from tablecare.sources.inputs import CHANGING_TABLES, InputFolder
 from tablecare.sources.schemas import INPUT_SCHEMAS, as_struct
 from tablecare.sources.stored import OutputFolder
-from tablecare.sources.working import inline_rows
+from tablecare.sources.working import inline_rows, materialize
 
 _REPORT_SCHEMA = """
     table_name STRING, export_name STRING, kind STRING, status STRING, upserts BIGINT, delete_markers BIGINT,
@@ -53,11 +52,18 @@ def run_backup(spark: SparkSession, data_dir: str, output_dir: str, export_name:
 
 def run_restore(spark: SparkSession, backup_dir: str, output_dir: str, export_name: str) -> DataFrame:
     """Store the changing tables as they were at one export. Nothing is written unless every chain is whole."""
-    folder, output = OutputFolder(spark, backup_dir), OutputFolder(spark, output_dir)
-    restored = {
-        name: TableBackups(folder, name, as_struct(INPUT_SCHEMAS[name]).names[:1]).restore(export_name)
-        for name in CHANGING_TABLES
-    }
-    run_together(spark, *[partial(output[name].replace, rows) for name, rows in restored.items()])
-    row_count = F.count("*").alias("row_count")
-    return union_all(labelled(output[name].read().agg(row_count), table_name=name) for name in restored)
+    output, restored = OutputFolder(spark, output_dir), _restored(spark, backup_dir, export_name)
+    stored = run_together(spark, *[partial(output[name].replace, rows) for name, rows in restored.items()])
+    return count_rows(dict(zip(restored, stored)))
+
+
+def run_verification(spark: SparkSession, data_dir: str, backup_dir: str, export_name: str) -> DataFrame:
+    """Count exactly the rows of the changing tables that an export lacks, and those that it has in excess."""
+    inputs, restored = InputFolder(spark, data_dir), _restored(spark, backup_dir, export_name)
+    return materialize(union_all(compare_rows(inputs.as_found(name), {name: rows}) for name, rows in restored.items()))
+
+
+def _restored(spark: SparkSession, backup_dir: str, export_name: str) -> dict[str, DataFrame]:
+    folder = OutputFolder(spark, backup_dir)
+    keys = {name: as_struct(INPUT_SCHEMAS[name]).names[:1] for name in CHANGING_TABLES}
+    return {name: TableBackups(folder, name, keys[name]).restore(export_name) for name in CHANGING_TABLES}

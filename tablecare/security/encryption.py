@@ -93,10 +93,14 @@ def require_round_trip(rows: DataFrame, column: str, secret: Secret) -> None:
 def rotate_secret(table: StoredTable, column: str, secrets_by_version: Mapping[int, Secret]) -> DataFrame:
     """Bring a stored table's ciphertexts under the secret with the highest version, and return the table.
 
-    The column ``secret_version`` tells which secret each value is under. Values already under the newest stay
-    byte for byte, so a rotation can be run again after a stop; the others are flagged as ``rotated``. Readable
-    text exists only inside the expression, and a value that cannot be decrypted fails the write.
+    The column ``secret_version`` tells which secret each value is under; without it, all are under the oldest.
+    Values already under the newest stay byte for byte, so a rotation can be run again after a stop, and the others
+    are flagged as ``rotated``. Readable text exists only inside the expression, and a value that cannot be
+    decrypted fails the write.
     """
+    rows = table.read()
+    if "secret_version" not in rows.columns:
+        rows = rows.withColumn("secret_version", F.lit(min(secrets_by_version)))
     newest = max(secrets_by_version)
     keys = {version: secret.column(table.spark) for version, secret in secrets_by_version.items()}
     ciphertext, version = F.col(encrypted_name(column)), F.col("secret_version")
@@ -111,4 +115,4 @@ def rotate_secret(table: StoredTable, column: str, secrets_by_version: Mapping[i
         "secret_version": F.when(ciphertext.isNotNull(), newest),
         "rotated": is_stale,
     }
-    return table.replace(table.read().withColumns(changes))
+    return table.replace(rows.withColumns(changes))

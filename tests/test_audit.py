@@ -47,23 +47,22 @@ def test_images_without_a_stamp_bear_the_time_of_the_run(spark, awkward_dir):
     assert before <= stamped_at <= utc_now()
 
 
-def test_the_audit_log_takes_tables_back_step_by_step(spark, awkward_dir, output):
+def test_the_audit_log_takes_tables_back_to_any_point(spark, awkward_dir, output):
     run_audit(spark, awkward_dir, output.path)
     log = output["audit_log"]
     assert first_seq_from(log.read(), datetime(2030, 1, 1)) is None
     for name in CHANGING_TABLES:
-        assert_matches_sql(roll_back_table(output[name], log, None), awkward_dir, sql.table_after(name))
-        halfway = roll_back_table(output[name], log, 2**33)
-        assert_matches_sql(halfway, awkward_dir, sql.table_after(name, f"seq < {2**33}"))
-        assert_matches_sql(roll_back_table(output[name], log, -(2**63)), awkward_dir, f"FROM {name}")
+        states = {None: sql.table_after(name), 2**33: sql.table_after(name, f"seq < {2**33}"), -(2**63): f"FROM {name}"}
+        for from_seq, expected in states.items():
+            assert_matches_sql(roll_back_table(output[name], log, from_seq, output["earlier"]), awkward_dir, expected)
 
 
 def test_a_log_with_hidden_columns_cannot_roll_a_table_back(spark, awkward_dir, output):
-    current = queries.apply_change_feed(spark, awkward_dir, output.path)
+    queries.apply_change_feed(spark, awkward_dir, output.path)
     queries.audit_log(spark, awkward_dir, output.path, hidden=["inventory_id"])
     with pytest.raises(Exception, match="lacks columns"):
-        roll_back_table(output["rentals"], output["audit_log"], 0)
-    assert bag(output["rentals"].read()) == bag(current)
+        roll_back_table(output["rentals"], output["audit_log"], 0, output["earlier"])
+    assert not output["earlier"].exists()
 
 
 def test_only_net_changes_show_between_versions(spark, output):

@@ -1,7 +1,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from itertools import combinations
 
@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tablecare.etl import cleaning, queries, sql
+from tablecare.etl.repairs import convert_to_ledger
 from tablecare.etl.spend_models import learn_tiers
 from tablecare.sources.inputs import InputFolder
 from tablecare.sources.working import inline_rows
@@ -83,6 +84,13 @@ def test_deleted_rows_are_counted_and_a_second_delete_finds_none(spark, awkward_
     assert output["order_details"].last_write().facts() == {"deleted_rows": 0}
 
 
+def test_stored_payments_are_converted_to_the_ledgers_schema_in_place(spark, tmp_path, output):
+    payment = {"payment_id": 1, "customer_id": -7, "amount": Decimal("0.50"), "payment_date": datetime(2024, 1, 2, 23)}
+    output["payments"].replace(InputFolder(spark, write_tables(tmp_path, payments=[payment]))["payments"])
+    convert_to_ledger(output["payments"])
+    assert output["payments"].read().collect() == [(1, "-7", Decimal("0.50"), date(2024, 1, 2), None)]
+
+
 def test_appending_the_payment_batches_again_adds_nothing(spark, awkward_dir, output):
     queries.append_log_rows(spark, awkward_dir, output.path)
     assert_matches_sql(queries.append_log_rows(spark, awkward_dir, output.path), awkward_dir, sql.PAYMENT_LOG)

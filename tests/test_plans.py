@@ -13,6 +13,7 @@ from tablecare.plans import sql
 from tablecare.plans.audit import run_audit
 from tablecare.plans.backup_reporting import run_backup_reporting
 from tablecare.plans.etl import run_etl
+from tablecare.plans.maintenance import run_comparison
 from tablecare.plans.security import run_security
 from tablecare.plans.tuning import run_tuning
 from tablecare.plans.versioning import run_schema_versioning
@@ -109,6 +110,39 @@ def test_tables_are_backed_up_and_restored_from_the_command_line(spark, sample_d
             assert_matches_sql(OutputFolder(spark, str(tmp_path / name))[table].read(), folder, f"FROM {table}")
 
 
+def test_a_backup_verifies_only_against_the_tables_it_was_taken_from(spark, awkward_dir, empty_dir, output):
+    assert main(["backup", "--input", awkward_dir, "--output", output.path, "--name", "sunday"]) == 0
+    assert main(["verify", "--input", awkward_dir, "--backups", output.path, "--name", "sunday"]) == 0
+    assert main(["verify", "--input", empty_dir, "--backups", output.path, "--name", "sunday"]) == 1
+
+
+def test_audited_tables_are_rolled_back_from_the_command_line(spark, awkward_dir, tmp_path, output):
+    audited = str(tmp_path / "audited")
+    assert main(["audit", "--input", awkward_dir, "--output", audited]) == 0
+    assert main(["roll-back", "--input", audited, "--output", output.path, "--since", "2000-01-01"]) == 0
+    for table in CHANGING_TABLES:
+        assert_matches_sql(output[table].read(), awkward_dir, f"FROM {table}")
+
+
+def test_every_row_is_an_insert_compared_with_an_empty_delivery(spark, awkward_dir, empty_dir, output):
+    counts = [
+        f"SELECT '{name}' AS table_name, 'INSERT' AS op, count(*) AS row_count FROM {name}" for name in CHANGING_TABLES
+    ]
+    report = run_comparison(spark, awkward_dir, output.path, earlier_dir=empty_dir)
+    assert_matches_sql(report, awkward_dir, " UNION ALL ".join(counts))
+
+
+def test_stored_emails_are_rotated_from_the_command_line(spark, awkward_dir, tmp_path, output):
+    # The passphrases are made up for the test.
+    old, new = tmp_path / "old", tmp_path / "new"
+    old.write_text("nine green teapots")
+    new.write_text("ten blue saucers")
+    table = output["encrypted_customers"]
+    assert main(["encrypt_emails", "--input", awkward_dir, "--output", output.path, "--passphrase-file", str(old)]) == 0
+    assert main(["rotate-secret", "--input", table.path, "--passphrase-files", str(old), str(new)]) == 0
+    require_round_trip(table.read(), "email", Secret.from_passphrase(new.read_text()))
+
+
 def test_the_command_line_fails_when_a_backup_does(spark, awkward_dir, output, capsys):
     without_a_base = ["--name", "monday", "--kind", "INCREMENTAL"]
     assert main(["backup", "--input", awkward_dir, "--output", output.path, *without_a_base]) == 1
@@ -129,7 +163,8 @@ def test_a_single_step_stores_its_result_under_its_name(spark, awkward_dir, outp
     assert_matches_sql(output["missed_backups"].read(), awkward_dir, backup_sql.MISSED_BACKUPS)
 
 
-def test_the_help_lists_every_command(capsys):
+def test_the_help_and_the_readme_list_every_command(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
     assert {*JOBS, *STEPS} <= set(capsys.readouterr().out.split())
+    assert {*JOBS, *STEPS} <= set((Path(__file__).parent.parent / "README.md").read_text().split("`"))
