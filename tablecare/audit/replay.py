@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tablecare.audit.feed import key_of, record_key
 from tablecare.functions.images import row_image
-from tablecare.operators.joins import with_true_size
+from tablecare.operators.joins import materialize_if_large
 from tablecare.operators.keyed import operation
 from tablecare.operators.reports import labelled, union_all
 from tablecare.operators.windows import Following, Preceding, RunningCount, over_groups
@@ -49,7 +49,7 @@ def replay_records(records: DataFrame, tables: Mapping[str, DataFrame], image: I
 
     ``op`` is null for the delete of a row that was not there.
     """
-    touched = with_true_size(records.select(*ROW).distinct())
+    touched = materialize_if_large(records.select(*ROW).distinct())
 
     def starting_rows(name: str, table: DataFrame) -> DataFrame:
         keys = touched.where(F.col("table_name") == name).select(F.col("row_key").alias(key_of(table)))
@@ -58,7 +58,7 @@ def replay_records(records: DataFrame, tables: Mapping[str, DataFrame], image: I
         return labelled(imaged, table_name=name)
 
     # The tables' own rows have no seq, which sorts them before their key's records.
-    starts = with_true_size(union_all(starting_rows(name, table) for name, table in tables.items()))
+    starts = materialize_if_large(union_all(starting_rows(name, table) for name, table in tables.items()))
     states = records.unionByName(starts, allowMissingColumns=True)
     previous = {"previous": Preceding(F.struct("seq", "new_row"))}
     replayed = over_groups(states, ROW, ["seq"], previous, distinct=True, skewed_like=records)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablecare.backup.runs import DIFFERENTIAL, FULL, INCREMENTAL, distinct_runs, finish_order, succeeded
 from tablecare.functions.sizes import BYTE_TOTAL
 from tablecare.operators.graphs import REACHES_TOP, follow_chains
-from tablecare.operators.joins import lookup, with_true_size
+from tablecare.operators.joins import lookup, materialize_if_large
 from tablecare.operators.windows import RunningCount, over_groups
 
 
@@ -22,7 +22,7 @@ def plan_restores(reports: DataFrame) -> DataFrame:
     anchors = runs.groupBy("db_name").agg(
         last_of(FULL).alias("full"), F.greatest(last_of(FULL), last_of(DIFFERENTIAL)).alias("base")
     )
-    anchored = lookup(runs, with_true_size(anchors.where(F.isnotnull("full"))), ["db_name"], "inner")
+    anchored = lookup(runs, materialize_if_large(anchors.where(F.isnotnull("full"))), ["db_name"], "inner")
     is_anchor = (finish_order() == F.col("full")) | (finish_order() == F.col("base"))
     follows = (F.col("kind") == INCREMENTAL) & (finish_order() > F.col("base"))
     chosen = anchored.where(is_anchor | follows).select(*runs.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablecare.backup.reports import ASSUMED_DURATION
 from tablecare.backup.runs import KINDS, distinct_runs, sized_full_backups, succeeded
 from tablecare.functions.stamps import seconds_between
-from tablecare.operators.joins import lookup, with_true_size
+from tablecare.operators.joins import lookup, materialize_if_large
 
 MISSING, TEST, TRAIN = "missing", "test", "train"
 
@@ -61,7 +61,7 @@ def score_durations(predictions: DataFrame) -> DataFrame:
 def forecast_sizes(reports: DataFrame, days_ahead: float = 30) -> DataFrame:
     """Each database's growth per day, from its full backups, and its size ``days_ahead`` after the last of them."""
     sized = sized_full_backups(reports)
-    last = with_true_size(sized.groupBy("db_name").agg(F.max("finished_at").alias("last_full_at")))
+    last = materialize_if_large(sized.groupBy("db_name").agg(F.max("finished_at").alias("last_full_at")))
     runs = distinct_runs(sized, "db_name", "finished_at", "size_bytes")
     # Counting days from the last backup keeps the fit precise even when backups lie moments apart.
     day = seconds_between(F.col("last_full_at"), F.col("finished_at")) / timedelta(days=1).total_seconds()

@@ -12,6 +12,7 @@ from tablecare.functions.money import gross_amount, net_amount, round_money
 from tablecare.functions.text import recode
 from tablecare.operators.joins import lookup
 from tablecare.operators.ordering import number_rows
+from tablecare.session import run_together
 from tablecare.sources.stored import StoredTable
 
 
@@ -47,7 +48,7 @@ def load_product_sales(cleaned_products: DataFrame, lines: DataFrame, table: Sto
     """Store the product summary, and publish it only if it has one row for each product with a category."""
 
     def check_row_count(stored: DataFrame) -> dict[str, int]:
-        loaded, expected = stored.count(), _with_category(cleaned_products).count()
+        loaded, expected = run_together(table.spark, stored.count, _with_category(cleaned_products).count)
         if loaded != expected:
             raise VerificationError(f"{table.name} holds {loaded} rows for {expected} products")
         return {"row_count": loaded}

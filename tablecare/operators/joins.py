@@ -29,10 +29,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def with_true_size(rows: DataFrame) -> DataFrame:
-    """Write out rows that look too large to broadcast, so that a join goes by their real size.
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """Write out a small extract of a large table, so that the table is read once and joins go by the real size.
 
-    The optimizer takes an aggregate to be about as large as its input, however few groups there are.
+    The optimizer takes a filter or an aggregate to be about as large as its input, however few rows it leaves.
     """
     return rows if fits_broadcast(rows) else materialize(rows)
 

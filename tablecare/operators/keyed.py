@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecare.errors import SchemaError, UnusableKeyError
+from tablecare.session import run_together
 
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
 
@@ -53,8 +54,7 @@ def diff_tables(old: DataFrame, new: DataFrame, keys: Sequence[str], *, check_ke
     if sorted(old.dtypes) != sorted(new.dtypes):
         raise SchemaError(f"the versions differ in columns: {sorted(set(old.dtypes) ^ set(new.dtypes))}")
     if check_keys:
-        require_unique_key(old, keys)
-        require_unique_key(new, keys)
+        run_together(old.sparkSession, lambda: require_unique_key(old, keys), lambda: require_unique_key(new, keys))
     row = F.struct(*old.columns)
     old_row, new_row = F.col("old_row"), F.col("new_row")
     pairs = old.select(*keys, row.alias("old_row")).join(new.select(*keys, row.alias("new_row")), list(keys), "full")

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecare.audit.feed import apply_records, check_feed, records_of, rejected_records
+from tablecare.audit.feed import apply_records, check_feed, record_key, records_of, rejected_records
 from tablecare.audit.log import ENTRY_SCHEMA, audit_entries
 from tablecare.operators.keyed import DELETE, INSERT, UPDATE
 from tablecare.operators.reports import labelled, union_all
@@ -28,9 +28,8 @@ def run_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     neither loses nor doubles a change or its entry. The report accounts for each record of the feed exactly once.
     """
     inputs, output = InputFolder(spark, data_dir), OutputFolder(spark, output_dir)
-    inputs.check("change_feed", *CHANGING_TABLES)
-    feed = inputs.as_found("change_feed")
-    tables = {name: inputs.as_found(name) for name in CHANGING_TABLES}
+    tables = inputs.check("change_feed", *CHANGING_TABLES)
+    feed = tables.pop("change_feed")
     check_feed(feed, tables)
 
     def merge(name: str) -> None:
@@ -47,15 +46,16 @@ def run_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 def _report(feed: DataFrame, tables: Mapping[str, DataFrame], output: OutputFolder) -> DataFrame:
     """Tag everything there is to count with its table and its kind, and count it all in one aggregation."""
     known_table = F.when(F.col("table_name").isin(*tables), F.col("table_name")).otherwise(OTHER_TABLES)
+    deletes = feed.where(F.col("is_delete") & record_key(tables).isNotNull()).select("table_name", "seq").distinct()
     things = [
         inline_rows(output.spark, [(name, None) for name in (*tables, OTHER_TABLES)], "table_name STRING, kind STRING"),
         output["audit_log"].read().select("table_name", F.col("op").alias("kind")),
         labelled(output["rejected_records"].read().select(known_table.alias("table_name")), kind="rejected"),
+        labelled(deletes.drop("seq"), kind="delete_record"),
     ]
     for name, table in tables.items():
-        delete_records = records_of(feed, name, table).where("is_delete").select("seq").distinct()
-        counted = {"row_before": table, "row_after": output[name].read(), "delete_record": delete_records}
-        things += [labelled(rows.select(), table_name=name, kind=kind) for kind, rows in counted.items()]
+        things.append(labelled(table.select(), table_name=name, kind="row_before"))
+        things.append(labelled(output[name].read().select(), table_name=name, kind="row_after"))
 
     def count(kind: str) -> Column:
         return F.count_if(F.col("kind") == kind)

@@ -44,9 +44,7 @@ def back_up_tables(tables: Mapping[str, DataFrame], folder: OutputFolder, export
 
 def run_backup(spark: SparkSession, data_dir: str, output_dir: str, export_name: str, kind: str = FULL) -> DataFrame:
     """Take one verified backup of the changing tables. Run it with a new ``export_name`` each night."""
-    inputs = InputFolder(spark, data_dir)
-    inputs.check(*CHANGING_TABLES)
-    tables = {name: inputs.as_found(name) for name in CHANGING_TABLES}
+    tables = InputFolder(spark, data_dir).check(*CHANGING_TABLES)
     return back_up_tables(tables, OutputFolder(spark, output_dir), export_name, kind)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecare.operators.joins import as_of, lookup, with_true_size
+from tablecare.operators.joins import as_of, lookup, materialize_if_large
 from tablecare.operators.reports import labelled
 from tablecare.operators.rewrites import is_true
 from tablecare.security.rights import EVERYONE, PRIVILEGES, RIGHT, in_force, membership_changes, right_changes
@@ -33,11 +33,10 @@ def decide_requests(statements: DataFrame, catalog: DataFrame) -> DataFrame:
     whether the membership and the right were in force at its place in the log. The work so grows with the
     requests plus the grants, not with their product, however often a right is given and taken.
     """
-    requests = requests_in(statements)
-    memberships = _as_user_and_grantee(membership_changes(statements))
+    requests, memberships = requests_in(statements), _membership_history(statements)
     rights = materialize(right_changes(statements, catalog))
     ever_granted = rights.where("granted").select(*RIGHT).distinct()
-    routes = materialize(lookup(_routes(statements), ever_granted, RIGHT, "left_semi"))
+    routes = materialize(lookup(_routes(requests, memberships), ever_granted, RIGHT, "left_semi"))
 
     tries = lookup(requests, routes, _NEED)
     for history, keys, answer in (
@@ -66,21 +65,21 @@ def count_denials(verdicts: DataFrame) -> DataFrame:
 
 def find_unused_rights(statements: DataFrame, catalog: DataFrame) -> DataFrame:
     """The rights in force that no request ever called on, by their grantee or by anyone ever given it as a role."""
-    called_on = _routes(statements).select(*RIGHT).distinct()
+    called_on = _routes(requests_in(statements), _membership_history(statements)).select(*RIGHT).distinct()
     return in_force(right_changes(statements, catalog)).join(called_on, list(RIGHT), "left_anti")
 
 
-def _routes(statements: DataFrame) -> DataFrame:
+def _routes(requests: DataFrame, memberships: DataFrame) -> DataFrame:
     """For each distinct need, the grantees whose right would meet it, and whether that ``needs_role``."""
     is_named = F.isnotnull("db_name") & F.isnotnull("user_name") & F.isnotnull("table_name")
-    requests = requests_in(statements).where(is_named).select(*_NEED)
-    needs = requests.distinct()
-    given = _as_user_and_grantee(membership_changes(statements)).where("granted")
-    roles = with_true_size(given.select("db_name", "user_name", "grantee").distinct())
-    by_role = lookup(needs, roles, ["db_name", "user_name"], "inner", skewed_like=requests)
+    named = requests.where(is_named).select(*_NEED)
+    needs = named.distinct()
+    roles = memberships.where("granted").select("db_name", "user_name", "grantee").distinct()
+    by_role = lookup(needs, roles, ["db_name", "user_name"], "inner", skewed_like=named)
     outright = needs.withColumn("grantee", F.explode(F.array("user_name", F.lit(EVERYONE))))
     return labelled(by_role, needs_role=True).unionByName(labelled(outright, needs_role=False))
 
 
-def _as_user_and_grantee(memberships: DataFrame) -> DataFrame:
-    return memberships.withColumnsRenamed({"member": "user_name", "role_name": "grantee"})
+def _membership_history(statements: DataFrame) -> DataFrame:
+    changes = membership_changes(statements).withColumnsRenamed({"member": "user_name", "role_name": "grantee"})
+    return materialize_if_large(changes)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecare.operators.graphs import shortest_paths
-from tablecare.operators.joins import as_of, lookup
+from tablecare.operators.joins import as_of, lookup, materialize_if_large
 from tablecare.session import parallelism
 from tablecare.sources.working import materialize
 from tablecare.versioning.snapshots import SNAPSHOT, in_public_schema
@@ -43,6 +43,7 @@ def right_changes(statements: DataFrame, catalog: DataFrame) -> DataFrame:
         (F.col("command") == "GRANT").alias("granted"),
         "logged_at",
     )
+    changes = materialize_if_large(changes)
     is_wildcard = F.col("table_name") == "*"
     per_table = changes.where(~is_wildcard).unionByName(_expand_wildcards(changes.where(is_wildcard), catalog))
     privileges = F.when(F.col("privilege") == "ALL", F.lit(list(PRIVILEGES))).otherwise(F.array("privilege"))

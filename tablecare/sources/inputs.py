@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +57,14 @@ class InputFolder:
 
     def as_found(self, table: str) -> DataFrame:
         """The table with the columns that its files really have, for profiling and backing it up."""
-        return self.spark.read.parquet(self.path(table))
+        try:
+            return self.spark.read.parquet(self.path(table))
+        except AnalysisException as error:
+            raise SchemaError(f"{table} cannot be read ({error.getCondition()})") from error
+
+    def all_as_found(self, *tables: str) -> dict[str, DataFrame]:
+        """Several tables as found, under their names. Their files are listed side by side."""
+        return dict(zip(tables, run_together(self.spark, *[partial(self.as_found, table) for table in tables])))
 
     def stream(self, table: str) -> DataFrame:
         """The table's files as they arrive. A backlog is worked off in batches of bounded size."""
@@ -66,16 +74,19 @@ class InputFolder:
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
         return reader.parquet(pattern)
 
-    def check(self, *tables: str) -> None:
-        """Refuse tables that are absent or lack a declared column, which would otherwise be read as nulls."""
-        found = run_together(self.spark, *[partial(self._problems, table) for table in tables])
-        problems = [problem for of_table in found for problem in of_table]
-        if problems:
-            raise SchemaError("; ".join(problems))
+    def check(self, *tables: str) -> dict[str, DataFrame]:
+        """The tables as found. All that are absent or lack a declared column are named in one refusal.
 
-    def _problems(self, table: str) -> list[str]:
+        Without this check, a missing column would be read as nulls.
+        """
+        found, problems = zip(*run_together(self.spark, *[partial(self._inspect, table) for table in tables]))
+        if any(problems):
+            raise SchemaError("; ".join(chain(*problems)))
+        return dict(zip(tables, found))
+
+    def _inspect(self, table: str) -> tuple[DataFrame | None, list[str]]:
         try:
-            actual = self.as_found(table).schema
-        except AnalysisException as error:
-            return [f"{table} cannot be read ({error.getCondition()})"]
-        return [f"{table}.{problem}" for problem in schema_problems(actual, as_struct(INPUT_SCHEMAS[table]))]
+            rows = self.as_found(table)
+        except SchemaError as error:
+            return None, [str(error)]
+        return rows, [f"{table}.{problem}" for problem in schema_problems(rows.schema, as_struct(INPUT_SCHEMAS[table]))]

@@ -42,10 +42,8 @@ def busiest_tables(spark: SparkSession, data_dir: str, count: int = 5) -> DataFr
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every column that the business tables' files have, with its position, type, rows and nulls."""
-    tables = InputFolder(spark, data_dir)
-    return union_all(
-        labelled(profiles.profile_columns(tables.as_found(name)), table_name=name) for name in BUSINESS_TABLES
-    )
+    tables = InputFolder(spark, data_dir).all_as_found(*BUSINESS_TABLES)
+    return union_all(labelled(profiles.profile_columns(rows), table_name=name) for name, rows in tables.items())
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecare.functions.stamps import time_literal
-from tablecare.operators.joins import lookup, with_true_size
+from tablecare.operators.joins import lookup, materialize_if_large
 from tablecare.operators.windows import Preceding, over_groups
 from tablecare.sources.working import materialize
 from tablecare.versioning.snapshots import SNAPSHOT, in_public_schema
@@ -45,7 +45,7 @@ def column_differences(catalog: DataFrame, pairs: DataFrame) -> DataFrame:
         F.col("new_at").alias("changed_at"),
         F.stack(F.lit(2), "old_at", F.lit(False), "new_at", F.lit(True)).alias("taken_at", "is_new"),
     )
-    tagged = lookup(catalog.drop("ordinal_position"), with_true_size(sides), SNAPSHOT, "inner")
+    tagged = lookup(catalog.drop("ordinal_position"), materialize_if_large(sides), SNAPSHOT, "inner")
 
     # The second grouping set tells in the same pass on which sides the table as a whole is.
     column = [*CHANGED_TABLE, "column_name", "data_type"]

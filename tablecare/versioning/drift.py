@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecare.functions.images import row_hashes
-from tablecare.operators.joins import lookup, with_true_size
+from tablecare.operators.joins import lookup, materialize_if_large
 from tablecare.sources.working import materialize
 from tablecare.versioning.snapshots import in_public_schema, latest_snapshot
 
@@ -38,7 +38,7 @@ def find_drift(catalog: DataFrame) -> DataFrame:
     standard_columns = lookup(columns, holder, ["db_name", "table_name"], "left_semi").select(
         "table_name", "column_name", F.col("data_type").alias("standard_type")
     )
-    compared = lookup(columns, with_true_size(standard_columns), ["table_name", "column_name"])
+    compared = lookup(columns, materialize_if_large(standard_columns), ["table_name", "column_name"])
     counts = compared.groupBy("db_name", "table_name").agg(
         F.count("standard_type").alias("shared_columns"),
         F.count_if(F.isnull("standard_type")).alias("extra_columns"),

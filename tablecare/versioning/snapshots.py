@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecare.operators.joins import lookup, with_true_size
+from tablecare.operators.joins import lookup, materialize_if_large
 from tablecare.operators.windows import RunningCount, over_groups
 
 SNAPSHOT = ("db_name", "taken_at")
@@ -19,7 +19,7 @@ def in_public_schema() -> Column:
 
 def latest_snapshot(catalog: DataFrame, wanted: Column | None = None) -> DataFrame:
     """The ``wanted`` rows of each database's latest snapshot, which is found among all rows."""
-    latest = with_true_size(catalog.groupBy("db_name").agg(F.max("taken_at").alias("taken_at")))
+    latest = materialize_if_large(catalog.groupBy("db_name").agg(F.max("taken_at").alias("taken_at")))
     return lookup(catalog if wanted is None else catalog.where(wanted), latest, SNAPSHOT, "left_semi")
 
 
