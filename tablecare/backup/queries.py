@@ -87,12 +87,12 @@ def forecast_backup_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_backup_duration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict how long each backup took, and store the model with its error on held-out runs."""
+    """Store how long each backup is predicted to have taken, the model, and its error on held-out runs."""
     output = OutputFolder(spark, output_dir)
     runs = forecasts.timed_runs(_reports(spark, data_dir))
     training = runs.where(F.col("subset") == forecasts.TRAIN)
     model = output["duration_model"].replace(forecasts.fit_duration_model(training))
-    predictions = forecasts.predict_durations(runs, model)
+    predictions = output["predicted_durations"].replace(forecasts.predict_durations(runs, model))
     output["duration_model_error"].replace(forecasts.score_durations(predictions))
     return predictions.select("run_id", "subset", "actual_seconds", "predicted_seconds")
 

@@ -9,6 +9,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +29,7 @@ from tablecare.plans.versioning import run_schema_versioning
 from tablecare.security import queries as security
 from tablecare.security.encryption import Secret
 from tablecare.session import build_session
-from tablecare.sources.stored import OutputFolder
+from tablecare.sources.stored import StoredTable
 from tablecare.streaming import queries as streaming
 from tablecare.tuning import queries as tuning
 from tablecare.versioning import queries as versioning
@@ -90,29 +91,39 @@ _OPTIONS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job or step and show its first rows. Returns 1 if it was refused or a backup failed."""
+    """Run one job or step. Returns 1 if it was refused or a backup is unsound."""
     options = vars(_parser().parse_args(arguments))
     name = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tablecare").setLevel(logging.INFO)
     try:
-        result = _run(build_session(options.pop("master")), name, options)
-        result.show(_ROWS_SHOWN, truncate=60)
-        _require_sound_backups(name, result)
+        _run(build_session(options.pop("master")), name, **options)
     except TablecareError as error:
         print(f"tablecare {name}: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def _run(spark: SparkSession, name: str, options: dict) -> DataFrame:
-    """A command that stores tables gets the output folder. For any other, the result is stored there."""
+def _run(
+    spark: SparkSession, name: str, input_dir: str, output_dir: str | None, result_dir: str | None, **options: Any
+) -> None:
+    """A command that stores tables gets the output folder. For any other, the result is stored there.
+
+    Only a job's report is always shown. A step's rows may be personal data, so they are shown only when they
+    are not stored.
+    """
     command = {**JOBS, **STEPS}[name]
-    input_dir, output_dir = options.pop("input"), options.pop("output")
     if "output_dir" in inspect.signature(command).parameters:
-        return command(spark, input_dir, output_dir, **options)
+        options["output_dir"] = output_dir
+    elif output_dir and not result_dir:
+        result_dir = f"{output_dir}/{name}"
+
     result = command(spark, input_dir, **options)
-    return OutputFolder(spark, output_dir)[name].replace(result) if output_dir else result
+    if result_dir:
+        result = StoredTable(spark, result_dir).replace(result)
+    if name in JOBS or not (output_dir or result_dir):
+        result.show(_ROWS_SHOWN, truncate=60)
+    _require_sound_backups(name, result)
 
 
 def _require_sound_backups(name: str, report: DataFrame) -> None:
@@ -135,8 +146,9 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable[..., DataFra
     # The first two are always the session and the input.
     parameters = dict(list(inspect.signature(command).parameters.items())[2:])
     needs_output = is_job and "output_dir" in parameters
-    parser.add_argument("--input", required=True, help="the folder to read")
-    parser.add_argument("--output", required=needs_output, help="the folder to write tables to")
+    parser.add_argument("--input", dest="input_dir", required=True, help="the folder to read")
+    parser.add_argument("--output", dest="output_dir", required=needs_output, help="the folder to write tables to")
+    parser.add_argument("--result", dest="result_dir", help="a table to store the returned rows in")
     parser.add_argument("--master", help="the Spark master, unless spark-submit has set one")
     for name, parameter in parameters.items():
         if name in _OPTIONS:

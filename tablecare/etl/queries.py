@@ -201,12 +201,12 @@ def crm_merge_customers(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def impute_regions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict every customer's region, and store the model with its accuracy on held-out customers."""
+    """Store every customer's predicted region, the model, and its accuracy on held-out customers."""
     output = OutputFolder(spark, output_dir)
     known = InputFolder(spark, data_dir)["shop_customers"].select("customer_id", "store_id", "country", "region")
     customers = regions.split_customers(known)
     model = output["region_model"].replace(regions.fit_region_model(customers.where(F.col("subset") == regions.TRAIN)))
-    predictions = regions.predict_regions(customers, model)
+    predictions = output["predicted_regions"].replace(regions.predict_regions(customers, model))
     output["region_model_accuracy"].replace(regions.score_regions(predictions))
     return predictions.select("customer_id", "subset", "predicted_region")
 

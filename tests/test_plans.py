@@ -163,6 +163,14 @@ def test_a_single_step_stores_its_result_under_its_name(spark, awkward_dir, outp
     assert_matches_sql(output["missed_backups"].read(), awkward_dir, backup_sql.MISSED_BACKUPS)
 
 
+def test_a_steps_rows_are_shown_only_when_they_are_not_stored(spark, awkward_dir, output, capsys):
+    assert main(["clean_customers", "--input", awkward_dir]) == 0
+    assert "@example" in capsys.readouterr().out
+    assert main(["clean_customers", "--input", awkward_dir, "--result", output["result"].path]) == 0
+    assert "@example" not in capsys.readouterr().out
+    assert_matches_sql(output["result"].read(), awkward_dir, etl_sql.CLEAN_CUSTOMERS)
+
+
 def test_the_help_and_the_readme_list_every_command(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
