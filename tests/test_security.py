@@ -1,6 +1,7 @@
 """Every passphrase, address and injection attempt here is made up for the tests."""
 
 import base64
+from collections import defaultdict
 from datetime import date, datetime
 
 import pytest
@@ -10,9 +11,10 @@ from tablecare.errors import ConfigurationError, VerificationError
 from tablecare.security import encryption, queries
 from tablecare.security.encryption import Secret
 from tablecare.security.lookups import CustomerSearch, find_customer
+from tablecare.security.rights import PRIVILEGES
 from tablecare.sources.inputs import InputFolder
 from tablecare.sources.working import inline_rows
-from tests.support import assert_matches_sql, bag, plan_of, write_tables
+from tests.support import assert_matches_sql, bag, plan_of, run_sql, write_tables
 
 OLD_SECRET, NEW_SECRET = Secret.generate(), Secret.generate()
 
@@ -130,6 +132,37 @@ def test_requests_are_decided_by_the_rights_of_their_moment(spark, tmp_path, out
     assert bag(output["denied_requests"].read()) == bag([("main", "ann", 4), ("main", "bo", 1), ("main", None, 1)])
 
 
+def verdicts_one_by_one(folder):
+    """Go through the statement log in order, keeping the rights and roles of the moment."""
+    snapshots = defaultdict(dict)
+    public_tables = "coalesce(list(DISTINCT table_name) FILTER (table_schema = 'public'), [])"
+    listings = f"SELECT db_name, taken_at, {public_tables} FROM catalog_columns GROUP BY ALL"
+    for db, taken_at, tables in run_sql(folder, listings)[1]:
+        snapshots[db][taken_at] = tables
+
+    rights, roles, verdicts = {}, defaultdict(dict), {}
+    log = run_sql(folder, "SELECT DISTINCT * EXCLUDE (argument, received_at) FROM statement_log ORDER BY 1")[1]
+    for statement_id, logged_at, db, user, command, name, privilege, grantee in log:
+        if command in PRIVILEGES:
+            holders = [user, "PUBLIC", *(role for role, held in roles[db, user].items() if held)]
+            verdicts[statement_id] = user is not None and any(rights.get((db, who, name, command)) for who in holders)
+        elif grantee is None or name is None:
+            continue
+        elif command in ("GRANT ROLE", "REVOKE ROLE"):
+            roles[db, grantee][name] = command == "GRANT ROLE"
+        elif command in ("GRANT", "REVOKE"):
+            latest = max((taken_at for taken_at in snapshots[db] if taken_at <= logged_at), default=None)
+            for table in snapshots[db].get(latest, []) if name == "*" else [name]:
+                for each in PRIVILEGES if privilege == "ALL" else [privilege]:
+                    rights[db, grantee, table, each] = command == "GRANT"
+    return verdicts
+
+
+def test_verdicts_equal_going_through_the_log_one_by_one(spark, any_dir):
+    verdicts = queries.check_access(spark, any_dir).select("statement_id", "allowed")
+    assert bag(verdicts) == bag(list(verdicts_one_by_one(any_dir).items()))
+
+
 def test_a_bound_id_cannot_widen_a_lookup(spark, sample_dir):
     customers = InputFolder(spark, sample_dir)["shop_customers"]
     assert find_customer(customers, 1).count() == 1
