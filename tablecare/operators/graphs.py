@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecare.operators.joins import lookup
+from tablecare.operators.joins import fan_out, lookup
 from tablecare.operators.reports import union_all
 from tablecare.sources.working import materialize
 
@@ -88,7 +88,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 def _concatenate(first: DataFrame, second: DataFrame) -> DataFrame:
     heads = first.withColumnRenamed("target", "via")
     tails = second.withColumnsRenamed({"source": "via", "hops": "further_hops"})
-    paths = lookup(heads, tails, ["graph", "via"], "inner").where(F.col("source") != F.col("target"))
+    paths = fan_out(heads, tails, ["graph", "via"]).where(F.col("source") != F.col("target"))
     return paths.select("graph", "source", "target", (F.col("hops") + F.col("further_hops")).alias("hops"))
 
 

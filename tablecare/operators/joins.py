@@ -7,11 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecare.operators.skew import find_hot_keys
+from tablecare.operators.skew import HotKeys, find_hot_keys, find_prolific_keys
 from tablecare.operators.windows import Preceding, over_groups
+from tablecare.session import parallelism
 from tablecare.sources.working import materialize
 
 _PART = "_part"
@@ -73,12 +74,27 @@ def lookup(
     hot = find_hot_keys(rows if skewed_like is None else skewed_like, keys)
     if not hot:
         return join(rows, dimension, keys)
+    salted = rows.withColumn(_PART, _own_part(rows, hot))
+    return join(salted, dimension.withColumn(_PART, F.explode(_all_parts(hot))), [*keys, _PART]).drop(_PART)
 
-    # The partition id spreads even identical rows. Unlike a random number, it is the same when a task is retried.
-    part = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), hot.part_count())
-    every_part = F.explode(F.sequence(F.lit(0), hot.part_count() - 1))
-    salted = rows.withColumn(_PART, F.when(hot.is_hot(), part).otherwise(0))
-    return join(salted, dimension.withColumn(_PART, every_part), [*keys, _PART]).drop(_PART)
+
+def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inner join for results that are far larger than their inputs, such as a role's members with its rights.
+
+    Work is spread by the size of the result: a prolific key's larger side is cut into parts, and its smaller
+    side is repeated for each. The number of tasks is fixed, or Spark would merge them for their small inputs.
+    """
+    tasks = parallelism(left.sparkSession)
+    if fits_broadcast(right):
+        return left.repartition(tasks, *left.columns).join(F.broadcast(right), list(keys))
+
+    def spread(rows: DataFrame, cut: HotKeys, repeated: HotKeys) -> DataFrame:
+        own = rows.withColumn(_PART, _own_part(rows, cut))
+        parts = F.when(repeated.is_hot(), _all_parts(repeated)).otherwise(F.array(_PART))
+        return own.withColumn(_PART, F.explode(parts)).repartition(tasks, *keys, _PART)
+
+    cut_left, cut_right = find_prolific_keys(left, right, keys)
+    return spread(left, cut_left, cut_right).join(spread(right, cut_right, cut_left), [*keys, _PART]).drop(_PART)
 
 
 def as_of(
@@ -106,3 +122,13 @@ def as_of(
     last_set = {value: Preceding(F.col("_setting"))}
     answered = over_groups(merged, keys, order, last_set, distinct=True, skewed_like=skewed_like)
     return answered.where("_asks").drop("_asks", "_setting")
+
+
+def _own_part(rows: DataFrame, hot: HotKeys) -> Column:
+    # The partition id spreads even identical rows. Unlike a random number, it is the same when a task is retried.
+    part = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), hot.part_count())
+    return F.when(hot.is_hot(), part).otherwise(0)
+
+
+def _all_parts(hot: HotKeys) -> Column:
+    return F.sequence(F.lit(0), hot.part_count() - 1)

@@ -10,7 +10,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -45,6 +45,8 @@ class HotKeys:
 
     def part_count(self) -> Column:
         """The number of parts for a row's key: 1 unless it is hot."""
+        if not self.parts:
+            return F.lit(1)
         counts = F.create_map(*[F.lit(number).cast("bigint") for pair in self.parts.items() for number in pair])
         return F.when(self.is_hot(), counts[_key_hash(self.key)]).otherwise(1)
 
@@ -84,9 +86,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     Only those of ``keys`` that ``rows`` has are read, and only a sample of them is shuffled. At most twice as
     many keys as there are tasks can reach that share, which bounds what is collected.
     """
-    spark = rows.sparkSession
-    tasks = task_count(spark)
-    hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
+    tasks, hot_rows = task_count(rows.sparkSession), _hot_rows(rows.sparkSession)
     fraction = min(1.0, _SIGHTINGS / hot_rows)
     key = StructType([rows.schema[name] for name in keys if name in rows.columns])
 
@@ -99,6 +99,32 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(key, parts, part_size / fraction)
 
 
+def find_prolific_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[HotKeys, HotKeys]:
+    """The keys that give very many rows in a join, even if neither side has many: those to cut on each side.
+
+    A key is cut on the side that has more of its rows. Twice as many keys as there are tasks are considered,
+    since any further one gives less than half of a task's fair share.
+    """
+    tasks, key = task_count(left.sparkSession), left.select(*keys).schema
+    key_hash = _key_hash(key).alias("key_hash")
+    both = left.select(key_hash, F.lit(True).alias("is_left")).union(right.select(key_hash, F.lit(False)))
+    on_left, on_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    sizes = both.groupBy("key_hash").agg(
+        (on_left.cast("double") * on_right).alias("joined"),
+        F.greatest(on_left, on_right).alias("larger_side"),
+        (on_left >= on_right).alias("cut_left"),
+    )
+    prolific = sizes.where(F.col("joined") >= _hot_rows(left.sparkSession))
+    found = prolific.orderBy(F.desc("joined")).limit(2 * tasks).collect()
+
+    part_rows = sum(size.joined for size in found) / min(_PARTS_PER_TASK * tasks, _MAX_PARTS)
+    left_parts, right_parts = {}, {}
+    for size in found:
+        parts = left_parts if size.cut_left else right_parts
+        parts[size.key_hash] = min(math.ceil(size.joined / part_rows), size.larger_side)
+    return HotKeys(key, left_parts, part_rows), HotKeys(key, right_parts, part_rows)
+
+
 def find_cuts(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Cuts:
     """Cut the hot keys' rows, sorted by ``order``, at about one randomly drawn row per part."""
     place = [_key_hash(hot.key).alias("_key_hash"), *map(F.col, order)]
@@ -108,6 +134,10 @@ def find_cuts(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Cuts:
     return Cuts(hot, F.struct(*place), images)
 
 
+def _hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
+
+
 def _key_hash(key: StructType) -> Column:
     # Equal values hash alike only when their types are equal too.
     return F.xxhash64(*[F.col(field.name).try_cast(field.dataType) for field in key])

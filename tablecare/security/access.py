@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecare.operators.joins import as_of, lookup, materialize_if_large
+from tablecare.operators.joins import as_of, fan_out, lookup, materialize_if_large
 from tablecare.operators.reports import labelled
 from tablecare.operators.rewrites import is_true
 from tablecare.security.rights import EVERYONE, PRIVILEGES, RIGHT, in_force, membership_changes, right_changes
@@ -72,10 +72,9 @@ def find_unused_rights(statements: DataFrame, catalog: DataFrame) -> DataFrame:
 def _routes(requests: DataFrame, memberships: DataFrame) -> DataFrame:
     """For each distinct need, the grantees whose right would meet it, and whether that ``needs_role``."""
     is_named = F.isnotnull("db_name") & F.isnotnull("user_name") & F.isnotnull("table_name")
-    named = requests.where(is_named).select(*_NEED)
-    needs = named.distinct()
+    needs = materialize_if_large(requests.where(is_named).select(*_NEED).distinct())
     roles = memberships.where("granted").select("db_name", "user_name", "grantee").distinct()
-    by_role = lookup(needs, roles, ["db_name", "user_name"], "inner", skewed_like=named)
+    by_role = fan_out(needs, roles, ["db_name", "user_name"])
     outright = needs.withColumn("grantee", F.explode(F.array("user_name", F.lit(EVERYONE))))
     return labelled(by_role, needs_role=True).unionByName(labelled(outright, needs_role=False))
 

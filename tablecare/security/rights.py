@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecare.operators.graphs import shortest_paths
-from tablecare.operators.joins import as_of, lookup, materialize_if_large
-from tablecare.session import parallelism
+from tablecare.operators.joins import as_of, fan_out, materialize_if_large
 from tablecare.sources.working import materialize
 from tablecare.versioning.snapshots import SNAPSHOT, in_public_schema
 
@@ -56,9 +55,7 @@ def _expand_wildcards(wildcards: DataFrame, catalog: DataFrame) -> DataFrame:
     listed = materialize(catalog.select("db_name", "taken_at", public_table).distinct())
     snapshots = listed.select("db_name", "taken_at", F.col("taken_at").alias("logged_at")).distinct()
     dated = as_of(wildcards.drop("table_name"), snapshots, ["db_name"], "logged_at", "taken_at")
-    # Few statements turn into many rights here, so they are spread over all cores, not by their own small size.
-    spread = dated.repartition(parallelism(dated.sparkSession), "statement_id")
-    return lookup(spread, listed.where(F.isnotnull("table_name")), SNAPSHOT, "inner").drop("taken_at")
+    return fan_out(dated, listed.where(F.isnotnull("table_name")), SNAPSHOT).drop("taken_at")
 
 
 def membership_changes(statements: DataFrame) -> DataFrame:
@@ -90,7 +87,7 @@ def report_grants(
 def spread_to_members(rights: DataFrame, memberships: DataFrame) -> DataFrame:
     """Each holder's privileges: whether it has them ``direct``, and how many of its own roles have them."""
     holdings = memberships.withColumnsRenamed({"member": "holder", "role_name": "grantee"})
-    inherited = lookup(holdings, rights, ["db_name", "grantee"], "inner").withColumn("direct", F.lit(False))
+    inherited = fan_out(holdings, rights, ["db_name", "grantee"]).withColumn("direct", F.lit(False))
     own = rights.withColumns({"holder": F.col("grantee"), "direct": F.lit(True)})
     privileges = own.unionByName(inherited).groupBy("db_name", "holder", "table_name", "privilege")
     return privileges.agg(F.bool_or("direct").alias("direct"), F.count_if(~F.col("direct")).alias("via_roles"))

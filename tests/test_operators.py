@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablecare.errors import SchemaError, UnusableKeyError, VerificationError
 from tablecare.operators.comparison import compare_checksums, compare_rows, require_same_rows
 from tablecare.operators.graphs import follow_chains, shortest_paths
-from tablecare.operators.joins import as_of, lookup
+from tablecare.operators.joins import as_of, fan_out, lookup
 from tablecare.operators.keyed import diff_tables, merge_changes
 from tablecare.operators.ordering import number_rows
 from tablecare.operators.rewrites import delete_rows, update_rows
@@ -54,6 +54,20 @@ def test_a_lookup_spreads_a_hot_key(spark, skewed):
         assert largest_task_share(lookup(skewed, dimension, ["key"])) < 0.2
 
 
+@pytest.mark.parametrize(
+    ("members", "rights", "broadcast_limit"),
+    [(2000, 100, "10m"), (2000, 100, "-1"), (100, 2000, "-1"), (1, 200_000, "-1")],
+)
+def test_a_fan_out_spreads_a_key_with_a_large_result(spark, members, rights, broadcast_limit):
+    def side(name, rows):
+        return spark.range(rows + 50).selectExpr(f"if(id < {rows}, -1, id - {rows}) AS role", f"id AS {name}")
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        joined = fan_out(side("member", members), side("right", rights), ["role"])
+        assert largest_task_share(joined) < 0.25
+        assert joined.count() == joined.distinct().count() == members * rights + 50
+
+
 def test_a_window_spreads_a_hot_group(spark, skewed):
     with settings(spark, NEVER_BROADCAST):
         numbered = over_groups(skewed, ["key"], ["id"], {"number": RunningCount()})
