@@ -17,6 +17,7 @@ from tablecare.functions.stamps import Stamp
 from tablecare.sources.inputs import CHANGING_TABLES, InputFolder
 from tablecare.sources.stored import OutputFolder
 
+# A fixed user and time, under which the same rows always give the same images.
 BASELINE_STAMP = Stamp("auditor", datetime(2025, 2, 1))
 
 

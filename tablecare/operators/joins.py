@@ -1,4 +1,4 @@
-"""Joins that keep every row of a large, possibly skewed table.
+"""Joins that keep or multiply the rows of a large, possibly skewed table.
 
 Where a job only needs totals it aggregates before it joins, and needs nothing from this module.
 """

@@ -19,6 +19,8 @@ from tablecare.sources.stored import StoredTable
 from tablecare.sources.working import inline_rows
 
 _KEY_BYTES = 32
+
+# A salt is not secret. It only keeps this key apart from others that are made from the same passphrase.
 _DEFAULT_SALT = "tablecare column encryption"
 
 
