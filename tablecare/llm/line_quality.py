@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tablecare.llm import arrays
 from tablecare.llm.learning import SampleLimit, descend, draw_sample
 from tablecare.llm.texts import Words, let_tasks_import, map_texts, text_slices, utf8_bytes, whole_text
+from tablecare.sources.working import materialize
 
 SYMBOLS = "#*$%&|<>"
 
@@ -130,7 +131,8 @@ def label_lines(
     sample = draw_sample(docs, labels.where(F.col("quality").isin(0, 1)), "quality", limit)
     is_good = F.lit(sample.classes).cast("array<int>")[F.col("label")] == 1
     line_hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
-    examples = sample.rows.select("text", is_good.alias("good"), F.xxhash64("text", "label").alias("example"))
+    described = {"good": is_good, "example": F.xxhash64("text", "label"), "line_count": F.size(line_hashes)}
+    examples = materialize(sample.rows.withColumns(described))
     lines = examples.select("example", F.posexplode(line_hashes).alias("number", "line"))
 
     # The sample's limit bounds both broadcasts.
@@ -139,10 +141,14 @@ def label_lines(
     templates = spread.where(F.col("count") >= max(5.0, template_share * docs.count()))
     found = lines.join(F.broadcast(templates), "line").groupBy("example").agg(F.collect_set("number").alias("numbers"))
 
-    numbers = F.coalesce("numbers", F.array().cast("array<int>"))
-    is_copied = 2 * F.size(numbers) > F.size(line_hashes)
-    content = F.transform(line_hashes, lambda _, at: F.col("good") & (is_copied | ~F.array_contains(numbers, at)))
-    return examples.join(found, "example", "left").select("text", content.alias("content"))
+    marked = examples.join(found, "example", "left").withColumn("numbers", F.coalesce("numbers", F.array()))
+    judged = marked.withColumn("is_copied", 2 * F.size("numbers") > F.col("line_count"))
+
+    def is_content(number: Column) -> Column:
+        return F.col("good") & (F.col("is_copied") | ~F.array_contains("numbers", number))
+
+    content = F.transform(F.sequence(F.lit(0), F.col("line_count") - 1), is_content)
+    return judged.select("text", content.alias("content"))
 
 
 def fit_line_model(examples: DataFrame, max_chains: int = 8_000, penalty: float = 1.0, steps: int = 150) -> LineModel:

@@ -87,8 +87,9 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     first = F.min(F.struct(F.isnull("doc_id"), "key"))["key"]
     keepers = _members(docs, simhash).groupBy("component").agg(first.alias(key)).select(key)
     kept = docs.withColumn(key, row_key()).join(keepers, key, "left_semi")
-    repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct(*docs.drop("text")))))
-    return kept.withColumn(rank, F.row_number().over(repeats)).where(F.col(rank) == 1).drop(key, rank)
+    hashed = kept.withColumn(rank, F.xxhash64(F.struct("*").dropFields("text").cast("string")))
+    ranked = hashed.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(rank)))
+    return ranked.where(F.col(rank) == 1).drop(key, rank)
 
 
 def link_fingerprints(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:

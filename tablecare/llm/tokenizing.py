@@ -29,8 +29,7 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers this many pieces, of this length at most: some 70 MB.
-_REMEMBERED_PIECES = 450_000
+# Longer pieces hardly ever recur.
 _REMEMBERED_CHARS = 32
 
 
@@ -63,9 +62,10 @@ class TokenizerFile:
 
 
 class Encoder:
-    """Encodes texts without adding special tokens, padding or truncating."""
+    """Encodes texts without adding special tokens, padding or truncating. A remembered piece takes some 150 bytes."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered_pieces: int = 450_000):
+        self._capacity = remembered_pieces
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
@@ -121,9 +121,9 @@ class Encoder:
         encoded = [ids[start:stop] for start, stop in pairwise(borders.tolist())]
 
         self._known.update(pair for pair in zip(pieces, encoded) if len(pair[0]) <= _REMEMBERED_CHARS)
-        if len(self._known) > _REMEMBERED_PIECES:
+        if len(self._known) > self._capacity:
             # Frequent pieces were met first, so the newest ones make room.
-            for _ in range(len(self._known) - _REMEMBERED_PIECES * 7 // 8):
+            for _ in range(len(self._known) - self._capacity * 7 // 8):
                 self._known.popitem()
         return encoded
 

@@ -29,6 +29,9 @@ _NGRAM_LENGTHS = range(3, 7)
 _BUCKET_BITS = 22
 _SLICE_BYTES = 2**19
 
+# Every mean takes in this many neutral words, so that one chance n-gram cannot condemn a text of a few words.
+_NEUTRAL_WORDS = 50
+
 
 @dataclass(frozen=True)
 class Training:
@@ -120,7 +123,7 @@ def _bags(texts: pa.Array, buckets: np.ndarray) -> SparseRows:
     sizes = np.diff(of_word.offsets)[words.codes]
     entries, places = arrays.ranges(of_word.offsets[words.codes], sizes), np.repeat(np.arange(len(sizes)), sizes)
     rows = arrays.owners_of(words.offsets)[places]
-    shares = of_word.values[entries] / np.bincount(codes)[words.codes[places]] / words.counts[rows]
+    shares = of_word.values[entries] / np.bincount(codes)[words.codes[places]] / (words.counts[rows] + _NEUTRAL_WORDS)
     cells, of_cell = np.unique(rows << _BUCKET_BITS | of_word.columns[entries], return_inverse=True)
     return SparseRows(
         (cells & (2**_BUCKET_BITS - 1)).astype(np.int32),
