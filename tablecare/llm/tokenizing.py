@@ -7,17 +7,20 @@ The ids are exactly those of the whole text. For any other kind of tokenizer, a
 
 from __future__ import annotations
 
+import codecs
 import os
+import re
 import string
+import struct
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import pairwise
+from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tablecare.errors import ConfigurationError
@@ -53,12 +56,12 @@ class TokenizerFile:
     def token_count(self, text: Column | str) -> Column:
         """The number of tokens in a text, 0 for null."""
 
-        def count(texts: pa.Array) -> pa.Array:
+        def count_each(texts: pa.Array) -> pa.Array:
             encoder = self.encoder()
             pieces, offsets = encoder.cut(texts)
             return pa.array(sums(encoder.count_pieces(pieces), offsets))
 
-        return map_texts(count, text, "bigint")
+        return map_texts(count_each, text, "bigint")
 
 
 class Encoder:
@@ -69,6 +72,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        self._model = self._tokenizer.model
         self._may_cut = _respects_cuts(self._tokenizer)
         self._known: dict[str, bytes] = {}
 
@@ -113,13 +117,7 @@ class Encoder:
         return np.frombuffer(b"".join(encoded), ID_TYPE), offsets_of(lengths)[codes], lengths[codes]
 
     def _learn(self, pieces: list[str]) -> list[bytes]:
-        if not pieces:
-            return []
-        encoding = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        borders = np.searchsorted(encoding.word_ids, np.arange(len(pieces) + 1)) * ID_TYPE.itemsize
-        encoded = [ids[start:stop] for start, stop in pairwise(borders.tolist())]
-
+        encoded = list(map(self._encode_piece, pieces))
         self._known.update(pair for pair in zip(pieces, encoded) if len(pair[0]) <= _REMEMBERED_CHARS)
         if len(self._known) > self._capacity:
             # Frequent pieces were met first, so the newest ones make room.
@@ -127,16 +125,36 @@ class Encoder:
                 self._known.popitem()
         return encoded
 
+    def _encode_piece(self, piece: str) -> bytes:
+        if self._may_cut and _ONE_PRE_TOKEN.fullmatch(piece):
+            # Nothing is left to cut, so the piece goes straight to the merges, at under half the cost.
+            spelt, _ = codecs.charmap_decode(piece.encode(), "strict", _BYTE_LETTERS)
+            ids = [token.id for token in self._model.tokenize(spelt)]
+        else:
+            ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def _byte_letters() -> str:
+    """How byte-level vocabularies spell bytes: a visible one as itself, the others as the characters from U+0100."""
+    visible, spare = set(ByteLevel.alphabet()), map(chr, count(0x100))
+    return "".join(letter if letter in visible else next(spare) for letter in map(chr, range(256)))
+
+
 def _byte_set(characters: str) -> np.ndarray:
     return np.isin(np.arange(256), list(characters.encode()))
 
 
+_BYTE_LETTERS = _byte_letters()
+
+# A run of Latin or Cyrillic letters, or of digits, perhaps after a space.
+_ONE_PRE_TOKEN = re.compile(r" ?(?:[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0400-\u0481]+|[0-9]+)")
+
 _BLANK = _byte_set(string.whitespace)
 _BLANK_OR_STOP = _byte_set(string.whitespace + ",.")
 _ALPHANUMERIC = _byte_set(string.ascii_letters + string.digits)
@@ -156,7 +174,10 @@ def _respects_cuts(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     if tokenizer.normalizer or not isinstance(splitter, ByteLevel) or splitter.add_prefix_space:
         return False
-    return splitter.use_regex and not any(
-        added.lstrip or added.rstrip or added.single_word or _BLANK_OR_STOP[list(added.content.encode())].any()
-        for added in tokenizer.get_added_tokens_decoder().values()
-    )
+    return splitter.use_regex and all(map(_stands_apart, tokenizer.get_added_tokens_decoder().values()))
+
+
+def _stands_apart(added: AddedToken) -> bool:
+    """Whether an added token can neither reach across a cut nor hide within a plain word."""
+    spans_cut = added.lstrip or added.rstrip or added.single_word or _BLANK_OR_STOP[list(added.content.encode())].any()
+    return not spans_cut and not _ONE_PRE_TOKEN.fullmatch(added.content)
