@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablecare.errors import ConfigurationError
@@ -54,7 +55,7 @@ def in_fold(fold: int, folds: int) -> Column:
 def draw_sample(docs: DataFrame, labels: DataFrame, label: str, limit: SampleLimit) -> LabelledSample:
     """Draw documents of each class that the column ``label`` of ``labels`` names, the same ones in every run.
 
-    Ids are drawn first and then broadcast, at most ``limit.rows`` of them, so only drawn texts are shuffled.
+    Ids are drawn first and then broadcast, about ``limit.rows`` of them, so only drawn texts are shuffled.
     Rows with a null id or label are left out. An id with several labels is an example of each.
     """
     spark = docs.sparkSession
@@ -62,22 +63,31 @@ def draw_sample(docs: DataFrame, labels: DataFrame, label: str, limit: SampleLim
     sizes = known.groupBy("value").count().orderBy("value").limit(MAX_CLASSES + 1).collect()
     if len(sizes) > min(MAX_CLASSES, limit.rows):
         raise ConfigurationError(f"{label} has more than {min(MAX_CLASSES, limit.rows)} values")
-    rows_each, bytes_each = (total // max(len(sizes), 1) for total in (limit.rows, limit.text_bytes))
+    share = SampleLimit(limit.rows // max(len(sizes), 1), limit.text_bytes // max(len(sizes), 1))
 
-    # A first draw, half as large again as needed, keeps large classes out of the windows below.
-    chances = [(value, number, (1.5 * rows_each + 30) / count) for number, (value, count) in enumerate(sizes)]
+    # Each class draws a few more ids than it needs, and is cut to its share once the texts' sizes are known.
+    chances = [(value, number, (1.1 * share.rows + 30) / count) for number, (value, count) in enumerate(sizes)]
+    most = 2 * limit.rows + 60 * len(sizes)
     classes = inline_rows(spark, chances, f"value {dict(known.dtypes)['value']}, label int, chance double")
-    lots = known.join(F.broadcast(classes), "value").withColumn("lot", F.xxhash64(F.lit("sample"), "doc_id"))
-    drawn = lots.where(F.col("lot") / 2.0**64 + 0.5 < F.col("chance")).select("doc_id", "label", "lot").distinct()
-    by_lot = Window.partitionBy("label").orderBy("lot")
-    ids = drawn.withColumn("rank", F.row_number().over(by_lot)).where(F.col("rank") <= rows_each)
-
-    texts = document_rows(docs).join(F.broadcast(ids), "doc_id").groupBy("label", "text").agg(F.min("lot").alias("lot"))
-    earlier = Window.partitionBy("label").orderBy("lot", "text").rowsBetween(Window.unboundedPreceding, -1)
-    bytes_before = F.coalesce(F.sum(F.octet_length("text")).over(earlier), F.lit(0))
-    fits = (F.count("*").over(earlier) < rows_each) & (bytes_before < bytes_each)
-    sample = texts.withColumn("fits", fits).where("fits").drop("fits").repartition("lot")
-    return LabelledSample(materialize(sample), [value for value, _ in sizes], np.array([count for _, count in sizes]))
+    turn = (F.xxhash64(F.lit("sample"), "doc_id") / 2.0**64 + 0.5) / F.col("chance")
+    drawn = known.join(F.broadcast(classes), "value").select("doc_id", "label", turn.alias("turn")).where("turn < 1")
+    found = document_rows(docs).join(F.broadcast(drawn.distinct().orderBy("turn").limit(most)), "doc_id")
+    distinct = found.groupBy("label", "text").agg(F.min("turn").alias("turn"))
+    texts = materialize(distinct.withColumn("lot", F.xxhash64("label", "text")))
+
+    listed = texts.select("label", "turn", "lot", F.octet_length("text")).orderBy("turn", "lot").limit(most).collect()
+    chosen = inline_rows(spark, zip(_lots_within(listed, share)), "lot bigint")
+    sample = texts.join(F.broadcast(chosen), "lot", "left_semi").drop("turn")
+    return LabelledSample(sample, [value for value, _ in sizes], np.array([count for _, count in sizes]))
+
+
+def _lots_within(listed: Sequence[Row], share: SampleLimit) -> Iterator[int]:
+    rows, text_bytes = Counter(), Counter()
+    for label, _, lot, size in listed:
+        if rows[label] < share.rows and text_bytes[label] < share.text_bytes:
+            rows[label] += 1
+            text_bytes[label] += size
+            yield lot
 
 
 @dataclass(frozen=True)
