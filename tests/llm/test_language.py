@@ -15,7 +15,8 @@ EXAMPLES = [(number, prose(number, 40, lang), lang) for number, lang in enumerat
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_language_model(documents(spark, [*EXAMPLES, (None, "a", "xx"), (98, "b", None), (99, None, "en")], LABELLED))
+    with_nulls = [(None, "a", "xx"), (98, "b", None), (99, None, "en")]
+    return fit_language_model(documents(spark, EXAMPLES + with_nulls, LABELLED))
 
 
 def predictions(model, docs):

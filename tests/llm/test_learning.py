@@ -7,7 +7,7 @@ from tests.support import bag
 
 
 def test_a_sample_keeps_to_its_limits_and_does_not_depend_on_the_layout(spark):
-    docs = spark.range(5_000).selectExpr("id AS doc_id", "lpad(id, 10, 'x') AS text", "if(id < 7, 'rare', 'hot') AS kind")
+    docs = spark.range(5_000).selectExpr("id doc_id", "lpad(id, 10, 'x') text", "if(id < 7, 'rare', 'hot') kind")
     sample = draw_sample(docs, docs, "kind", SampleLimit(rows=100, text_bytes=10**6))
     assert (sample.classes, sample.class_rows.tolist()) == (["hot", "rare"], [4_993, 7])
     assert np.bincount(sample.collect()[1]).tolist() == [50, 7]

@@ -31,11 +31,12 @@ def test_soft_members_get_the_rates_of_a_plain_descent_and_meet_the_targets(spar
     assert list(fitted.expected.values()) == pytest.approx((rates * sizes) @ chances)
 
     assert np.abs(copies - rates).max() < 1 and (copies * sizes) @ chances == pytest.approx(targets, rel=0.1)
-    assert bag(fitted.resample(docs).select("doc_id")) == bag([(row.doc_id,) for row in rows for _ in range(row.copies)])
+    assert bag(fitted.resample(docs).select("doc_id")) == {(row.doc_id,): row.copies for row in rows if row.copies}
 
 
 def test_a_target_out_of_reach_stops_at_the_highest_rate_and_warns(spark, caplog):
-    rows = [(1_000, [1.0, 0.0, 0.0]), (10, [0.0, 1.0, 0.0]), (990, [0.0, 0.0, 1.0]), (None, None), (0, [None, 1.0, 0.0])]
+    rows = [(1_000, [1.0, 0.0, 0.0]), (10, [0.0, 1.0, 0.0]), (990, [0.0, 0.0, 1.0])]
+    rows += [(None, None), (0, [None, 1.0, 0.0])]
     _, fitted = fit(spark, rows, Mixture({"a": 1, "b": 1, "unknown": 5}, max_rate=3))
     assert fitted.targets == {"a": 1_000, "b": 1_000, "c": 0}
     assert fitted.expected == {"a": 1_000, "b": 30, "c": 0}
@@ -52,7 +53,8 @@ def test_a_mixed_text_belongs_to_both_its_domains(spark):
     docs = documents(spark, rows, "doc_id BIGINT, text STRING, lang STRING")
     model = fit_domain_model(docs, docs, "lang")
     texts = documents(spark, enumerate([prose(900, 50, "de"), prose(901, 50), "sch th", None]))
-    german, english, mixed, empty = (row[1] for row in sorted(texts.select("doc_id", model.posteriors("text")).collect()))
+    found = sorted(texts.select("doc_id", model.posteriors("text")).collect())
+    german, english, mixed, empty = (chances for _, chances in found)
     assert model.domains == ["de", "en"]
     assert german[0] > 0.99 and english[1] > 0.99 and 0.05 < mixed[0] < 0.95
     assert empty == pytest.approx([0.25, 0.75])

@@ -44,12 +44,9 @@ def by_brute_force(rows):
         yield doc_id, own, min(ids, default=None)
 
 
-@pytest.mark.parametrize(
-    "simhash",
-    [SimHash(), SimHash(cell_points=16), SimHash(max_distance=3, segment_bits=8), SimHash(max_distance=6, segment_bits=4)],
-)
-def test_links_connect_what_all_close_pairs_connect(spark, as_if_large, simhash):
-    chance = random.Random(1)
+@pytest.mark.parametrize(("distance", "bits", "points"), [(4, 2, 1_024), (4, 2, 16), (3, 8, 1_024), (6, 4, 1_024)])
+def test_links_connect_what_all_close_pairs_connect(spark, as_if_large, distance, bits, points):
+    chance, simhash = random.Random(1), SimHash(max_distance=distance, segment_bits=bits, cell_points=points)
 
     def near(value, flips):
         return value ^ sum(1 << bit for bit in chance.sample(range(64), flips))
@@ -72,7 +69,8 @@ def test_finer_grids_for_many_points_lose_no_planted_pair(spark):
 def test_components_of_a_long_path_a_hub_and_loops(spark, as_if_large):
     edges = [(node, node + 1) for node in range(40)] + [(1_000, node) for node in range(1_001, 1_300)]
     edges += [(500, 501), (501, 500), (500, 501), (600, 600)]
-    found = connected_components(documents(spark, [*edges, (None, 5), (700, None)], "left BIGINT, right BIGINT")).collect()
+    with_nulls = documents(spark, [*edges, (None, 5), (700, None)], "left BIGINT, right BIGINT")
+    found = connected_components(with_nulls).collect()
     assert groups(found) == groups(edges)
     assert len(found) == 41 + 300 + 2 and len({row.component for row in found}) == 3
 

@@ -60,7 +60,8 @@ def test_odd_edits_have_the_documented_effect(spark, tokenizer, plain_ids):
         (4, 1, None, 1, "lost"),
         (9, 1, 0, 1, "lost"),
     ]
-    edited = apply_edits(count_tokens(docs, tokenizer), with_clashing_columns(documents(spark, edits, EDITS)), tokenizer)
+    delivery = with_clashing_columns(documents(spark, edits, EDITS))
+    edited = apply_edits(count_tokens(docs, tokenizer), delivery, tokenizer)
     expected = [(1, "econda b c!", 4), (2, "now here", 1), (3, "xz", 1), (3, "yz", 1), (None, "z", 0), (4, "kept", 0)]
     found = edited.select("doc_id", "text", "n_edits", "n_tokens")
     assert bag(found) == bag([(*row, len(plain_ids(row[1]))) for row in expected])

@@ -17,7 +17,8 @@ REDIRECTS = "url STRING, target STRING"
 def by_rules(page_id, url):
     host, path = re.match(r"([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
     host = host.encode().lower().decode()
-    fitting = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    of_host = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}")]
+    fitting = [rule for rule in of_host if path.startswith(rule.path)]
     rule = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
     return page_id, host, path, rule and rule.host + rule.path, rule.verdict if rule else ALLOW, None
 
@@ -44,7 +45,7 @@ def test_blocks_reach_aliases_but_never_override_an_allow(spark, as_if_large):
         (2, "http://B.org/2", "<META content='0; URL=//c.org' HTTP-EQUIV=Refresh>"),
         (3, "http://d.org/fr/3", canonical("http://a.org/1")),
         (4, "http://e.org/4", canonical("http://d.org/fr/3")),
-        (5, "http://f.org/5", f"<!-- {canonical('http://spam.net/')} --><script>'{canonical('http://a.org/1')}'</script>"),
+        (5, "http://f.org/5", f"<!-- {canonical('//spam.net/')} --><script>'{canonical('//a.org/1')}'</script>"),
         (6, "http://g.org/6", '<link rel="stylesheet" href="http://spam.net/"><a href="http://spam.net/">'),
         (7, "http://h.org/7", canonical("http://h.org/8")),
         (8, "http://h.org/8", canonical("7") + canonical("")),
