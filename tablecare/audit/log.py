@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,12 @@ from pyspark.sql.types import StructType
 from tablecare.audit.feed import key_of
 from tablecare.audit.replay import json_image, replay_feed
 from tablecare.functions.images import field_text, parse_image
+from tablecare.operators.joins import materialize_if_large
 from tablecare.operators.keyed import UPDATE, merge_changes
-from tablecare.operators.ordering import number_rows
-from tablecare.sources.logs import AppendLog
+from tablecare.operators.ordering import By, number_rows
+from tablecare.sources.logs import SequenceLog
 from tablecare.sources.stored import StoredTable
+from tablecare.sources.working import materialize
 
 ENTRY_SCHEMA = """
     seq BIGINT, table_name STRING, row_key BIGINT, op STRING, actor STRING, old_row STRING, new_row STRING,
@@ -22,6 +25,8 @@ ENTRY_SCHEMA = """
 
 HIDDEN_VALUE = "[hidden]"
 
+_BEFORE_ANY_SEQ = -(2**63)
+
 
 def audit_entries(feed: DataFrame, tables: Mapping[str, DataFrame], hidden: Sequence[str] = ()) -> DataFrame:
     """One entry per change that the feed makes, with JSON images that leave out the ``hidden`` columns."""
@@ -31,17 +36,26 @@ def audit_entries(feed: DataFrame, tables: Mapping[str, DataFrame], hidden: Sequ
 def log_feed(
     feed: DataFrame, tables: Mapping[str, DataFrame], log_table: StoredTable, hidden: Sequence[str] = ()
 ) -> DataFrame:
-    """Append the entries that the log doesn't hold yet, under serial ids, and return it. None is ever revised."""
-    log = AppendLog(log_table, f"id BIGINT, {ENTRY_SCHEMA}", serial_order=["seq"])
-    log.append_new(audit_entries(feed, tables, hidden), ["seq"])
+    """Bring the log up to date with the whole feed so far, under serial ids, and return it.
+
+    New entries are appended if they follow all logged ones. If a record came late, the entries from its ``seq`` on
+    are replayed and numbered anew, so the log always equals that of a single run.
+    """
+    log = SequenceLog(log_table, ENTRY_SCHEMA, is_numbered=True)
+    changes, first_seq = partial(_bare_changes, feed, tables), _BEFORE_ANY_SEQ
+    if log_table.exists():
+        places = materialize(changes().select("seq"))
+        first_seq = places.join(log.read(), "seq", "left_anti").agg(F.min("seq")).first()[0]
+        changes = partial(places.where, F.col("seq") >= first_seq)
+    if first_seq is not None:
+        log.replace_from(first_seq, audit_entries(feed, tables, hidden).where(F.col("seq") >= first_seq), changes)
     return log.read()
 
 
 def change_history(feed: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Who changed which table and how, numbered from the newest. Of the tables only the keys are read."""
-    changes = replay_feed(feed, tables, lambda schema: F.lit(True))
-    shown = changes.select("seq", "table_name", "op", "actor", "changed_at")
-    numbered = number_rows(shown, [F.desc("changed_at"), F.desc("seq")], "sort_position")
+    shown = materialize_if_large(_bare_changes(feed, tables).select("seq", "table_name", "op", "actor", "changed_at"))
+    numbered = number_rows(shown, [By("changed_at", descending=True), By("seq", descending=True)], "sort_position")
     return numbered.select("seq", "sort_position", "table_name", "op", "actor", "changed_at")
 
 
@@ -74,19 +88,36 @@ def roll_back(table: DataFrame, name: str, log: DataFrame, from_seq: int | None)
     """The table with every logged change from ``from_seq`` on undone; with None, nothing is undone.
 
     Only a row's first undone change matters: its old image is the row to bring back, and without one the row goes.
-    An image from which columns were hidden fails the job, because their values would be lost.
     """
     undone = log.where((F.col("table_name") == name) & (F.col("seq") >= from_seq))
-    earliest = undone.groupBy("row_key").agg(F.min_by("old_row", "seq").alias("image"))
-    lacks_columns = F.array_size(F.array_except(F.lit(table.columns), F.json_object_keys("image"))) > 0
-    whole_image = F.when(lacks_columns, F.raise_error(f"an image lacks columns of {name}")).otherwise(F.col("image"))
-    parsed = earliest.withColumn("row", parse_image(whole_image, table.schema))
-    key = key_of(table)
-    values = [F.col("row")[column].alias(column) for column in table.drop(key).columns]
-    reversals = parsed.select(F.col("row_key").alias(key), F.isnull("image").alias("is_delete"), *values)
-    return merge_changes(table, reversals, [key])
+    return _merge_images(table, name, undone.groupBy("row_key").agg(F.min_by("old_row", "seq").alias("image")))
+
+
+def roll_forward(table: DataFrame, name: str, entries: DataFrame) -> DataFrame:
+    """The table with logged changes done again. Only a row's last entry matters, so doing so twice does no harm."""
+    own = entries.where(F.col("table_name") == name)
+    return _merge_images(table, name, own.groupBy("row_key").agg(F.max_by("new_row", "seq").alias("image")))
 
 
 def roll_back_table(table: StoredTable, log_table: StoredTable, from_seq: int | None, target: StoredTable) -> DataFrame:
     """Store a table's rolled-back rows in ``target``. The table itself is left in step with its log."""
     return target.replace(roll_back(table.read(), table.name, log_table.read(), from_seq))
+
+
+def _bare_changes(feed: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The feed's changes without their images, which is far less to read and to sort."""
+    return replay_feed(feed, tables, lambda schema: F.lit(True))
+
+
+def _merge_images(table: DataFrame, name: str, images: DataFrame) -> DataFrame:
+    """Give each ``row_key`` the row in its ``image``, or no row.
+
+    An image from which columns were hidden fails the job, because their values would be lost.
+    """
+    lacks_columns = F.array_size(F.array_except(F.lit(table.columns), F.json_object_keys("image"))) > 0
+    whole_image = F.when(lacks_columns, F.raise_error(f"an image lacks columns of {name}")).otherwise(F.col("image"))
+    parsed = images.withColumn("row", parse_image(whole_image, table.schema))
+    key = key_of(table)
+    values = [F.col("row")[column].alias(column) for column in table.drop(key).columns]
+    changes = parsed.select(F.col("row_key").alias(key), F.isnull("image").alias("is_delete"), *values)
+    return merge_changes(table, changes, [key])

@@ -61,7 +61,7 @@ def row_images(spark: SparkSession, data_dir: str, stamp: Stamp | None = BASELIN
 def audit_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, hidden: Sequence[str] = ()
 ) -> DataFrame:
-    """Append the changes of customers, rentals and payments to one log, without the ``hidden`` columns."""
+    """Keep the changes of customers, rentals and payments in one log, without the ``hidden`` columns."""
     return log.log_feed(*_feed_and_tables(spark, data_dir), OutputFolder(spark, output_dir)["audit_log"], hidden)
 
 

@@ -14,10 +14,11 @@ from pyspark.sql.types import StructType
 
 from tablecare.audit.feed import key_of, record_key
 from tablecare.functions.images import row_image
-from tablecare.operators.joins import materialize_if_large
+from tablecare.operators.joins import lookup, materialize_if_large, null_safe_join
 from tablecare.operators.keyed import operation
 from tablecare.operators.reports import labelled, union_all
 from tablecare.operators.windows import Following, Preceding, RunningCount, over_groups
+from tablecare.sources.working import materialize
 
 ROW = ("table_name", "row_key")
 
@@ -25,6 +26,9 @@ ROW = ("table_name", "row_key")
 # once needs an image that has the same type for all of them.
 Image = Callable[[StructType], Column]
 
+# Finds the image, as ``new_row``, of each existing row among some distinct values of ``table_name`` and ``row_key``.
+RowSource = Callable[[DataFrame], DataFrame]
+
 
 def struct_image(schema: StructType) -> Column:
     """The row as a struct."""
@@ -44,24 +48,31 @@ def imaged_records(feed: DataFrame, tables: Mapping[str, DataFrame], image: Imag
     return keyed.where(F.isnotnull("row_key")).select("seq", *ROW, "actor", "changed_at", new_row)
 
 
-def replay_records(records: DataFrame, tables: Mapping[str, DataFrame], image: Image) -> DataFrame:
-    """One copy of each of the ``imaged_records``, with its ``op``, its ``old_row`` and its key's ``previous_seq``.
+def table_rows(keys: DataFrame, tables: Mapping[str, DataFrame], image: Image) -> DataFrame:
+    """For each of the distinct ``keys`` that its table holds, the image of that row as ``new_row``."""
 
-    ``op`` is null for the delete of a row that was not there.
-    """
-    touched = materialize_if_large(records.select(*ROW).distinct())
-
-    def starting_rows(name: str, table: DataFrame) -> DataFrame:
-        keys = touched.where(F.col("table_name") == name).select(F.col("row_key").alias(key_of(table)))
-        rows = table.join(keys, key_of(table), "left_semi")
+    def rows_of(name: str, table: DataFrame) -> DataFrame:
+        own_keys = keys.where(F.col("table_name") == name).select(F.col("row_key").alias(key_of(table)))
+        rows = table.join(own_keys, key_of(table), "left_semi")
         imaged = rows.select(F.col(key_of(table)).alias("row_key"), image(table.schema).alias("new_row"))
         return labelled(imaged, table_name=name)
 
-    # The tables' own rows have no seq, which sorts them before their key's records.
-    starts = materialize_if_large(union_all(starting_rows(name, table) for name, table in tables.items()))
+    return union_all(rows_of(name, table) for name, table in tables.items())
+
+
+def replay_records(records: DataFrame, rows_before: RowSource) -> DataFrame:
+    """One copy of each of the ``imaged_records``, with its ``op``, its ``old_row`` and its key's ``previous_seq``.
+
+    ``op`` is null for the delete of a row that was not there. The touched keys, the hot keys and their cuts all come
+    from one narrow pass over the records.
+    """
+    places = materialize_if_large(records.select(*ROW, "seq"))
+    starts = materialize_if_large(rows_before(materialize_if_large(places.select(*ROW).distinct())))
+
+    # The starting rows have no seq, which sorts them before their key's records.
     states = records.unionByName(starts, allowMissingColumns=True)
     previous = {"previous": Preceding(F.struct("seq", "new_row"))}
-    replayed = over_groups(states, ROW, ["seq"], previous, distinct=True, skewed_like=records)
+    replayed = over_groups(states, ROW, ["seq"], previous, distinct=True, skewed_like=places)
     return replayed.where(F.isnotnull("seq")).select(
         *records.columns,
         operation(F.col("previous.new_row"), F.col("new_row")).alias("op"),
@@ -72,7 +83,30 @@ def replay_records(records: DataFrame, tables: Mapping[str, DataFrame], image: I
 
 def replay_feed(feed: DataFrame, tables: Mapping[str, DataFrame], image: Image) -> DataFrame:
     """The changes that the feed makes to the tables. A write that alters no value is still an update."""
-    return replay_records(imaged_records(feed, tables, image), tables, image).where(F.isnotnull("op"))
+    replayed = replay_records(imaged_records(feed, tables, image), lambda keys: table_rows(keys, tables, image))
+    return replayed.where(F.isnotnull("op"))
+
+
+def overtaken_entries(arrived: DataFrame, later: DataFrame) -> DataFrame:
+    """Those of the ``later`` entries whose row is also changed by a record that has only now ``arrived``."""
+    return lookup(later, materialize_if_large(arrived.select(*ROW).distinct()), ROW, "left_semi")
+
+
+def replay_arrivals(arrived: DataFrame, later: DataFrame, current_rows: RowSource) -> DataFrame:
+    """The entries of newly ``arrived`` records, and the ``later`` entries that they give another old row.
+
+    ``later`` holds the entries so far, ignored deletes included, from the lowest ``seq`` that arrived. A key without
+    such entries carries on from its current row. Any other goes back to the old row of the first of them, so no
+    earlier history is needed.
+    """
+    redone = materialize_if_large(overtaken_entries(arrived, later))
+    rewound = redone.groupBy(*ROW).agg(F.min_by("old_row", "seq").alias("new_row"))
+
+    def rows_before(keys: DataFrame) -> DataFrame:
+        return rewound.unionByName(current_rows(materialize(keys.join(rewound, list(ROW), "left_anti"))))
+
+    replayed = replay_records(arrived.unionByName(redone.select(*arrived.columns)), rows_before).drop("previous_seq")
+    return null_safe_join(replayed, redone.select("seq", "old_row"), ["seq", "old_row"], "left_anti")
 
 
 def row_versions(table: DataFrame, records: DataFrame) -> DataFrame:

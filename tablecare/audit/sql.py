@@ -25,7 +25,7 @@ def table_after(table: str, condition: str = "true") -> str:
     ) QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY seq DESC NULLS LAST) = 1 AND NOT is_delete"""
 
 
-def replayed(table: str) -> str:
+def replayed(table: str, condition: str = "true") -> str:
     """A table's feed records with ``op``, which is null for an ignored delete, and structs of the old and new row."""
     key, row = COLUMNS[table][0], f"struct_pack({', '.join(COLUMNS[table])})"
     return f"""
@@ -35,7 +35,7 @@ def replayed(table: str) -> str:
     FROM (
         SELECT *, lag(new_row) OVER history AS old_row, lag(seq) OVER history AS previous_seq
         FROM (SELECT {key} AS row_key, if(is_delete, NULL, {row}) AS new_row, seq, actor, changed_at
-              FROM ({records(table)})
+              FROM ({records(table)}) WHERE {condition}
               UNION ALL SELECT {key}, {row}, NULL, NULL, NULL FROM {table})
         WINDOW history AS (PARTITION BY row_key ORDER BY seq NULLS FIRST)
     ) WHERE seq IS NOT NULL"""

@@ -1,15 +1,19 @@
-"""Which of a database's backups can be restored, and in what order."""
+"""Which of a database's backups can be restored, in what order, and which may go."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecare.backup.runs import DIFFERENTIAL, FULL, INCREMENTAL, distinct_runs, finish_order, succeeded
 from tablecare.functions.sizes import BYTE_TOTAL
-from tablecare.operators.graphs import REACHES_TOP, follow_chains
+from tablecare.operators.graphs import REACHES_TOP, follow_chains, mark_ancestors
 from tablecare.operators.joins import lookup, materialize_if_large
+from tablecare.operators.rewrites import is_true
 from tablecare.operators.windows import RunningCount, over_groups
+from tablecare.sources.working import materialize
 
 
 def plan_restores(reports: DataFrame) -> DataFrame:
@@ -35,15 +39,10 @@ def plan_restores(reports: DataFrame) -> DataFrame:
 def check_chains(reports: DataFrame) -> DataFrame:
     """Whether each successful run leads back to a full backup through successful runs of its own database."""
     runs = distinct_runs(reports.where(succeeded()), "db_name", "kind", "base_run_id", "size_bytes")
-
-    # With the database in the key, a base in another database is simply not found.
-    def node(run_id: str) -> Column:
-        return F.when(F.isnotnull(run_id), F.struct("db_name", F.col(run_id).alias("run_id")))
-
     chains = follow_chains(
         runs.select(
-            node("run_id").alias("node"),
-            node("base_run_id").alias("parent"),
+            _node("run_id").alias("node"),
+            _node("base_run_id").alias("parent"),
             F.col("kind").eqNullSafe(FULL).alias("is_top"),
             F.coalesce("size_bytes", F.lit(0)).cast(BYTE_TOTAL).alias("weight"),
         )
@@ -57,3 +56,34 @@ def check_chains(reports: DataFrame) -> DataFrame:
         F.when(restorable, F.col("length")).alias("chain_length"),
         F.when(restorable, F.col("total_weight")).alias("chain_bytes"),
     )
+
+
+def decide_retention(reports: DataFrame, period: timedelta) -> DataFrame:
+    """The ``reason`` to keep each successful run, or 'expired'.
+
+    A run is 'recent' within ``period`` of its database's latest success, else perhaps the 'last_full' one, else
+    'needed' if a recent run builds on it, through runs of any status. Nothing is needed beyond a full run.
+    """
+    columns = ("db_name", "kind", "status", "size_bytes", "finished_at", "base_run_id")
+    latest = reports.where(succeeded()).groupBy("db_name").agg(
+        F.max("finished_at").alias("latest_at"), F.max(F.when(F.col("kind") == FULL, finish_order())).alias("last_full")
+    )
+    dated = lookup(distinct_runs(reports, *columns), latest, ["db_name"], "inner", skewed_like=reports)
+    is_recent = is_true(succeeded() & (F.col("finished_at") >= F.col("latest_at") - F.lit(period)))
+    runs = materialize(dated.withColumns({"node": _node("run_id"), "is_recent": is_recent}))
+
+    parent = F.when(~F.col("kind").eqNullSafe(FULL), _node("base_run_id"))
+    needed = mark_ancestors(runs.withColumns({"parent": parent, "is_marked": F.col("is_recent")}))
+    reason = (
+        F.when(F.col("is_recent"), "recent")
+        .when(F.col("run_id") == F.col("last_full.run_id"), "last_full")
+        .when(F.col("is_marked"), "needed")
+        .otherwise("expired")
+    )
+    decided = runs.where(succeeded()).join(needed, "node")
+    return decided.select("run_id", "db_name", "kind", "size_bytes", reason.alias("reason"))
+
+
+def _node(run_id: str) -> Column:
+    # With the database in the key, a base in another database is simply not found.
+    return F.when(F.isnotnull(run_id), F.struct("db_name", F.col(run_id).alias("run_id")))

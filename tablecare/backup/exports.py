@@ -7,15 +7,19 @@ Every export lies in a folder of its own, and every attempt appends a record to
 
 A full export holds the table's rows. The other kinds hold the rows that are new or changed since their base,
 and a delete marker, which is only a key, for each row that has vanished.
+
+The marker of each append to the run log repeats its record and names the exports that the next ones build on. So an
+export or a restore looks up only the runs that it needs, and never reads the log.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import astuple, dataclass, replace
+from dataclasses import asdict, astuple, dataclass, replace
 from datetime import datetime
-from functools import cached_property
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -25,7 +29,7 @@ from pyspark.sql import functions as F
 from tablecare.backup.runs import FAILED, FULL, INCREMENTAL, KINDS, SUCCEEDED
 from tablecare.errors import BrokenChainError, TablecareError, UnusableKeyError
 from tablecare.functions.stamps import utc_now
-from tablecare.operators.keyed import DELETE, diff_tables, latest_per_key, merge_changes, require_unique_key
+from tablecare.operators.keyed import changed_keys, latest_per_key, merge_changes, require_unique_key
 from tablecare.operators.reports import union_all
 from tablecare.sources.files import data_bytes
 from tablecare.sources.logs import AppendLog
@@ -38,6 +42,7 @@ RUN_SCHEMA = """
     table_name STRING, run_number INT, export_name STRING, kind STRING, status STRING, started_at TIMESTAMP_NTZ,
     finished_at TIMESTAMP_NTZ, base STRING, row_count BIGINT, delete_markers BIGINT, column_count INT,
     size_bytes BIGINT, message STRING"""
+_TIMES = ("started_at", "finished_at")
 
 
 @dataclass(frozen=True)
@@ -85,10 +90,11 @@ class TableBackups:
         """
         if kind not in KINDS:
             raise ValueError(f"kind must be one of {KINDS}, not {kind!r}")
-        if finished := self._finished().get(export_name):
+        if finished := self._finished(export_name):
             return finished
 
-        run = ExportRun(self.table_name, len(self._runs) + 1, export_name, kind, FAILED, started_at=utc_now())
+        latest = self._latest()
+        run = ExportRun(self.table_name, latest["runs"] + 1, export_name, kind, FAILED, started_at=utc_now())
         try:
             run = self._write(run, source if isinstance(source, DataFrame) else source())
         except (TablecareError, PySparkException, Py4JJavaError) as error:
@@ -96,8 +102,7 @@ class TableBackups:
             run = replace(run, message=str(cause).partition("\n")[0])
             _logger.warning("export %s of %s failed: %s", export_name, self.table_name, run.message)
         run = replace(run, finished_at=utc_now())
-        self.run_log.append(inline_rows(self.folder.spark, [astuple(run)], RUN_SCHEMA))
-        self._runs.append(run)
+        self._log(run, latest)
         return run
 
     def restore(self, export_name: str) -> DataFrame:
@@ -115,10 +120,10 @@ class TableBackups:
 
     def chain(self, export_name: str) -> list[ExportRun]:
         """The runs needed to restore an export, from the full one on. A chain with a bad link is refused."""
-        finished, chain = self._finished(), []
+        chain = []
         name: str | None = export_name
         while name is not None:
-            run, stored = finished.get(name), self.stored_export(name)
+            run, stored = self._finished(name), self.stored_export(name)
             if run is None or not stored.exists():
                 raise BrokenChainError(f"export {name} of {self.table_name} is missing or half-written")
             if self._size(stored) != run.size_bytes:
@@ -127,16 +132,28 @@ class TableBackups:
             name = run.base
         return chain
 
-    @cached_property
-    def _runs(self) -> list[ExportRun]:
-        records = self.run_log.read().collect() if self.run_log.table.exists() else []
-        return sorted((ExportRun(**record.asDict()) for record in records), key=lambda run: run.run_number)
-
-    def _finished(self) -> dict[str, ExportRun]:
-        return {run.export_name: run for run in self._runs if run.status == SUCCEEDED}
+    def _latest(self) -> dict[str, Any]:
+        """The number of ``runs`` so far, and under each kind of export the name of its base."""
+        for write in self.run_log.table.current_writes()[-1:]:
+            return write.facts()["latest"]
+        return {"runs": 0}
+
+    def _finished(self, export_name: str) -> ExportRun | None:
+        if (write := self.run_log.table.find_write(_label(export_name))) is None:
+            return None
+        record = write.facts()["run"]
+        return ExportRun(**record | {name: datetime.fromisoformat(record[name]) for name in _TIMES})
+
+    def _log(self, run: ExportRun, latest: dict[str, Any]) -> None:
+        label, latest = None, latest | {"runs": run.run_number}
+        if run.status == SUCCEEDED:
+            label = _label(run.export_name)
+            latest |= dict.fromkeys(KINDS if run.kind == FULL else [INCREMENTAL], run.export_name)
+        facts = {"run": asdict(run) | {name: getattr(run, name).isoformat() for name in _TIMES}, "latest": latest}
+        self.run_log.table.append(inline_rows(self.folder.spark, [astuple(run)], RUN_SCHEMA), label=label, facts=facts)
 
     def _write(self, run: ExportRun, rows: DataFrame) -> ExportRun:
-        if self.keys:
+        if self.keys and run.kind == FULL:
             require_unique_key(rows, self.keys)
         base = None if run.kind == FULL else self._base_of(run.kind)
         stored = self.stored_export(run.export_name)
@@ -156,15 +173,20 @@ class TableBackups:
     def _base_of(self, kind: str) -> str:
         if not self.keys:
             raise UnusableKeyError(f"{self.table_name} has no key by which to export changes")
-        candidates = [name for name, run in self._finished().items() if kind == INCREMENTAL or run.kind == FULL]
-        if not candidates:
+        if (base := self._latest().get(kind)) is None:
             raise BrokenChainError(f"{self.table_name} has no full export to build on")
-        return candidates[-1]
+        return base
 
     def _changes_since(self, base: str, rows: DataFrame) -> DataFrame:
-        changes = diff_tables(self.restore(base), rows, self.keys, check_keys=False)
-        values = [F.col(name) if name in self.keys else F.col("new_row")[name].alias(name) for name in rows.columns]
-        return changes.select((F.col("op") == DELETE).alias("is_delete"), *values)
+        """The changed keys are written out first, so that they can be broadcast to fetch their rows if they are few."""
+        changed = changed_keys(self.restore(base), rows, self.keys)
+        upserts = rows.join(changed.where(~F.col("is_delete")), list(self.keys))
+        changes = upserts.unionByName(changed.where("is_delete"), allowMissingColumns=True)
+        return changes.select("is_delete", *rows.columns)
 
     def _size(self, stored: StoredTable) -> int:
-        return data_bytes(self.folder.spark, stored.last_write().path)
+        return data_bytes(self.folder.spark, stored.path)
+
+
+def _label(export_name: str) -> str:
+    return hashlib.sha256(export_name.encode()).hexdigest()[:32]

@@ -6,6 +6,7 @@ Steps that store tables put them into ``output_dir``, or into a new folder insid
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +77,11 @@ def restore_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return chains.plan_restores(_reports(spark, data_dir))
 
 
+def backup_retention(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Decide which backups may be deleted: all but the recent ones, the last full one, and what recent ones need."""
+    return chains.decide_retention(_reports(spark, data_dir), timedelta(days=days))
+
+
 def backup_chain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each backup back through the runs it builds on, to tell whether it can really be restored."""
     return chains.check_chains(_reports(spark, data_dir))

@@ -112,3 +112,20 @@ SELECT run_id, db_name, full_run_id IS NOT NULL AS restorable, full_run_id, chai
        bytes::DECIMAL(38,0) AS chain_bytes
 FROM good LEFT JOIN chains USING (run_id, db_name)
 """
+
+BACKUP_RETENTION = f"""
+WITH RECURSIVE runs AS (FROM {RUNS}), successes AS (
+    SELECT *, finished_at >= max(finished_at) OVER (PARTITION BY db_name) - INTERVAL 720 HOUR AS recent,
+           row_number() OVER (PARTITION BY db_name, kind ORDER BY finished_at DESC, run_id DESC) AS age
+    FROM runs WHERE status = 'SUCCEEDED'
+), needed AS (
+    SELECT run_id, db_name, kind, base_run_id FROM successes WHERE recent
+    UNION
+    SELECT b.run_id, b.db_name, b.kind, b.base_run_id
+    FROM needed n JOIN runs b ON b.run_id = n.base_run_id AND b.db_name = n.db_name AND n.kind IS DISTINCT FROM 'FULL'
+)
+SELECT run_id, db_name, kind, size_bytes,
+       CASE WHEN recent THEN 'recent' WHEN kind = 'FULL' AND age = 1 THEN 'last_full'
+            WHEN run_id IN (SELECT run_id FROM needed) THEN 'needed' ELSE 'expired' END AS reason
+FROM successes
+"""

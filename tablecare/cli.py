@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import posixpath
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -18,13 +19,16 @@ from tablecare.backup import queries as backup
 from tablecare.backup.runs import FAILED, FULL, KINDS
 from tablecare.errors import TablecareError, VerificationError
 from tablecare.etl import queries as etl
-from tablecare.plans.audit import run_audit
+from tablecare.plans.audit import run_audit, run_audit_delivery
 from tablecare.plans.backup_cycle import run_backup, run_restore, run_verification
 from tablecare.plans.backup_reporting import run_backup_reporting
 from tablecare.plans.etl import run_etl
 from tablecare.plans.maintenance import run_comparison, run_rollback, run_rotation
+from tablecare.plans.provisioning import run_role_provisioning
+from tablecare.plans.recovery import run_recovery, run_recovery_drill
 from tablecare.plans.security import run_security
 from tablecare.plans.tuning import run_tuning
+from tablecare.plans.upgrade import run_upgrade, run_upgrade_rehearsal
 from tablecare.plans.versioning import run_schema_versioning
 from tablecare.security import queries as security
 from tablecare.security.encryption import Secret
@@ -32,18 +36,26 @@ from tablecare.session import build_session
 from tablecare.sources.stored import StoredTable
 from tablecare.streaming import queries as streaming
 from tablecare.tuning import queries as tuning
+from tablecare.tuning.profiles import RANKINGS
 from tablecare.versioning import queries as versioning
+from tablecare.versioning.upgrades import UNDONE
 
 JOBS = {
     "etl": run_etl,
     "tuning": run_tuning,
     "security": run_security,
+    "provision-roles": run_role_provisioning,
     "audit": run_audit,
+    "audit-delivery": run_audit_delivery,
     "schema-versioning": run_schema_versioning,
+    "upgrade": run_upgrade,
+    "rehearse-upgrade": run_upgrade_rehearsal,
     "backup-reporting": run_backup_reporting,
     "backup": run_backup,
     "restore": run_restore,
     "verify": run_verification,
+    "recover": run_recovery,
+    "rehearse-recovery": run_recovery_drill,
     "compare": run_comparison,
     "roll-back": run_rollback,
     "rotate-secret": run_rotation,
@@ -58,8 +70,14 @@ STEPS = {
 
 _ROWS_SHOWN = 50
 
-# The rows of a report that make its command fail.
-_UNSOUND_ROWS = {"backup": "NOT verified", "verify": "NOT verified", "export_tables": f"status = '{FAILED}'"}
+# The rows of a report that make its command fail, and what they mean.
+_FAILURES = {
+    "backup": ("NOT verified", "not every table was backed up soundly"),
+    "export_tables": (f"status = '{FAILED}'", "not every table was backed up"),
+    "verify": ("NOT verified", "the backup differs from the tables"),
+    "rehearse-recovery": ("NOT verified", "the recovered tables differ from the live ones"),
+    "upgrade": (f"outcome = '{UNDONE}'", "a migration was undone, because values do not fit their new type"),
+}
 
 
 def _read_secret(path: str) -> Secret:
@@ -75,14 +93,21 @@ _OPTIONS = {
     "refresh": ("--refresh", {"action": "store_true", "help": "rebuild complete tables too"}),
     "secret": ("--passphrase-file", {"type": _read_secret, "metavar": "FILE", "help": "holds the passphrase"}),
     "secrets": ("--passphrase-files", {"type": _read_secret, "nargs": "+", "metavar": "FILE", "help": "oldest first"}),
-    "keep_plain": ("--drop-plain", {"action": "store_false", "help": "leave the readable column out"}),
+    "keep_plain": ("--plain", {"action": argparse.BooleanOptionalAction, "help": "keep the readable column"}),
     "hidden": ("--hide", {"nargs": "*", "metavar": "COLUMN", "help": "columns whose values must not show"}),
     "export_name": ("--name", {"help": "the export's name, such as its date"}),
     "kind": ("--kind", {"choices": KINDS, "help": f"the kind of export, {FULL} by default"}),
     "backup_dir": ("--backups", {"metavar": "FOLDER", "help": "the folder that the backup job wrote"}),
     "earlier_dir": ("--earlier", {"metavar": "FOLDER", "help": "the folder with the earlier tables"}),
     "since": ("--since", {"type": datetime.fromisoformat, "metavar": "TIME", "help": "in UTC"}),
-    "tables": ("--tables", {"nargs": "+", "metavar": "TABLE", "help": "the tables to export"}),
+    "tables": ("--tables", {"nargs": "*", "metavar": "TABLE", "help": "the tables to work on"}),
+    "grantees": ("--grantees", {"nargs": "+", "metavar": "NAME", "help": "the roles or users to list"}),
+    "roles": ("--roles", {"nargs": "+", "metavar": "ROLE", "help": "the roles to set up"}),
+    "rank_by": ("--rank-by", {"choices": RANKINGS, "help": "what to rank the tables by"}),
+    "days": ("--days", {"type": int, "help": "how long backups are kept"}),
+    "version": ("--to-version", {"type": int, "help": "the version to bring the tables to"}),
+    "from_seq": ("--from-seq", {"type": int, "help": "the first change that the export may lack"}),
+    "backup_at": ("--backup-at", {"type": datetime.fromisoformat, "metavar": "TIME", "help": "in UTC"}),
     "customer_id": ("--customer", {"type": int, "help": "the customer to look up"}),
     "before": ("--before", {"type": date.fromisoformat, "metavar": "DATE", "help": "load only earlier months"}),
     "upgraded_at": ("--upgraded-at", {"type": datetime.fromisoformat, "metavar": "TIME", "help": "in UTC"}),
@@ -91,7 +116,7 @@ _OPTIONS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job or step. Returns 1 if it was refused or a backup is unsound."""
+    """Run one job or step. Returns 1 if it was refused or its report shows a failure."""
     options = vars(_parser().parse_args(arguments))
     name = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -107,28 +132,31 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _run(
     spark: SparkSession, name: str, input_dir: str, output_dir: str | None, result_dir: str | None, **options: Any
 ) -> None:
-    """A command that stores tables gets the output folder. For any other, the result is stored there.
+    """A command that stores tables gets the output folder. A job's report, or any other result, is stored there too.
 
-    Only a job's report is always shown. A step's rows may be personal data, so they are shown only when they
-    are not stored.
+    The start of a job's report is always shown. A step's rows may be personal data, so they are shown only when
+    they are not stored.
     """
     command = {**JOBS, **STEPS}[name]
-    if "output_dir" in inspect.signature(command).parameters:
+    stores_tables = "output_dir" in inspect.signature(command).parameters
+    if stores_tables:
         options["output_dir"] = output_dir
-    elif output_dir and not result_dir:
-        result_dir = f"{output_dir}/{name}"
+    if name in JOBS and not result_dir:
+        # The jobs that need no output folder report to the backups that they verify, or beside the table they change.
+        folder = output_dir or options.get("backup_dir") or posixpath.dirname(input_dir.rstrip("/"))
+        result_dir = posixpath.join(folder, f"{name.replace('-', '_')}_report")
+    elif output_dir and not stores_tables and not result_dir:
+        result_dir = posixpath.join(output_dir, name)
 
     result = command(spark, input_dir, **options)
     if result_dir:
         result = StoredTable(spark, result_dir).replace(result)
     if name in JOBS or not (output_dir or result_dir):
         result.show(_ROWS_SHOWN, truncate=60)
-    _require_sound_backups(name, result)
-
-
-def _require_sound_backups(name: str, report: DataFrame) -> None:
-    if name in _UNSOUND_ROWS and not report.where(_UNSOUND_ROWS[name]).isEmpty():
-        raise VerificationError("not every table was backed up soundly")
+    if result_dir:
+        print(f"All rows are in {result_dir}")
+    if name in _FAILURES and not result.where(_FAILURES[name][0]).isEmpty():
+        raise VerificationError(_FAILURES[name][1])
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -27,3 +27,7 @@ class BrokenChainError(TablecareError):
 
 class VerificationError(TablecareError):
     """What was written does not match what should have been written."""
+
+
+class CheckpointError(TablecareError):
+    """A stream's checkpoint does not belong with the tables that it is to write."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecare.etl import cleaning, countries, crm, monthly, quality, regions, repairs, sales, segments, spend_models
+from tablecare.etl.matching import match_by_name
 from tablecare.functions.money import MONEY
 from tablecare.functions.stamps import time_literal
 from tablecare.functions.text import recode
@@ -200,6 +201,11 @@ def crm_merge_customers(spark: SparkSession, data_dir: str, output_dir: str | No
     return merged.select("customer_id", "company_name", "country", "region", "outcome")
 
 
+def crm_match_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the CRM's records that lack a known customer to customers by company name, allowing one typing error."""
+    return match_by_name(*InputFolder(spark, data_dir).read("crm_customers", "shop_customers"))
+
+
 def impute_regions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every customer's predicted region, the model, and its accuracy on held-out customers."""
     output = OutputFolder(spark, output_dir)

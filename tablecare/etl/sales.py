@@ -11,7 +11,7 @@ from tablecare.etl.segments import FIXED_TIERS, Tiers, line_totals
 from tablecare.functions.money import gross_amount, net_amount, round_money
 from tablecare.functions.text import recode
 from tablecare.operators.joins import lookup
-from tablecare.operators.ordering import number_rows
+from tablecare.operators.ordering import By, number_rows
 from tablecare.session import run_together
 from tablecare.sources.stored import StoredTable
 
@@ -41,7 +41,7 @@ def summarize_products(cleaned_products: DataFrame, lines: DataFrame) -> DataFra
         "product_id", "product_name", "product_status", "category_name", "unit_price"
     )
     summary = listed.join(sold, "product_id", "left")
-    return number_rows(summary, [F.desc_nulls_first("revenue"), "product_id"], "sort_position")
+    return number_rows(summary, [By("revenue", descending=True), "product_id"], "sort_position")
 
 
 def load_product_sales(cleaned_products: DataFrame, lines: DataFrame, table: StoredTable) -> DataFrame:

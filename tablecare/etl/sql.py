@@ -192,3 +192,25 @@ SELECT m.*, CASE WHEN c.customer_id IS NULL THEN 'inserted'
                  ELSE 'unchanged' END AS outcome
 FROM merged m LEFT JOIN shop_customers c ON m.customer_id = c.customer_id
 """
+
+_PLAIN_NAME = """translate(
+    trim(regexp_replace(company_name, ' +', ' ', 'g'), ' '),
+    'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"""
+
+CUSTOMERS_MATCHED_BY_NAME = f"""
+WITH records AS (
+    SELECT DISTINCT record_id, {_PLAIN_NAME} AS a FROM crm_customers ANTI JOIN shop_customers USING (customer_id)
+), candidates AS (
+    SELECT record_id, customer_id, (a <> b)::INT AS distance
+    FROM records JOIN (SELECT customer_id, {_PLAIN_NAME} AS b FROM shop_customers) ON abs(length(a) - length(b)) <= 1
+    WHERE a <> '' AND b <> '' AND list_bool_or([
+        a[:i - 1] = b[:i - 1] AND (a[i + 1:] = b[i + 1:] OR a[i + 1:] = b[i:] OR a[i:] = b[i + 1:])
+        FOR i IN range(1, length(a) + 2)])
+    QUALIFY distance = min(distance) OVER (PARTITION BY record_id)
+)
+SELECT record_id,
+       CASE count(customer_id) WHEN 0 THEN 'unmatched' WHEN 1 THEN 'matched' ELSE 'ambiguous' END AS outcome,
+       if(count(customer_id) = 1, min(customer_id), NULL) AS matched_customer_id, min(distance) AS distance,
+       count(customer_id) AS candidates
+FROM records LEFT JOIN candidates USING (record_id) GROUP BY record_id
+"""

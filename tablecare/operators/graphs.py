@@ -1,6 +1,6 @@
 """Following links between rows to any depth.
 
-Both operators double the distance that they have covered with each pass, so a chain of a million links
+The operators double the distance that they have covered with each pass, so a chain of a million links
 takes twenty passes. Every pass is written to the shared folder, which keeps plans short and lets a job
 survive the loss of executors.
 """
@@ -66,6 +66,19 @@ def _extend_walks(open_walks: DataFrame, all_walks: DataFrame) -> DataFrame:
     )
 
 
+def mark_ancestors(nodes: DataFrame) -> DataFrame:
+    """Each unique ``node``, with ``is_marked`` also set if a marked node leads to it from ``parent`` to parent."""
+    marks, marked_before = materialize(nodes.select("node", "parent", "is_marked")), None
+    # After n passes ``parent`` lies 2**n steps away, and all nearer ancestors of the first marks are marked.
+    while (marked := marks.where("is_marked").count()) != marked_before:
+        reached = marks.where("is_marked").select(F.col("parent").alias("node"), F.lit(True).alias("is_reached"))
+        onward = lookup(marks, marks.select(F.col("node").alias("parent"), F.col("parent").alias("next")), ["parent"])
+        passed = onward.join(reached.distinct(), "node", "left")
+        is_marked = F.coalesce("is_reached", "is_marked").alias("is_marked")
+        marks, marked_before = materialize(passed.select("node", F.col("next").alias("parent"), is_marked)), marked
+    return marks.drop("parent")
+
+
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Every ``target`` that a ``source`` reaches within its ``graph``, other than itself, with the fewest ``hops``.
 

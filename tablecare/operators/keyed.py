@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecare.errors import SchemaError, UnusableKeyError
+from tablecare.functions.images import row_hashes
 from tablecare.session import run_together
+from tablecare.sources.working import materialize
 
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
 
@@ -28,12 +30,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) ->
 
 def require_unique_key(rows: DataFrame, keys: Sequence[str]) -> None:
     """Refuse rows whose key is null or repeated."""
-    has_null = F.array_contains(F.array(*[F.isnull(key) for key in keys]), True)
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    offender = counts.where(has_null | (F.col("_rows") > 1)).first()
-    if offender is not None:
-        value = ", ".join(f"{key} = {offender[key]}" for key in keys)
-        raise UnusableKeyError(f"the key must be unique and not null, but {offender['_rows']} row(s) have {value}")
+    _refuse_unusable(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), keys)
 
 
 def merge_changes(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,8 +48,7 @@ def diff_tables(old: DataFrame, new: DataFrame, keys: Sequence[str], *, check_ke
     Null equals null. A row whose key changed shows as a delete and an insert. Pass ``check_keys=False`` only
     when both versions are already known to have a unique key.
     """
-    if sorted(old.dtypes) != sorted(new.dtypes):
-        raise SchemaError(f"the versions differ in columns: {sorted(set(old.dtypes) ^ set(new.dtypes))}")
+    _require_same_columns(old, new)
     if check_keys:
         run_together(old.sparkSession, lambda: require_unique_key(old, keys), lambda: require_unique_key(new, keys))
     row = F.struct(*old.columns)
@@ -62,7 +58,44 @@ def diff_tables(old: DataFrame, new: DataFrame, keys: Sequence[str], *, check_ke
     return changed.select(*keys, operation(old_row, new_row).alias("op"), old_row, new_row)
 
 
+def changed_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose row is new or different, and with ``is_delete`` those whose row has vanished.
+
+    No values are shuffled, only each key with a 128-bit fingerprint of its row. The same aggregation finds a null or
+    repeated key in either version, which is refused.
+    """
+    _require_same_columns(old, new)
+
+    def fingerprints(rows: DataFrame, is_new: bool) -> DataFrame:
+        return rows.select(*keys, F.lit(is_new), *row_hashes(old.columns)).toDF(*keys, "_is_new", "_high", "_low")
+
+    in_old, in_new = F.count_if(~F.col("_is_new")), F.count_if("_is_new")
+    differs = (in_old != in_new) | (F.bit_xor("_high") != 0) | (F.bit_xor("_low") != 0)
+    per_key = fingerprints(old, False).union(fingerprints(new, True)).groupBy(*keys)
+    compared = per_key.agg(
+        (in_new == 0).alias("is_delete"), F.greatest(in_old, in_new).alias("_rows"), differs.alias("_differs")
+    )
+    changed = materialize(compared.where(F.col("_differs") | _is_unusable(keys)))
+    _refuse_unusable(changed, keys)
+    return changed.select(*keys, "is_delete")
+
+
 def changed_columns(columns: Sequence[str]) -> Column:
     """For an update from ``diff_tables``, the names of the columns that differ, joined by commas."""
     differing = [F.when(~F.col("old_row")[name].eqNullSafe(F.col("new_row")[name]), name) for name in columns]
     return F.when(F.col("op") == UPDATE, F.concat_ws(",", *differing))
+
+
+def _require_same_columns(old: DataFrame, new: DataFrame) -> None:
+    if sorted(old.dtypes) != sorted(new.dtypes):
+        raise SchemaError(f"the versions differ in columns: {sorted(set(old.dtypes) ^ set(new.dtypes))}")
+
+
+def _is_unusable(keys: Sequence[str]) -> Column:
+    return F.array_contains(F.array(*[F.isnull(key) for key in keys]), True) | (F.col("_rows") > 1)
+
+
+def _refuse_unusable(counts: DataFrame, keys: Sequence[str]) -> None:
+    if (offender := counts.where(_is_unusable(keys)).first()) is not None:
+        value = ", ".join(f"{key} = {offender[key]}" for key in keys)
+        raise UnusableKeyError(f"the key must be unique and not null, but {offender['_rows']} row(s) have {value}")

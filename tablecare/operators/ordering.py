@@ -2,35 +2,91 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tablecare.sources.working import checkpointed
+from tablecare.functions.images import parse_image, row_image
+from tablecare.operators.joins import fits_broadcast
+from tablecare.operators.skew import count_leading
+from tablecare.session import task_count
+from tablecare.sources.working import materialize
 
-# monotonically_increasing_id() keeps a row's index within its partition in this many low bits.
-_INDEX_BITS = 33
+_SAMPLES_PER_RANGE = 40
+_RANGE = "_range"
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
+@dataclass(frozen=True)
+class By:
+    """A column to order by. Nulls come first unless ``nulls_last``, in either direction."""
+
+    name: str
+    descending: bool = False
+    nulls_last: bool = False
+
+    def sort_key(self) -> Column:
+        """The same order for Spark's sorts."""
+        if self.descending:
+            return (F.desc_nulls_last if self.nulls_last else F.desc_nulls_first)(self.name)
+        return (F.asc_nulls_last if self.nulls_last else F.asc_nulls_first)(self.name)
+
+    def precedes(self, one: Column, other: Column) -> Column:
+        """Whether one value comes before another, different one."""
+        return F.coalesce(one > other if self.descending else one < other, F.isnull(other if self.nulls_last else one))
+
+
+def number_rows(
+    rows: DataFrame,
+    order: Sequence[By | str],
+    name: str,
+    start: int = 1,
+    places: Callable[[], DataFrame] | None = None,
+) -> DataFrame:
     """Add the column ``name``, which numbers all rows in ``order`` without gaps.
 
-    After a distributed sort, a row's number is its index in its partition plus the sizes of the partitions
-    before it; only those sizes are collected. The result stays sorted, so writing it gives files that are in
-    order by name.
+    The order columns alone are written out, cut into ranges and counted. The whole rows are then shuffled and sorted
+    once, and a row's number is its place in its range plus the sizes of the ranges before it. The result stays sorted,
+    so writing it gives files that are in order by name. Rows that are small enough to broadcast are a single range.
+
+    ``places`` may name a cheaper way to get exactly the same order columns.
     """
-    index = F.monotonically_increasing_id().bitwiseAND(2**_INDEX_BITS - 1)
-    # Spark draws new partition boundaries each time it plans a sort, so this one must be kept.
-    placed = checkpointed(rows.orderBy(*order).withColumns({"_partition": F.spark_partition_id(), "_index": index}))
+    keys = [By(key) if isinstance(key, str) else key for key in order]
+    if fits_broadcast(rows):
+        range_number, sizes = F.lit(0), [0]
+    else:
+        range_number, sizes = _ranges(materialize((places() if places else rows).select(*[k.name for k in keys])), keys)
+    ranged = rows.withColumn(_RANGE, range_number).repartitionById(len(sizes), _RANGE)
 
-    sizes = dict(placed.groupBy("_partition").count().collect())
-    firsts = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=start)
-    first_of_partition = F.lit(list(firsts)).cast("array<bigint>")[F.col("_partition")]
-    return placed.withColumn(name, first_of_partition + F.col("_index")).drop("_partition", "_index")
+    so_far = Window.partitionBy(_RANGE).orderBy(*[key.sort_key() for key in keys])
+    before = F.lit(list(accumulate(sizes, initial=start - 1))).cast("array<bigint>")[F.col(_RANGE)]
+    place = F.count("*").over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return ranged.withColumn(name, before + place).drop(_RANGE)
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, name: str = "place") -> DataFrame:
     """The first ``count`` rows in ``order``, numbered from 1. Each task passes on only its own first rows."""
     return rows.orderBy(*order).limit(count).withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+def _ranges(places: DataFrame, keys: Sequence[By]) -> tuple[Column, list[int]]:
+    """A row's range, of which there is at most one per task, and the exact size of each. A sample places the cuts."""
+    tasks = task_count(places.sparkSession)
+    wanted = _SAMPLES_PER_RANGE * tasks
+    drawn = places.sample(min(1.0, wanted / max(places.count(), 1)), seed=0)
+    in_order = drawn.orderBy(*[key.sort_key() for key in keys]).limit(2 * wanted)
+    images = [image for (image,) in in_order.select(row_image(places.columns)).collect()]
+    step = len(images) // tasks + 1
+    cuts = images[step::step]
+
+    def lies_before_row(cut: Column) -> Column:
+        decided = [F.when(~cut[k.name].eqNullSafe(F.col(k.name)), k.precedes(cut[k.name], F.col(k.name))) for k in keys]
+        return F.coalesce(*decided, F.lit(False))
+
+    listed = parse_image(F.lit(f"[{','.join(cuts)}]"), ArrayType(places.schema))
+    range_number = count_leading(listed, len(cuts), lies_before_row)
+    sizes = dict(places.groupBy(range_number).count().collect())
+    return range_number, [sizes.get(number, 0) for number in range(len(cuts) + 1)]

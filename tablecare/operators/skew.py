@@ -7,7 +7,8 @@ result whichever keys count as hot and wherever the cuts fall.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,11 +45,16 @@ class HotKeys:
         return _key_hash(self.key).isin(*self.parts)
 
     def part_count(self) -> Column:
-        """The number of parts for a row's key: 1 unless it is hot."""
-        if not self.parts:
-            return F.lit(1)
-        counts = F.create_map(*[F.lit(number).cast("bigint") for pair in self.parts.items() for number in pair])
-        return F.when(self.is_hot(), counts[_key_hash(self.key)]).otherwise(1)
+        """The number of parts for a row's key: 1 unless it is hot.
+
+        Spark searches a literal map entry by entry, but a list of values by hash. So counts are rounded up to powers
+        of two, which leaves a few such lists however many keys are hot.
+        """
+        by_count = defaultdict(list)
+        for key_hash, parts in self.parts.items():
+            by_count[1 << (parts - 1).bit_length()].append(key_hash)
+        counts = [F.when(_key_hash(self.key).isin(*hashes), count) for count, hashes in by_count.items()]
+        return F.coalesce(*counts, F.lit(1)).cast("bigint")
 
 
 @dataclass(frozen=True, eq=False)
@@ -68,16 +74,22 @@ class Cuts:
         return len(set(self.images)) < len(self.images)
 
     def with_part(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add a column that counts, by binary search, the cuts before each hot row. It is 0 for all other rows."""
+        """Add a column that counts the cuts before each hot row. It is 0 for all other rows."""
         placed = rows.withColumn("_place", F.when(self.hot.is_hot(), self.place))
         cuts = parse_image(F.lit(f"[{','.join(self.images)}]"), ArrayType(placed.schema["_place"].dataType))
-        strides = F.lit([2**power for power in range(len(self.images).bit_length(), -1, -1)])
+        part = count_leading(cuts, len(self.images), lambda cut: cut < F.col("_place"))
+        return placed.withColumn(name, F.when(F.isnull("_place"), 0).otherwise(part)).drop("_place")
+
+
+def count_leading(ordered: Column, length: int, holds: Callable[[Column], Column]) -> Column:
+    """By binary search, the number of elements at the start of an array for which a condition holds."""
+    strides = F.lit([2**power for power in range(length.bit_length(), -1, -1)])
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) < F.col("_place"), passed + stride).otherwise(passed)
+    def advance(passed: Column, stride: Column) -> Column:
+        reached = passed + stride
+        return F.when((reached <= length) & holds(F.get(ordered, reached - 1)), reached).otherwise(passed)
 
-        part = F.when(F.isnull("_place"), 0).otherwise(F.aggregate(strides, F.lit(0), advance))
-        return placed.withColumn(name, part).drop("_place")
+    return F.aggregate(strides, F.lit(0), advance)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecare.audit.deliveries import AuditedTables
 from tablecare.audit.feed import apply_records, check_feed, record_key, records_of, rejected_records
 from tablecare.audit.log import ENTRY_SCHEMA, audit_entries
 from tablecare.operators.keyed import DELETE, INSERT, UPDATE
@@ -20,6 +22,9 @@ from tablecare.sources.working import inline_rows
 
 OTHER_TABLES = "other"
 
+_DELIVERY_SCHEMA = """
+    table_name STRING, inserts BIGINT, updates BIGINT, deletes BIGINT, corrected BIGINT, rows_after BIGINT"""
+
 
 def run_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the three tables after the feed, the ``audit_log`` of their changes, and the ``rejected_records``.
@@ -43,6 +48,31 @@ def run_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return _report(feed, tables, output)
 
 
+def run_audit_delivery(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Apply one delivery of the change feed to the stored tables and audit log, correcting both for late records.
+
+    The input holds the delivery as ``change_feed``. Only the first run needs the three tables there too. A delivery
+    can be run again, and a run that was stopped is finished by the next one.
+    """
+    inputs, audited = InputFolder(spark, data_dir), AuditedTables(OutputFolder(spark, output_dir), CHANGING_TABLES)
+    feed = inputs.check("change_feed")["change_feed"]
+    audited.start_from(lambda name: inputs.check(name)[name])
+    return deliver(audited, feed)
+
+
+def deliver(audited: AuditedTables, feed: DataFrame) -> DataFrame:
+    """Apply a delivery, and count for each table its entries in the whole log, those now corrected, and its rows."""
+    corrected = audited.take_delivery(feed)
+    rows = [labelled(audited.folder[name].read().select(), table_name=name, op="row") for name in audited.names]
+    things = union_all([audited.log.read().select("table_name", "op"), *rows])
+    counts = Counter({(name, op): count for name, op, count in things.groupBy("table_name", "op").count().collect()})
+    report = [
+        (name, *(counts[name, op] for op in (INSERT, UPDATE, DELETE)), corrected[name], counts[name, "row"])
+        for name in audited.names
+    ]
+    return inline_rows(feed.sparkSession, report, _DELIVERY_SCHEMA)
+
+
 def _report(feed: DataFrame, tables: Mapping[str, DataFrame], output: OutputFolder) -> DataFrame:
     """Tag everything there is to count with its table and its kind, and count it all in one aggregation."""
     known_table = F.when(F.col("table_name").isin(*tables), F.col("table_name")).otherwise(OTHER_TABLES)

@@ -50,18 +50,19 @@ def run_backup(spark: SparkSession, data_dir: str, output_dir: str, export_name:
 
 def run_restore(spark: SparkSession, backup_dir: str, output_dir: str, export_name: str) -> DataFrame:
     """Store the changing tables as they were at one export. Nothing is written unless every chain is whole."""
-    output, restored = OutputFolder(spark, output_dir), _restored(spark, backup_dir, export_name)
+    output, restored = OutputFolder(spark, output_dir), restored_tables(spark, backup_dir, export_name)
     stored = run_together(spark, *[partial(output[name].replace, rows) for name, rows in restored.items()])
     return count_rows(dict(zip(restored, stored)))
 
 
 def run_verification(spark: SparkSession, data_dir: str, backup_dir: str, export_name: str) -> DataFrame:
     """Count exactly the rows of the changing tables that an export lacks, and those that it has in excess."""
-    inputs, restored = InputFolder(spark, data_dir), _restored(spark, backup_dir, export_name)
+    inputs, restored = InputFolder(spark, data_dir), restored_tables(spark, backup_dir, export_name)
     return materialize(union_all(compare_rows(inputs.as_found(name), {name: rows}) for name, rows in restored.items()))
 
 
-def _restored(spark: SparkSession, backup_dir: str, export_name: str) -> dict[str, DataFrame]:
+def restored_tables(spark: SparkSession, backup_dir: str, export_name: str) -> dict[str, DataFrame]:
+    """The changing tables as they were at one export."""
     folder = OutputFolder(spark, backup_dir)
     keys = {name: as_struct(INPUT_SCHEMAS[name]).names[:1] for name in CHANGING_TABLES}
     return {name: TableBackups(folder, name, keys[name]).restore(export_name) for name in CHANGING_TABLES}

@@ -77,7 +77,6 @@ def run_etl(spark: SparkSession, data_dir: str, output_dir: str | None = None, r
     the stored tables hold.
     """
     inputs, output = InputFolder(spark, data_dir), OutputFolder(spark, output_dir)
-    inputs.check(*INPUTS)
     raw_customers, crm_records, raw_orders, lines, raw_products, employees = inputs.read(*INPUTS)
     loader = Loader(output, refresh)
 

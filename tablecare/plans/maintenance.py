@@ -19,12 +19,14 @@ from tablecare.sources.inputs import CHANGING_TABLES, InputFolder
 from tablecare.sources.stored import OutputFolder, StoredTable
 
 
-def run_rotation(spark: SparkSession, table_dir: str, secrets: Sequence[Secret]) -> DataFrame:
+def run_rotation(spark: SparkSession, table_dir: str, secrets: Sequence[Secret], keep_plain: bool = False) -> DataFrame:
     """Bring the encrypted e-mails of one stored table under the last of the secrets.
 
-    List every secret that the table has had, oldest first, because a value's version is its secret's place.
+    List every secret that the table has had, oldest first, because a value's version is its secret's place. Readable
+    e-mails are left out of the rotated table unless you ask to keep them.
     """
-    stored = rotate_secret(StoredTable(spark, table_dir), "email", dict(enumerate(secrets, start=1)))
+    versions = dict(enumerate(secrets, start=1))
+    stored = rotate_secret(StoredTable(spark, table_dir), "email", versions, keep_plain=keep_plain)
     return metrics(stored, encrypted_values=F.count("email_encrypted"), rotated_values=F.count_if("rotated"))
 
 

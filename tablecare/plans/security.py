@@ -12,6 +12,7 @@ from tablecare.security.lookups import find_customer
 from tablecare.session import run_together
 from tablecare.sources.inputs import InputFolder
 from tablecare.sources.stored import OutputFolder
+from tablecare.sources.working import materialize
 
 INPUTS = ("shop_customers", "catalog_columns", "statement_log")
 OUTPUTS = ("protected_columns", "readable_emails", "grants", "effective_privileges", "customers", "audit_log")
@@ -27,13 +28,12 @@ def run_security(
     """
     secret = encryption.secret_for_run(secret, output_dir)
     inputs, output = InputFolder(spark, data_dir), OutputFolder(spark, output_dir)
-    inputs.check(*INPUTS)
     customers, catalog, statements = inputs.read(*INPUTS)
     for name in OUTPUTS:
         output[name].drop()
 
     readable = union_all(labelled(exposure.count_readable_emails(inputs[name]), table_name=name) for name in INPUTS)
-    encrypted, *_ = run_together(
+    protection, *_ = run_together(
         spark,
         lambda: _protect_customers(customers, secret, output),
         lambda: _store_rights(statements, catalog, output),
@@ -46,9 +46,7 @@ def run_security(
         [
             metrics(output["protected_columns"].read(), protected_columns=F.count("*")),
             metrics(role_grants, roles=F.count_distinct("db_name", "grantee")),
-            metrics(encrypted, encrypted_customers=F.count("email_encrypted")),
-            metrics(find_customer(encrypted, 1), lookup_1=F.count("*")),
-            metrics(find_customer(encrypted, 0), lookup_0=F.count("*")),
+            protection,
             metrics(output["audit_log"].read(), audit_entries=F.count("*")),
             metrics(output["customers"].read(), customers_after=F.count("*")),
         ]
@@ -62,15 +60,17 @@ def _store_rights(statements: DataFrame, catalog: DataFrame, output: OutputFolde
 
 
 def _protect_customers(customers: DataFrame, secret: encryption.Secret, output: OutputFolder) -> DataFrame:
-    """Store the encrypted customers and run the audit test on them. Returns them as they were before the test."""
+    """Store the encrypted customers and run the audit test on them. Returns their metrics from before the test."""
     encrypted = output["customers"].replace(
         encryption.encrypt_column(customers, "email", secret),
         check=lambda stored: encryption.require_round_trip(stored, "email", secret),
     )
+    lookups = [metrics(find_customer(encrypted, key), **{f"lookup_{key}": F.count("*")}) for key in (1, 0)]
+    measured = materialize(union_all([metrics(encrypted, encrypted_customers=F.count("email_encrypted")), *lookups]))
     steps = [
         mutations.add_test_account(encrypted),
         mutations.Update(mutations.is_test_account(), {"first_name": F.lit("Updated")}),
         mutations.Delete(mutations.is_test_account()),
     ]
     mutations.commit_audited(encrypted, steps, output["customers"], output["audit_log"], "audit-test")
-    return encrypted
+    return measured

@@ -77,3 +77,43 @@ UNION ALL SELECT 'succeeded_runs', count(*)::VARCHAR FROM {RUNS} WHERE status =
 UNION ALL SELECT 'failed_runs', count(*)::VARCHAR FROM {RUNS} WHERE status = 'FAILED'
 UNION ALL SELECT 'database_size', {size_text("coalesce(sum(size_bytes), 0)")} FROM ({DATABASE_SIZES})
 """
+
+_BEFORE_BACKUP = "coalesce(seq < (SELECT min(seq) FROM change_feed WHERE changed_at >= '2025-01-15'), true)"
+
+# Without the two columns that depend on storage.
+RECOVERY_COUNTS = " UNION ALL ".join(
+    f"""(
+    WITH backup AS ({table_after(table, _BEFORE_BACKUP)}), live AS ({table_after(table)})
+    SELECT '{table}' AS table_name, (SELECT count(*) FROM backup) AS backup_rows,
+           (SELECT count(op) FROM ({replayed(table)}) WHERE NOT {_BEFORE_BACKUP}) AS redone_entries,
+           count(DISTINCT {columns[0]}) AS stale_keys, (SELECT count(*) FROM live) AS recovered_rows, true AS verified
+    FROM ((FROM backup EXCEPT FROM live) UNION ALL (FROM live EXCEPT FROM backup)))"""
+    for table, columns in COLUMNS.items()
+)
+
+UPGRADE_REHEARSAL = """
+WITH unfit AS (SELECT count(*) AS prices FROM order_details WHERE abs(unit_price) >= 1000), steps AS (
+    SELECT 1 AS step, 'applied' AS outcome, 1 AS version, 0 AS prices
+    UNION ALL SELECT 2, if(prices > 0, 'undone', 'applied'), if(prices > 0, 1, 2), prices FROM unfit
+    UNION ALL SELECT 3, 'restored', 0, 0
+)
+SELECT step, 'shop_orders' AS table_name, outcome, version,
+       'order_id:bigint;customer_id:bigint;' || [
+           'employee_id:bigint;order_date:date;shipped_date:date;ship_region:string',
+           'order_date:date;shipped_date:date;region:string',
+           'order_date:date;region:string'][version + 1] AS layout,
+       row_count, always + if(version = 0, employees, 0) + if(version < 2, shipped, 0) AS null_cells, 0 AS unfit_rows
+FROM steps, (
+    SELECT count(*) AS row_count, count(*) - count(employee_id) AS employees, count(*) - count(shipped_date) AS shipped,
+           4 * count(*) - count(order_id) - count(customer_id) - count(order_date) - count(ship_region) AS always
+    FROM shop_orders)
+UNION ALL
+SELECT step, 'order_details', outcome, version,
+       format('order_id:bigint;product_id:bigint;unit_price:decimal({},2);quantity:{};discount:decimal(4,2)',
+              if(version = 2, 5, 12), if(version = 0, 'int', 'bigint')),
+       row_count, 5 * row_count - filled, prices
+FROM steps, (
+    SELECT count(*) AS row_count,
+           count(order_id) + count(product_id) + count(unit_price) + count(quantity) + count(discount) AS filled
+    FROM order_details)
+"""

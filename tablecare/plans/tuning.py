@@ -26,13 +26,11 @@ def run_tuning(spark: SparkSession, data_dir: str, output_dir: str | None = None
     counts, one customer's number of rentals before and after, and the top customers by rentals and by spend.
     """
     inputs, output = InputFolder(spark, data_dir), OutputFolder(spark, output_dir)
-    inputs.check(*INPUTS)
     customers, rentals, payments = inputs.read(*INPUTS)
-    paths = {name: inputs.path(name) for name in INPUTS}
 
     sizes, fast_rentals, fast_payments = run_together(
         spark,
-        lambda: output["table_sizes"].replace(measure_tables(inputs.by_name(*INPUTS), paths)),
+        lambda: output["table_sizes"].replace(measure_tables(inputs, INPUTS)),
         lambda: cluster_rentals(rentals, output["rentals_by_customer"], check=partial(require_same_rows, rentals)),
         lambda: cluster_table(
             payments,

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecare.operators.joins import as_of, fan_out, lookup, materialize_if_large
+from tablecare.operators.joins import fan_out, lookup
 from tablecare.operators.reports import labelled
 from tablecare.operators.rewrites import is_true
+from tablecare.operators.windows import Preceding, RunningCount, over_groups
 from tablecare.security.rights import EVERYONE, PRIVILEGES, RIGHT, in_force, membership_changes, right_changes
+from tablecare.session import run_together
 from tablecare.sources.working import materialize
 
 _NEED = ("db_name", "user_name", "table_name", "privilege")
+_VIA = ("grantee", "needs_role")
+_MEMBERSHIP = ("db_name", "user_name", "grantee")
 
 
 def requests_in(statements: DataFrame) -> DataFrame:
@@ -29,25 +33,16 @@ def requests_in(statements: DataFrame) -> DataFrame:
 def decide_requests(statements: DataFrame, catalog: DataFrame) -> DataFrame:
     """Mark each request ``allowed`` if its user, a role they then held, or PUBLIC then had the right it needs.
 
-    A request is tried against the few grantees that could ever have allowed it. Two as-of lookups then tell
-    whether the membership and the right were in force at its place in the log. The work so grows with the
-    requests plus the grants, not with their product, however often a right is given and taken.
+    Requests are first reduced to distinct needs. A *route* to a need is open over the intervals of the log in which
+    both its membership and its right are in force. The ends of those intervals are merged with the requests, one row
+    each, and a request is allowed if more routes have opened than closed before it. The log is read twice.
     """
-    requests, memberships = requests_in(statements), _membership_history(statements)
-    rights = materialize(right_changes(statements, catalog))
-    ever_granted = rights.where("granted").select(*RIGHT).distinct()
-    routes = materialize(lookup(_routes(requests, memberships), ever_granted, RIGHT, "left_semi"))
-
-    tries = lookup(requests, routes, _NEED)
-    for history, keys, answer in (
-        (memberships, ("db_name", "user_name", "grantee"), "holds_role"),
-        (rights, RIGHT, "has_right"),
-    ):
-        history = history.withColumnRenamed("granted", answer)
-        tries = as_of(tries, history, keys, "statement_id", answer, skewed_like=requests)
-
-    succeeds = is_true(F.col("has_right") & (F.col("holds_role") | ~F.col("needs_role")))
-    verdicts = tries.groupBy("statement_id", *_NEED).agg(F.bool_or(succeeds).alias("allowed"))
+    requests, memberships, rights = _split_log(statements, catalog)
+    ends = materialize(_interval_ends(_routes(requests, memberships, rights), memberships, rights))
+    counts = {"opened": RunningCount(F.col("opens")), "closed": RunningCount(~F.col("opens"))}
+    merged = requests.unionByName(ends, allowMissingColumns=True)
+    counted = over_groups(merged, _NEED, ["statement_id", *_VIA], counts, distinct=True, skewed_like=requests)
+    verdicts = counted.where(F.isnull("opens")).withColumn("allowed", F.col("opened") > F.col("closed"))
     return verdicts.select(
         "statement_id",
         "db_name",
@@ -65,20 +60,58 @@ def count_denials(verdicts: DataFrame) -> DataFrame:
 
 def find_unused_rights(statements: DataFrame, catalog: DataFrame) -> DataFrame:
     """The rights in force that no request ever called on, by their grantee or by anyone ever given it as a role."""
-    called_on = _routes(requests_in(statements), _membership_history(statements)).select(*RIGHT).distinct()
-    return in_force(right_changes(statements, catalog)).join(called_on, list(RIGHT), "left_anti")
+    requests, memberships, rights = _split_log(statements, catalog)
+    called_on = _routes(requests, memberships, rights).select(*RIGHT).distinct()
+    return in_force(rights).join(called_on, list(RIGHT), "left_anti")
 
 
-def _routes(requests: DataFrame, memberships: DataFrame) -> DataFrame:
-    """For each distinct need, the grantees whose right would meet it, and whether that ``needs_role``."""
-    is_named = F.isnotnull("db_name") & F.isnotnull("user_name") & F.isnotnull("table_name")
-    needs = materialize_if_large(requests.where(is_named).select(*_NEED).distinct())
-    roles = memberships.where("granted").select("db_name", "user_name", "grantee").distinct()
-    by_role = fan_out(needs, roles, ["db_name", "user_name"])
-    outright = needs.withColumn("grantee", F.explode(F.array("user_name", F.lit(EVERYONE))))
-    return labelled(by_role, needs_role=True).unionByName(labelled(outright, needs_role=False))
+def _split_log(statements: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The requests, the changes of memberships, and the changes of rights."""
 
+    def changes() -> tuple[DataFrame, DataFrame]:
+        columns = ("statement_id", "logged_at", "db_name", "command", "object_name", "privilege", "grantee")
+        granting = materialize(statements.where(F.isnotnull("grantee")).select(*columns).distinct())
+        memberships = membership_changes(granting).withColumnsRenamed({"member": "user_name", "role_name": "grantee"})
+        return memberships, materialize(right_changes(granting, catalog))
 
-def _membership_history(statements: DataFrame) -> DataFrame:
-    changes = membership_changes(statements).withColumnsRenamed({"member": "user_name", "role_name": "grantee"})
-    return materialize_if_large(changes)
+    requests, both = run_together(statements.sparkSession, lambda: materialize(requests_in(statements)), changes)
+    return requests, *both
+
+
+def _routes(requests: DataFrame, memberships: DataFrame, rights: DataFrame) -> DataFrame:
+    """For each distinct need, the grantees that ever had its right and could pass it on, and if that ``needs_role``.
+
+    The roles of a need are those that both its user and its right ever had. They are looked for among the fewer of
+    the two, so neither a user with many roles nor a right that many roles have multiplies the needs.
+    """
+    held = memberships.where("granted").select(*_MEMBERSHIP).distinct()
+    granted = rights.where("granted").select(*RIGHT).distinct()
+    user, right = ("db_name", "user_name"), ("db_name", "table_name", "privilege")
+
+    needs = requests.select(*_NEED).dropna().distinct()
+    needs = lookup(needs, granted.groupBy(*right).agg(F.count("*").alias("grantees")), right, "inner")
+    needs = materialize(lookup(needs, held.groupBy(*user).agg(F.count("*").alias("roles")), user))
+    from_user = fan_out(needs.where(F.col("roles") <= F.col("grantees")), held, user)
+    from_right = fan_out(needs.where(F.col("roles") > F.col("grantees")), granted, right)
+
+    outright = needs.withColumn("grantee", F.explode(F.array_distinct(F.array("user_name", F.lit(EVERYONE)))))
+    offered = labelled(from_user, needs_role=True).unionByName(labelled(outright, needs_role=False))
+    by_membership = labelled(lookup(from_right, held, _MEMBERSHIP, "left_semi", skewed_like=needs), needs_role=True)
+    routes = lookup(offered, granted, RIGHT, "left_semi", skewed_like=needs).unionByName(by_membership)
+    return materialize(routes.select(*_NEED, *_VIA))
+
+
+def _interval_ends(routes: DataFrame, memberships: DataFrame, rights: DataFrame) -> DataFrame:
+    """The statements at which a route ``opens`` or closes, from one pass over its two histories merged."""
+    of_role = fan_out(routes.where("needs_role"), memberships.withColumnRenamed("granted", "role"), _MEMBERSHIP)
+    of_right = fan_out(routes, rights.withColumnRenamed("granted", "right"), RIGHT)
+    changes = materialize(of_role.unionByName(of_right, allowMissingColumns=True))
+    before = {f"had_{part}": Preceding(F.col(part)) for part in ("role", "right")}
+    history = over_groups(changes, [*_NEED, *_VIA], ["statement_id"], before)
+
+    def is_open(role: Column, right: Column) -> Column:
+        return is_true(right & (role | ~F.col("needs_role")))
+
+    was_open = is_open(F.col("had_role"), F.col("had_right"))
+    opens = is_open(F.coalesce("role", "had_role"), F.coalesce("right", "had_right"))
+    return history.where(opens != was_open).select(*_NEED, *_VIA, "statement_id", opens.alias("opens"))

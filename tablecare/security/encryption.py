@@ -92,15 +92,17 @@ def require_round_trip(rows: DataFrame, column: str, secret: Secret) -> None:
         raise VerificationError(f"{wrong} value(s) of {encrypted_name(column)} do not decrypt to their {column}")
 
 
-def rotate_secret(table: StoredTable, column: str, secrets_by_version: Mapping[int, Secret]) -> DataFrame:
+def rotate_secret(
+    table: StoredTable, column: str, secrets_by_version: Mapping[int, Secret], *, keep_plain: bool = False
+) -> DataFrame:
     """Bring a stored table's ciphertexts under the secret with the highest version, and return the table.
 
     The column ``secret_version`` tells which secret each value is under; without it, all are under the oldest.
     Values already under the newest stay byte for byte, so a rotation can be run again after a stop, and the others
     are flagged as ``rotated``. Readable text exists only inside the expression, and a value that cannot be
-    decrypted fails the write.
+    decrypted fails the write. A readable ``column`` that the table still has is left out unless ``keep_plain``.
     """
-    rows = table.read()
+    rows = table.read() if keep_plain else table.read().drop(column)
     if "secret_version" not in rows.columns:
         rows = rows.withColumn("secret_version", F.lit(min(secrets_by_version)))
     newest = max(secrets_by_version)

@@ -32,7 +32,7 @@ def answer_lookups(statements: DataFrame, customers: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CustomerSearch:
-    """The values of the search for named customers by company or e-mail. Patterns are those of SQL's LIKE."""
+    """The values of the search for named customers by company or e-mail. In patterns only % and _ are special."""
 
     countries: Sequence[str] = ("USA", "UK", "Germany")
     excluded_regions: Sequence[str] = ("Unknown", "")
@@ -44,13 +44,18 @@ class CustomerSearch:
 
     def condition(self) -> Column:
         """The search as an expression in which every value is a typed literal. No test is true of a null."""
-        company_matches = F.like(ascii_lower(F.col("company_name")), ascii_lower(F.lit(self.company_in_any_case)))
+        company_matches = F.like(ascii_lower(F.col("company_name")), ascii_lower(_pattern(self.company_in_any_case)))
         return (
             F.col("country").isin(*self.countries)
             & ~F.col("region").isin(*self.excluded_regions)
             & (F.col("store_id") != self.excluded_store)
             & (F.col("create_date") >= self.created_from)
             & F.isnotnull("first_name")
-            & ~F.col("last_name").like(self.excluded_last_name)
-            & (company_matches | F.col("email").like(self.email))
+            & ~F.like("last_name", _pattern(self.excluded_last_name))
+            & (company_matches | F.like("email", _pattern(self.email)))
         )
+
+
+def _pattern(typed: str) -> Column:
+    """A pattern for LIKE in which a backslash stands for itself."""
+    return F.lit(typed.replace("\\", "\\\\"))

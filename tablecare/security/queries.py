@@ -5,6 +5,8 @@ Steps that store tables put them into ``output_dir``, or into a new folder insid
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablecare.operators.reports import labelled, union_all
@@ -49,9 +51,18 @@ def role_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return rights.list_names(InputFolder(spark, data_dir)["statement_log"])
 
 
-def grant_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List who has been granted what on the sensitive tables, with wildcards expanded and revokes applied."""
-    return rights.report_grants(rights.in_force(rights.right_changes(*_log_and_catalog(spark, data_dir))))
+def grant_report(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[str] = rights.SENSITIVE_TABLES,
+    grantees: Sequence[str] | None = None,
+) -> DataFrame:
+    """List who has been granted what on the sensitive tables, with wildcards expanded and revokes applied.
+
+    Other tables, or none for all, and the roles or users to list can be chosen.
+    """
+    granted = rights.in_force(rights.right_changes(*_log_and_catalog(spark, data_dir)))
+    return rights.report_grants(granted, tables, grantees)
 
 
 def effective_privileges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,10 +78,11 @@ def in_force(changes: DataFrame) -> DataFrame:
 
 
 def report_grants(
-    rights: DataFrame, tables: Sequence[str] = SENSITIVE_TABLES, ignored_grantees: Sequence[str] = BUILT_IN_GRANTEES
+    rights: DataFrame, tables: Sequence[str] = SENSITIVE_TABLES, grantees: Sequence[str] | None = None
 ) -> DataFrame:
-    """The rights on some tables, without those of the grantees that every database has."""
-    return rights.where(F.col("table_name").isin(*tables) & ~F.col("grantee").isin(*ignored_grantees))
+    """The rights that some ``grantees``, or else all but the built-in ones, have on some ``tables``, or else on all."""
+    chosen = ~F.col("grantee").isin(*BUILT_IN_GRANTEES) if grantees is None else F.col("grantee").isin(*grantees)
+    return rights.where(chosen & F.col("table_name").isin(*tables) if tables else chosen)
 
 
 def spread_to_members(rights: DataFrame, memberships: DataFrame) -> DataFrame:

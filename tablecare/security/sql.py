@@ -139,3 +139,20 @@ WHERE country IN ('USA', 'UK', 'Germany') AND region NOT IN ('Unknown', '') AND
   AND create_date >= DATE '2020-01-01' AND first_name IS NOT NULL AND last_name NOT LIKE 'O''%'
   AND (translate(company_name, 'MARKET', 'market') LIKE '%market%' OR email LIKE '%@example_org')
 """
+
+ROLE_PLAN = f"""
+WITH {_RIGHTS}, roles AS (SELECT unnest(['reader_role', 'clerk_role', 'lead_role']) AS grantee), designed AS (
+    SELECT DISTINCT db_name, grantee, table_name, privilege, true AS is_designed
+    FROM (FROM catalog_columns QUALIFY taken_at = max(taken_at) OVER (PARTITION BY db_name)),
+         roles, (SELECT unnest(list_value{_DATA_COMMANDS}) AS privilege)
+    WHERE table_schema = 'public' AND (
+        privilege = 'SELECT'
+        OR grantee = 'clerk_role' AND privilege <> 'DELETE' AND table_name IN ('customer', 'rental', 'payment')
+        OR grantee = 'lead_role' AND table_name IN ('film', 'inventory', 'film_actor', 'film_category'))
+), held AS (
+    SELECT *, true AS is_held FROM rights SEMI JOIN roles USING (grantee) SEMI JOIN catalog_columns USING (db_name)
+)
+SELECT db_name, grantee AS role_name, table_name, privilege,
+       CASE WHEN is_held AND is_designed THEN 'KEEP' WHEN is_held THEN 'REVOKE' ELSE 'GRANT' END AS action
+FROM designed FULL JOIN held USING (db_name, grantee, table_name, privilege)
+"""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
+from collections.abc import Mapping
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -31,6 +34,40 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def data_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The files with a matching name in a folder or in its partition folders, relative to that folder."""
+    own = [posixpath.basename(path) for path in matching_paths(spark, f"{folder}/{pattern}")]
+    return own + ["/".join(path.split("/")[-2:]) for path in matching_paths(spark, f"{folder}/*=*/{pattern}")]
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless there is one."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
+def move(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Give files new paths on the same storage. It does no harm if another process has just done the same."""
+    for folder in set(map(posixpath.dirname, targets.values())):
+        make_folder(spark, folder)
+    for source, target in targets.items():
+        file_system, location = _locate(spark, target)
+        if not file_system.rename(_path(spark, source), location) and not file_system.exists(location):
+            raise OSError(f"could not move {source} to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small text file."""
     file_system, location = _locate(spark, path)
@@ -49,7 +86,7 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not file_system.rename(unfinished, _locate(spark, path)[1]):
+    if not file_system.rename(unfinished, _path(spark, path)):
         raise OSError(f"could not publish {path}")
 
 
@@ -64,5 +101,9 @@ def _length(spark: SparkSession, path: str) -> int:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _path(spark, path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _path(spark: SparkSession, path: str) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

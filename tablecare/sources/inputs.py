@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from itertools import chain
 
@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablecare.errors import SchemaError
 from tablecare.session import run_together
+from tablecare.sources import files
 from tablecare.sources.schemas import INPUT_SCHEMAS, as_struct, schema_problems
+from tablecare.sources.stored import OutputFolder, StoredTable
 
 BUSINESS_TABLES = (
     "shop_customers",
@@ -34,31 +36,39 @@ _DEFAULT_BATCH_BYTES = 256 * 1024**3
 
 @dataclass(frozen=True)
 class InputFolder:
-    """A folder in which each table is a Parquet file, or a folder of them, named ``<table>.parquet``."""
+    """A folder of tables: Parquet files, or folders of them, named ``<table>.parquet``, or another job's output.
+
+    A table whose files lack a declared column is refused, because that column would be read as nulls.
+    """
 
     spark: SparkSession
     folder: str
+    _checked: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def path(self, table: str) -> str:
         """Where the table lies."""
-        return f"{self.folder.rstrip('/')}/{table}.parquet"
+        delivered, stored = f"{self.folder.rstrip('/')}/{table}.parquet", self._stored(table)
+        return delivered if files.exists(self.spark, delivered) or not stored.exists() else stored.path
 
     def __getitem__(self, table: str) -> DataFrame:
         """The table under its declared schema."""
-        return self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(self.path(table))
+        return self.read(table)[0]
 
     def read(self, *tables: str) -> list[DataFrame]:
         """Several tables, in the order asked for."""
-        return [self[table] for table in tables]
+        if unchecked := [table for table in tables if table not in self._checked]:
+            self.check(*unchecked)
+        return [self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(self.path(table)) for table in tables]
 
     def by_name(self, *tables: str) -> dict[str, DataFrame]:
         """Several tables under their names."""
-        return {table: self[table] for table in tables}
+        return dict(zip(tables, self.read(*tables)))
 
     def as_found(self, table: str) -> DataFrame:
         """The table with the columns that its files really have, for profiling and backing it up."""
+        path, stored = self.path(table), self._stored(table)
         try:
-            return self.spark.read.parquet(self.path(table))
+            return stored.read() if path == stored.path else self.spark.read.parquet(path)
         except AnalysisException as error:
             raise SchemaError(f"{table} cannot be read ({error.getCondition()})") from error
 
@@ -68,6 +78,8 @@ class InputFolder:
 
     def stream(self, table: str) -> DataFrame:
         """The table's files as they arrive. A backlog is worked off in batches of bounded size."""
+        if files.exists(self.spark, self.path(table)) and files.data_bytes(self.spark, self.path(table)):
+            self.check(table)
         batch_bytes = self.spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES))
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
         pattern = re.sub(r"([^/]+)$", r"{\1}", self.path(table))
@@ -75,15 +87,16 @@ class InputFolder:
         return reader.parquet(pattern)
 
     def check(self, *tables: str) -> dict[str, DataFrame]:
-        """The tables as found. All that are absent or lack a declared column are named in one refusal.
-
-        Without this check, a missing column would be read as nulls.
-        """
+        """The tables as found. All that are absent or lack a declared column are named in one refusal."""
         found, problems = zip(*run_together(self.spark, *[partial(self._inspect, table) for table in tables]))
         if any(problems):
             raise SchemaError("; ".join(chain(*problems)))
+        self._checked.update(tables)
         return dict(zip(tables, found))
 
+    def _stored(self, table: str) -> StoredTable:
+        return OutputFolder(self.spark, self.folder)[table]
+
     def _inspect(self, table: str) -> tuple[DataFrame | None, list[str]]:
         try:
             rows = self.as_found(table)

@@ -1,9 +1,10 @@
-"""Append-only logs with a declared schema, defaults and serial ids."""
+"""Stored logs with a declared schema and serial ids."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from tablecare.operators.joins import lookup
 from tablecare.operators.ordering import number_rows
 from tablecare.sources.schemas import as_struct, conform
-from tablecare.sources.stored import REPLACE, StoredTable
+from tablecare.sources.stored import REPLACE, StoredTable, Write
+from tablecare.sources.working import inline_rows
 
 
 @dataclass(frozen=True)
@@ -56,3 +58,69 @@ class AppendLog:
         if not self.table.exists():
             return 0
         return self.read().agg(F.max("id")).first()[0] or 0
+
+
+@dataclass(frozen=True)
+class SequenceLog:
+    """A log in the order of its unique column ``seq``, whose newest rows can be written anew.
+
+    Each write holds one range of ``seq`` and notes where it ends, so work on recent rows never opens older files.
+    ``schema`` is DDL text. A log that ``is_numbered`` puts an ``id`` before it, which counts from 1 without gaps.
+    """
+
+    table: StoredTable
+    schema: str
+    is_numbered: bool = False
+
+    def create(self) -> None:
+        """Make the log readable, with no rows, unless it exists."""
+        if not self.table.exists():
+            self._write(self.read(), None)
+
+    def read(self) -> DataFrame:
+        """All rows; none before the first write."""
+        return self._rows_of(self.table.current_writes())
+
+    def read_from(self, seq: int | None) -> DataFrame:
+        """The rows from ``seq`` on; with None, no rows."""
+        return self._rows_of([] if seq is None else self._split_at(seq)[1]).where(F.col("seq") >= seq)
+
+    def replace_from(self, seq: int, rows: DataFrame, places: Callable[[], DataFrame] | None = None) -> None:
+        """Make ``rows`` the log's rows from ``seq`` on. ``places`` is as for ``number_rows``.
+
+        If the log ends before ``seq``, this is an append. Otherwise it is first cut off there, by writing one range
+        again. After a stop between the two steps it is a true beginning of itself, and the call can be repeated.
+        """
+        kept, reopened = self._split_at(seq)
+        if reopened:
+            kept = self._write(self._rows_of(reopened[:1]).where(F.col("seq") < seq), kept)
+        if self.is_numbered:
+            rows = number_rows(rows, ["seq"], "id", (kept.facts()["rows"] if kept else 0) + 1, places)
+        self._write(conform(rows, self._stored_schema), kept)
+
+    @property
+    def _stored_schema(self) -> str:
+        return f"id BIGINT, {self.schema}" if self.is_numbered else self.schema
+
+    def _rows_of(self, writes: Sequence[Write]) -> DataFrame:
+        return self.table.read_writes(writes) if writes else inline_rows(self.table.spark, [], self._stored_schema)
+
+    def _split_at(self, seq: int) -> tuple[Write | None, list[Write]]:
+        """The last write that ends before ``seq``, and the writes after it."""
+
+        def reaches(write: Write) -> bool:
+            return write.facts()["last_seq"] is not None and write.facts()["last_seq"] >= seq
+
+        writes = self.table.current_writes()
+        kept = len(writes) - len(list(takewhile(reaches, reversed(writes))))
+        return writes[kept - 1] if kept else None, writes[kept:]
+
+    def _write(self, rows: DataFrame, after: Write | None) -> Write:
+        before = after.facts() if after else {"rows": 0, "last_seq": None}
+
+        def measure(stored: DataFrame) -> dict[str, Any]:
+            count, last_seq = stored.agg(F.count("*"), F.max("seq")).first()
+            return {"rows": before["rows"] + count, "last_seq": last_seq if count else before["last_seq"]}
+
+        self.table.replace(rows, after=after, check=measure)
+        return self.table.last_write()

@@ -1,24 +1,31 @@
-"""Output tables that a stopped or repeated job cannot damage.
-
-Overwriting a Parquet folder deletes it first, and appending to one twice doubles its rows. So every write
-here is an ordinary Parquet write into a new, numbered folder, and counts once a marker file lies in it::
-
-    customer_segments/
-        000001-replace/             superseded by the next one
-        000002-replace/             the table is this folder ...
-        000003-append-july/         ... and this one
-        000004-replace/             no marker: half-written, and never read
-
-Nothing is ever deleted, and a table has one writer at a time.
+"""Output tables that any Parquet reader can open, and that a stopped or repeated job cannot damage.
+
+Overwriting a Parquet folder deletes it first, and appending to one twice doubles its rows. So every write here is an
+ordinary Parquet write into a new, numbered folder, and counts once a marker file lies in it. Only then do its files
+move into the table's own folder, and the files that they replace move back to where they were written::
+
+    customer_segments/                  the current rows, and nothing else
+        000002-part-....parquet
+        000003-part-....parquet
+    _writes/customer_segments/
+        000001-replace/                 marker and files: superseded by the next one
+        000002-replace/                 marker
+        000003-append-july/             marker
+        000004-replace/                 files but no marker: half-written, and never read
+
+If a job is stopped while files move, whoever opens the table next through this module finishes the move. Nothing is
+ever deleted, and a table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import posixpath
 import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,49 +39,88 @@ REPLACE, APPEND, DROP = "replace", "append", "drop"
 
 _logger = logging.getLogger(__name__)
 
-_MARKER = "_COMPLETE.json"
-_FOLDER_NAME = re.compile(rf"(?P<number>[0-9]+)-(?P<mode>{REPLACE}|{APPEND}|{DROP})(?:-(?P<label>[\w.-]+))?")
+_MARKER, _MOVED = "_COMPLETE.json", "_MOVED"
+_FOLDER_NAME = re.compile(
+    rf"(?P<number>[0-9]+)-(?P<mode>{REPLACE}|{APPEND}|{DROP})(?:_after_(?P<after>[0-9]+))?(?:-(?P<label>[\w.-]+))?"
+)
+
+# Sees the written rows before any reader does. It may raise, which undoes the write, or return facts to note.
+Check = Callable[[DataFrame], Mapping[str, Any] | None]
 
 
 @dataclass(frozen=True)
 class Write:
-    """One numbered folder of a table."""
+    """One numbered folder of a table. A replacement supersedes the writes whose number lies above ``after``."""
 
-    spark: SparkSession
+    table: StoredTable
     path: str
     number: int
     mode: str
     label: str | None
+    after: int = 0
 
     def complete(self, schema: StructType, **facts: Any) -> None:
         """Make the write count, and note facts about it in the same step."""
-        marker = json.dumps({"schema": schema.toNullable().jsonValue(), "facts": facts})
-        files.publish_text(self.spark, f"{self.path}/{_MARKER}", marker)
+        marker = {"schema": schema.toNullable().jsonValue(), "facts": facts, "pinned": self.table.is_pinned}
+        files.publish_text(self.table.spark, f"{self.path}/{_MARKER}", json.dumps(marker))
+        self.move_into_place()
         _logger.info("completed %s", self.path)
 
     def schema(self) -> StructType:
         """The table's schema as of this write."""
-        return StructType.fromJson(self._marker()["schema"])
+        return StructType.fromJson(self._marker["schema"])
 
     def facts(self) -> dict[str, Any]:
         """What was noted when the write was completed."""
-        return self._marker()["facts"]
+        return self._marker["facts"]
+
+    def is_pinned(self) -> bool:
+        """Whether the write's files stay in its folder."""
+        return self._marker["pinned"]
 
+    def move_into_place(self) -> None:
+        """Make the table's folder show this write, which is its newest. Doing so again does nothing."""
+        spark, folder = self.table.spark, self.table.path
+        if self.is_pinned() or files.exists(spark, f"{self.path}/{_MOVED}"):
+            return
+        if self.mode != APPEND and (shown := files.data_files(spark, folder, "[0-9]*-part-*")):
+            origins = {f"{w.number:06d}": w.path for w in self.table.history() if self.after < w.number < self.number}
+            returning = {name: origins.get(posixpath.basename(name).partition("-")[0]) for name in shown}
+            files.move(spark, {f"{folder}/{name}": f"{origin}/{name}" for name, origin in returning.items() if origin})
+        files.make_folder(spark, folder)
+        written = files.data_files(spark, self.path, "part-*")
+        files.move(spark, {f"{self.path}/{name}": f"{folder}/{self._shown_name(name)}" for name in written})
+        files.touch(spark, f"{self.path}/{_MOVED}")
+
+    def _shown_name(self, name: str) -> str:
+        """Spark pads a file's number to five digits only. With ten, names sort in the order of any write's tasks."""
+        return re.sub(r"part-([0-9]+)(?=[^/]*$)", lambda part: f"{self.number:06d}-part-{int(part[1]):010d}", name)
+
+    @cached_property
     def _marker(self) -> dict[str, Any]:
-        return json.loads(files.read_text(self.spark, f"{self.path}/{_MARKER}"))
+        return json.loads(files.read_text(self.table.spark, f"{self.path}/{_MARKER}"))
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A Parquet table: its last complete replacement and the complete appends after that."""
+    """A Parquet table: its last complete replacement and the complete appends after that.
+
+    Rows that were read from it can be used until it is next replaced. A table that ``is_pinned`` leaves its files
+    where they were written, so that its rows stay usable for good, but only this class can find them.
+    """
 
     spark: SparkSession
     path: str
+    is_pinned: bool = field(default=False, compare=False)
 
     @property
     def name(self) -> str:
         """The last part of the path."""
-        return self.path.rstrip("/").rsplit("/", 1)[-1]
+        return posixpath.basename(self.path.rstrip("/"))
+
+    def pinned(self) -> StoredTable:
+        """The same table, for writing in that way. All writes of a table must be of one kind."""
+        return StoredTable(self.spark, self.path, is_pinned=True)
 
     def exists(self) -> bool:
         """Whether the table has complete contents."""
@@ -82,13 +128,27 @@ class StoredTable:
 
     def has_write(self, label: str) -> bool:
         """Whether a write with this label was completed since the table was last dropped."""
-        return any(write.label == label for write in self._writes_since_drop())
+        return self.find_write(label) is not None
+
+    def find_write(self, label: str) -> Write | None:
+        """That write, if there is one."""
+        named = self._list_writes(f"/{_MARKER}", f"*-{{{DROP},{label}}}")
+        deciding = [write for write in named if write.label == label or write.mode == DROP]
+        return deciding[-1] if deciding and deciding[-1].mode != DROP else None
+
+    def history(self) -> list[Write]:
+        """All complete writes, oldest first."""
+        return self._list_writes(f"/{_MARKER}")
 
     def current_writes(self) -> list[Write]:
         """The writes that make up the table now, oldest first."""
-        writes = self._writes_since_drop()
-        start = max((index for index, write in enumerate(writes) if write.mode == REPLACE), default=0)
-        return writes[start:]
+        current: list[Write] = []
+        for write in self.history():
+            while write.mode != APPEND and current and current[-1].number > write.after:
+                current.pop()
+            if write.mode != DROP:
+                current.append(write)
+        return current
 
     def last_write(self) -> Write:
         """The newest of the writes that make up the table."""
@@ -99,13 +159,12 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader will open, for a retention job to remove."""
-        complete = self._list_writes(complete=True)
-        newest = complete[-1].number if complete else 0
+        newest = max((write.number for write in self.history()), default=0)
         current = {write.number for write in self.current_writes()}
-        return [w.path for w in self._list_writes(complete=False) if w.number < newest and w.number not in current]
+        return [write.path for write in self._list_writes() if write.number < newest and write.number not in current]
 
     def read(self, default: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or ``default`` until it is first written. Later writes don't affect the result."""
+        """The table's rows, or ``default`` until it is first written. Later appends don't affect the result."""
         writes = self.current_writes()
         if writes:
             return self.read_writes(writes)
@@ -114,30 +173,34 @@ class StoredTable:
         return default
 
     def read_writes(self, writes: Sequence[Write]) -> DataFrame:
-        """The rows of some complete writes, under the schema of the last of them."""
-        return self.spark.read.schema(writes[-1].schema()).parquet(*[write.path for write in writes])
+        """The rows of some of the current writes, under the schema of the last of them."""
+        reader = self.spark.read.schema(writes[-1].schema())
+        if writes[-1].is_pinned():
+            return reader.parquet(*[write.path for write in writes])
+        writes[-1].move_into_place()
+        numbers = ",".join(f"{write.number:06d}" for write in writes)
+        return reader.parquet(self.path, pathGlobFilter=f"{{{numbers}}}-*")
 
     def replace(
         self,
         rows: DataFrame,
         *,
+        after: Write | None = None,
         label: str | None = None,
         facts: Mapping[str, Any] | None = None,
         partition_by: str | None = None,
         options: Mapping[str, str] | None = None,
-        check: Callable[[DataFrame], Mapping[str, Any] | None] | None = None,
+        check: Check | None = None,
     ) -> DataFrame:
         """Make ``rows`` the table's contents and return them as stored. They may be read from the table itself.
 
-        ``check`` sees the written rows before any reader does. It may raise, which leaves the old contents in
-        place, or return more ``facts`` to note. ``partition_by`` and ``options`` go to the Parquet writer.
+        With ``after``, that write and the earlier ones stay. ``partition_by`` and ``options`` go to the Parquet writer.
         """
-        write = self.begin(REPLACE, label)
+        write = self.begin(REPLACE, label, after)
         rows.write.options(**(options or {})).parquet(write.path, partitionBy=partition_by)
-        stored = self.spark.read.schema(rows.schema).parquet(write.path)
-        findings = check(stored) if check else None
+        findings = check(self.spark.read.schema(rows.schema).parquet(write.path)) if check else None
         write.complete(rows.schema, **(facts or {}), **(findings or {}))
-        return stored
+        return self.read_writes([write])
 
     def create_if_absent(self, rows: DataFrame) -> DataFrame:
         """Write the table unless it exists, and return its rows either way."""
@@ -148,38 +211,40 @@ class StoredTable:
         if label is not None and self.has_write(label):
             return
         offered = rows.schema.simpleString()
-        if self.exists() and (held := self.last_write().schema().simpleString()) != offered:
-            raise SchemaError(f"{self.name} holds {held}, not {offered}")
+        for last in self.current_writes()[-1:]:
+            if (held := last.schema().simpleString()) != offered:
+                raise SchemaError(f"{self.name} holds {held}, not {offered}")
         write = self.begin(APPEND, label)
         rows.write.parquet(write.path)
         write.complete(rows.schema, **(facts or {}))
 
     def drop(self) -> None:
-        """Make the table absent for new readers. Its files stay, as superseded folders."""
+        """Make the table absent for new readers. Its files stay, in superseded folders."""
         if self.exists():
             self.begin(DROP).complete(StructType())
 
-    def begin(self, mode: str, label: str | None = None) -> Write:
+    def begin(self, mode: str, label: str | None = None, after: Write | None = None) -> Write:
         """Name the folder of the next write, for callers that fill and complete it themselves."""
-        number = max((write.number for write in self._list_writes(complete=False)), default=0) + 1
-        name = f"{number:06d}-{mode}" + ("" if label is None else f"-{label}")
+        begun = self._list_writes()
+        if begun and files.exists(self.spark, f"{begun[-1].path}/{_MARKER}"):
+            begun[-1].move_into_place()
+        number, kept = begun[-1].number + 1 if begun else 1, after.number if after else 0
+        name = f"{number:06d}-{mode}" + (f"_after_{kept}" if kept else "") + ("" if label is None else f"-{label}")
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"a label may hold letters, digits, '_', '.' and '-', unlike {label!r}")
-        return Write(self.spark, f"{self.path}/{name}", number, mode, label)
+        return Write(self, f"{self._writes_folder}/{name}", number, mode, label, kept)
 
-    def _writes_since_drop(self) -> list[Write]:
-        writes = self._list_writes(complete=True)
-        last_drop = max((index for index, write in enumerate(writes) if write.mode == DROP), default=-1)
-        return writes[last_drop + 1 :]
+    @property
+    def _writes_folder(self) -> str:
+        return posixpath.join(posixpath.dirname(self.path.rstrip("/")), "_writes", self.name)
 
-    def _list_writes(self, complete: bool) -> list[Write]:
-        suffix = f"/{_MARKER}" if complete else ""
+    def _list_writes(self, holding: str = "", pattern: str = "*") -> list[Write]:
         writes = []
-        for found in files.matching_paths(self.spark, f"{self.path}/*{suffix}"):
-            name = found.removesuffix(suffix).rsplit("/", 1)[-1]
+        for found in files.matching_paths(self.spark, f"{self._writes_folder}/{pattern}{holding}"):
+            name = posixpath.basename(found.removesuffix(holding))
             if match := _FOLDER_NAME.fullmatch(name):
-                path = f"{self.path}/{name}"
-                writes.append(Write(self.spark, path, int(match["number"]), match["mode"], match["label"]))
+                number, mode, after, label = match.groups()
+                writes.append(Write(self, f"{self._writes_folder}/{name}", int(number), mode, label, int(after or 0)))
         return sorted(writes, key=lambda write: write.number)
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tablecare.session import shared_folder
 from tablecare.sources.files import ScratchFolder
 from tablecare.sources.schemas import as_struct
 
@@ -48,14 +47,6 @@ def working_scope() -> Iterator[None]:
             folder.discard()
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute rows once and, unlike ``materialize``, keep their partitions and their order."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
-
-
 def inline_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
     """A few rows, such as a run record, as a DataFrame that needs no Python worker to be read."""
     declared = as_struct(schema)

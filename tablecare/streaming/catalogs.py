@@ -8,42 +8,64 @@ from pyspark.sql import functions as F
 from tablecare.operators.joins import lookup
 from tablecare.sources.stored import StoredTable
 from tablecare.sources.working import materialize
-from tablecare.streaming.jobs import StreamJob, merge_each_batch
-from tablecare.streaming.upserts import UpsertTable, batch_label
+from tablecare.streaming.checkpoints import batch_notes
+from tablecare.streaming.jobs import StreamJob, write_each_batch
+from tablecare.streaming.upserts import UpsertTable
 from tablecare.versioning.changes import CHANGED_TABLE, column_differences, consecutive_snapshots, table_changes
+from tablecare.versioning.snapshots import SNAPSHOT
 
 TABLE_CHANGE_SCHEMA = """
     db_name STRING, changed_at TIMESTAMP_NTZ, table_schema STRING, table_name STRING, command STRING,
     changed_columns BIGINT"""
+_SNAPSHOT_SCHEMA = "db_name STRING, taken_at TIMESTAMP_NTZ, arrived_in BIGINT"
 
 
-def schema_change_job(listings: DataFrame, log_table: StoredTable, catalog_table: StoredTable) -> StreamJob:
+def schema_change_job(
+    listings: DataFrame, log_table: StoredTable, catalog_table: StoredTable, snapshot_table: StoredTable
+) -> StreamJob:
     """Keep one entry for each table that differs between consecutive snapshots of its database.
 
-    All listings are kept in ``catalog_table``. A snapshot may come late or in pieces, so a batch compares
-    each snapshot that it adds to with the ones before and after it, and withdraws entries that no longer hold.
+    A snapshot may come late or in pieces, so a batch compares each snapshot that it adds to with the ones before and
+    after it, and withdraws entries that no longer hold. All listings are kept in ``catalog_table``, and
+    ``snapshot_table`` tells which batches brought each snapshot, so only those are read again.
     """
-    log = UpsertTable(log_table, TABLE_CHANGE_SCHEMA, CHANGED_TABLE)
+    log = UpsertTable(log_table, TABLE_CHANGE_SCHEMA, CHANGED_TABLE, fold_after=None)
+    snapshots = UpsertTable(snapshot_table, _SNAPSHOT_SCHEMA, [*SNAPSHOT, "arrived_in"])
 
-    def changed_entries(arrived: DataFrame, batch_id: int) -> DataFrame:
-        catalog_table.append(arrived, label=batch_label(batch_id))
-        catalog = catalog_table.read()
-        if log_table.exists():
-            return _revised_entries(arrived, catalog, log.read())
-        return table_changes(column_differences(catalog, consecutive_snapshots(catalog)))
+    def write_listings(arrived: DataFrame, batch_id: int) -> None:
+        catalog_table.pinned().append(arrived, **batch_notes(catalog_table.spark, batch_id))
 
-    return merge_each_batch(listings, changed_entries, log)
+    def write_snapshots(arrived: DataFrame, batch_id: int) -> None:
+        snapshots.merge(arrived.select(*SNAPSHOT, F.lit(batch_id).alias("arrived_in")).distinct(), batch_id)
 
+    def write_entries(arrived: DataFrame, batch_id: int) -> None:
+        if not log_table.exists():
+            log.merge(table_changes(column_differences(arrived, consecutive_snapshots(snapshots.read()))), batch_id)
+            return
+        known = materialize(lookup(snapshots.read(), arrived.select("db_name").distinct(), ["db_name"], "left_semi"))
+        grown = known.where(F.col("arrived_in") == batch_id)
+        touched = _by_either_side(consecutive_snapshots(known)).join(grown, list(SNAPSHOT), "left_semi")
+        pairs = materialize(touched.drop("taken_at").distinct())
 
-def _revised_entries(arrived: DataFrame, catalog: DataFrame, logged: DataFrame) -> DataFrame:
-    grown = arrived.select("db_name", "taken_at").distinct()
-    by_either_side = consecutive_snapshots(catalog).withColumn("taken_at", F.explode(F.array("old_at", "new_at")))
-    pairs = materialize(by_either_side.join(grown, ["db_name", "taken_at"], "left_semi").drop("taken_at").distinct())
+        # One row per batch at most. Entries about a snapshot cannot be older than its first listings.
+        is_new_side = F.bool_or(F.col("taken_at") == F.col("new_at"))
+        sources = _by_either_side(pairs).join(known, list(SNAPSHOT)).groupBy("arrived_in").agg(is_new_side)
+        batches = {batch_id: True, **dict(sources.collect())}
+        since = min(batch for batch, has_new_side in batches.items() if has_new_side)
+        writes = catalog_table.current_writes()
+        catalog = catalog_table.read_writes([writes[batch] for batch in batches])
+        log.merge(_revised_entries(pairs, catalog, log.read_recent(lambda facts: facts["batch"] >= since)), batch_id)
 
-    # Listings arrive roughly in order, so this bound lets the scan skip the files of older batches.
-    recent = catalog.where(F.col("taken_at") >= pairs.agg(F.min("old_at")).scalar())
-    entries = materialize(table_changes(column_differences(recent, pairs)))
+    steps = {catalog_table: write_listings, snapshot_table: write_snapshots, log_table: write_entries}
+    return write_each_batch(listings, log_table.path, steps, log.read)
 
+
+def _by_either_side(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("taken_at", F.explode(F.array("old_at", "new_at")))
+
+
+def _revised_entries(pairs: DataFrame, catalog: DataFrame, logged: DataFrame) -> DataFrame:
+    entries = materialize(table_changes(column_differences(catalog, pairs)))
     redone = pairs.select("db_name", F.col("new_at").alias("changed_at"))
     earlier = lookup(logged.select(*CHANGED_TABLE), redone, ["db_name", "changed_at"], "left_semi")
     withdrawn = earlier.join(entries, list(CHANGED_TABLE), "left_anti").withColumn("is_delete", F.lit(True))

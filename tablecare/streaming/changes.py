@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecare.audit.feed import key_of, records_of
 from tablecare.audit.log import ENTRY_SCHEMA
-from tablecare.audit.replay import ROW, Image, imaged_records, json_image, replay_records
-from tablecare.operators.joins import lookup, null_safe_join
+from tablecare.audit.replay import ROW, imaged_records, json_image, overtaken_entries, replay_arrivals, table_rows
 from tablecare.operators.keyed import latest_per_key
 from tablecare.sources.stored import StoredTable
 from tablecare.sources.working import materialize
-from tablecare.streaming.jobs import StreamJob, keep_current, merge_each_batch
+from tablecare.streaming.jobs import StreamJob, keep_current, write_each_batch
 from tablecare.streaming.repeats import first_sightings
 from tablecare.streaming.upserts import UpsertTable
 
@@ -24,41 +25,56 @@ ACTIVITY_SCHEMA = """
 
 
 def audit_log_job(
-    feed: DataFrame, tables: Mapping[str, DataFrame], log_table: StoredTable, hidden: Sequence[str] = ()
+    feed: DataFrame,
+    tables: Mapping[str, DataFrame],
+    log_table: StoredTable,
+    image_table: StoredTable,
+    hidden: Sequence[str] = (),
 ) -> StreamJob:
     """Keep an audit log equal to a replay, in ``seq`` order, of all records that have arrived.
 
-    A late record changes what the next record of its key did, so that entry is revised. Deletes of absent rows
-    are stored too, though not shown, because a late insert can turn them into real deletes.
+    ``image_table`` keeps the last image of every changed row, so a batch that is in order reads nothing of the log.
+    A late record changes what the next record of its key did: the log is read back to that record, and the revised
+    entry is appended. Deletes of absent rows are stored too, though not shown, because a late insert can turn them
+    into real deletes. No part of the log is ever written again.
     """
-    log = UpsertTable(log_table, f"{ENTRY_SCHEMA}, previous_seq BIGINT", ["seq"])
+    log = UpsertTable(log_table, ENTRY_SCHEMA, ["seq"], fold_after=None)
+    last_images = UpsertTable(image_table, "table_name STRING, row_key BIGINT, new_row STRING", ROW)
     image = json_image(hidden)
 
-    def changed_entries(arrived: DataFrame, batch_id: int) -> DataFrame:
-        if log_table.exists():
-            return _revised_entries(arrived, log.read(), tables, image)
-        return replay_records(arrived, tables, image)
-
-    def real_changes(entries: DataFrame) -> DataFrame:
-        return entries.where(F.isnotnull("op")).drop("previous_seq")
-
-    return merge_each_batch(imaged_records(feed, tables, image), changed_entries, log, real_changes)
-
-
-def _revised_entries(arrived: DataFrame, logged: DataFrame, tables: Mapping[str, DataFrame], image: Image) -> DataFrame:
-    """The entries that are new, or that now follow another record than they did.
-
-    A key is replayed only from just before its earliest arrival, so a long history is not sorted again.
-    """
-    earliest = materialize(arrived.groupBy(*ROW).agg(F.min("seq").alias("earliest")))
-    is_settled = F.col("seq") < F.col("earliest")
-    # A key's settled entries form one group and shrink to the last; each later entry is a group of its own.
-    touched = lookup(logged, earliest, ROW, "inner").withColumn("open_seq", F.when(~is_settled, F.col("seq")))
-    context = materialize(latest_per_key(touched, [*ROW, "open_seq"], "seq"))
-
-    replayed = replay_records(arrived.unionByName(context.select(*arrived.columns)), tables, image)
-    unsettled = replayed.join(context.where(is_settled), "seq", "left_anti")
-    return null_safe_join(unsettled, context.select("seq", "previous_seq"), ["seq", "previous_seq"], "left_anti")
+    def entries_from(seq: int | None) -> DataFrame:
+        recent = log.read_recent(lambda facts: None not in (seq, facts["last_seq"]) and facts["last_seq"] >= seq)
+        return recent.where(F.col("seq") >= seq)
+
+    def current_rows(keys: DataFrame) -> DataFrame:
+        if not image_table.exists():
+            return table_rows(keys, tables, image)
+        spans = _key_spans(keys, tables)
+        near = [(F.col("table_name") == name) & F.col("row_key").between(*span) for name, span in spans.items()]
+        changed = materialize(last_images.read().where(reduce(or_, near)).join(keys, list(ROW), "left_semi"))
+        unchanged = materialize(keys.join(changed, list(ROW), "left_anti"))
+        spans = _key_spans(unchanged, tables)
+        parts = {name: table.where(F.col(key_of(table)).between(*spans[name])) for name, table in tables.items()}
+        return changed.unionByName(table_rows(unchanged, parts, image))
+
+    def write_entries(arrived: DataFrame, batch_id: int) -> None:
+        first_seq, last_seq = arrived.agg(F.min("seq"), F.max("seq")).first()
+        ends = [last_seq, *(write.facts()["last_seq"] for write in log_table.current_writes()[-1:])]
+        entries = replay_arrivals(arrived, entries_from(first_seq), current_rows)
+        log.merge(entries, batch_id, last_seq=max((end for end in ends if end is not None), default=None))
+
+    def write_images(arrived: DataFrame, batch_id: int) -> None:
+        later = overtaken_entries(arrived, entries_from(arrived.agg(F.min("seq")).first()[0]))
+        last_images.merge(latest_per_key(later.select(*ROW, "seq", "new_row"), ROW, "seq").drop("seq"), batch_id)
+
+    records, steps = imaged_records(feed, tables, image), {log_table: write_entries, image_table: write_images}
+    return write_each_batch(records, log_table.path, steps, lambda: log.read().where(F.isnotnull("op")))
+
+
+def _key_spans(keys: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, tuple[int | None, int | None]]:
+    """Each table's least and greatest key, by which a scan can skip files. Without keys it is not scanned at all."""
+    found = keys.groupBy("table_name").agg(F.min("row_key"), F.max("row_key")).collect()
+    return {name: (None, None) for name in tables} | {name: (least, greatest) for name, least, greatest in found}
 
 
 def replica_job(feed: DataFrame, name: str, starting_rows: DataFrame, replica_table: StoredTable) -> StreamJob:

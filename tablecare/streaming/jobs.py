@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablecare.session import parallelism, settings
+from tablecare.sources.stored import StoredTable
 from tablecare.sources.working import working_scope
+from tablecare.streaming.checkpoints import Progress, require_in_step, table_progress
 from tablecare.streaming.upserts import UpsertTable
 
 # State that never expires must not live on the executors' heaps. A session's own choice wins.
@@ -23,7 +25,7 @@ _STATE_ON_DISK = {
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream that is ready to start, the path that it writes to, and a way to read the result.
+    """A stream that is ready to start, the path that it writes to, and ways to read its result and its progress.
 
     The stream's checkpoint lies beside that path, so a job on the same path resumes where the last one stopped.
     """
@@ -32,11 +34,14 @@ class StreamJob:
     writer: DataStreamWriter
     path: str
     result: Callable[[], DataFrame]
+    written: Callable[[], list[Progress]]
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop; or, with an interval such as '1 minute', keep looking for more."""
+        checkpoint = f"{self.path}.checkpoint"
+        require_in_step(self.spark, checkpoint, self.written())
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer.trigger(**trigger).option("checkpointLocation", f"{self.path}.checkpoint")
+        writer = self.writer.trigger(**trigger).option("checkpointLocation", checkpoint)
 
         # A stream copies the session's settings as it starts. Its state partitions are never merged as batch
         # partitions are, and each one is a store to open and commit in every batch.
@@ -56,25 +61,23 @@ class StreamJob:
 
 def keep_current(aggregate: DataFrame, target: UpsertTable) -> StreamJob:
     """The job that merges the changed rows of a streaming aggregate into a table after each batch."""
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(target.merge)
-    return StreamJob(aggregate.sparkSession, writer, target.table.path, target.read)
+    writer, table = aggregate.writeStream.outputMode("update").foreachBatch(target.merge), target.table
+    return StreamJob(aggregate.sparkSession, writer, table.path, target.read, lambda: [table_progress(table)])
 
 
-def merge_each_batch(
+def write_each_batch(
     stream: DataFrame,
-    changed_rows: Callable[[DataFrame, int], DataFrame],
-    target: UpsertTable,
-    shown: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    path: str,
+    steps: Mapping[StoredTable, Callable[[DataFrame, int], None]],
+    result: Callable[[], DataFrame],
 ) -> StreamJob:
-    """The job that merges ``changed_rows(batch, batch_id)`` into a table, exactly once for each batch.
+    """The job in which each step writes a batch to its table, in the given order and exactly once."""
 
-    ``shown`` turns the table into the job's result.
-    """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if not target.has_batch(batch_id):
-            with working_scope():
-                target.merge(changed_rows(batch, batch_id), batch_id)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with working_scope():
+            for table, step in steps.items():
+                if table_progress(table).batch < batch_id:
+                    step(batch, batch_id)
 
-    writer = stream.writeStream.foreachBatch(merge)
-    return StreamJob(stream.sparkSession, writer, target.table.path, lambda: shown(target.read()))
+    writer = stream.writeStream.foreachBatch(write)
+    return StreamJob(stream.sparkSession, writer, path, result, lambda: list(map(table_progress, steps)))

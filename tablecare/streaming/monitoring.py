@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tablecare.backup.reports import failure_alerts, outcome_counts
 from tablecare.backup.runs import succeeded
 from tablecare.functions.text import is_integer_text
 from tablecare.sources.stored import StoredTable
+from tablecare.streaming.checkpoints import file_sink_progress
 from tablecare.streaming.jobs import StreamJob, keep_current
 from tablecare.streaming.repeats import first_sightings
 from tablecare.streaming.upserts import UpsertTable
@@ -25,7 +28,8 @@ def failure_alert_job(reports: DataFrame, folder: str) -> StreamJob:
     alerts = first_sightings(failure_alerts(reports), "run_id")
     writer = alerts.writeStream.format("parquet").option("path", folder)
     spark = alerts.sparkSession
-    return StreamJob(spark, writer, folder, lambda: spark.read.schema(alerts.schema).parquet(folder))
+    result = partial(spark.read.schema(alerts.schema).parquet, folder)
+    return StreamJob(spark, writer, folder, result, lambda: [file_sink_progress(spark, folder)])
 
 
 def backup_outcome_job(reports: DataFrame, table: StoredTable) -> StreamJob:

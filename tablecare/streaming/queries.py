@@ -17,8 +17,9 @@ def stream_audit_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep one audit log current from the changes of three tables, in place of row triggers."""
-    inputs, log = InputFolder(spark, data_dir), OutputFolder(spark, output_dir)["live_audit_log"]
-    return changes.audit_log_job(inputs.stream("change_feed"), inputs.by_name(*CHANGING_TABLES), log).run(every)
+    inputs, output = InputFolder(spark, data_dir), OutputFolder(spark, output_dir)
+    feed, tables = inputs.stream("change_feed"), inputs.by_name(*CHANGING_TABLES)
+    return changes.audit_log_job(feed, tables, output["live_audit_log"], output["last_row_images"]).run(every)
 
 
 def stream_customer_replica(
@@ -43,7 +44,8 @@ def stream_schema_changes(
 ) -> DataFrame:
     """Keep the schema change log current from catalog listings, in place of a schema trigger."""
     listings, output = InputFolder(spark, data_dir).stream("catalog_columns"), OutputFolder(spark, output_dir)
-    return catalogs.schema_change_job(listings, output["live_schema_changes"], output["catalog_listings"]).run(every)
+    tables = (output[name] for name in ("live_schema_changes", "catalog_listings", "catalog_snapshots"))
+    return catalogs.schema_change_job(listings, *tables).run(every)
 
 
 def stream_failure_alerts(

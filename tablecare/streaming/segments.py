@@ -9,7 +9,7 @@ from tablecare.etl.segments import FIXED_TIERS, Tiers, add_up, customer_totals
 from tablecare.functions.money import MONEY, round_money
 from tablecare.sources.stored import StoredTable
 from tablecare.sources.working import materialize
-from tablecare.streaming.jobs import StreamJob, merge_each_batch
+from tablecare.streaming.jobs import StreamJob, write_each_batch
 from tablecare.streaming.upserts import UpsertTable
 
 # The unrounded sums are stored beside what readers see, so that rounding errors never build up.
@@ -27,7 +27,7 @@ def segment_job(
     """
     segments = UpsertTable(table, SEGMENT_SCHEMA, ["customer_id"])
 
-    def new_totals(arrived: DataFrame, batch_id: int) -> DataFrame:
+    def add_lines(arrived: DataFrame, batch_id: int) -> None:
         # New lines mostly belong to new orders, so this bound lets the scan skip the files of old ones.
         recent_orders = orders.where(F.col("order_id") >= arrived.agg(F.min("order_id")).first()[0])
         totals = customer_totals(customers.select("customer_id"), recent_orders, arrived)
@@ -35,6 +35,7 @@ def segment_job(
             added = materialize(totals)
             earlier = segments.read().join(added, "customer_id", "left_semi").select(*added.columns)
             totals = add_up(earlier.unionByName(added), "customer_id")
-        return totals.withColumns({"total_spend": round_money("net"), "segment": tiers.label(F.col("gross"))})
+        shown = {"total_spend": round_money("net"), "segment": tiers.label(F.col("gross"))}
+        segments.merge(totals.withColumns(shown), batch_id)
 
-    return merge_each_batch(lines, new_totals, segments, lambda rows: rows.drop("gross", "net"))
+    return write_each_batch(lines, table.path, {table: add_lines}, lambda: segments.read().drop("gross", "net"))

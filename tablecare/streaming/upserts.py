@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,28 +13,14 @@ from pyspark.sql import functions as F
 from tablecare.operators.joins import null_safe_join
 from tablecare.operators.keyed import latest_per_key
 from tablecare.sources.schemas import conform
-from tablecare.sources.stored import StoredTable
+from tablecare.sources.stored import StoredTable, Write
 from tablecare.sources.working import inline_rows
-
-
-def batch_label(batch_id: int) -> str:
-    """The label under which a batch is written. Spark repeats a batch after a stop, under the same id."""
-    return f"batch-{batch_id}"
+from tablecare.streaming.checkpoints import NO_BATCH, batch_notes, table_progress
 
 
 def read_current(table: StoredTable) -> DataFrame:
-    """The rows of a table that a stream keeps: each key's latest, unless that removed the key.
-
-    Only the appended rows are aggregated. The large first write is merely filtered by their keys.
-    """
-    keys = table.last_write().facts()["keys"]
-    first, *later = table.current_writes()
-    rows = table.read_writes([first])
-    if later:
-        appended = table.read_writes(later)
-        untouched = null_safe_join(rows, appended.select(*keys), keys, "left_anti")
-        rows = untouched.unionByName(latest_per_key(appended, keys, "batch_id"))
-    return rows.where(~F.col("is_delete")).drop("is_delete", "batch_id")
+    """The rows of a table that a stream keeps: each key's latest, unless that removed the key."""
+    return _latest_rows(table, table.current_writes() or [table.last_write()])
 
 
 @dataclass(frozen=True)
@@ -40,38 +28,59 @@ class UpsertTable:
     """A table with one row per key, in which null is a key value like any other.
 
     Each batch appends only its changed rows. After ``fold_after`` batches the appends are folded into one copy
-    again. ``schema`` is DDL text.
+    again. A log, whose rows are seldom revised, gains nothing by that and sets None. ``schema`` is DDL text. The
+    table's files are pinned, so it can be read while the stream runs.
     """
 
     table: StoredTable
     schema: str
     keys: Sequence[str]
-    fold_after: int = 32
+    fold_after: int | None = 32
 
     def start_from(self, rows: DataFrame) -> None:
         """Give the table its first rows, unless it has been written before."""
         if not self.table.exists():
-            self._write(self.table.replace, rows, batch_id=-1)
+            self._write(StoredTable.replace, rows, NO_BATCH)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a batch has been merged."""
-        return self.table.has_write(batch_label(batch_id))
+        return table_progress(self.table).batch >= batch_id
 
-    def merge(self, rows: DataFrame, batch_id: int) -> None:
+    def merge(self, rows: DataFrame, batch_id: int, **facts: Any) -> None:
         """Upsert at most one row per key, once per batch. A row with ``is_delete`` set removes its key."""
         if self.has_batch(batch_id):
             # A repeated batch must still be consumed, or its stateful operators would not save their state.
             rows.write.format("noop").mode("append").save()
             return
-        self._write(self.table.append, rows, batch_id)
-        if len(self.table.current_writes()) > self.fold_after:
-            self._write(self.table.replace, self.read(), batch_id)
+        self._write(StoredTable.append, rows, batch_id, **facts)
+        if self.fold_after is not None and len(self.table.current_writes()) > self.fold_after:
+            by_key = self.read().repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
+            self._write(StoredTable.replace, by_key, batch_id, **facts)
 
     def read(self) -> DataFrame:
         """The current rows; none before the first batch."""
-        return read_current(self.table) if self.table.exists() else inline_rows(self.table.spark, [], self.schema)
+        return self._rows_of(self.table.current_writes())
 
-    def _write(self, store: Callable[..., object], rows: DataFrame, batch_id: int) -> None:
+    def read_recent(self, is_recent: Callable[[dict[str, Any]], bool]) -> DataFrame:
+        """The current rows in the newest writes, as far back as their facts say that they are recent."""
+        recent = takewhile(lambda write: is_recent(write.facts()), reversed(self.table.current_writes()))
+        return self._rows_of(list(recent)[::-1])
+
+    def _rows_of(self, writes: Sequence[Write]) -> DataFrame:
+        return _latest_rows(self.table, writes) if writes else inline_rows(self.table.spark, [], self.schema)
+
+    def _write(self, store: Callable[..., object], rows: DataFrame, batch_id: int, **facts: Any) -> None:
         schema = f"{self.schema}, is_delete BOOLEAN, batch_id BIGINT"
         marked = conform(rows, schema, defaults={"is_delete": False, "batch_id": batch_id})
-        store(marked, label=batch_label(batch_id), facts={"keys": list(self.keys)})
+        store(self.table.pinned(), marked, **batch_notes(self.table.spark, batch_id, keys=list(self.keys), **facts))
+
+
+def _latest_rows(table: StoredTable, writes: Sequence[Write]) -> DataFrame:
+    """Only the appended rows are aggregated. The large first write is merely filtered by their keys."""
+    first, *later = writes
+    rows, keys = table.read_writes([first]), first.facts()["keys"]
+    if later:
+        appended = table.read_writes(later)
+        untouched = null_safe_join(rows, appended.select(*keys), keys, "left_anti")
+        rows = untouched.unionByName(latest_per_key(appended, keys, "batch_id"))
+    return rows.where(~F.col("is_delete")).drop("is_delete", "batch_id")

@@ -10,14 +10,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecare.operators.joins import estimated_bytes
+from tablecare.operators.joins import estimated_bytes, lookup
+from tablecare.operators.ordering import number_rows
 from tablecare.operators.reports import total
 from tablecare.operators.skew import find_hot_keys
 from tablecare.sources.stored import REPLACE, StoredTable, Write
+from tablecare.sources.working import materialize
 
 _BUCKET_BYTES = 512 * 1024**2
 _MAX_BUCKETS = 2**16
 
+# Parquet's own limit on the rows in a page.
+_PAGE_ROWS = 20_000
+
+# A row group has one Bloom filter per column. With this many bits for each of its rows, under 1% of lookups get past.
+_BLOOM_FILTER_BYTES = 2**20
+_BLOOM_BITS_PER_ROW = 12
+
 
 def cluster_table(
     rows: DataFrame,
@@ -30,29 +39,38 @@ def cluster_table(
 
     Each file covers its own range of ``order``, so a lookup by the first of those columns skips the other
     files by their statistics. End ``order`` with a unique column: a hot key can then span several files.
-    The columns in ``also_looked_up_by`` get Bloom filters, which rule out row groups for equality lookups.
+    The columns in ``also_looked_up_by`` get Bloom filters, which rule out row groups for equality lookups. A row
+    group ends before its filters fill up, however large the file is.
     """
     options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in also_looked_up_by}
-    options["parquet.bloom.filter.adaptive.enabled"] = "true"
+    if also_looked_up_by:
+        options["parquet.bloom.filter.adaptive.enabled"] = "true"
+        options["parquet.bloom.filter.max.bytes"] = str(_BLOOM_FILTER_BYTES)
+        options["parquet.block.row.count.limit"] = str(8 * _BLOOM_FILTER_BYTES // _BLOOM_BITS_PER_ROW)
     return table.replace(rows.repartitionByRange(*order).sortWithinPartitions(*order), options=options, check=check)
 
 
-def measure_skipping(rows: DataFrame, key: str) -> DataFrame:
-    """One row that tells how well the files under ``rows`` serve lookups by an integer key.
+def measure_skipping(rows: DataFrame, key: str, page_rows: int = _PAGE_ROWS) -> DataFrame:
+    """One row that tells how well the files under ``rows`` serve lookups by a key.
 
-    ``scanned_share`` is the share of all rows that lie in files which a lookup cannot skip by their least and
-    greatest key, on average over all values in the key's range. It is 1 for a table in no particular order.
+    Parquet notes the least and the greatest key of every page, here taken to be each run of ``page_rows`` rows in a
+    file. ``scanned_share`` is the share of all rows in the pages that a lookup cannot skip by those, on average over
+    the keys that really occur. It is close to 1 for a table in no particular order.
     """
-    value = F.col(key).cast("decimal(20,0)")
-    per_file = rows.groupBy("_metadata.file_path").agg(
-        F.count("*").alias("rows"), F.min(value).alias("least"), F.max(value).alias("greatest")
+    page = F.floor(F.col("_metadata.row_index") / page_rows)
+    pages = rows.groupBy(F.col("_metadata.file_path").alias("file"), page).agg(
+        F.count("*").alias("rows"), F.min(key).alias("least"), F.max(key).alias("greatest")
     )
-    rows_scanned = F.sum(F.col("rows") * (F.col("greatest") - F.col("least") + 1).cast("double"))
-    lookups = (F.max("greatest") - F.min("least") + 1).cast("double")
-    return per_file.agg(
-        F.count("*").alias("files"),
+    pages = materialize(pages.select("file", "rows", "least", "greatest"))
+    ranks = materialize(number_rows(materialize(rows.select(key).dropna().distinct()), [key], "rank"))
+    for end in ("least", "greatest"):
+        pages = lookup(pages, ranks.toDF(end, f"{end}_rank"), [end])
+
+    rows_scanned = F.sum(F.col("rows") * (F.col("greatest_rank") - F.col("least_rank") + 1).cast("double"))
+    return pages.agg(
+        F.count_distinct("file").alias("files"),
         total("rows").alias("row_count"),
-        (rows_scanned / lookups / F.sum("rows")).alias("scanned_share"),
+        (rows_scanned / F.max("greatest_rank") / F.sum("rows")).alias("scanned_share"),
     )
 
 
@@ -78,7 +96,7 @@ class BucketedCopy:
     def write(self, rows: DataFrame, buckets: int) -> None:
         """Replace the copy. Tables that are to be joined need the same number of buckets."""
         is_hot = F.lit(False) if self.is_unique else find_hot_keys(rows, [self.key]).is_hot()
-        write = self.table.begin(REPLACE)
+        write = self.table.pinned().begin(REPLACE)
         # With one task per bucket, each bucket is one sorted file.
         writer = rows.where(~is_hot).repartition(buckets, self.key).write.bucketBy(buckets, self.key).sortBy(self.key)
         writer.saveAsTable(self._catalog_name(write), format="parquet", path=f"{write.path}/buckets")

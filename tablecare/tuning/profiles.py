@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,22 +11,27 @@ from tablecare.functions.sizes import pretty_size
 from tablecare.operators.ordering import top_rows
 from tablecare.operators.reports import aggregate_rows, labelled, union_all
 from tablecare.sources.files import data_bytes
+from tablecare.sources.inputs import InputFolder
 
+# What tables can be ranked by: the measure, and the name of the rank.
+RANKINGS = {"rows": ("row_count", "rows_rank"), "bytes": ("size_bytes", "size_rank")}
 
-def measure_tables(tables: Mapping[str, DataFrame], paths: Mapping[str, str]) -> DataFrame:
-    """Exact rows and bytes on disk for each table, ranked by rows, and a row 'total' that sums them."""
+
+def measure_tables(inputs: InputFolder, names: Sequence[str], rank_by: str = "rows") -> DataFrame:
+    """Exact rows and bytes on disk for each table, ranked by 'rows' or 'bytes', and a row 'total' that sums them."""
+    measure, rank = RANKINGS[rank_by]
 
     def figures(name: str, rows: DataFrame) -> DataFrame:
-        size = F.lit(data_bytes(rows.sparkSession, paths[name])).cast("bigint")
+        size = F.lit(data_bytes(inputs.spark, inputs.path(name))).cast("bigint")
         return labelled(rows.agg(F.count("*").alias("row_count"), size.alias("size_bytes")), table_name=name)
 
-    parts = union_all(figures(name, rows) for name, rows in tables.items())
+    parts = union_all(figures(name, rows) for name, rows in inputs.by_name(*names).items())
     sums = parts.rollup("table_name").agg(*[F.sum(name).alias(name) for name in ("row_count", "size_bytes")])
     is_total = F.isnull("table_name")
-    return top_rows(sums, [is_total, F.desc("row_count"), "table_name"], len(tables) + 1).select(
+    return top_rows(sums, [is_total, F.desc(measure), "table_name"], len(names) + 1).select(
         F.coalesce("table_name", F.lit("total")).alias("table_name"),
         "row_count",
-        F.when(~is_total, F.col("place")).alias("rows_rank"),
+        F.when(~is_total, F.col("place")).alias(rank),
         "size_bytes",
         pretty_size(F.col("size_bytes")).alias("size_text"),
     )

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecare.operators.ordering import number_rows, top_rows
+from tablecare.operators.ordering import By, number_rows, top_rows
 from tablecare.operators.reports import labelled, union_all
 from tablecare.session import run_together
 from tablecare.sources.inputs import BUSINESS_TABLES, InputFolder
@@ -27,11 +27,9 @@ JOIN_KEYS = {
 }
 
 
-def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_sizes(spark: SparkSession, data_dir: str, rank_by: str = "rows") -> DataFrame:
     """Report rows and bytes per business table and in total, to see what needs tuning and backing up."""
-    tables = InputFolder(spark, data_dir)
-    paths = {name: tables.path(name) for name in BUSINESS_TABLES}
-    return profiles.measure_tables(tables.by_name(*BUSINESS_TABLES), paths)
+    return profiles.measure_tables(InputFolder(spark, data_dir), BUSINESS_TABLES, rank_by)
 
 
 def busiest_tables(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
@@ -111,7 +109,7 @@ def customer_activity(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def sorted_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and number all orders, unshipped ones first and then the most recently shipped, in file name order."""
-    order = [F.desc_nulls_first("shipped_date"), F.asc_nulls_last("ship_region"), "order_id"]
+    order = [By("shipped_date", descending=True), By("ship_region", nulls_last=True), "order_id"]
     numbered = number_rows(InputFolder(spark, data_dir)["shop_orders"], order, "sort_position")
     stored = OutputFolder(spark, output_dir)["sorted_orders"].replace(numbered)
     return stored.select("order_id", "sort_position", "shipped_date", "ship_region")

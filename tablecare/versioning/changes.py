@@ -38,7 +38,7 @@ def column_differences(catalog: DataFrame, pairs: DataFrame) -> DataFrame:
     ``new_type``, and the ``command`` that says whether the whole table came, went or was altered.
 
     Each listed column is tagged with its side of the pairs that it is in, and an aggregation cancels those
-    that are on both sides. That replaces a self-join, and most of it happens before the shuffle.
+    that are on both sides. That replaces a self-join by one shuffle, after which they are filtered out.
     """
     sides = pairs.select(
         "db_name",

@@ -1,4 +1,5 @@
 import os
+import threading
 
 import hypothesis
 import pytest
@@ -47,13 +48,20 @@ def as_if_large(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def data_root():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def sample_dir(data_root):
+    return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_root):
+    return os.path.join(data_root, "sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -96,3 +104,23 @@ def stop_once(monkeypatch):
         monkeypatch.setattr(files, "publish_text", publish_or_stop)
 
     return arm
+
+
+@pytest.fixture
+def losing_shuffle_output(spark):
+    """Discards all shuffle output again and again, as the loss of executors does."""
+    tracker = spark._jsc.sc().env().mapOutputTracker()
+    finished = threading.Event()
+
+    def lose_output():
+        # The pauses grow, so that even a slow machine gets through every stage in the end.
+        pause = 0.1
+        while not finished.wait(pause):
+            tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+            pause *= 1.2
+
+    thread = threading.Thread(target=lose_output)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()

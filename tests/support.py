@@ -33,6 +33,12 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def make_unreadable(folder):
+    """Corrupt the Parquet files in a folder, so that a job which opens one of them fails."""
+    for file in Path(folder).glob("*.parquet"):
+        file.write_text("deliberately corrupted for the test")
+
+
 def run_sql(folder, sql):
     """The column names and the rows of a DuckDB query over the input tables in a folder."""
     with duckdb.connect() as connection:

@@ -14,10 +14,11 @@ from tablecare.backup.exports import TableBackups
 from tablecare.backup.runs import DIFFERENTIAL, FULL, INCREMENTAL, KINDS
 from tablecare.backup.sql import RUNS
 from tablecare.errors import BrokenChainError
+from tablecare.operators import keyed
 from tablecare.sources.inputs import InputFolder
 from tablecare.sources.stored import OutputFolder
 from tablecare.sources.working import inline_rows
-from tests.support import Stopped, assert_matches_sql, bag, run_sql, write_tables
+from tests.support import Stopped, assert_matches_sql, bag, make_unreadable, plan_of, run_sql, write_tables
 
 TIMED_RUNS = f"""
 SELECT run_id, kind, size_bytes,
@@ -50,7 +51,7 @@ def test_exports_hold_only_changes_and_log_their_base_and_size(spark, backups):
     assert bag(backups.stored_export("wednesday").read()) == bag([(True, 2, None), (False, 3, "c")])
     assert [run.export_name for run in reopened(backups).chain("tuesday")] == ["sunday", "monday", "tuesday"]
     assert (wednesday.base, wednesday.row_count, wednesday.delete_markers) == ("sunday", 1, 1)
-    files = Path(backups.stored_export("wednesday").path).glob("*/part-*.parquet")
+    files = Path(backups.stored_export("wednesday").path).glob("*.parquet")
     assert wednesday.size_bytes == sum(file.stat().st_size for file in files)
     assert reopened(backups).chain("wednesday")[-1] == wednesday
 
@@ -71,15 +72,31 @@ def test_every_version_can_be_restored(spark, tmp_path_factory, nights):
         assert bag(reopened(backups).restore(str(night))) == bag(list(values.items()))
 
 
-@pytest.mark.parametrize("lost_file", ["_COMPLETE.json", "part-*.parquet"])
+@pytest.mark.parametrize("lost_file", ["_writes/monday/*/_COMPLETE.json", "monday/*.parquet"])
 def test_a_chain_with_a_damaged_export_is_refused(spark, backups, lost_file):
-    next(Path(backups.stored_export("monday").last_write().path).glob(lost_file)).unlink()
+    next(Path(backups.stored_export("monday").path).parent.glob(lost_file)).unlink()
     with pytest.raises(BrokenChainError, match="monday"):
         backups.restore("tuesday")
     assert backups.restore("sunday").count() == 2
     assert backups.export("wednesday", INCREMENTAL, version(spark, {})).status == "FAILED"
 
 
+def test_an_export_of_changes_reads_neither_the_run_log_nor_unrelated_exports(spark, backups):
+    for table in (backups.run_log.table, backups.stored_export("monday"), backups.stored_export("tuesday")):
+        make_unreadable(table.path)
+    run = reopened(backups).export("wednesday", DIFFERENTIAL, version(spark, {1: "a", 2: "c"}))
+    assert (run.run_number, run.status, run.row_count) == (4, "SUCCEEDED", 1)
+
+
+def test_finding_changed_keys_shuffles_no_values(spark, as_if_large, monkeypatch):
+    plans = []
+    monkeypatch.setattr(keyed, "materialize", lambda rows: plans.append(plan_of(rows)) or rows)
+    old = spark.range(99).selectExpr("id", "string(id) AS note")
+    new = spark.range(1, 99).selectExpr("id", "string(id % 98) AS note")
+    assert bag(keyed.changed_keys(old, new, ["id"])) == bag([(0, True), (98, False)])
+    assert plans[0].count("Exchange") == 1 and "note" not in plans[0].partition("Union")[0]
+
+
 def test_an_unknown_export_is_refused(backups):
     with pytest.raises(BrokenChainError):
         backups.restore("friday")

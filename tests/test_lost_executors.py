@@ -1,7 +1,5 @@
 """Results stay the same when shuffle output is lost and stages are computed again, as after losing an executor."""
 
-import threading
-
 import pytest
 
 from tablecare.audit.queries import audit_log
@@ -11,25 +9,6 @@ from tests.support import assert_matches_sql
 from tests.test_queries_against_sql import STATEMENTS
 
 
-@pytest.fixture
-def losing_shuffle_output(spark):
-    tracker = spark._jsc.sc().env().mapOutputTracker()
-    finished = threading.Event()
-
-    def lose_output():
-        # The pauses grow, so that even a slow machine gets through every stage in the end.
-        pause = 0.1
-        while not finished.wait(pause):
-            tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
-            pause *= 1.2
-
-    thread = threading.Thread(target=lose_output)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
-
 @pytest.mark.parametrize("query", [order_line_amounts, sorted_orders, audit_log, management_chain])
 def test_salted_cut_and_numbered_rows_survive(spark, as_if_large, sample_dir, losing_shuffle_output, query):
     assert_matches_sql(query(spark, sample_dir), sample_dir, STATEMENTS[query])

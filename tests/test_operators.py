@@ -14,7 +14,7 @@ from tablecare.operators.comparison import compare_checksums, compare_rows, requ
 from tablecare.operators.graphs import follow_chains, shortest_paths
 from tablecare.operators.joins import as_of, fan_out, lookup
 from tablecare.operators.keyed import diff_tables, merge_changes
-from tablecare.operators.ordering import number_rows
+from tablecare.operators.ordering import By, number_rows
 from tablecare.operators.rewrites import delete_rows, update_rows
 from tablecare.operators.skew import find_hot_keys
 from tablecare.operators.windows import Following, Preceding, RunningCount, over_groups
@@ -133,12 +133,23 @@ def test_as_of_finds_the_last_setting_up_to_the_time(spark, as_if_large, questio
 
 
 def test_numbering_has_no_gaps_and_uses_many_tasks(as_if_large, skewed):
-    numbered = number_rows(skewed, ["key", F.desc("id")], "number", start=11)
+    numbered = number_rows(skewed, ["key", By("id", descending=True)], "number", start=11)
     expected = F.row_number().over(Window.orderBy("key", F.desc("id"))) + 10
     assert largest_task_share(numbered) < 0.2
     assert numbered.withColumn("expected", expected).where("number <> expected").isEmpty()
 
 
+@pytest.mark.parametrize("descending", [False, True])
+@pytest.mark.parametrize("nulls_last", [False, True])
+def test_numbering_follows_any_order_and_shuffles_the_rows_once(spark, as_if_large, descending, nulls_last):
+    rows = spark.range(3_000).selectExpr("id", "elt(id % 5 + 1, NULL, '', 'é', '😀', '\uffe0') AS name")
+    by_name = By("name", descending, nulls_last)
+    numbered = number_rows(rows, [by_name, "id"], "number")
+    assert plan_of(numbered).count("Exchange") == 1
+    expected = rows.orderBy(by_name.sort_key(), "id").collect()
+    assert numbered.collect() == [(*row, number) for number, row in enumerate(expected, start=1)]
+
+
 def test_chains_end_where_walking_them_does(spark, as_if_large):
     chance = random.Random(5)
     parents = {0: None, **{node: node - 1 for node in range(1, 300)}}

@@ -18,7 +18,7 @@ from tablecare.plans.security import run_security
 from tablecare.plans.tuning import run_tuning
 from tablecare.plans.versioning import run_schema_versioning
 from tablecare.security import sql as security_sql
-from tablecare.security.encryption import Secret, require_round_trip
+from tablecare.security.encryption import Secret, decrypt_column, require_round_trip
 from tablecare.sources.inputs import CHANGING_TABLES
 from tablecare.sources.stored import OutputFolder
 from tablecare.versioning import sql as versioning_sql
@@ -82,6 +82,7 @@ def test_a_job_gives_the_same_tables_after_a_stop_and_a_rerun(spark, awkward_dir
         assert_matches_sql(job(spark, awkward_dir, output.path), awkward_dir, report)
     for name, rows in tables.items():
         assert_matches_sql(output[name].read(), awkward_dir, rows)
+        assert_matches_sql(spark.read.parquet(f"{output.path}/{name}"), awkward_dir, rows)
 
 
 @pytest.mark.parametrize("job", EXPECTED)
@@ -139,9 +140,22 @@ def test_stored_emails_are_rotated_from_the_command_line(spark, awkward_dir, tmp
     new.write_text("ten blue saucers")
     table = output["encrypted_customers"]
     assert main(["encrypt_emails", "--input", awkward_dir, "--output", output.path, "--passphrase-file", str(old)]) == 0
-    assert main(["rotate-secret", "--input", table.path, "--passphrase-files", str(old), str(new)]) == 0
+    rotate = ["rotate-secret", "--input", table.path, "--passphrase-files", str(old), str(new)]
+    assert main([*rotate, "--plain"]) == 0
     require_round_trip(table.read(), "email", Secret.from_passphrase(new.read_text()))
 
+    assert main(rotate) == 0
+    assert "email" not in table.read().columns
+    opened = decrypt_column(table.read(), "email", Secret.from_passphrase(new.read_text()))
+    emails = opened.select("customer_id", "email")
+    assert_matches_sql(emails, awkward_dir, "SELECT customer_id, email FROM shop_customers")
+
+
+def test_a_job_stores_its_whole_report(spark, large_dir, output):
+    assert main(["schema-versioning", "--input", large_dir, "--output", output.path]) == 0
+    report = spark.read.parquet(f"{output.path}/schema_versioning_report")
+    assert_matches_sql(report, large_dir, sql.SCHEMA_VERSIONING_REPORT)
+
 
 def test_the_command_line_fails_when_a_backup_does(spark, awkward_dir, output, capsys):
     without_a_base = ["--name", "monday", "--kind", "INCREMENTAL"]

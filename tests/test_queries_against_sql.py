@@ -12,8 +12,10 @@ from tablecare.plans import sql as plans_sql
 from tablecare.plans.audit import run_audit
 from tablecare.plans.backup_reporting import run_backup_reporting
 from tablecare.plans.etl import run_etl
+from tablecare.plans.provisioning import run_role_provisioning
 from tablecare.plans.security import run_security
 from tablecare.plans.tuning import run_tuning
+from tablecare.plans.upgrade import run_upgrade_rehearsal
 from tablecare.plans.versioning import run_schema_versioning
 from tablecare.security import queries as security
 from tablecare.security import sql as security_sql
@@ -32,6 +34,8 @@ STATEMENTS = {
     run_audit: plans_sql.AUDIT_REPORT,
     run_schema_versioning: plans_sql.SCHEMA_VERSIONING_REPORT,
     run_backup_reporting: plans_sql.BACKUP_REPORT,
+    run_role_provisioning: security_sql.ROLE_PLAN,
+    run_upgrade_rehearsal: plans_sql.UPGRADE_REHEARSAL,
     etl.quality_issues: etl_sql.QUALITY_ISSUES,
     etl.validate_order_lines: etl_sql.REJECTED_ORDER_LINES,
     etl.reference_integrity: etl_sql.REFERENCE_INTEGRITY,
@@ -54,6 +58,7 @@ STATEMENTS = {
     etl.standardize_sources: etl_sql.STANDARDIZED_CUSTOMERS,
     etl.reconcile_sources: etl_sql.COUNTRY_PAIRS,
     etl.crm_merge_customers: etl_sql.MERGED_CUSTOMERS,
+    etl.crm_match_customers: etl_sql.CUSTOMERS_MATCHED_BY_NAME,
     tuning.busiest_tables: tuning_sql.BUSIEST_TABLES,
     tuning.column_profile: tuning_sql.COLUMN_PROFILE,
     tuning.top_customers_by_rentals: tuning_sql.TOP_RENTERS,
@@ -97,6 +102,7 @@ STATEMENTS = {
     backup.database_sizes: backup_sql.DATABASE_SIZES,
     backup.restore_plan: backup_sql.RESTORE_PLAN,
     backup.backup_chain_check: backup_sql.BACKUP_CHAINS,
+    backup.backup_retention: backup_sql.BACKUP_RETENTION,
     streaming.stream_audit_log: audit_sql.AUDIT_ENTRIES,
     streaming.stream_customer_replica: streaming_sql.CUSTOMER_REPLICA,
     streaming.stream_change_activity: streaming_sql.CHANGE_ACTIVITY,

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablecare.errors import ConfigurationError, VerificationError
-from tablecare.security import encryption, queries
+from tablecare.operators.windows import over_groups
+from tablecare.security import access, encryption, queries
 from tablecare.security.encryption import Secret
 from tablecare.security.lookups import CustomerSearch, find_customer
 from tablecare.security.rights import PRIVILEGES
@@ -196,3 +197,36 @@ def test_a_search_needs_every_test_to_be_true(spark, tmp_path):
     folder = write_tables(tmp_path, shop_customers=customers)
     assert sorted(row.customer_id for row in queries.customer_search(spark, folder).collect()) == [0, 1]
     assert queries.customer_search(spark, folder, CustomerSearch(countries=["') OR ('1'='1"])).isEmpty()
+
+
+def test_a_backslash_in_a_pattern_matches_itself(spark, tmp_path):
+    typical = {"first_name": "", "last_name": "", "country": "UK", "region": "N", "store_id": 2}
+    typical["create_date"] = date(2024, 1, 1)
+    names = ["a\\b", "ab", "a\\\\b", "a%"]
+    customers = [{**typical, "customer_id": number, "company_name": name} for number, name in enumerate(names)]
+    folder = write_tables(tmp_path, shop_customers=customers)
+    for pattern, expected in {"%a\\b%": [0], "a\\%": [0, 2], "%\\": []}.items():
+        search = CustomerSearch(company_in_any_case=pattern, email=pattern, excluded_last_name=pattern)
+        assert sorted(row.customer_id for row in queries.customer_search(spark, folder, search).collect()) == expected
+
+
+def test_many_roles_do_not_multiply_the_requests(spark, tmp_path, monkeypatch):
+    def note_size(rows, *arguments, **options):
+        sorted_rows.append(rows.count())
+        return over_groups(rows, *arguments, **options)
+
+    roles = [f"role_{number}" for number in range(100)]
+    log = [
+        *({"command": "GRANT", "privilege": "SELECT", "grantee": role} for role in roles),
+        *({"command": "GRANT ROLE", "object_name": role, "grantee": "ann"} for role in roles),
+        *[{"command": "SELECT"}] * 2_000,
+        *({"command": "REVOKE ROLE", "object_name": role, "grantee": "ann"} for role in roles),
+        *[{"command": "SELECT"}] * 500,
+    ]
+    common = {"db_name": "main", "user_name": "ann", "object_name": "film"}
+    statements = [{**common, **row, "statement_id": number} for number, row in enumerate(log)]
+    sorted_rows = []
+    monkeypatch.setattr(access, "over_groups", note_size)
+    verdicts = queries.check_access(spark, write_tables(tmp_path, statement_log=statements, catalog_columns=[]))
+    assert bag(verdicts.select("allowed")) == {(True,): 2_000, (False,): 500}
+    assert max(sorted_rows) <= len(log)

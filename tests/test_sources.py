@@ -1,29 +1,97 @@
+import itertools
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import duckdb
+import pyarrow.parquet
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablecare.errors import ConfigurationError, MissingTableError, SchemaError, VerificationError
+from tablecare.etl.queries import clean_customers
 from tablecare.etl.repairs import replace_table
 from tablecare.session import run_together, shared_folder
+from tablecare.sources import files
 from tablecare.sources.csv_files import read_csv, write_csv
 from tablecare.sources.inputs import InputFolder
-from tablecare.sources.logs import AppendLog
+from tablecare.sources.logs import AppendLog, SequenceLog
+from tablecare.sources.stored import REPLACE
 from tablecare.sources.working import inline_rows, materialize, working_scope
-from tests.support import Stopped, bag
+from tablecare.streaming.queries import stream_backup_outcomes
+from tests.support import Stopped, bag, make_unreadable
 
 
 def ids(rows):
     return sorted(row.id for row in rows.collect())
 
 
-def test_a_table_can_be_replaced_by_its_own_rows(spark, output):
+def plainly_read(spark, table):
+    """The ids that readers which know nothing of this library find in a table's folder."""
+    found = ids(spark.read.parquet(table.path))
+    assert sorted(pyarrow.parquet.read_table(table.path)["id"].to_pylist()) == found
+    assert duckdb.sql(f"SELECT list(id ORDER BY id) FROM '{table.path}/**/*.parquet'").fetchall() == [(found,)]
+    return found
+
+
+def test_plain_readers_see_exactly_the_current_rows(spark, output, stop_once):
     table = output["numbers"]
+    table.replace(spark.range(3).selectExpr("id", "string(id % 2) AS part"), partition_by="part")
+    assert plainly_read(spark, table) == [0, 1, 2]
+    table.replace(table.read().select((F.col("id") + 10).alias("id")))
+    before_append = table.read()
+    table.append(spark.range(1))
+    stop_once("numbers")
+    with pytest.raises(Stopped):
+        table.replace(spark.range(50))
+    assert plainly_read(spark, table) == ids(table.read()) == [0, 10, 11, 12]
+    assert ids(before_append) == [10, 11, 12]
+    assert ids(spark.read.parquet(table.superseded_folders()[0])) == [0, 1, 2]
+
+
+@pytest.mark.parametrize("moves_done", [0, 1, 3])
+def test_a_stop_while_files_move_is_made_good_by_the_next_reader(spark, output, monkeypatch, moves_done):
+    def move_some(spark, targets):
+        for source, target in targets.items():
+            if next(moves) == moves_done:
+                raise Stopped(source)
+            move(spark, {source: target})
+
+    table, move, moves = output["numbers"], files.move, itertools.count()
+    table.replace(spark.range(0, 4, numPartitions=2))
+    monkeypatch.setattr(files, "move", move_some)
+    with pytest.raises(Stopped):
+        table.replace(spark.range(5, 9, numPartitions=2))
+    assert ids(table.read()) == plainly_read(spark, table) == [5, 6, 7, 8]
+
+
+def test_file_names_keep_their_order_beyond_five_digits(spark, output):
+    write, numbers = output["sorted"].begin(REPLACE), ["00007", "99999", "100000", "1000000"]
+    Path(write.path).mkdir(parents=True)
+    for number in numbers:
+        Path(write.path, f"part-{number}-job-c000.parquet").write_text(number)
+    write.complete(spark.range(0).schema)
+    assert [file.read_text() for file in sorted(Path(output["sorted"].path).iterdir())] == numbers
+
+
+def test_revising_a_sequence_log_leaves_its_older_ranges_unopened(spark, output):
+    def rows(*seqs):
+        return inline_rows(spark, zip(seqs), "seq BIGINT")
+
+    log = SequenceLog(output["log"], "seq BIGINT", is_numbered=True)
+    log.replace_from(1, rows(1, 2))
+    make_unreadable(log.table.path)
+    log.replace_from(10, rows(10, 20, 30))
+    log.replace_from(40, rows())
+    log.replace_from(15, rows(15, 30))
+    assert sorted(log.read_from(3).collect()) == [(3, 10), (4, 15), (5, 30)]
+
+
+def test_a_pinned_table_can_be_replaced_by_its_own_rows_and_still_be_read_as_it_was(spark, output):
+    table = output["numbers"].pinned()
     earlier = table.replace(spark.range(3))
     table.replace(table.read().select((F.col("id") + 10).alias("id")))
     assert ids(table.read()) == [10, 11, 12]
@@ -127,6 +195,18 @@ def test_inputs_with_missing_or_retyped_columns_are_refused(spark, tmp_path):
         assert problem in str(refusal.value)
 
 
+@pytest.mark.parametrize(
+    ("step", "table", "column"),
+    [(clean_customers, "shop_customers", "region"), (stream_backup_outcomes, "backup_runs", "status")],
+)
+def test_a_single_step_refuses_a_renamed_column(spark, awkward_dir, tmp_path, output, step, table, column):
+    renamed = InputFolder(spark, awkward_dir)[table].withColumnRenamed(column, "other")
+    renamed.write.parquet(str(tmp_path / f"{table}.parquet"))
+    with pytest.raises(SchemaError, match=f"{column} is missing"):
+        step(spark, str(tmp_path), output.path)
+    assert not Path(output.path).exists()
+
+
 def test_working_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
 

@@ -1,7 +1,9 @@
 """Streams equal their SQL after every batch, whatever the order of arrival and wherever they are stopped."""
 
 import random
+import shutil
 import time
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -9,15 +11,16 @@ from pyspark.errors import StreamingQueryException
 
 from tablecare.audit.sql import AUDIT_ENTRIES
 from tablecare.backup.sql import BACKUP_ALERTS
+from tablecare.errors import CheckpointError
 from tablecare.session import settings
-from tablecare.sources.inputs import BATCH_BYTES_SETTING, InputFolder
+from tablecare.sources.inputs import BATCH_BYTES_SETTING, CHANGING_TABLES, InputFolder
 from tablecare.sources.schemas import INPUT_SCHEMAS
 from tablecare.sources.working import inline_rows
 from tablecare.streaming import queries, sql
 from tablecare.streaming.monitoring import backup_outcome_job
 from tablecare.streaming.upserts import UpsertTable, read_current
 from tests.awkward_tables import AwkwardTables
-from tests.support import assert_matches_sql, bag, write_file, write_tables
+from tests.support import assert_matches_sql, bag, make_unreadable, write_file, write_tables
 
 STREAMS = {
     queries.stream_audit_log: ("change_feed", AUDIT_ENTRIES),
@@ -74,6 +77,52 @@ def test_a_stream_that_is_stopped_while_writing_catches_up(spark, tmp_path, outp
         assert_matches_sql(stream(spark, arrivals.folder, output.path), arrivals.folder, expected)
 
 
+@pytest.mark.parametrize("stream", STREAMS)
+def test_a_stream_refuses_tables_and_checkpoints_that_do_not_belong_together(spark, tmp_path, stream):
+    arrivals = Arrivals(tmp_path / "input", STREAMS[stream][0], files=2, seed=9)
+    arrivals.deliver()
+    stream(spark, arrivals.folder, str(tmp_path / "sound"))
+    arrivals.deliver()
+    [checkpoint] = (tmp_path / "sound").glob("*.checkpoint")
+
+    shutil.copytree(checkpoint.parent, tmp_path / "no-checkpoint", ignore=shutil.ignore_patterns(checkpoint.name))
+    shutil.copytree(checkpoint, tmp_path / "no-table" / checkpoint.name)
+    shutil.copytree(checkpoint.parent, tmp_path / "foreign", ignore=shutil.ignore_patterns(".metadata.crc"))
+    (tmp_path / "foreign" / checkpoint.name / "metadata").write_text('{"id": "another stream"}')
+    # Spark's own file sink does not note which stream wrote a batch.
+    for folder in ["no-checkpoint", "no-table", "foreign"][: 2 if stream is queries.stream_failure_alerts else 3]:
+        with pytest.raises(CheckpointError):
+            stream(spark, arrivals.folder, str(tmp_path / folder))
+
+
+def test_a_batch_reads_no_part_of_the_audit_log_before_its_first_record(spark, tmp_path, output):
+    def deliver(*seqs):
+        common = {"table_name": "payments", "payment_id": 1, "is_delete": False}
+        write_file(tmp_path, "change_feed", [{**common, "seq": seq, "rental_id": seq} for seq in seqs], str(seqs[0]))
+        queries.stream_audit_log(spark, str(tmp_path), output.path)
+        written = log.read_writes([log.last_write()])
+        return sorted(written.selectExpr("seq", "int(get_json_object(old_row, '$.rental_id'))").collect())
+
+    write_tables(tmp_path, **dict.fromkeys(CHANGING_TABLES, []))
+    log = output["live_audit_log"]
+    assert deliver(1, 2) == [(1, None), (2, 1)]
+    make_unreadable(log.last_write().path)
+    assert deliver(5, 6) == [(5, 2), (6, 5)]
+    assert deliver(4) == [(4, 2), (5, 4)]
+    assert deliver(7) == [(7, 6)]
+
+
+def test_a_batch_reads_only_the_listings_next_to_its_own(spark, tmp_path, output):
+    for day in (1, 2, 3):
+        place = {"db_name": "main", "taken_at": datetime(2025, 1, day), "table_schema": "public", "table_name": "film"}
+        write_file(tmp_path, "catalog_columns", [{**place, "column_name": "id", "data_type": str(day)}], str(day))
+        queries.stream_schema_changes(spark, str(tmp_path), output.path)
+        log, listings = output["live_schema_changes"], output["catalog_listings"]
+        assert log.read_writes([log.last_write()]).count() == (day > 1)
+        for write in (*log.current_writes(), *listings.current_writes()[:-1]):
+            make_unreadable(write.path)
+
+
 def test_a_snapshot_that_arrives_between_two_others_revises_the_log(spark, tmp_path, output):
     catalog = AwkwardTables(seed=6).catalog_columns()
     times = sorted({row["taken_at"] for row in catalog})

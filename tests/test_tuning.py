@@ -5,10 +5,11 @@ import pyarrow.parquet
 import pytest
 from pyspark.sql import functions as F
 
+from tablecare.session import settings
 from tablecare.sources.inputs import BUSINESS_TABLES
 from tablecare.tuning import queries, sql
 from tablecare.tuning.customers import summarize_activity
-from tablecare.tuning.layouts import BucketedCopy, cluster_table
+from tablecare.tuning.layouts import BucketedCopy, cluster_table, measure_skipping
 from tablecare.tuning.sketches import estimate_frequent_values
 from tests.support import assert_matches_sql, bag, plan_of, run_sql
 
@@ -82,14 +83,33 @@ def test_clustering_lets_lookups_skip_most_rows(spark, as_if_large, sample_dir):
     assert layouts["clustered"].scanned_share < 0.2
 
 
-def test_the_scanned_share_equals_trying_every_lookup(spark, as_if_large, sample_dir, output):
-    measured = queries.lookup_skipping(spark, sample_dir, output.path).where("layout = 'clustered'").first()
-    files = data_files(output["rentals_by_customer"].last_write().path)
-    keys = [pyarrow.parquet.read_table(file)["customer_id"].to_pylist() for file in files]
-    lookups = range(keys[0][0], keys[-1][-1] + 1)
-    scanned = sum(len(of_file) for value in lookups for of_file in keys if of_file[0] <= value <= of_file[-1])
-    assert measured.files == len(files)
-    assert measured.scanned_share == pytest.approx(scanned / len(lookups) / measured.row_count)
+@pytest.mark.parametrize("page_rows", [20_000, 40])
+def test_the_scanned_share_equals_trying_every_real_key(spark, as_if_large, output, page_rows):
+    sparse = spark.range(2_000).selectExpr("id", "if(id = 7, 1125899906842624, nullif(hash(id) % 300, 0)) AS key")
+    output["unordered"].replace(sparse.repartition(8))
+    cluster_table(sparse, output["clustered"], ["key", "id"])
+    for table in (output["unordered"], output["clustered"]):
+        keys = [pyarrow.parquet.read_table(file)["key"].to_pylist() for file in data_files(table.path)]
+        pages = [of_file[at : at + page_rows] for of_file in keys for at in range(0, len(of_file), page_rows)]
+        spans = [(len(page), min(set(page) - {None}), max(set(page) - {None})) for page in pages]
+        lookups = {key for page in pages for key in page} - {None}
+        scanned = sum(rows for key in lookups for rows, least, greatest in spans if least <= key <= greatest)
+        expected = (len(keys), 2_000, scanned / len(lookups) / 2_000)
+        assert measure_skipping(table.read(), "key", page_rows).first() == pytest.approx(expected)
+
+
+def test_bloom_filters_still_rule_out_absent_keys_in_a_large_file(spark, output):
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        cluster_table(spark.range(4_000_000).selectExpr("id", "2 * id AS other"), output["copy"], ["id"], ["other"])
+    [file] = data_files(output["copy"].path)
+    probe = f"SELECT bloom_filter_excludes FROM parquet_bloom_probe('{file}', 'other', ?)"
+    ruled_out = [excluded for absent in range(1, 200, 2) for (excluded,) in duckdb.execute(probe, [absent]).fetchall()]
+    assert sum(ruled_out) >= 0.97 * len(ruled_out) > 0
+
+
+def test_tables_can_be_ranked_by_bytes(spark, sample_dir):
+    *tables, total = queries.table_sizes(spark, sample_dir, rank_by="bytes").orderBy("size_bytes").collect()
+    assert [row.size_rank for row in tables] == list(range(8, 0, -1)) and total.size_rank is None
 
 
 def test_a_clustered_copy_splits_a_hot_key_and_has_bloom_filters(spark, as_if_large, output):
@@ -97,7 +117,7 @@ def test_a_clustered_copy_splits_a_hot_key_and_has_bloom_filters(spark, as_if_la
     copy = cluster_table(rows, output["copy"], ["key", "id"], ["other"])
     assert copy.exceptAll(rows).isEmpty() and copy.count() == 90_000
 
-    files = data_files(output["copy"].last_write().path)
+    files = data_files(output["copy"].path)
     assert max(pyarrow.parquet.read_metadata(file).num_rows for file in files) < 20_000
     probe = f"SELECT bloom_filter_excludes FROM parquet_bloom_probe('{files[0].parent}/*.parquet', 'other', ?)"
     ruled_out = [excluded for (excluded,) in duckdb.execute(probe, [rows.first().other]).fetchall()]
@@ -121,7 +141,7 @@ def test_bucketed_copies_can_be_used_through_a_new_catalog(spark, as_if_large, a
 
 def test_sorted_files_are_in_order_by_name(spark, as_if_large, sample_dir, output):
     count = queries.sorted_orders(spark, sample_dir, output.path).count()
-    files = data_files(output["sorted_orders"].last_write().path)
+    files = data_files(output["sorted_orders"].path)
     positions = [place for file in files for place in pyarrow.parquet.read_table(file)["sort_position"].to_pylist()]
     assert len(files) > 1
     assert positions == list(range(1, count + 1))

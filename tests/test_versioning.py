@@ -8,6 +8,7 @@ from tablecare.sources.inputs import InputFolder
 from tablecare.sources.working import inline_rows
 from tablecare.versioning import queries, sql
 from tablecare.versioning.migration import Migration
+from tablecare.versioning.upgrades import ColumnChange, VersionedTables
 from tests.awkward_tables import AwkwardTables
 from tests.support import Stopped, assert_matches_sql, bag, write_file, write_tables
 
@@ -64,7 +65,7 @@ def test_a_snapshot_is_logged_only_once(spark, tmp_path, output):
 def test_the_rehearsal_logs_two_changes_and_rewrites_no_data(spark, awkward_dir, output):
     queries.column_migration(spark, awkward_dir, output.path)
     assert bag(output["rentals"].read()) == bag(InputFolder(spark, awkward_dir)["rentals"])
-    assert len({file.parent for file in Path(output["rentals"].path).glob("*/*.parquet")}) == 1
+    assert {file.name.partition("-")[0] for file in Path(output["rentals"].path).glob("*.parquet")} == {"000001"}
     assert sorted(output["migration_log"].read().drop("actor", "changed_at").collect()) == [
         (1, "ALTER TABLE", "table", "rentals", "ADD COLUMN trial_note string"),
         (2, "ALTER TABLE", "table", "rentals", "DROP COLUMN trial_note"),
@@ -90,3 +91,39 @@ def test_a_retried_change_is_logged_once(migration, stop_once):
         migration.add_column("year", "int")
     assert migration.add_column("year", "int")
     assert migration.log_table.read().select("actor", "changed_at").collect() == [("ann", datetime(2025, 1, 1))]
+
+
+@pytest.fixture
+def versioned(spark, output):
+    tables = VersionedTables(output, ["films", "prices"], Stamp("ann", datetime(2025, 1, 1)))
+    tables.start_from(lambda name: inline_rows(spark, [(1, "old"), (300, None)], "id INT, note STRING"))
+    return tables
+
+
+MIGRATIONS = [
+    [ColumnChange("films", "note"), ColumnChange("prices", "id", new_name="amount", new_type="bigint")],
+    [ColumnChange("films", "id", new_name="number"), ColumnChange("prices", "amount", new_type="tinyint")],
+]
+
+
+def test_a_migration_with_an_unfit_value_is_undone_for_all_tables(versioned):
+    assert sorted(versioned.move_to(2, MIGRATIONS).collect()) == [
+        ("films", "undone", 1, "id:int", 2, 0, 0),
+        ("prices", "undone", 1, "amount:bigint;note:string", 2, 1, 1),
+    ]
+    assert versioned.move_to(1, MIGRATIONS).first().outcome == "unchanged"
+    assert versioned.move_to(0).first().outcome == "restored"
+    assert bag(versioned.table("films").read()) == bag([(1, "old"), (300, None)])
+    log = sorted(versioned.log.read().collect())
+    assert [row.command for row in log] == ["CREATE TABLE"] * 2 + ["ALTER TABLE"] * 2 + ["RESTORE TABLE"] * 2
+    assert log[2] == (3, 1, "ALTER TABLE", "films", "DROP COLUMN note", "id:int", "ann", datetime(2025, 1, 1))
+
+
+@pytest.mark.parametrize("stopped_at", ["/prices/", "/schema_log/"])
+def test_a_stopped_migration_leaves_all_tables_at_the_earlier_version(versioned, stop_once, stopped_at):
+    stop_once(stopped_at)
+    with pytest.raises(Stopped):
+        versioned.move_to(1, MIGRATIONS)
+    assert versioned.version() == 0 and versioned.table("films").read().columns == ["id", "note"]
+    assert versioned.move_to(1, MIGRATIONS).first().outcome == "applied"
+    assert versioned.log.read().count() == 4
