@@ -8,6 +8,7 @@ both, then the longest among the unmarked words, and so on. The share of the ite
 from __future__ import annotations
 
 import heapq
+import json
 import math
 from collections import defaultdict
 from collections.abc import Iterator
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tablecare.llm import arrays
-from tablecare.llm.texts import ROW_BYTES, Words, map_texts, unused_name, whole_text
+from tablecare.llm.texts import ROW_BYTES, Words, map_texts, row_key, unused_name, whole_text
+from tablecare.operators.reports import union_all
 from tablecare.sources.working import materialize
 
 _FIRST_SEARCH_LENGTH = 32
@@ -32,9 +34,8 @@ _JOINED_SEEDS = 2**19
 _FLAGS_PER_SEED = 16
 
 _TILE = pa.struct({"item_start": pa.int32(), "doc_start": pa.int32(), "length": pa.int32()})
-_LEAK = pa.struct(
-    {"n_items": pa.int64(), "coverage": pa.float64(), "item_id": pa.int64(), "tiles": pa.list_(_TILE)}
-)
+_LEAK = pa.struct({"n_items": pa.int64(), "coverage": pa.float64(), "item_id": pa.int64(), "tiles": pa.list_(_TILE)})
+_NO_LEAK = {"n_items": 0, "coverage": 0.0, "item_id": None, "tiles": []}
 
 
 @dataclass(frozen=True)
@@ -67,8 +68,8 @@ def find_leaks(
     document has null, 0 and no tiles. Words are runs of letters and digits, compared without regard to case, and
     tiles count them from 0. Null texts have no words, and copies of a row of ``benchmark`` are one item.
 
-    The benchmark is sent to the tasks in blocks of about ``block_bytes`` of text at most, one pass over the
-    documents for each. Documents are never shuffled, so neither copies nor common phrases can overload a task.
+    The benchmark is measured, and sent to the tasks in blocks of about ``block_bytes`` of text at most, one pass over
+    the documents for each. Seeds are joined within the tasks, so neither copies nor common phrases can overload one.
     """
     marked = _with_leaks(docs.select("doc_id", "text"), "leak", benchmark, tiling, block_bytes)
     return marked.select("doc_id", (F.col("leak.n_items") > 0).alias("contaminated"), "leak.*")
@@ -156,7 +157,7 @@ class _ItemIndex:
         """What each text leaks of this block."""
         words = Words.folded(texts)
         hashes = words.hashes()
-        found = [{"n_items": 0, "coverage": 0.0, "item_id": None, "tiles": []} for _ in range(len(texts))]
+        found = [dict(_NO_LEAK) for _ in range(len(texts))]
         for row, item in self._candidates(words, hashes):
             item_words = self.hashes[self.offsets[item] : self.offsets[item + 1]]
             tiles = greedy_tiles(item_words, hashes[words.offsets[row] : words.offsets[row + 1]], self.min_tile)
@@ -199,18 +200,15 @@ def _with_leaks(docs: DataFrame, name: str, benchmark: DataFrame, tiling: Tiling
         index = _ItemIndex(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow(), tiling)
         return map_texts(index.leaks, "text", from_arrow_type(_LEAK))
 
-    marked = docs.withColumn(name, leaks_of(0))
-    for block in range(1, blocks):
-        # Written out between passes, so that a task holds only one block.
-        more = unused_name(marked, "more")
-        both = materialize(marked).withColumn(more, leaks_of(block))
-        marked = both.withColumn(name, _worse_leak(F.col(name), F.col(more))).drop(more)
-    return marked
+    if blocks == 1:
+        return docs.withColumn(name, leaks_of(0))
 
+    # Each pass keeps only the few rows that leak something.
+    leaking = (F.explode(F.filter(F.array(leaks_of(block)), lambda leak: leak.n_items > 0)) for block in range(blocks))
+    found = union_all(materialize(docs.select(row_key(), leak).toDF("key", "leak").distinct()) for leak in leaking)
+    worst = F.min_by("leak", F.struct(-F.col("leak.coverage"), F.isnull("leak.item_id"), "leak.item_id"))
+    merged = materialize(found.groupBy("key").agg(worst.withField("n_items", F.sum("leak.n_items")).alias("leak")))
 
-def _worse_leak(one: Column, other: Column) -> Column:
-    def rank(leak: Column) -> Column:
-        return F.struct(-leak["coverage"], F.isnull(leak["item_id"]), leak["item_id"])
-
-    worse = F.when(rank(one) <= rank(other), one).otherwise(other)
-    return worse.withField("n_items", one["n_items"] + other["n_items"])
+    key, no_leak = unused_name(docs, "key"), F.from_json(F.lit(json.dumps(_NO_LEAK)), from_arrow_type(_LEAK))
+    marked = docs.withColumn(key, row_key()).join(merged.toDF(key, name), key, "left")
+    return marked.withColumn(name, F.coalesce(name, no_leak)).drop(key)

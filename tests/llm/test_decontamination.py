@@ -70,10 +70,10 @@ def test_a_word_of_the_document_lies_under_one_tile_only(spark):
 def test_a_benchmark_in_several_blocks_gives_the_same_result(spark):
     items = [(number, numbered(20 * number, 20 * number + 20)) for number in range(12)]
     benchmark = documents(spark, [*items, items[3], (None, items[4][1]), (50, None)], ITEMS)
-    docs = documents(spark, [(1, numbered(45, 130)), (2, numbered(75, 100)), (3, "clean")])
+    docs = documents(spark, [(1, numbered(45, 130)), *[(2, numbered(75, 100))] * 2, (3, "clean")])
     whole, in_blocks = (sorted(find_leaks(docs, benchmark, block_bytes=size).collect()) for size in (10**6, 1_000))
     assert whole == in_blocks
-    assert [(row.n_items, row.item_id) for row in whole] == [(6, 3), (2, 4), (0, None)]
+    assert [(row.n_items, row.item_id) for row in whole] == [(6, 3), (2, 4), (2, 4), (0, None)]
 
 
 def test_odd_and_empty_tables(spark, odd_docs, no_docs):
