@@ -50,7 +50,7 @@ class SimHash:
     shingle_words: int = 4
     max_distance: int = 4
     segment_bits: int = 2
-    cell_points: int = 1_024
+    cell_points: int = 8_192
 
     def __post_init__(self) -> None:
         if self.segment_bits not in (2, 4, 8) or not 0 <= self.max_distance < _BITS // self.segment_bits:
@@ -174,28 +174,31 @@ def _split_crowded_cells(placed: DataFrame, limit: int) -> tuple[DataFrame, int]
 
 
 def _spanning_forest(points: pa.Table, simhash: SimHash) -> pa.Table:
-    points = points.sort_by("cell")
-    fingerprints = points["fingerprint"].to_numpy()
+    _, cells, sizes = np.unique(points["cell"].to_numpy(), return_inverse=True, return_counts=True)
+    order = np.lexsort((cells, sizes[cells]))
+    fingerprints = points["fingerprint"].to_numpy()[order]
     distinct, nodes = np.unique(fingerprints, return_inverse=True)
     roots = np.arange(len(distinct))
-    for left, right in _close_pairs(points["cell"].to_numpy(), fingerprints.view(np.uint64), simhash):
+    for left, right in _close_pairs(fingerprints.view(np.uint64), sizes[cells[order]], simhash):
         _unite(roots, nodes[left], nodes[right])
     linked = np.flatnonzero(roots != np.arange(len(roots)))
     return pa.table({"left": distinct[_find(roots, linked)], "right": distinct[linked]})
 
 
-def _close_pairs(cells: np.ndarray, bits: np.ndarray, simhash: SimHash) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The close pairs within all cells at once: first of neighbouring rows, then of rows two apart, and so on."""
+def _close_pairs(bits: np.ndarray, cell_sizes: np.ndarray, simhash: SimHash) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The close pairs within all cells at once: first of neighbouring rows, then of rows two apart, and so on.
+
+    The cells lie in order of size, so those that still have rows so far apart are always the end of the array.
+    """
     # With each count written in unary, the Manhattan distance is the number of bits that differ.
     unary, segment = np.zeros_like(bits), 2**simhash.segment_bits - 1
     for shift in range(0, _BITS, simhash.segment_bits):
         unary |= ((np.uint64(1) << np.bitwise_count((bits >> shift) & segment)) - 1) << shift
 
-    rows_after = np.searchsorted(cells, cells, "right") - np.arange(len(cells)) - 1
-    rows = np.arange(len(cells))
-    for gap in range(1, rows_after.max() + 1):
-        rows = rows[rows_after[rows] >= gap]
-        in_range = rows[np.bitwise_count(unary[rows] ^ unary[rows + gap]) <= simhash.max_distance]
+    for gap in range(1, cell_sizes[-1]):
+        first = np.searchsorted(cell_sizes, gap, "right")
+        manhattan = np.bitwise_count(unary[first:-gap] ^ unary[first + gap :])
+        in_range = first + np.flatnonzero(manhattan <= simhash.max_distance)
         verified = in_range[np.bitwise_count(bits[in_range] ^ bits[in_range + gap]) <= simhash.max_distance]
         yield verified, verified + gap
 
