@@ -86,8 +86,10 @@ class FittedMixture:
     expected: dict
 
     def rates(self) -> DataFrame:
-        """Each row's ``doc_id``, ``n_tokens``, ``posteriors`` and ``rate``, and the number of ``copies`` drawn."""
-        return self.rows.drop("key")
+        """Each row's id, tokens, likeliest ``domain``, ``posteriors``, ``rate`` and the number of ``copies`` drawn."""
+        likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1
+        domain = F.get(F.lit(list(self.targets)).cast("array<string>"), likeliest)
+        return self.rows.select("doc_id", "n_tokens", domain.alias("domain"), "posteriors", "rate", "copies")
 
     def resample(self, docs: DataFrame) -> DataFrame:
         """The rows that the rates were fitted for, with all their columns, each as often as its ``copies`` say."""

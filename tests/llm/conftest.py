@@ -1,3 +1,5 @@
+from functools import cache
+
 import pytest
 from tokenizers import Tokenizer
 
@@ -14,7 +16,7 @@ def tokenizer():
 def plain_ids(tokenizer):
     """Encodes a whole text at once, without any of this library's shortcuts."""
     plain = Tokenizer.from_str(tokenizer.definition)
-    return lambda text: plain.encode(text or "", add_special_tokens=False).ids
+    return cache(lambda text: plain.encode(text or "", add_special_tokens=False).ids)
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 import random
 import re
+from functools import cache
 from pathlib import Path
 
 import pyarrow
@@ -32,6 +33,7 @@ def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+@cache
 def prose(seed, words, lang="en"):
     """Sentences of invented words, a few to a line."""
     chance = random.Random(seed)

@@ -73,6 +73,7 @@ def test_odd_rows_are_rated_and_keep_their_columns(odd_docs, lang):
 def test_the_sample_reaches_its_target_shares_by_true_language(spark, sample_dir):
     truth = {row["doc_id"]: row["lang"] for row in read_table(sample_dir, "documents")}
     rows = queries.mixing_rates(spark, sample_dir).collect()
+    assert np.mean([row.domain == truth[row.doc_id] for row in rows]) > 0.97
     total = sum(row.n_tokens for row in rows)
     for lang, share in queries.LANGUAGE_MIXTURE.weights.items():
         used = sum(row.rate * row.n_tokens for row in rows if truth[row.doc_id] == lang)

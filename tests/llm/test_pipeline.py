@@ -1,9 +1,11 @@
 import zlib
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from tablecare.llm import queries
+from tablecare.llm.__main__ import STEPS, main
 from tablecare.llm.token_files import TokenFiles
 from tests.llm.corpus import odd_rows, write_corpus
 from tests.llm.test_near_duplicates import by_brute_force
@@ -44,6 +46,13 @@ def test_empty_tables_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("step", STEPS)
+def test_a_step_stores_a_row_even_for_an_input_of_nothing_but_nulls(spark, tmp_path, output, step):
+    folder = write_corpus(tmp_path / "input", documents=[{}], labels=[{}], benchmark=[{}], pages=[{}])
+    assert main([step, "--input", folder, "--output", output.path]) == 0
+    assert spark.read.parquet(f"{output.path}/{step}").count() == 1
+
+
 def test_results_stay_the_same_when_shuffle_output_is_lost(spark, as_if_large, sample_dir, request):
     shuffling = [queries.repeated_passages, queries.token_files, queries.near_duplicate_groups]
     undisturbed = [bag(query(spark, sample_dir)) for query in shuffling]
