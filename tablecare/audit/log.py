@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablecare.audit.feed import key_of
-from tablecare.audit.replay import json_image, replay_feed
+from tablecare.audit.replay import bare_image, imaged_records, json_image, replay_feed, replay_records, table_rows
 from tablecare.functions.images import field_text, parse_image
 from tablecare.operators.joins import materialize_if_large
 from tablecare.operators.keyed import UPDATE, merge_changes
@@ -42,19 +42,27 @@ def log_feed(
     are replayed and numbered anew, so the log always equals that of a single run.
     """
     log = SequenceLog(log_table, ENTRY_SCHEMA, is_numbered=True)
-    changes, first_seq = partial(_bare_changes, feed, tables), _BEFORE_ANY_SEQ
+    outline = materialize_if_large(imaged_records(feed, tables, bare_image).drop("actor", "changed_at"))
+
+    @cache
+    def entry_seqs() -> DataFrame:
+        replayed = replay_records(outline, lambda keys: table_rows(keys, tables, bare_image), outline)
+        return replayed.where(F.isnotnull("op")).select("seq")
+
+    first_seq = _BEFORE_ANY_SEQ
     if log_table.exists():
-        places = materialize(changes().select("seq"))
-        first_seq = places.join(log.read(), "seq", "left_anti").agg(F.min("seq")).first()[0]
-        changes = partial(places.where, F.col("seq") >= first_seq)
+        first_seq = entry_seqs().join(log.read(), "seq", "left_anti").agg(F.min("seq")).first()[0]
     if first_seq is not None:
-        log.replace_from(first_seq, audit_entries(feed, tables, hidden).where(F.col("seq") >= first_seq), changes)
+        is_due = F.col("seq") >= first_seq
+        entries = replay_feed(feed, tables, json_image(hidden), outline).drop("previous_seq")
+        log.replace_from(first_seq, entries.where(is_due), lambda: entry_seqs().where(is_due))
     return log.read()
 
 
 def change_history(feed: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Who changed which table and how, numbered from the newest. Of the tables only the keys are read."""
-    shown = materialize_if_large(_bare_changes(feed, tables).select("seq", "table_name", "op", "actor", "changed_at"))
+    changes = replay_feed(feed, tables, bare_image)
+    shown = materialize_if_large(changes.select("seq", "table_name", "op", "actor", "changed_at"))
     numbered = number_rows(shown, [By("changed_at", descending=True), By("seq", descending=True)], "sort_position")
     return numbered.select("seq", "sort_position", "table_name", "op", "actor", "changed_at")
 
@@ -104,11 +112,6 @@ def roll_back_table(table: StoredTable, log_table: StoredTable, from_seq: int |
     return target.replace(roll_back(table.read(), table.name, log_table.read(), from_seq))
 
 
-def _bare_changes(feed: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The feed's changes without their images, which is far less to read and to sort."""
-    return replay_feed(feed, tables, lambda schema: F.lit(True))
-
-
 def _merge_images(table: DataFrame, name: str, images: DataFrame) -> DataFrame:
     """Give each ``row_key`` the row in its ``image``, or no row.
 

@@ -35,6 +35,11 @@ def struct_image(schema: StructType) -> Column:
     return F.struct(*schema.names)
 
 
+def bare_image(schema: StructType) -> Column:
+    """Only that there is a row, which is enough to tell the operations and needs no column but the key."""
+    return F.lit(True)
+
+
 def json_image(hidden: Sequence[str] = ()) -> Image:
     """The row as JSON text, without the ``hidden`` columns."""
     return lambda schema: row_image([name for name in schema.names if name not in hidden])
@@ -60,13 +65,14 @@ def table_rows(keys: DataFrame, tables: Mapping[str, DataFrame], image: Image) -
     return union_all(rows_of(name, table) for name, table in tables.items())
 
 
-def replay_records(records: DataFrame, rows_before: RowSource) -> DataFrame:
+def replay_records(records: DataFrame, rows_before: RowSource, places: DataFrame | None = None) -> DataFrame:
     """One copy of each of the ``imaged_records``, with its ``op``, its ``old_row`` and its key's ``previous_seq``.
 
     ``op`` is null for the delete of a row that was not there. The touched keys, the hot keys and their cuts all come
-    from one narrow pass over the records.
+    from one narrow pass over the records, or from ``places`` if the caller has their keys and ``seq`` already.
     """
-    places = materialize_if_large(records.select(*ROW, "seq"))
+    if places is None:
+        places = materialize_if_large(records.select(*ROW, "seq"))
     starts = materialize_if_large(rows_before(materialize_if_large(places.select(*ROW).distinct())))
 
     # The starting rows have no seq, which sorts them before their key's records.
@@ -81,10 +87,12 @@ def replay_records(records: DataFrame, rows_before: RowSource) -> DataFrame:
     )
 
 
-def replay_feed(feed: DataFrame, tables: Mapping[str, DataFrame], image: Image) -> DataFrame:
+def replay_feed(
+    feed: DataFrame, tables: Mapping[str, DataFrame], image: Image, places: DataFrame | None = None
+) -> DataFrame:
     """The changes that the feed makes to the tables. A write that alters no value is still an update."""
-    replayed = replay_records(imaged_records(feed, tables, image), lambda keys: table_rows(keys, tables, image))
-    return replayed.where(F.isnotnull("op"))
+    records = imaged_records(feed, tables, image)
+    return replay_records(records, lambda keys: table_rows(keys, tables, image), places).where(F.isnotnull("op"))
 
 
 def overtaken_entries(arrived: DataFrame, later: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ _DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job has far more stages than the hundred whose compiled code Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 _MAX_ACTIONS_AT_ONCE = 8
 

@@ -1,4 +1,5 @@
 import os
+import sys
 import threading
 
 import hypothesis
@@ -19,6 +20,9 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# The tests run thousands of small jobs, and Hadoop starts a process for each local file that it writes.
+JAVA_OPTIONS = "-XX:+UseParallelGC" + (" -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "")
+
 # Every example runs Spark jobs, so there are few of them, and they are the same in every run.
 hypothesis.settings.register_profile(
     "spark", max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(hypothesis.HealthCheck)
@@ -33,6 +37,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.stage.maxConsecutiveAttempts": "100",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
