@@ -134,9 +134,7 @@ class TableBackups:
 
     def _latest(self) -> dict[str, Any]:
         """The number of ``runs`` so far, and under each kind of export the name of its base."""
-        for write in self.run_log.table.current_writes()[-1:]:
-            return write.facts()["latest"]
-        return {"runs": 0}
+        return self.run_log.table.last_facts().get("latest", {"runs": 0})
 
     def _finished(self, export_name: str) -> ExportRun | None:
         if (write := self.run_log.table.find_write(_label(export_name))) is None:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -107,13 +106,12 @@ class SequenceLog:
 
     def _split_at(self, seq: int) -> tuple[Write | None, list[Write]]:
         """The last write that ends before ``seq``, and the writes after it."""
-
-        def reaches(write: Write) -> bool:
-            return write.facts()["last_seq"] is not None and write.facts()["last_seq"] >= seq
-
-        writes = self.table.current_writes()
-        kept = len(writes) - len(list(takewhile(reaches, reversed(writes))))
-        return writes[kept - 1] if kept else None, writes[kept:]
+        reopened: list[Write] = []
+        for write in self.table.newest_first():
+            if write.facts()["last_seq"] is None or write.facts()["last_seq"] < seq:
+                return write, reopened
+            reopened.insert(0, write)
+        return None, reopened
 
     def _write(self, rows: DataFrame, after: Write | None) -> Write:
         before = after.facts() if after else {"rows": 0, "last_seq": None}

@@ -21,9 +21,10 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import posixpath
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any
@@ -83,8 +84,9 @@ class Write:
         spark, folder = self.table.spark, self.table.path
         if self.is_pinned() or files.exists(spark, f"{self.path}/{_MOVED}"):
             return
-        if self.mode != APPEND and (shown := files.data_files(spark, folder, "[0-9]*-part-*")):
+        if self.mode != APPEND and self.number > self.after + 1:
             origins = {f"{w.number:06d}": w.path for w in self.table.history() if self.after < w.number < self.number}
+            shown = files.data_files(spark, folder, "[0-9]*-part-*")
             returning = {name: origins.get(posixpath.basename(name).partition("-")[0]) for name in shown}
             files.move(spark, {f"{folder}/{name}": f"{origin}/{name}" for name, origin in returning.items() if origin})
         files.make_folder(spark, folder)
@@ -124,7 +126,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether the table has complete contents."""
-        return bool(self.current_writes())
+        return any(self.newest_first())
 
     def has_write(self, label: str) -> bool:
         """Whether a write with this label was completed since the table was last dropped."""
@@ -140,22 +142,29 @@ class StoredTable:
         """All complete writes, oldest first."""
         return self._list_writes(f"/{_MARKER}")
 
+    def newest_first(self) -> Iterator[Write]:
+        """The writes that make up the table now. It takes one listing, and one lookup for each write that is used."""
+        superseded_above = math.inf
+        for write in reversed(self._list_writes()):
+            if write.number <= superseded_above and files.exists(self.spark, f"{write.path}/{_MARKER}"):
+                if write.mode != APPEND:
+                    superseded_above = write.after
+                if write.mode != DROP:
+                    yield write
+
     def current_writes(self) -> list[Write]:
-        """The writes that make up the table now, oldest first."""
-        current: list[Write] = []
-        for write in self.history():
-            while write.mode != APPEND and current and current[-1].number > write.after:
-                current.pop()
-            if write.mode != DROP:
-                current.append(write)
-        return current
+        """The same writes, oldest first."""
+        return list(self.newest_first())[::-1]
 
     def last_write(self) -> Write:
-        """The newest of the writes that make up the table."""
-        writes = self.current_writes()
-        if not writes:
+        """The newest of them."""
+        if (write := next(self.newest_first(), None)) is None:
             raise MissingTableError(f"{self.path} holds no complete table")
-        return writes[-1]
+        return write
+
+    def last_facts(self) -> dict[str, Any]:
+        """What was noted with that write; nothing if the table does not exist."""
+        return next((write.facts() for write in self.newest_first()), {})
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader will open, for a retention job to remove."""
@@ -210,10 +219,9 @@ class StoredTable:
         """Add rows, creating the table if need be. An append whose label is already complete does nothing."""
         if label is not None and self.has_write(label):
             return
-        offered = rows.schema.simpleString()
-        for last in self.current_writes()[-1:]:
-            if (held := last.schema().simpleString()) != offered:
-                raise SchemaError(f"{self.name} holds {held}, not {offered}")
+        offered, last = rows.schema.simpleString(), next(self.newest_first(), None)
+        if last and (held := last.schema().simpleString()) != offered:
+            raise SchemaError(f"{self.name} holds {held}, not {offered}")
         write = self.begin(APPEND, label)
         rows.write.parquet(write.path)
         write.complete(rows.schema, **(facts or {}))

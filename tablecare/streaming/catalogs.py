@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablecare.operators.joins import lookup
 from tablecare.sources.stored import StoredTable
 from tablecare.sources.working import materialize
-from tablecare.streaming.checkpoints import batch_notes
+from tablecare.streaming.checkpoints import batch_label, batch_notes
 from tablecare.streaming.jobs import StreamJob, write_each_batch
 from tablecare.streaming.upserts import UpsertTable
 from tablecare.versioning.changes import CHANGED_TABLE, column_differences, consecutive_snapshots, table_changes
@@ -52,8 +52,7 @@ def schema_change_job(
         sources = _by_either_side(pairs).join(known, list(SNAPSHOT)).groupBy("arrived_in").agg(is_new_side)
         batches = {batch_id: True, **dict(sources.collect())}
         since = min(batch for batch, has_new_side in batches.items() if has_new_side)
-        writes = catalog_table.current_writes()
-        catalog = catalog_table.read_writes([writes[batch] for batch in batches])
+        catalog = catalog_table.read_writes([catalog_table.find_write(batch_label(batch)) for batch in batches])
         log.merge(_revised_entries(pairs, catalog, log.read_recent(lambda facts: facts["batch"] >= since)), batch_id)
 
     steps = {catalog_table: write_listings, snapshot_table: write_snapshots, log_table: write_entries}

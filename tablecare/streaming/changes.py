@@ -59,7 +59,7 @@ def audit_log_job(
 
     def write_entries(arrived: DataFrame, batch_id: int) -> None:
         first_seq, last_seq = arrived.agg(F.min("seq"), F.max("seq")).first()
-        ends = [last_seq, *(write.facts()["last_seq"] for write in log_table.current_writes()[-1:])]
+        ends = (last_seq, log_table.last_facts().get("last_seq"))
         entries = replay_arrivals(arrived, entries_from(first_seq), current_rows)
         log.merge(entries, batch_id, last_seq=max((end for end in ends if end is not None), default=None))
 

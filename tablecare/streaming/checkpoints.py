@@ -31,17 +31,21 @@ class Progress:
     stream: str | None = None
 
 
+def batch_label(batch_id: int) -> str:
+    """The label of the write that holds a batch."""
+    return f"batch-{batch_id}"
+
+
 def batch_notes(spark: SparkSession, batch_id: int, **facts: Any) -> dict[str, Any]:
     """The label and the facts under which the running stream writes a batch."""
     stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return {"label": f"batch-{batch_id}", "facts": {"batch": batch_id, "stream": stream, **facts}}
+    return {"label": batch_label(batch_id), "facts": {"batch": batch_id, "stream": stream, **facts}}
 
 
 def table_progress(table: StoredTable) -> Progress:
     """How far a stream has written a stored table."""
-    for write in table.current_writes()[-1:]:
-        return Progress(table.path, write.facts()["batch"], write.facts()["stream"])
-    return Progress(table.path)
+    facts = table.last_facts()
+    return Progress(table.path, facts.get("batch", NO_BATCH), facts.get("stream"))
 
 
 def file_sink_progress(spark: SparkSession, folder: str) -> Progress:

@@ -63,7 +63,7 @@ class UpsertTable:
 
     def read_recent(self, is_recent: Callable[[dict[str, Any]], bool]) -> DataFrame:
         """The current rows in the newest writes, as far back as their facts say that they are recent."""
-        recent = takewhile(lambda write: is_recent(write.facts()), reversed(self.table.current_writes()))
+        recent = takewhile(lambda write: is_recent(write.facts()), self.table.newest_first())
         return self._rows_of(list(recent)[::-1])
 
     def _rows_of(self, writes: Sequence[Write]) -> DataFrame:
