@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +18,10 @@ from tablecare.sources.working import inline_rows, materialize
 
 MAX_CLASSES = 256
 
+# A text's sketch is the least hashes of its runs of words.
+_SKETCH_HASHES = 12
+_SKETCH_RUN = 4
+
 
 @dataclass(frozen=True)
 class SampleLimit:
@@ -56,7 +60,8 @@ def draw_sample(docs: DataFrame, labels: DataFrame, label: str, limit: SampleLim
     """Draw documents of each class that the column ``label`` of ``labels`` names, the same ones in every run.
 
     Ids are drawn first and then broadcast, about ``limit.rows`` of them, so only drawn texts are shuffled.
-    Rows with a null id or label are left out. An id with several labels is an example of each.
+    Rows with a null id or label are left out. An id with several labels is an example of each. A text that mostly
+    repeats others of its class is passed over, or a model would learn the wording of much copied documents.
     """
     spark = docs.sparkSession
     known = labels.select(F.col("doc_id").cast("bigint"), F.col(label).alias("value")).dropna()
@@ -73,20 +78,29 @@ def draw_sample(docs: DataFrame, labels: DataFrame, label: str, limit: SampleLim
     drawn = known.join(F.broadcast(classes), "value").select("doc_id", "label", turn.alias("turn")).where("turn < 1")
     found = document_rows(docs).join(F.broadcast(drawn.distinct().orderBy("turn").limit(most)), "doc_id")
     distinct = found.groupBy("label", "text").agg(F.min("turn").alias("turn"))
-    texts = materialize(distinct.withColumn("lot", F.xxhash64("label", "text")))
+    split = distinct.withColumns({"lot": F.xxhash64("label", "text"), "words": F.split("text", r"\s+")})
+    texts = materialize(split.withColumns({"size": F.octet_length("text"), "sketch": _sketch("words")}).drop("words"))
 
-    listed = texts.select("label", "turn", "lot", F.octet_length("text")).orderBy("turn", "lot").limit(most).collect()
+    described = texts.select("label", "turn", "lot", "size", "sketch")
+    listed = described.orderBy("turn", "lot").limit(most).collect()
     chosen = inline_rows(spark, zip(_lots_within(listed, share)), "lot bigint")
-    sample = texts.join(F.broadcast(chosen), "lot", "left_semi").drop("turn")
+    sample = texts.join(F.broadcast(chosen), "lot", "left_semi").select("lot", "label", "text")
     return LabelledSample(sample, [value for value, _ in sizes], np.array([count for _, count in sizes]))
 
 
+def _sketch(words: str) -> Column:
+    runs = F.transform(words, lambda _, at: F.xxhash64(*[F.get(words, at + step) for step in range(_SKETCH_RUN)]))
+    return F.slice(F.array_distinct(F.sort_array(runs)), 1, _SKETCH_HASHES)
+
+
 def _lots_within(listed: Sequence[Row], share: SampleLimit) -> Iterator[int]:
-    rows, text_bytes = Counter(), Counter()
-    for label, _, lot, size in listed:
-        if rows[label] < share.rows and text_bytes[label] < share.text_bytes:
+    rows, text_bytes, seen = Counter(), Counter(), defaultdict(set)
+    for label, _, lot, size, sketch in listed:
+        is_new = 2 * len(seen[label].intersection(sketch)) <= len(sketch)
+        if is_new and rows[label] < share.rows and text_bytes[label] < share.text_bytes:
             rows[label] += 1
             text_bytes[label] += size
+            seen[label].update(sketch)
             yield lot
 
 

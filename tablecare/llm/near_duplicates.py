@@ -74,7 +74,7 @@ def find_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     with a null id pass links on, and ``component_id`` is null only if no row of the group has an id.
     """
     members = _members(docs, simhash)
-    firsts = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    firsts = materialize(members.groupBy("component").agg(F.min("doc_id").alias("component_id")))
     return lookup(members, firsts, ["component"]).select("doc_id", "fingerprint", "component_id")
 
 

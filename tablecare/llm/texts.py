@@ -92,9 +92,9 @@ def folded_characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     Letters are lower-cased, digits and accents stay, and every other character becomes a space.
     """
-    padded = [f" {text} " for text in texts.to_pylist()]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-    return _folding().take(points), offsets_of(np.fromiter(map(len, padded), np.int64, len(padded)))
+    padded = pc.binary_join_element_wise("", texts.cast(pa.string()), "", " ")
+    points = np.frombuffer(str(utf8_bytes(padded)[0].data, "utf-8").encode("utf-32-le"), np.uint32)
+    return _folding().take(points), offsets_of(pc.utf8_length(padded).to_numpy())
 
 
 @dataclass(frozen=True)

@@ -32,6 +32,9 @@ _SLICE_BYTES = 2**19
 # Every mean takes in this many neutral words, so that one chance n-gram cannot condemn a text of a few words.
 _NEUTRAL_WORDS = 50
 
+# A subword must be this many times as common in toxic texts as in harmless ones. That also keeps the bags sparse.
+_LEAST_LIFT = 2
+
 
 @dataclass(frozen=True)
 class Training:
@@ -168,7 +171,7 @@ def _telling_subwords(examples: DataFrame, count: int) -> tuple[np.ndarray, np.n
     harmless, toxic = F.col("harmless"), F.col("toxic")
     apart = log_likelihood(harmless, sizes[0]) + log_likelihood(toxic, sizes[1])
     evidence = (apart - log_likelihood(harmless + toxic, sizes[0] + sizes[1])).alias("evidence")
-    ranked = totals.where(toxic * sizes[0] > harmless * sizes[1]).select("bucket", evidence)
+    ranked = totals.where(toxic * sizes[0] > _LEAST_LIFT * harmless * sizes[1]).select("bucket", evidence)
     best = ranked.where(F.col("evidence") > 0).orderBy(F.desc("evidence"), "bucket").limit(count)
     best = best.toArrow().sort_by("bucket")
     return best["bucket"].to_numpy(), best["evidence"].to_numpy()
