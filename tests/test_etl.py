@@ -12,7 +12,7 @@ from tablecare.etl import cleaning, queries, sql
 from tablecare.etl.repairs import convert_to_ledger
 from tablecare.etl.spend_models import learn_tiers
 from tablecare.sources.inputs import InputFolder
-from tablecare.sources.working import inline_rows
+from tablecare.sources.working import inline_rows, materialize
 from tests.support import assert_matches_sql, bag, plan_of, run_sql, write_tables
 
 GROSS_SPEND = f"""
@@ -70,7 +70,7 @@ def test_accepted_and_quarantined_lines_make_up_the_input(spark, awkward_dir, ou
 
 
 def test_a_second_update_matches_nothing(spark, awkward_dir, output):
-    first, second = (queries.update_where(spark, awkward_dir, output.path) for _ in range(2))
+    first, second = (materialize(queries.update_where(spark, awkward_dir, output.path)) for _ in range(2))
     assert not first.where("updated").isEmpty()
     assert second.where("updated").isEmpty()
     assert bag(second.drop("updated")) == bag(first.drop("updated"))
@@ -115,7 +115,7 @@ def test_recoding_takes_a_mapping_and_keeps_an_existing_table(spark, awkward_dir
 
 
 def test_merging_the_same_crm_records_again_changes_nothing(spark, awkward_dir, output):
-    first, second = (queries.crm_merge_customers(spark, awkward_dir, output.path) for _ in range(2))
+    first, second = (materialize(queries.crm_merge_customers(spark, awkward_dir, output.path)) for _ in range(2))
     assert bag(second.drop("outcome")) == bag(first.drop("outcome"))
     assert {row.outcome for row in second.collect()} == {"unchanged"}
     assert "notes" in output["merged_customers"].read().columns

@@ -14,7 +14,7 @@ from tablecare.security.encryption import Secret
 from tablecare.security.lookups import CustomerSearch, find_customer
 from tablecare.security.rights import PRIVILEGES
 from tablecare.sources.inputs import InputFolder
-from tablecare.sources.working import inline_rows
+from tablecare.sources.working import inline_rows, materialize
 from tests.support import assert_matches_sql, bag, plan_of, run_sql, write_tables
 
 OLD_SECRET, NEW_SECRET = Secret.generate(), Secret.generate()
@@ -74,8 +74,8 @@ def test_rotation_touches_only_stale_values_and_only_once(emails, output):
         return encrypted.withColumn("secret_version", F.lit(version))
 
     table, secrets = output["emails"], {1: OLD_SECRET, 2: NEW_SECRET}
-    before = table.replace(under(OLD_SECRET, 1).union(under(NEW_SECRET, 2)))
-    first, second = (encryption.rotate_secret(table, "email", secrets) for _ in range(2))
+    before = materialize(table.replace(under(OLD_SECRET, 1).union(under(NEW_SECRET, 2))))
+    first, second = (materialize(encryption.rotate_secret(table, "email", secrets)) for _ in range(2))
     assert "email" not in first.columns
     assert first.where("rotated").count() == 3
     assert bag(before.where("secret_version = 2").select("email_encrypted")) <= bag(first.select("email_encrypted"))
