@@ -29,7 +29,8 @@ SYMBOLS = "#*$%&|<>"
 _SENTENCE_ENDS = ".?!:;\"')"
 _SHARES = (0.01, 0.1, 0.25, 0.5, 0.75)
 
-# Each measure of a line, with the values from which its second, third and later features apply.
+# Each measure of a line, with the values from which its second, third and later features apply. A line's place is
+# not among them: junk tends to be one long line, and a model would hold that against every text of one paragraph.
 _STEPS = {
     "words": (2, 3, 5, 9, 17, 33, 65),
     "word_length": (2, 3, 4, 6, 8, 10, 16),
@@ -39,8 +40,6 @@ _STEPS = {
     "repeated_words": _SHARES,
     "ends_sentence": (1,),
     "repeats_line": (1,),
-    "from_top": (1, 2),
-    "from_bottom": (1, 2),
 }
 _FIRST_FEATURES = arrays.offsets_of(np.array([len(steps) + 1 for steps in _STEPS.values()]))
 
@@ -124,9 +123,10 @@ def label_lines(
 ) -> DataFrame:
     """Examples for ``fit_line_model`` from documents whose ``quality`` is labelled 1 or 0, within ``limit``.
 
-    Nobody labels lines, so their labels are derived. The lines of a poor document are boilerplate. Those of a good
-    one are content, except for templates: lines found in ``template_share`` of all documents, and in five at least.
-    A good document that is mostly such lines is a much copied text, and all of it is content.
+    Nobody labels lines, so their labels are derived. The lines of a good document are content, except for templates:
+    lines found in ``template_share`` of all documents, and in five at least. A good document that is mostly such
+    lines is a much copied text, and all of it is content. The lines of a poor document are boilerplate, except for
+    those that look sound to a first model, which learns from these labels but sees each line by itself.
     """
     sample = draw_sample(docs, labels.where(F.col("quality").isin(0, 1)), "quality", limit)
     is_good = F.lit(sample.classes).cast("array<int>")[F.col("label")] == 1
@@ -148,7 +148,7 @@ def label_lines(
         return F.col("good") & (F.col("is_copied") | ~F.array_contains("numbers", number))
 
     content = F.transform(F.sequence(F.lit(0), F.col("line_count") - 1), is_content)
-    return judged.select("text", content.alias("content"))
+    return _clear_sound_lines(materialize(judged.select("text", "good", content.alias("content"))))
 
 
 def fit_line_model(examples: DataFrame, max_chains: int = 8_000, penalty: float = 1.0, steps: int = 150) -> LineModel:
@@ -213,8 +213,8 @@ class _Lines:
         self._words = words = Words.split(every_line)
         filled = np.flatnonzero(words.counts)
         self.offsets = np.searchsorted(filled, borders)
-        self._owners = arrays.owners_of(self.offsets)
-        self.numbers = filled - borders[self._owners]
+        line_owners = arrays.owners_of(self.offsets)
+        self.numbers = filled - borders[line_owners]
         self.word_counts = words.counts[filled]
         self._word_offsets = arrays.offsets_of(self.word_counts)
 
@@ -223,7 +223,7 @@ class _Lines:
         self.symbols = self._per_line(self._word_symbols)
 
         wordings = every_line.take(filled).dictionary_encode().indices.to_numpy()
-        kinds = _number_distinct(self._owners, wordings)
+        kinds = _number_distinct(line_owners, wordings)
         self.repeats_line = ~arrays.changes(np.maximum.accumulate(kinds))
 
         by_text = Words(words.codes, self._word_offsets[self.offsets], words.vocabulary)
@@ -235,7 +235,7 @@ class _Lines:
 
     def features(self) -> np.ndarray:
         """For each line and each measure, the number of the feature that applies."""
-        vocabulary, counts, place = self._words.vocabulary, self.word_counts, np.arange(len(self.numbers))
+        vocabulary, counts = self._words.vocabulary, self.word_counts
         last_characters = pc.utf8_slice_codeunits(vocabulary.take(self._words.codes[self._word_offsets[1:] - 1]), -1)
         measures = {
             "words": counts,
@@ -246,8 +246,6 @@ class _Lines:
             "repeated_words": self.repeated_words / counts,
             "ends_sentence": _count_characters(last_characters, _SENTENCE_ENDS),
             "repeats_line": self.repeats_line,
-            "from_top": place - self.offsets[self._owners],
-            "from_bottom": self.offsets[self._owners + 1] - 1 - place,
         }
         levels = [np.searchsorted(steps, measures[name], "right") for name, steps in _STEPS.items()]
         return np.stack(levels, axis=1) + _FIRST_FEATURES[:-1]
@@ -256,6 +254,15 @@ class _Lines:
         return arrays.sums(of_code[self._words.codes], self._word_offsets)
 
 
+def _clear_sound_lines(examples: DataFrame) -> DataFrame:
+    """Relabel the sound lines of poor documents, or the field would learn that prose next to boilerplate is none."""
+    lines = examples.select(F.inline(F.arrays_zip(F.split("text", "\n"), "content"))).toDF("text", "content")
+    by_itself = fit_line_model(lines.withColumn("content", F.array("content")))
+    judged = examples.withColumn("unsound", by_itself.assess("text")["boilerplate_lines"])
+    is_sound = F.transform("content", lambda _, number: ~F.array_contains("unsound", number))
+    return judged.select("text", F.when(F.col("good"), F.col("content")).otherwise(is_sound).alias("content"))
+
+
 def _count_characters(texts: pa.Array, ascii_characters: str) -> np.ndarray:
     data, offsets = utf8_bytes(texts)
     return arrays.sums(np.isin(np.arange(256), list(ascii_characters.encode()))[data], offsets)

@@ -79,6 +79,22 @@ def test_neighbours_decide_a_doubtful_line_and_the_content_share_decides_the_doc
     assert not second.base_failed and not second.kept
 
 
+def test_one_paragraph_is_content_even_if_all_examples_of_one_line_were_junk(spark):
+    good = [("\n".join(paragraph(seed + 100 * line) for line in range(5)), [True] * 5) for seed in range(60)]
+    poor = [(paragraph(seed).replace(" ", " | "), [False]) for seed in range(60)]
+    model = fit_line_model(documents(spark, good + poor, EXAMPLES))
+    found = assessed(model, documents(spark, [(seed, paragraph(seed)) for seed in range(900, 920)]))
+    assert {row.content_share for row in found.collect()} == {1.0}
+
+
+def test_prose_within_a_poor_document_is_an_example_of_content(spark):
+    good = [(seed, "\n".join(paragraph(seed + 100 * line) for line in range(4))) for seed in range(20)]
+    poor = [(seed, f"{paragraph(seed).replace(' ', ' | ')}\n{paragraph(seed + 500)}") for seed in range(20, 40)]
+    labels = documents(spark, [(seed, int(seed < 20)) for seed in range(40)], "doc_id BIGINT, quality INT")
+    found = dict(label_lines(documents(spark, good + poor), labels).collect())
+    assert [found[text] for _, text in poor] == [[False, True]] * len(poor)
+
+
 def test_template_lines_of_good_documents_are_examples_of_boilerplate(spark):
     rows = [(seed, f"Share this page\n{paragraph(seed)}\n{paragraph(seed + 50)}") for seed in range(8)]
     rows += [(seed, "A much copied text.") for seed in range(10, 20)] + [(30, "$$$\n***")]
