@@ -75,6 +75,7 @@ class Encoder:
         self._model = self._tokenizer.model
         self._may_cut = _respects_cuts(self._tokenizer)
         self._known: dict[str, bytes] = {}
+        self._line_feed = self._encode_piece("\n")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of the texts in them."""
@@ -130,6 +131,8 @@ class Encoder:
             # Nothing is left to cut, so the piece goes straight to the merges, at under half the cost.
             spelt, _ = codecs.charmap_decode(piece.encode(), "strict", _BYTE_LETTERS)
             ids = [token.id for token in self._model.tokenize(spelt)]
+        elif self._may_cut and piece.startswith("\n") and _ONE_PRE_TOKEN.fullmatch(piece, 1):
+            return self._line_feed + self._encode_piece(piece[1:])
         else:
             ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
@@ -167,7 +170,9 @@ def _certain_cuts(data: np.ndarray) -> np.ndarray:
     before, lead = data[places - 1], data[np.maximum(places - 2, 0)]
     # These lead bytes start the characters from U+00C0 to U+07FF, none of which is white space.
     after_visible = _VISIBLE[before] | ((lead >= 0xC3) & (lead <= 0xDF))
-    return places[np.where(_BLANK[data[places]], after_visible, _ALPHANUMERIC[before])]
+    # Those up to U+00FF are letters, except for the signs of multiplication and division.
+    after_letter = _ALPHANUMERIC[before] | ((lead == 0xC3) & (before != 0x97) & (before != 0xB7))
+    return places[np.where(_BLANK[data[places]], after_visible, after_letter)]
 
 
 def _respects_cuts(tokenizer: Tokenizer) -> bool:

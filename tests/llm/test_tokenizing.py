@@ -26,6 +26,11 @@ def test_pieces_give_the_ids_of_the_whole_text(tokenizer, plain_ids, texts):
     assert encode_all(tokenizer.encoder(), texts) == list(map(plain_ids, texts))
 
 
+def test_every_two_byte_character_may_start_a_line_or_end_a_sentence(tokenizer, plain_ids):
+    texts = [f"a\n{each}b\n {each}..\n\n{each},\" 1{each}.)\n{each}" for each in map(chr, range(0x800))]
+    assert encode_all(tokenizer.encoder(), texts) == list(map(plain_ids, texts))
+
+
 def test_forgetting_pieces_changes_no_id(tokenizer, plain_ids):
     encoder = Encoder(tokenizer.definition, remembered_pieces=50)
     for seed in range(5):
