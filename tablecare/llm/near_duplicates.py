@@ -83,13 +83,15 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
 
     Null ids come last. Among rows with one id, a hash of the text and then of the whole row decides.
     """
-    key, rank = unused_name(docs, "key"), unused_name(docs, "rank")
+    *key, rank = (unused_name(docs, name) for name in ("id", "content", "rank"))
     first = F.min(F.struct(F.isnull("doc_id"), "key"))["key"]
-    keepers = _members(docs, simhash).groupBy("component").agg(first.alias(key)).select(key)
-    kept = docs.withColumn(key, row_key()).join(keepers, key, "left_semi")
-    hashed = kept.withColumn(rank, F.xxhash64(F.struct("*").dropFields("text").cast("string")))
-    ranked = hashed.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(rank)))
-    return ranked.where(F.col(rank) == 1).drop(key, rank)
+    keepers = _members(docs, simhash).groupBy("component").agg(first.alias("key")).select("key.*").toDF(*key)
+
+    # Each task drops its repeats of a row before the shuffle, and the join then uses that same shuffle.
+    others = F.xxhash64(F.struct("*").dropFields("text").cast("string"))
+    keyed = docs.withColumns(dict(zip([*key, rank], [row_key()["id"], row_key()["content"], others])))
+    ranked = keyed.withColumn(rank, F.row_number().over(Window.partitionBy(*key).orderBy(rank)))
+    return ranked.where(F.col(rank) == 1).join(keepers, key).drop(*key, rank)
 
 
 def link_fingerprints(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -7,8 +8,8 @@ import xxhash
 from tablecare.llm import queries
 from tablecare.llm.components import connected_components
 from tablecare.llm.near_duplicates import SimHash, drop_near_duplicates, find_groups, link_fingerprints
-from tests.llm.corpus import documents, odd_rows, read_table, words_of
-from tests.support import bag
+from tests.llm.corpus import documents, odd_rows, prose, read_table, words_of
+from tests.support import bag, plan_of
 
 
 def fingerprint(text):
@@ -86,6 +87,15 @@ def test_exactly_one_row_of_each_group_stays_with_its_columns(odd_docs):
     assert sorted(row.doc_id for row in kept.collect()) == [-(2**63), 1, 4, 5, 5, 6, 7, 8, 9]
 
 
+def test_dropping_shuffles_the_texts_once_and_repeated_rows_hardly_at_all(spark, as_if_large):
+    rows = [(1, "a much repeated row")] * 2_000 + [(seed, prose(seed, 30)) for seed in range(2, 12)]
+    kept = drop_near_duplicates(documents(spark, rows))
+    above_texts = plan_of(kept).split("LocalTable")[0]
+    steps = re.findall(r"Exchange hashpartitioning|WindowGroupLimit.*Partial|Join", above_texts)
+    assert [step.split()[0] for step in steps] == ["Join", "Exchange", "WindowGroupLimit"]
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(1, 12))
+
+
 def test_a_group_without_ids_and_an_empty_table(spark, no_docs):
     nameless = documents(spark, [(None, "a b"), (None, "A  B")])
     assert [row.component_id for row in find_groups(nameless).collect()] == [None, None]
