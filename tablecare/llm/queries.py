@@ -51,10 +51,10 @@ def token_counts(
     spark: SparkSession, data_dir: str, edits: DataFrame | None = None, tokenizer_path: str | None = None
 ) -> DataFrame:
     """Every document's tokens before and after ``edits``, and the characters that the last count had to encode."""
-    tokenizer = TokenizerFile.read(tokenizer_path)
-    counted = count_tokens(corpus_table(spark, data_dir), tokenizer)
+    docs, tokenizer = corpus_table(spark, data_dir), TokenizerFile.read(tokenizer_path)
+    counted = count_tokens(docs, tokenizer)
     if edits is not None:
-        counted = apply_edits(counted, edits, tokenizer)
+        counted = apply_edits(counted, edits, tokenizer, skewed_like=docs)
     before = (F.col("n_tokens") - F.col("token_change")).alias("n_tokens")
     return counted.select("doc_id", before, F.col("n_tokens").alias("n_tokens_edited"), "n_edits", "chars_encoded")
 

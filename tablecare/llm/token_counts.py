@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tablecare.llm.arrays import offsets_of, ranges, sums
 from tablecare.llm.texts import ROW_BYTES, SLICE_BYTES, document_rows, let_tasks_import, text_slices, whole_text
 from tablecare.llm.tokenizing import Encoder, TokenizerFile
+from tablecare.operators.skew import find_hot_keys
 
 _PIECES_PER_LEAF = 32
 
@@ -54,7 +55,9 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     return document_rows(docs).mapInArrow(partial(_plant_trees, tokenizer), from_arrow_schema(_COUNTED))
 
 
-def apply_edits(counted: DataFrame, edits: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
+def apply_edits(
+    counted: DataFrame, edits: DataFrame, tokenizer: TokenizerFile, *, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Edit the texts in a result of ``count_tokens`` or of this function, and bring their counts up to date.
 
     An edit (``doc_id``, ``seq``, ``start``, ``length``, ``replacement``) replaces ``length`` characters from the
@@ -65,6 +68,9 @@ def apply_edits(counted: DataFrame, edits: DataFrame, tokenizer: TokenizerFile)
     Ties in ``seq`` go by start, length and replacement, and a null ``seq`` comes first. Copies of an edit count once.
     Ranges are clipped to the text, a null length is 0 and a null replacement is empty. An edit applies to all rows
     with its id; one with a null or unknown id, or a null start, does nothing.
+
+    The rows of a hot id are cut into parts, each of which gets the id's edits. When ``counted`` is not stored,
+    ``skewed_like`` names the plain documents in which to look for such ids, so that no text is encoded twice.
     """
     let_tasks_import(counted.sparkSession)
     change = F.struct(
@@ -73,9 +79,14 @@ def apply_edits(counted: DataFrame, edits: DataFrame, tokenizer: TokenizerFile)
         whole_text("replacement").alias("replacement"),
     )
     usable = edits.dropna(subset=["doc_id", "start"]).select(F.col("doc_id").cast("bigint"), change.alias("edit"))
-    trees = counted.select("doc_id", "text", "char_sums", "token_sums")
-    merged = trees.unionByName(usable.distinct(), allowMissingColumns=True)
-    in_order = merged.repartition(F.coalesce("doc_id", F.xxhash64("text"))).sortWithinPartitions("doc_id", "edit")
+
+    hot = find_hot_keys(counted if skewed_like is None else skewed_like, ["doc_id"])
+    own_part = F.when(hot.is_hot(), F.pmod(F.xxhash64(F.spark_partition_id(), "text"), hot.part_count())).otherwise(0)
+    trees = counted.select("doc_id", own_part.alias("part"), "text", "char_sums", "token_sums")
+    for_each_part = usable.distinct().withColumn("part", F.explode(F.sequence(F.lit(0), hot.part_count() - 1)))
+    merged = trees.unionByName(for_each_part, allowMissingColumns=True)
+    spread = merged.repartition(F.coalesce("doc_id", F.xxhash64("text")), "part")
+    in_order = spread.sortWithinPartitions("doc_id", "part", "edit")
     return in_order.mapInArrow(partial(_edit_trees, tokenizer), from_arrow_schema(_COUNTED))
 
 
@@ -185,10 +196,11 @@ def _edit_trees(tokenizer: TokenizerFile, batches: Iterable[pa.RecordBatch]) ->
 
 
 def _edited(encoder: Encoder, rows: Iterable[dict[str, Any]]) -> Iterator[CountedText]:
-    """Work through rows in which each id's texts come first and its edits follow."""
-    for doc_id, group in groupby(rows, itemgetter("doc_id")):
+    """Work through rows in which, for each part of an id, the texts come first and the edits follow."""
+    for (doc_id, _), group in groupby(rows, itemgetter("doc_id", "part")):
         texts = []
         for row in group:
+            del row["part"]
             if edit := row.pop("edit"):
                 for text in texts:
                     text.edit(encoder, edit["start"], edit["length"], edit["replacement"])

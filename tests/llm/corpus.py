@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from functools import cache
 from pathlib import Path
 
@@ -73,6 +74,12 @@ def with_clashing_columns(rows):
     return rows.selectExpr("*", *[f"'mine' AS {name}" for name in CLASHING_NAMES], "map(1, 2) AS `odd.name`")
 
 
+def largest_task_share(rows):
+    """The share of the rows that the busiest task returned."""
+    sizes = Counter(rows.selectExpr("spark_partition_id()").collect())
+    return max(sizes.values()) / sizes.total()
+
+
 def write_corpus(folder, **tables):
     """Write all four corpus tables, those not given without rows, and return the folder."""
     Path(folder).mkdir(parents=True, exist_ok=True)

@@ -4,7 +4,7 @@ from hypothesis import strategies as st
 
 from tablecare.llm import queries
 from tablecare.llm.token_counts import apply_edits, count_tokens, counted_texts
-from tests.llm.corpus import documents, odd_rows, prose, read_table, with_clashing_columns
+from tests.llm.corpus import documents, largest_task_share, odd_rows, prose, read_table, with_clashing_columns
 from tests.llm.test_tokenizing import tricky_texts
 from tests.support import bag
 
@@ -67,6 +67,15 @@ def test_odd_edits_have_the_documented_effect(spark, tokenizer, plain_ids):
     assert bag(found) == bag([(*row, len(plain_ids(row[1]))) for row in expected])
 
 
+def test_the_rows_of_a_hot_id_are_spread_and_each_gets_every_edit_once(spark, as_if_large, tokenizer, plain_ids):
+    rows = [(7, prose(number % 20, 9)) for number in range(200)] + [(8, "another text"), (9, "left alone")]
+    edits = documents(spark, [(7, 2, 0, 0, "b "), (7, 1, 0, 0, "a "), (8, 1, 0, 0, "c ")], EDITS)
+    edited = apply_edits(count_tokens(documents(spark, rows), tokenizer), edits, tokenizer)
+    expected = [(doc_id, {7: "b a ", 8: "c ", 9: ""}[doc_id] + text) for doc_id, text in rows]
+    assert bag(edited.select("doc_id", "text", "n_tokens")) == bag([(*row, len(plain_ids(row[1]))) for row in expected])
+    assert largest_task_share(edited) < 0.5
+
+
 def test_odd_and_empty_tables_are_counted(spark, odd_docs, no_docs, tokenizer, plain_ids):
     no_edits = documents(spark, [], EDITS)
     counted = apply_edits(count_tokens(odd_docs, tokenizer), no_edits, tokenizer).select("doc_id", "n_tokens")
