@@ -23,12 +23,14 @@ from itertools import pairwise
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecare.llm import arrays
 from tablecare.llm.texts import ROW_BYTES, Words, document_rows, let_tasks_import
+from tablecare.operators.skew import find_hot_keys
 from tablecare.session import parallelism, task_count
+from tablecare.sources.working import materialize
 
 # Anchors are shuffled as 32-bit values within buckets. So few shards' worth fill a bucket that they rarely clash.
 _SHARDS_PER_BUCKET = 4
@@ -70,8 +72,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = 2 * 2**
     buckets = max(tasks, shard_count // _SHARDS_PER_BUCKET)
 
     # All four steps read this one shuffle of the texts.
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shard_count)).cast("int")
-    shards = rows.withColumn("shard", shard).repartition(tasks, "shard").groupBy("shard")
+    shards = _deal(rows, shard_count).repartition(tasks, "shard").groupBy("shard")
 
     anchors = shards.applyInArrow(lambda texts: _list_anchors(_Shard(texts, window), buckets), _ANCHORS)
     windows = shards.cogroup(_shared_anchors(anchors, tasks).groupBy("shard")).applyInArrow(
@@ -85,6 +86,23 @@ def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = 2 * 2**
     )
 
 
+def _deal(rows: DataFrame, shard_count: int) -> DataFrame:
+    """Give each row a ``shard`` by its content.
+
+    The rows of a hot id may all be equal, so they go by their position instead. That can differ when a task is
+    retried, which is why they are stored with their shards.
+    """
+
+    def dealt(some: DataFrame, *by: Column | str) -> DataFrame:
+        return some.withColumn("shard", F.pmod(F.xxhash64(*by), F.lit(shard_count)).cast("int"))
+
+    hot = find_hot_keys(rows, ["doc_id"])
+    if not hot:
+        return dealt(rows, "doc_id", "text")
+    spread = materialize(dealt(rows.where(hot.is_hot()), F.monotonically_increasing_id()))
+    return dealt(rows.where(~hot.is_hot()), "doc_id", "text").unionByName(spread)
+
+
 class _Shard:
     """A shard's documents in a fixed order, so that a place among its words means the same in every step."""
 

@@ -6,7 +6,7 @@ import pytest
 from tablecare.llm import queries
 from tablecare.llm.repeated_passages import remove_repeats
 from tablecare.llm.sql import REPEATED_PASSAGES
-from tests.llm.corpus import documents, odd_rows, prose, words_of
+from tests.llm.corpus import documents, largest_task_share, odd_rows, prose, words_of
 from tests.support import bag, plan_of
 
 
@@ -54,6 +54,12 @@ def test_hot_copies_and_partly_shared_passages_equal_brute_force(spark, as_if_la
     assert_like_brute_force(documents(spark, rows), rows, shard_bytes=20_000)
 
 
+def test_a_row_that_is_repeated_very_often_is_spread_over_the_shards(spark, as_if_large):
+    rows = [(5, f"{prose(1, 20)} {prose(2, 20)}")] * 200 + [(4, prose(1, 20)), (6, prose(2, 20)), (None, prose(2, 20))]
+    assert_like_brute_force(documents(spark, rows), rows)
+    assert largest_task_share(remove_repeats(documents(spark, rows))) < 0.5
+
+
 def test_odd_and_empty_tables(odd_docs, no_docs):
     assert_like_brute_force(odd_docs, odd_rows())
     assert remove_repeats(no_docs).collect() == []
