@@ -96,8 +96,10 @@ class TokenFiles:
         Rows with one id are ordered by a hash of their text, and null ids come last. No rows give empty tables.
         """
         let_tasks_import(self.spark)
+        # Equal rows are told apart by the partition that they come from, so that a range can end among them.
+        rows = document_rows(docs).withColumn("origin", F.spark_partition_id())
         order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-        in_order = document_rows(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+        in_order = rows.repartitionByRange(*order, "origin").drop("origin").sortWithinPartitions(*order)
         chunks = in_order.mapInArrow(partial(_encode_shard, tokenizer, end_id, codec), from_arrow_schema(_CHUNK))
         chunks.write.options(**_CONTAINER_OPTIONS).parquet(f"{self.folder}/chunks")
 

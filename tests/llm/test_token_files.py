@@ -54,6 +54,13 @@ def test_any_range_is_read_through_the_index(spark, as_if_large, tokenizer, plai
         assert [token for part in parts for token in unpacked(part.ids)] == sequence[start:stop]
 
 
+def test_a_row_that_is_repeated_very_often_is_written_by_several_tasks(spark, as_if_large, tokenizer, tmp_path):
+    files = TokenFiles(spark, str(tmp_path))
+    files.write(documents(spark, [(6, ""), *[(5, "")] * 300, (4, "")]), tokenizer, 0)
+    assert max(chunk.n_documents for chunk in files.index().collect()) < 150
+    assert sorted(files.documents().select("start", "doc_id").collect()) == list(enumerate([4, *[5] * 300, 6]))
+
+
 def test_no_documents_give_empty_files_and_existing_files_are_kept(spark, no_docs, tokenizer, tmp_path):
     files = TokenFiles(spark, str(tmp_path))
     files.write(no_docs, tokenizer, 0)
