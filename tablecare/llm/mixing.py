@@ -4,13 +4,16 @@ A classifier, fitted on a table of labelled documents, gives every document a pr
 that is used at some *rate* then adds rate x tokens x probability to each domain's expected total. The rates are
 fitted by projected gradient descent on the squared misses of the targets. Every step is one aggregation over all
 documents, which returns one number per domain, and the projection keeps each rate between 0 and a maximum.
+
+A document's rate follows from its own probabilities and those few numbers, so resampling needs no join.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -79,24 +82,34 @@ class Mixture:
 
 @dataclass(frozen=True)
 class FittedMixture:
-    """The rate of every row, and for each domain the tokens that were asked for and that the rates give."""
+    """The rate of every row, and for each domain the tokens that were asked for and that the rates give.
+
+    ``posteriors`` computes a document's probabilities, and ``rate_of`` turns a column of them into rates.
+    """
 
     rows: DataFrame
     targets: dict
     expected: dict
+    posteriors: Column
+    rate_of: Callable[[str], Column]
 
     def rates(self) -> DataFrame:
         """Each row's id, tokens, likeliest ``domain``, ``posteriors``, ``rate`` and the number of ``copies`` drawn."""
         likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1
         domain = F.get(F.lit(list(self.targets)).cast("array<string>"), likeliest)
-        return self.rows.select("doc_id", "n_tokens", domain.alias("domain"), "posteriors", "rate", "copies")
+        rated = self.rows.withColumns({"domain": domain, "rate": self.rate_of("posteriors")})
+        copies = _copies(F.col("rate"), F.col("key")).alias("copies")
+        return rated.select("doc_id", "n_tokens", "domain", "posteriors", "rate", copies)
 
     def resample(self, docs: DataFrame) -> DataFrame:
-        """The rows that the rates were fitted for, with all their columns, each as often as its ``copies`` say."""
-        key, copies = unused_name(docs, "key"), unused_name(docs, "copies")
-        drawn = self.rows.where(F.col("copies") > 0).select("key", "copies").distinct().toDF(key, copies)
-        kept = docs.withColumn(key, row_key()).join(drawn, key)
-        return kept.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(key, copies)
+        """The rows, with all their columns, each as often as its ``copies`` say. Nothing is shuffled.
+
+        Rows that the rates were not fitted for, such as a later delivery, are rated by the same steps.
+        """
+        chances, copy = unused_name(docs, "posteriors"), unused_name(docs, "copy")
+        copies = _copies(self.rate_of(chances), row_key()).cast("int")
+        classified = docs.withColumn(chances, self.posteriors)
+        return classified.withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies))).drop(chances, copy)
 
 
 def fit_domain_model(
@@ -160,26 +173,29 @@ def fit_mixture(
     steps, moved = [], np.abs(targets - expected)
     while moved.max(initial=0) > mixture.tolerance * total and len(steps) < mixture.max_steps:
         steps.append(np.divide(targets - expected, available, out=np.zeros(len(domains)), where=available > 0))
-        before, (_, expected) = expected, expected_tokens(_rate(start, steps, mixture.max_rate))
+        before, (_, expected) = expected, expected_tokens(_rate(start, steps, mixture.max_rate, "posteriors"))
         moved = np.abs(expected - before)
     if np.abs(targets - expected).max(initial=0) > 0.01 * total:
         _logger.warning("the domains %s get %s tokens instead of %s", list(domains), expected.round(), targets.round())
 
-    lot = F.shiftrightunsigned(F.xxhash64("key"), 11) / 2.0**53
-    rated = rows.withColumn("rate", _rate(start, steps, mixture.max_rate))
-    drawn = rated.withColumn("copies", F.floor(F.col("rate") + lot))
-    return FittedMixture(drawn, dict(zip(domains, targets.tolist())), dict(zip(domains, expected.tolist())))
+    asked, given = (dict(zip(domains, totals.tolist())) for totals in (targets, expected))
+    return FittedMixture(rows, asked, given, chances, partial(_rate, start, steps, mixture.max_rate))
 
 
 def _features(words: Words) -> np.ndarray:
     return (words.vocabulary_hashes() >> (64 - _FEATURE_BITS)).view(np.int64)
 
 
-def _rate(start: float, steps: list[np.ndarray], max_rate: float) -> Column:
+def _copies(rate: Column, key: Column) -> Column:
+    lot = F.shiftrightunsigned(F.xxhash64(key), 11) / 2.0**53
+    return F.floor(rate + lot)
+
+
+def _rate(start: float, steps: list[np.ndarray], max_rate: float, posteriors: str) -> Column:
     """A row's rate after the steps. Replaying them is cheaper than writing all rates anew after each."""
 
     def take_step(rate: Column, step: Column) -> Column:
-        pulls = F.zip_with("posteriors", step, lambda chance, pull: chance * pull)
+        pulls = F.zip_with(posteriors, step, lambda chance, pull: chance * pull)
         moved = F.aggregate(pulls, rate, lambda so_far, pull: so_far + pull)
         return F.least(F.greatest(moved, F.lit(0.0)), F.lit(max_rate))
 

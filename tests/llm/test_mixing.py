@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tablecare.llm import queries
 from tablecare.llm.mixing import Mixture, fit_domain_model, fit_mixture
 from tests.llm.corpus import documents, odd_rows, prose, read_table
-from tests.support import bag
+from tests.support import bag, plan_of
 
 MEMBERS = "doc_id BIGINT, text STRING, size INT, chances ARRAY<DOUBLE>"
 
@@ -34,6 +34,20 @@ def test_soft_members_get_the_rates_of_a_plain_descent_and_meet_the_targets(spar
     assert bag(fitted.resample(docs).select("doc_id")) == {(row.doc_id,): row.copies for row in rows if row.copies}
 
 
+def test_a_later_delivery_is_resampled_by_the_fitted_steps(spark):
+    _, fitted = fit(spark, [(10, [1.0, 0.0, 0.0]), (10, [0.0, 1.0, 0.0])], Mixture({"a": 1}))
+    later = documents(spark, [*[(7, "new", 3, [1.0, 0.0, 0.0])] * 3, (8, "new", 3, [0.0, 1.0, 0.0])], MEMBERS)
+    assert bag(fitted.resample(later).select("doc_id")) == {(7,): 6}
+
+
+def test_the_sample_is_resampled_as_rated_and_without_a_shuffle(spark, sample_dir):
+    docs = queries.corpus_table(spark, sample_dir)
+    fitted = queries.mix_domains(docs)
+    mixed = fitted.resample(docs)
+    assert bag(mixed.select("doc_id")) == {(row.doc_id,): row.copies for row in fitted.rates().collect() if row.copies}
+    assert plan_of(mixed).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(mixed)
+
+
 def test_a_target_out_of_reach_stops_at_the_highest_rate_and_warns(spark, caplog):
     rows = [(1_000, [1.0, 0.0, 0.0]), (10, [0.0, 1.0, 0.0]), (990, [0.0, 0.0, 1.0])]
     rows += [(None, None), (0, [None, 1.0, 0.0])]
