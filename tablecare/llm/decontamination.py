@@ -157,10 +157,12 @@ class _ItemIndex:
         """What each text leaks of this block."""
         words = Words.folded(texts)
         hashes = words.hashes()
+        rows, seeds, starts = self._likely_seeds(words, hashes)
         found = [dict(_NO_LEAK) for _ in range(len(texts))]
-        for row, item in self._candidates(words, hashes):
+        for row, item in self._candidates(rows, seeds, len(texts)):
             item_words = self.hashes[self.offsets[item] : self.offsets[item + 1]]
-            tiles = greedy_tiles(item_words, hashes[words.offsets[row] : words.offsets[row + 1]], self.min_tile)
+            own = slice(*np.searchsorted(rows, [row, row + 1]))
+            tiles = self._tiles(item_words, hashes[words.offsets[row] :], seeds[own], starts[own])
             tiled = sum(length for _, _, length in tiles)
             if tiled >= self.needed[item]:
                 found[row]["n_items"] += 1
@@ -168,17 +170,34 @@ class _ItemIndex:
                     found[row].update(coverage=tiled / len(item_words), item_id=self.item_ids[item], tiles=tiles)
         return pa.array(found, _LEAK)
 
-    def _candidates(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The pairs of a text and an item whose shared seeds cover enough. Tiles cannot cover any other word."""
+    def _likely_seeds(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, hash and start within its text of each seed that an item may have too, in order of row and hash."""
         places = words.window_starts(self.min_tile)
         seeds = arrays.rolling_hashes(hashes, self.min_tile)[places]
         likely = self.flags[(seeds & (len(self.flags) - 1)).view(np.int64)]
-        rows, seeds = np.searchsorted(words.offsets, places[likely], "right") - 1, seeds[likely]
+        places, seeds = places[likely], seeds[likely]
+        rows = np.searchsorted(words.offsets, places, "right") - 1
+        order = np.lexsort((seeds, rows))
+        return rows[order], seeds[order], (places - words.offsets[rows])[order]
+
+    def _tiles(self, item: np.ndarray, text: np.ndarray, seeds: np.ndarray, starts: np.ndarray) -> list[tuple]:
+        """Tile an item with only the words under its own seeds, so that a long text is not read once for each item."""
+        wanted = np.unique(arrays.rolling_hashes(item, self.min_tile))
+        firsts, stops = (np.searchsorted(seeds, wanted, side) for side in ("left", "right"))
+        places = np.unique(starts[arrays.ranges(firsts, stops - firsts), None] + np.arange(self.min_tile))
+
+        # A zero stands in each gap, and no tile reaches across it.
+        gaps = np.flatnonzero(np.diff(places) > 1) + 1
+        excerpt, origins = np.insert(text[places], gaps, 0), np.insert(places, gaps, 0)
+        return [(start, int(origins[at]), length) for start, at, length in greedy_tiles(item, excerpt, self.min_tile)]
+
+    def _candidates(self, rows: np.ndarray, seeds: np.ndarray, row_count: int) -> Iterator[tuple[int, int]]:
+        """The pairs of a text and an item whose shared seeds cover enough. Tiles cannot cover any other word."""
         firsts = np.searchsorted(self.seeds, seeds)
         sizes = np.searchsorted(self.seeds, seeds, "right") - firsts
         rows, firsts, sizes = np.unique(np.stack([rows, firsts, sizes])[:, sizes > 0], axis=1)
 
-        row_offsets = np.searchsorted(rows, np.arange(len(words.offsets)))
+        row_offsets = np.searchsorted(rows, np.arange(row_count + 1))
         for part in arrays.slices_within(arrays.sums(sizes, row_offsets), _JOINED_SEEDS):
             hits = slice(row_offsets[part.start], row_offsets[part.stop])
             joined = self.places[arrays.ranges(firsts[hits], sizes[hits])]

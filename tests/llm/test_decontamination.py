@@ -1,3 +1,4 @@
+import random
 import re
 
 import numpy as np
@@ -6,7 +7,7 @@ from hypothesis import strategies as st
 
 from tablecare.llm import queries
 from tablecare.llm.arrays import scramble
-from tablecare.llm.decontamination import drop_contaminated, find_leaks, greedy_tiles
+from tablecare.llm.decontamination import Tiling, drop_contaminated, find_leaks, greedy_tiles
 from tests.llm.corpus import documents, odd_rows, prose, read_table
 from tests.support import bag, plan_of
 
@@ -61,6 +62,22 @@ def test_reordered_and_restyled_items_are_caught_and_fragments_are_not(spark):
     assert found[6] == (True, 1, 1.0, 8, [(0, 2, 4)])
 
 
+def test_scattered_and_overlapping_parts_of_an_item_are_tiled_like_brute_force(spark):
+    chance = random.Random(1)
+    item = chance.choices("abc", k=20)
+    texts = [chance.choices("abcx", k=chance.randint(0, 70)) for _ in range(200)]
+    docs, benchmark = documents(spark, enumerate(map(" ".join, texts))), documents(spark, [(1, " ".join(item))], ITEMS)
+    found = find_leaks(docs, benchmark, Tiling(min_tile=3, min_coverage=0.01, min_words=1)).orderBy("doc_id").collect()
+    assert [row.tiles for row in found] == [tiles_by_brute_force(item, text, 3) for text in texts]
+
+
+def test_a_document_that_holds_a_whole_benchmark_leaks_every_item(spark):
+    items = [(number, numbered(30 * number, 30 * number + 30)) for number in range(3_000)]
+    docs = documents(spark, [(1, " next ".join(text for _, text in reversed(items)))])
+    [found] = find_leaks(docs, documents(spark, items, ITEMS)).collect()
+    assert found == (1, True, 3_000, 1.0, 0, [(0, 2_999 * 31, 30)])
+
+
 def test_a_word_of_the_document_lies_under_one_tile_only(spark):
     benchmark = documents(spark, [(1, " ".join([numbered(0, 10)] * 3))], ITEMS)
     docs = documents(spark, [(1, numbered(0, 10)), (2, f"{numbered(0, 10)} and {numbered(0, 10)}")])
