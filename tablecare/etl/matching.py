@@ -3,6 +3,8 @@
 Names are never compared with all others. A customer's name is cut into segments, of one character unless it is very
 long, and filed under each *gap*: what is left when one segment is taken out. A single typing error lies within one
 segment, so the mistyped name shares a gap with the right one. Only names that share a gap are compared.
+
+Gaps are dozens of times as many as names, so they are never broadcast, and their number sets the number of tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tablecare.functions.text import ascii_lower
 from tablecare.operators.joins import fan_out, lookup, materialize_if_large
+from tablecare.operators.reports import total
+from tablecare.session import parallelism, tasks_for
 from tablecare.sources.working import materialize
 
 _MAX_SEGMENTS = 64
@@ -28,10 +32,13 @@ def match_by_name(records: DataFrame, customers: DataFrame) -> DataFrame:
     unlinked = materialize_if_large(unknown.drop("customer_id").distinct())
     namesakes = customers.groupBy(_plain_name()).agg(F.count("*").alias("customers"), F.min("customer_id").alias("id"))
 
-    known = _gaps(namesakes.withColumn("length", F.length("name"))).withColumnRenamed("name", "known_name")
+    known_names = namesakes.withColumn("length", F.length("name"))
     lengths = F.explode(F.sequence(F.length("name") - 1, F.length("name") + 1)).alias("length")
-    typed = _gaps(unlinked.select("name").distinct().select("name", lengths))
-    pairs = fan_out(known, typed, ["gap"]).withColumn("distance", F.levenshtein("name", "known_name", 1))
+    typed_names = unlinked.select("name").distinct().select("name", lengths)
+    tasks = _tasks_for_gaps(known_names.select("length").union(typed_names.select("length")))
+
+    known, typed = _gaps(known_names, tasks).withColumnRenamed("name", "known_name"), _gaps(typed_names, tasks)
+    pairs = fan_out(known, typed, ["gap"], tasks=tasks).withColumn("distance", F.levenshtein("name", "known_name", 1))
     close = pairs.where(F.col("distance") >= 0).select("name", "distance", "customers", "id").distinct()
 
     counted = close.groupBy("name", "distance").agg(F.sum("customers").alias("candidates"), F.min("id").alias("id"))
@@ -50,11 +57,20 @@ def _plain_name() -> Column:
     return ascii_lower(F.trim(F.regexp_replace("company_name", " +", " "))).alias("name")
 
 
-def _gaps(names: DataFrame) -> DataFrame:
+def _segment_count() -> Column:
+    return F.least(F.zeroifnull("length").cast("bigint"), F.lit(_MAX_SEGMENTS))
+
+
+def _tasks_for_gaps(lengths: DataFrame) -> int:
+    spark = lengths.sparkSession
+    return max(parallelism(spark), tasks_for(spark, lengths.agg(total(_segment_count())).first()[0]))
+
+
+def _gaps(names: DataFrame, tasks: int) -> DataFrame:
     """One row per ``gap`` that ``name`` would share with a name of the given ``length``."""
-    name, length = F.col("name"), F.col("length").cast("bigint")
-    segments = F.least(length, F.lit(_MAX_SEGMENTS))
-    each = names.where((name != "") & (length > 0)).withColumn("segment", F.explode(F.sequence(F.lit(0), segments - 1)))
+    name, length, segments = F.col("name"), F.col("length").cast("bigint"), _segment_count()
+    spread = names.where((name != "") & (length > 0)).repartition(tasks, "name", "length")
+    each = spread.withColumn("segment", F.explode(F.sequence(F.lit(0), segments - 1)))
     start, stop = (F.floor((F.col("segment") + side) * length / segments) for side in (0, 1))
     gap = F.xxhash64(length, start, F.left(name, start.cast("int")), F.right(name, (length - stop).cast("int")))
     return each.withColumn("gap", gap).drop("length", "segment")

@@ -17,6 +17,7 @@ from tablecare.sources.working import materialize
 
 _PART = "_part"
 _LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
+_MAX_BROADCAST_ROWS = 1_000_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -78,14 +79,18 @@ def lookup(
     return join(salted, dimension.withColumn(_PART, F.explode(_all_parts(hot))), [*keys, _PART]).drop(_PART)
 
 
-def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str], *, tasks: int | None = None) -> DataFrame:
     """The inner join for results that are far larger than their inputs, such as a role's members with its rights.
 
     Work is spread by the size of the result: a prolific key's larger side is cut into parts, and its smaller
     side is repeated for each. The number of tasks is fixed, or Spark would merge them for their small inputs.
+
+    A small ``right`` is broadcast, unless the caller asks for a shuffle over so many ``tasks``. It is counted first,
+    because the optimizer takes exploded rows to be as few as the rows they came from.
     """
-    tasks = parallelism(left.sparkSession)
-    if fits_broadcast(right):
+    is_small = tasks is None and fits_broadcast(right) and right.count() <= _MAX_BROADCAST_ROWS
+    tasks = tasks or parallelism(left.sparkSession)
+    if is_small:
         return left.repartition(tasks, *left.columns).join(F.broadcast(right), list(keys))
 
     def spread(rows: DataFrame, cut: HotKeys, repeated: HotKeys) -> DataFrame:
@@ -94,7 +99,9 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
         return own.withColumn(_PART, F.explode(parts)).repartition(tasks, *keys, _PART)
 
     cut_left, cut_right = find_prolific_keys(left, right, keys)
-    return spread(left, cut_left, cut_right).join(spread(right, cut_right, cut_left), [*keys, _PART]).drop(_PART)
+    # Without the hint, Spark would still broadcast a side that it takes to be small.
+    spread_right = spread(right, cut_right, cut_left).hint("merge")
+    return spread(left, cut_left, cut_right).join(spread_right, [*keys, _PART]).drop(_PART)
 
 
 def as_of(

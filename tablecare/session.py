@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -17,6 +18,7 @@ from pyspark.sql import SparkSession
 from tablecare.errors import ConfigurationError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+TASK_ROWS_SETTING = "spark.tablecare.taskRows"
 
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -26,6 +28,7 @@ _DEFAULT_SETTINGS = {
     # A job has far more stages than the hundred whose compiled code Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+_DEFAULT_TASK_ROWS = 500_000
 _MAX_ACTIONS_AT_ONCE = 8
 
 
@@ -83,6 +86,11 @@ def parallelism(spark: SparkSession) -> int:
     return cores if _is_single_machine(spark) else max(cores, task_count(spark))
 
 
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """The number of tasks that gives each at most about ``spark.tablecare.taskRows`` of so many rows."""
+    return math.ceil(rows / int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS))))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 

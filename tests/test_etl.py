@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tablecare.etl import cleaning, queries, sql
+from tablecare.etl import cleaning, matching, queries, sql
 from tablecare.etl.repairs import convert_to_ledger
 from tablecare.etl.spend_models import learn_tiers
 from tablecare.sources.inputs import InputFolder
@@ -259,3 +259,19 @@ def test_without_training_rows_no_region_is_predicted(spark, tmp_path):
     folder = write_tables(tmp_path, shop_customers=customers)
     expected = [(1, "missing", None), (2, "missing", None), (3, "missing", None), (-5, "test", None)]
     assert bag(queries.impute_regions(spark, folder)) == bag(expected)
+
+
+def test_names_are_matched_without_broadcasting_their_gaps(spark, tmp_path, monkeypatch):
+    # The company names are made up for the test.
+    known, typed = ["Alder Foods", "Birch Deli", "Birch Dell"], [" ALDER  food", "Birch Del", "Cedar", None]
+    folder = write_tables(
+        tmp_path,
+        shop_customers=[{"customer_id": number, "company_name": name} for number, name in enumerate(known)],
+        crm_customers=[{"record_id": number, "company_name": name} for number, name in enumerate(typed)],
+    )
+    plans = []
+    monkeypatch.setattr(matching, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    unmatched = [(number, "unmatched", None, None, 0) for number in (2, 3)]
+    expected = [(0, "matched", 0, 1, 1), (1, "ambiguous", None, 1, 2), *unmatched]
+    assert bag(queries.crm_match_customers(spark, folder)) == bag(expected)
+    assert "SortMergeJoin [gap" in plans[-1] and "BroadcastHashJoin [gap" not in plans[-1]

@@ -68,6 +68,13 @@ def test_a_fan_out_spreads_a_key_with_a_large_result(spark, members, rights, bro
         assert joined.count() == joined.distinct().count() == members * rights + 50
 
 
+def test_a_fan_out_does_not_broadcast_rows_that_only_look_few(spark):
+    exploded = spark.range(1100).select(F.explode(F.sequence(F.col("id") * 1000, F.col("id") * 1000 + 999)).alias("id"))
+    joined = fan_out(spark.range(10), exploded, ["id"])
+    assert "Broadcast" not in plan_of(joined)
+    assert bag(joined) == bag(spark.range(10))
+
+
 def test_a_window_spreads_a_hot_group(spark, skewed):
     with settings(spark, NEVER_BROADCAST):
         numbered = over_groups(skewed, ["key"], ["id"], {"number": RunningCount()})
