@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from tablecare.audit.feed import check_feed, rejected_records
 from tablecare.audit.log import ENTRY_SCHEMA, roll_forward
-from tablecare.audit.replay import imaged_records, json_image, replay_arrivals, table_rows
-from tablecare.operators.joins import lookup
+from tablecare.audit.replay import imaged_records, json_image, last_seq_of, replay_arrivals, table_rows
+from tablecare.operators.joins import lookup, materialize_if_large, sparse_lookup
+from tablecare.operators.reports import labelled
 from tablecare.session import run_together
 from tablecare.sources.logs import AppendLog, SequenceLog
-from tablecare.sources.stored import OutputFolder
+from tablecare.sources.stored import COMPACT, OutputFolder
 from tablecare.sources.working import materialize, working_scope
 
 
@@ -45,7 +46,7 @@ class AuditedTables:
 
         def start(name: str) -> None:
             if not self.folder[name].exists():
-                self.folder[name].replace(first_rows(name))
+                self.folder[name].replace(first_rows(name), options=COMPACT)
 
         run_together(self.folder.spark, self.log.create, *[partial(start, name) for name in self.names])
 
@@ -72,29 +73,38 @@ class AuditedTables:
         return self.log.read_from(seq).drop("id").unionByName(self._ignored_deletes.read_from(seq))
 
     def _plan(self, feed: DataFrame) -> None:
-        """Store, as they are to be, all entries from the first new record on."""
+        """Store, as they are to be, all entries from the first new record on, and which of them were replayed."""
         tables, image = {name: self.folder[name].read() for name in self.names}, json_image()
         delivered = imaged_records(feed, tables, image)
         known = self._entries_from(_first_seq(delivered)).select("seq")
-        arrived = materialize(lookup(delivered, known, ["seq"], "left_anti"))
+        arrived = materialize(lookup(delivered, known, ["seq"], "left_anti"), COMPACT)
         if (first_seq := _first_seq(arrived)) is None:
             return
 
         later = self._entries_from(first_seq)
-        changed = materialize(replay_arrivals(arrived, later, lambda keys: table_rows(keys, tables, image)))
-        corrected = later.where(F.isnotnull("op")).join(changed, "seq", "left_semi").groupBy("table_name").count()
+        current_rows = partial(table_rows, tables=tables, image=image)
+        replayed = materialize(replay_arrivals(arrived, later, current_rows, keep_unchanged=True), COMPACT)
+        # Most replayed entries lie beyond the end of the log, and need not be held against it.
+        within = replayed.where(F.col("seq") <= last_seq_of(later))
+        revised = materialize_if_large(within.select("seq", F.col("old_row").alias("revised_row")))
+        compared = sparse_lookup(later.where(F.isnotnull("op")), revised, ["seq"], "inner")
+        corrected = compared.where(~F.col("old_row").eqNullSafe(F.col("revised_row"))).groupBy("table_name").count()
         facts = {"first_seq": first_seq, "corrected": dict(corrected.collect())}
-        unchanged = later.join(changed, "seq", "left_anti")
-        self.folder["pending_entries"].replace(unchanged.unionByName(changed), facts=facts)
+        unchanged = sparse_lookup(later, revised.select("seq"), ["seq"], "left_anti")
+        entries = labelled(unchanged, is_replayed=False).unionByName(labelled(replayed, is_replayed=True))
+        self.folder["pending_entries"].replace(entries, facts=facts, options=COMPACT)
 
     def _apply_pending(self) -> dict[str, int]:
         pending = self.folder["pending_entries"]
         if not pending.exists():
             return dict.fromkeys(self.names, 0)
-        entries, facts = pending.read(), pending.last_write().facts()
+        planned, facts = pending.read(), pending.last_write().facts()
+        entries = planned.drop("is_replayed")
+        # The tables already show the other entries. Merging those too is harmless, so unmarked entries all count.
+        replayed = planned.where("is_replayed") if "is_replayed" in planned.columns else planned
 
         def merge(name: str) -> None:
-            self.folder[name].replace(roll_forward(self.folder[name].read(), name, entries))
+            self.folder[name].replace(roll_forward(self.folder[name].read(), name, replayed), options=COMPACT)
 
         run_together(
             self.folder.spark,

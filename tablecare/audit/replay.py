@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tablecare.audit.feed import key_of, record_key
 from tablecare.functions.images import row_image
-from tablecare.operators.joins import lookup, materialize_if_large, null_safe_join
+from tablecare.operators.joins import materialize_if_large, null_safe_join, sparse_lookup
 from tablecare.operators.keyed import operation
 from tablecare.operators.reports import labelled, union_all
 from tablecare.operators.windows import Following, Preceding, RunningCount, over_groups
@@ -58,7 +58,7 @@ def table_rows(keys: DataFrame, tables: Mapping[str, DataFrame], image: Image) -
 
     def rows_of(name: str, table: DataFrame) -> DataFrame:
         own_keys = keys.where(F.col("table_name") == name).select(F.col("row_key").alias(key_of(table)))
-        rows = table.join(own_keys, key_of(table), "left_semi")
+        rows = sparse_lookup(table, own_keys, [key_of(table)], "left_semi")
         imaged = rows.select(F.col(key_of(table)).alias("row_key"), image(table.schema).alias("new_row"))
         return labelled(imaged, table_name=name)
 
@@ -96,16 +96,26 @@ def replay_feed(
 
 
 def overtaken_entries(arrived: DataFrame, later: DataFrame) -> DataFrame:
-    """Those of the ``later`` entries whose row is also changed by a record that has only now ``arrived``."""
-    return lookup(later, materialize_if_large(arrived.select(*ROW).distinct()), ROW, "left_semi")
+    """Those of the ``later`` entries that do not precede their row's first record that has only now ``arrived``."""
+    late = arrived.where(F.col("seq") <= last_seq_of(later)).groupBy(*ROW).agg(F.min("seq").alias("_late_seq"))
+    entries = sparse_lookup(later, materialize_if_large(late), ROW, "inner")
+    return entries.where(F.col("seq") >= F.col("_late_seq")).drop("_late_seq")
 
 
-def replay_arrivals(arrived: DataFrame, later: DataFrame, current_rows: RowSource) -> DataFrame:
+def last_seq_of(entries: DataFrame) -> int | None:
+    """The highest ``seq``, if there is one."""
+    return entries.agg(F.max("seq")).first()[0]
+
+
+def replay_arrivals(
+    arrived: DataFrame, later: DataFrame, current_rows: RowSource, *, keep_unchanged: bool = False
+) -> DataFrame:
     """The entries of newly ``arrived`` records, and the ``later`` entries that they give another old row.
 
-    ``later`` holds the entries so far, ignored deletes included, from the lowest ``seq`` that arrived. A key without
-    such entries carries on from its current row. Any other goes back to the old row of the first of them, so no
-    earlier history is needed.
+    ``later`` holds the entries so far, ignored deletes included, from the lowest ``seq`` that arrived. A key none of
+    whose entries was overtaken carries on from its current row. Any other goes back to the old row of the first that
+    was, so no earlier history is needed. With ``keep_unchanged`` every overtaken entry is returned, so that the result
+    holds the last entry of each of its keys.
     """
     redone = materialize_if_large(overtaken_entries(arrived, later))
     rewound = redone.groupBy(*ROW).agg(F.min_by("old_row", "seq").alias("new_row"))
@@ -114,6 +124,8 @@ def replay_arrivals(arrived: DataFrame, later: DataFrame, current_rows: RowSourc
         return rewound.unionByName(current_rows(materialize(keys.join(rewound, list(ROW), "left_anti"))))
 
     replayed = replay_records(arrived.unionByName(redone.select(*arrived.columns)), rows_before).drop("previous_seq")
+    if keep_unchanged:
+        return replayed
     return null_safe_join(replayed, redone.select("seq", "old_row"), ["seq", "old_row"], "left_anti")
 
 

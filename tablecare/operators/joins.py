@@ -19,6 +19,11 @@ _PART = "_part"
 _LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 _MAX_BROADCAST_ROWS = 1_000_000
 
+# A sieve is a Bloom filter kept as a table of 64-bit words. Once it is full it lets more rows through, and loses none.
+_SIEVED_JOINS = ("inner", "left_semi", "left_anti")
+_KEYS_PER_WORD = 4
+_MAX_SIEVE_WORDS = 2**19
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of ``rows``, which rests on the sizes of the files they come from."""
@@ -66,17 +71,30 @@ def lookup(
     """
     if how not in _LOOKUP_JOINS:
         raise ValueError(f"how must be one of {_LOOKUP_JOINS}, not {how!r}")
-
-    def join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-        return null_safe_join(left, right, on, how) if null_safe else left.join(right, list(on), how)
-
     if fits_broadcast(dimension):
-        return join(rows, F.broadcast(dimension), keys)
+        return _join(rows, F.broadcast(dimension), keys, how, null_safe)
     hot = find_hot_keys(rows if skewed_like is None else skewed_like, keys)
-    if not hot:
-        return join(rows, dimension, keys)
-    salted = rows.withColumn(_PART, _own_part(rows, hot))
-    return join(salted, dimension.withColumn(_PART, F.explode(_all_parts(hot))), [*keys, _PART]).drop(_PART)
+    return _shuffled_lookup(rows, dimension, keys, how, hot, null_safe)
+
+
+def sparse_lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A ``lookup`` in which few of the ``rows`` find a partner, such as that of a table in its changed keys.
+
+    If the dimension is too large to broadcast, a sieve of bounded size is broadcast in its place. Only the rows that
+    pass it are shuffled and joined; the others are known to have no partner. Both sides should be cheap to read again.
+    """
+    if how not in _SIEVED_JOINS:
+        raise ValueError(f"how must be one of {_SIEVED_JOINS}, not {how!r}")
+    if rows.select(*keys).dtypes != dimension.select(*keys).dtypes:
+        # Equal values hash alike only when their types are equal too.
+        return lookup(rows, dimension, keys, how)
+    dimension_rows = dimension.count()
+    if fits_broadcast(dimension) and dimension_rows <= _MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(dimension), list(keys), how)
+
+    passed, held_back = _sieve(rows, dimension, keys, min(dimension_rows // _KEYS_PER_WORD + 1, _MAX_SIEVE_WORDS))
+    joined = _shuffled_lookup(passed, dimension.hint("merge"), keys, how, find_hot_keys(rows, keys), null_safe=False)
+    return joined.unionByName(held_back) if how == "left_anti" else joined
 
 
 def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str], *, tasks: int | None = None) -> DataFrame:
@@ -131,6 +149,34 @@ def as_of(
     return answered.where("_asks").drop("_asks", "_setting")
 
 
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:
+    return null_safe_join(left, right, keys, how) if null_safe else left.join(right, list(keys), how)
+
+
+def _shuffled_lookup(
+    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, hot: HotKeys, null_safe: bool
+) -> DataFrame:
+    if not hot:
+        return _join(rows, dimension, keys, how, null_safe)
+    salted = rows.withColumn(_PART, _own_part(rows, hot))
+    repeated = dimension.withColumn(_PART, F.explode(_all_parts(hot)))
+    return _join(salted, repeated, [*keys, _PART], how, null_safe).drop(_PART)
+
+
+def _sieve(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], words: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the dimension, and those whose key is not. A key sets three bits of one word."""
+    key_hash, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
+    word = F.pmod(F.shiftright(key_hash, 18), F.lit(words))
+    places = [F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+
+    sieve = dimension.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    marked = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    passes = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+    return marked.where(passes).drop("_word", "_bits"), marked.where(~passes).drop("_word", "_bits")
+
+
 def _own_part(rows: DataFrame, hot: HotKeys) -> Column:
     # The partition id spreads even identical rows. Unlike a random number, it is the same when a task is retried.
     part = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), hot.part_count())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablecare.errors import SchemaError, UnusableKeyError
 from tablecare.functions.images import row_hashes
+from tablecare.operators.joins import materialize_if_large, sparse_lookup
 from tablecare.session import run_together
 from tablecare.sources.working import materialize
 
@@ -36,9 +37,10 @@ def require_unique_key(rows: DataFrame, keys: Sequence[str]) -> None:
 def merge_changes(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Apply at most one change per key. A change is a whole row, or only a key when ``is_delete`` is true.
 
-    The table is only matched against the changed keys, so it is not shuffled while those can be broadcast.
+    The table is only matched against the changed keys, so few of the rows that stay are shuffled, if any.
     """
-    untouched = table.join(changes.select(*keys), list(keys), "left_anti").select(*table.columns)
+    touched = materialize_if_large(changes.select(*keys))
+    untouched = sparse_lookup(table, touched, keys, "left_anti").select(*table.columns)
     return untouched.unionByName(changes.where(~F.col("is_delete")).select(*table.columns))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablecare.operators.joins import lookup
 from tablecare.operators.ordering import number_rows
 from tablecare.sources.schemas import as_struct, conform
-from tablecare.sources.stored import REPLACE, StoredTable, Write
+from tablecare.sources.stored import COMPACT, REPLACE, StoredTable, Write
 from tablecare.sources.working import inline_rows
 
 
@@ -120,5 +120,5 @@ class SequenceLog:
             count, last_seq = stored.agg(F.count("*"), F.max("seq")).first()
             return {"rows": before["rows"] + count, "last_seq": last_seq if count else before["last_seq"]}
 
-        self.table.replace(rows, after=after, check=measure)
+        self.table.replace(rows, after=after, options=COMPACT, check=measure)
         return self.table.last_write()

@@ -38,6 +38,9 @@ from tablecare.sources import files
 
 REPLACE, APPEND, DROP = "replace", "append", "drop"
 
+# Writer options for rows that are written again and again, such as JSON images, which Snappy packs poorly.
+COMPACT = {"compression": "zstd"}
+
 _logger = logging.getLogger(__name__)
 
 _MARKER, _MOVED = "_COMPLETE.json", "_MOVED"

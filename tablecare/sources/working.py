@@ -5,7 +5,7 @@ Intermediate results go to the shared folder, never to executors' memory or disk
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -21,15 +21,15 @@ from tablecare.sources.schemas import as_struct
 _folders_in_scope: ContextVar[list[ScratchFolder]] = ContextVar("folders_in_scope")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute rows once into a working table, which lasts as long as the application or the ``working_scope``.
 
     This cuts the lineage. It also shows the optimizer the true size of the rows, so that they are broadcast
-    if, and only if, they are small.
+    if, and only if, they are small. ``options`` go to the Parquet writer.
     """
     folder = ScratchFolder(rows.sparkSession)
     _folders_in_scope.get([]).append(folder)
-    rows.write.parquet(folder.path)
+    rows.write.options(**(options or {})).parquet(folder.path)
     folder.discard_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 

@@ -67,3 +67,14 @@ def plan_of(rows, mode="simple"):
     with contextlib.redirect_stdout(io.StringIO()) as text:
         rows.explain(mode)
     return text.getvalue()
+
+
+def shuffled_rows(collected):
+    """The number of rows that were shuffled to collect a DataFrame, with adaptive execution turned off."""
+
+    def written_below(node):
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(written_below(children.apply(index)) for index in range(children.size()))
+
+    return written_below(collected._jdf.queryExecution().executedPlan())

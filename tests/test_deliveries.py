@@ -8,11 +8,13 @@ import pytest
 from tablecare.audit import queries, sql
 from tablecare.audit.feed import apply_records, records_of
 from tablecare.audit.log import roll_back
+from tablecare.audit.replay import overtaken_entries
 from tablecare.cli import main
 from tablecare.plans.audit import run_audit_delivery
 from tablecare.plans.recovery import run_recovery_drill
 from tablecare.plans.sql import RECOVERY_COUNTS
 from tablecare.sources.inputs import CHANGING_TABLES, InputFolder
+from tablecare.sources.working import inline_rows
 from tests.awkward_tables import AwkwardTables
 from tests.support import Stopped, assert_matches_sql, bag, make_unreadable, write_file, write_tables
 
@@ -68,6 +70,23 @@ def test_each_delivery_needs_only_the_stored_state(spark, as_if_large, tmp_path,
     assert max(rejected.values()) == 1
 
 
+def test_only_entries_behind_a_late_record_of_their_row_are_overtaken(spark):
+    def places(*pairs):
+        return inline_rows(spark, pairs, "row_key BIGINT, seq BIGINT").selectExpr("'payments' AS table_name", "*")
+
+    later, arrived = places((1, 10), (1, 30), (1, 50), (2, 20), (3, 40)), places((1, 25), (2, 60), (4, 5))
+    assert bag(overtaken_entries(arrived, later).select("row_key", "seq")) == bag([(1, 30), (1, 50)])
+
+
+def test_a_late_record_leaves_the_row_of_the_last_entry(spark, tmp_path, output):
+    no_rows = dict.fromkeys(CHANGING_TABLES, [])
+    early, late = [payment(1, 10), payment(3, 30), payment(4, 40)], [payment(2, 20)]
+    run_audit_delivery(spark, write_tables(tmp_path / "early", change_feed=early, **no_rows), output.path)
+    report = run_audit_delivery(spark, write_tables(tmp_path / "late", change_feed=late), output.path)
+    assert report.collect()[-1] == ("payments", 1, 3, 0, 1, 1)
+    assert output["payments"].read().first().amount == 40
+
+
 @pytest.mark.parametrize("stopped_at", ["/pending_entries/", "/payments/", "/audit_log/000004", "-drop"])
 def test_a_stopped_delivery_is_finished_by_the_next_run(spark, tmp_path, output, stop_once, stopped_at):
     no_rows = dict.fromkeys(CHANGING_TABLES, [])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablecare.errors import SchemaError, UnusableKeyError, VerificationError
 from tablecare.operators.comparison import compare_checksums, compare_rows, require_same_rows
 from tablecare.operators.graphs import follow_chains, shortest_paths
-from tablecare.operators.joins import as_of, fan_out, lookup
+from tablecare.operators.joins import as_of, fan_out, lookup, sparse_lookup
 from tablecare.operators.keyed import diff_tables, merge_changes
 from tablecare.operators.ordering import By, number_rows
 from tablecare.operators.rewrites import delete_rows, update_rows
@@ -20,7 +20,7 @@ from tablecare.operators.skew import find_hot_keys
 from tablecare.operators.windows import Following, Preceding, RunningCount, over_groups
 from tablecare.session import settings
 from tablecare.sources.working import inline_rows
-from tests.support import bag, plan_of
+from tests.support import bag, plan_of, shuffled_rows
 
 KEYS = st.sampled_from([None, 1, 1, 1, 2, 3])
 VALUES = st.sampled_from([None, "", "a", "A"])
@@ -108,6 +108,25 @@ def test_a_salted_lookup_equals_a_plain_join(spark, as_if_large, how, null_safe)
     assert bag(lookup(rows, dimension, ["key"], how, null_safe=null_safe)) == bag(expected)
 
 
+@pytest.mark.parametrize("key_type", ["BIGINT", "INT"])
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_a_sparse_lookup_equals_a_plain_join(spark, as_if_large, how, key_type):
+    keys = [None] * 200 + [1] * 300 + [*range(-500, 500)]
+    rows = inline_rows(spark, [(key, number % 7) for number, key in enumerate(keys)], "key BIGINT, number INT")
+    named = [(key, str(key)) for key in (None, 1, 1, *range(-300, 900, 9))]
+    dimension = inline_rows(spark, named, f"key {key_type}, name STRING")
+    assert bag(sparse_lookup(rows, dimension, ["key"], how)) == bag(rows.join(dimension, "key", how))
+
+
+def test_a_merge_shuffles_few_of_the_rows_that_stay(spark):
+    table = spark.range(50_000).withColumn("value", F.col("id"))
+    changes = spark.range(0, 50_000, 100).withColumns({"value": -F.col("id"), "is_delete": F.col("id") % 200 == 0})
+    with settings(spark, NEVER_BROADCAST):
+        merged = merge_changes(table, changes, ["id"])
+        assert bag(merged) == bag([(key, key if key % 100 else -key) for key in range(50_000) if key % 200])
+        assert 0 < shuffled_rows(merged) < 5000
+
+
 @given(entries=st.lists(st.tuples(KEYS, st.integers(0, 40)), min_size=30, max_size=90), descending=st.booleans())
 def test_cut_windows_equal_whole_ones(spark, as_if_large, entries, descending):
     rows = inline_rows(spark, entries, "key INT, seq INT")
