@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablecare.errors import VerificationError
 from tablecare.functions.images import row_hashes
+from tablecare.operators.grouping import aggregate_small_groups
 from tablecare.operators.reports import aggregate_rows, labelled, total, union_all
 
 _ORIGIN = "_origin"
@@ -52,8 +53,8 @@ def require_same_rows(source: DataFrame, copy: DataFrame) -> None:
 def compare_rows(source: DataFrame, copies: Mapping[str, DataFrame]) -> DataFrame:
     """For each named copy, count exactly the rows that it lacks and those that it has in excess.
 
-    Both counts are null for a copy with other columns. The source is read once however many copies there are,
-    and equal rows are counted in each task before the one shuffle.
+    Both counts are null for a copy with other columns. The source is shuffled once however many copies there are,
+    over one task per ``spark.tablecare.taskRows`` of its rows if it is large.
     """
     tables = [source, *copies.values()]
     in_source, *in_copies = [F.col(f"_count_{origin}") for origin in range(len(tables))]
@@ -76,10 +77,14 @@ def compare_rows(source: DataFrame, copies: Mapping[str, DataFrame]) -> DataFram
 
 
 def _count_each_row(tables: Sequence[DataFrame]) -> DataFrame:
-    """Each distinct row with its count in every table. A table unlike the first adds only blank rows."""
+    """Each distinct row with its count in every table. The tables unlike the first are counted in one more row."""
     source = tables[0]
-    blank = [F.lit(None).cast(field.dataType).alias(field.name) for field in source.schema]
-    alike = [rows if same_columns(source, rows) else rows.select(*blank) for rows in tables]
-    tagged = union_all(rows.withColumn(_ORIGIN, F.lit(origin)) for origin, rows in enumerate(alike))
     counts = [F.count_if(F.col(_ORIGIN) == origin).alias(f"_count_{origin}") for origin in range(len(tables))]
-    return tagged.groupBy(*source.columns).agg(*counts)
+    alike, unlike = [], []
+    for origin, rows in enumerate(tables):
+        (alike if same_columns(source, rows) else unlike).append(rows.withColumn(_ORIGIN, F.lit(origin)))
+    counted = aggregate_small_groups(union_all(alike), source.columns, counts, group_rows=len(alike))
+    if not unlike:
+        return counted
+    sizes = union_all(rows.select(_ORIGIN) for rows in unlike).agg(*counts)
+    return counted.unionByName(sizes, allowMissingColumns=True)

@@ -31,11 +31,15 @@ _MAX_PARTS = 2**16
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of a key. ``parts`` maps each one's hash to a number of parts of about ``part_rows`` rows."""
+    """The hot values of a key. ``parts`` maps each one's hash to a number of parts of about ``part_rows`` rows.
+
+    ``table_rows`` is about the number of all rows, hot or not, if they were sampled.
+    """
 
     key: StructType
     parts: Mapping[int, int]
     part_rows: float
+    table_rows: float = 0
 
     def __bool__(self) -> bool:
         return bool(self.parts)
@@ -108,7 +112,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     sampled = counts.pop(None, 0)
     part_size = sampled / min(_PARTS_PER_TASK * tasks, _MAX_PARTS)
     parts = {value: math.ceil(count / part_size) for value, count in counts.items() if count >= sampled / tasks / 2}
-    return HotKeys(key, parts, part_size / fraction)
+    return HotKeys(key, parts, part_size / fraction, sampled / fraction)
 
 
 def find_prolific_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[HotKeys, HotKeys]:

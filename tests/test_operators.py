@@ -1,6 +1,7 @@
 """The general operators against brute force, on the paths that they take for large and skewed tables."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 from tablecare.errors import SchemaError, UnusableKeyError, VerificationError
 from tablecare.operators.comparison import compare_checksums, compare_rows, require_same_rows
 from tablecare.operators.graphs import follow_chains, shortest_paths
+from tablecare.operators.grouping import distinct_rows
 from tablecare.operators.joins import as_of, fan_out, lookup, sparse_lookup
 from tablecare.operators.keyed import diff_tables, merge_changes
 from tablecare.operators.ordering import By, number_rows
 from tablecare.operators.rewrites import delete_rows, update_rows
 from tablecare.operators.skew import find_hot_keys
 from tablecare.operators.windows import Following, Preceding, RunningCount, over_groups
-from tablecare.session import settings
+from tablecare.session import TASK_ROWS_SETTING, settings
 from tablecare.sources.working import inline_rows
 from tests.support import bag, plan_of, shuffled_rows
 
@@ -246,6 +248,29 @@ def test_comparisons_count_copies_and_ignore_order(spark, source, other):
         assert compare_checksums(original, frames[result.copy_name]).first().verified == (wanted == found)
 
 
+@pytest.mark.parametrize("tasks_per_core", [2, 4])
+def test_a_comparison_takes_more_tasks_for_more_rows(spark, as_if_large, tasks_per_core):
+    tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    source, size = spark.range(100 * tasks), 100 * tasks
+    copies = {"shifted": spark.range(5, size + 5), "zeroed": source.selectExpr("0L AS id"), "renamed": source.toDF("x")}
+    with settings(spark, {TASK_ROWS_SETTING: "100"}):
+        compared = compare_rows(source, copies)
+    assert re.search(rf"hashpartitioning\(id#\w+, {tasks}\), REPARTITION_BY_NUM", plan_of(compared))
+    assert compared.collect() == [
+        ("shifted", size, size, True, 5, 5, False),
+        ("zeroed", size, size, True, size - 1, size - 1, False),
+        ("renamed", size, size, False, None, None, False),
+    ]
+
+
+def test_a_great_many_copies_of_a_row_collapse_before_their_shuffle(spark, skewed):
+    task_rows = 300_000 // spark.sparkContext.defaultParallelism
+    with settings(spark, {**NEVER_BROADCAST, TASK_ROWS_SETTING: str(task_rows)}):
+        counted = distinct_rows(skewed.select("key")).groupBy().count()
+        assert counted.collect() == [(400_001,)]
+        assert "REPARTITION_BY_NUM" in plan_of(counted) and shuffled_rows(counted) < 401_000
+
+
 def test_a_copy_with_another_type_is_not_the_same(spark):
     with pytest.raises(VerificationError):
         require_same_rows(spark.range(3), spark.range(3).select(F.col("id").cast("int")))
