@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tablecare.operators.skew import HotKeys, find_hot_keys, find_prolific_keys
 from tablecare.operators.windows import Preceding, over_groups
-from tablecare.session import parallelism
+from tablecare.session import parallelism, task_count, tasks_for
 from tablecare.sources.working import materialize
 
-_PART = "_part"
+_PART, _KEY = "_part", "_lookup_key"
 _LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 _MAX_BROADCAST_ROWS = 1_000_000
 
@@ -64,7 +64,7 @@ def lookup(
 
     A dimension within the broadcast threshold is broadcast. A larger one is joined by a shuffle in which
     only the hot keys are salted: their rows are cut into parts, and their dimension rows are repeated once
-    for each part.
+    for each part. Many rows get a task per ``spark.tablecare.taskRows``, so a task's memory does not grow with them.
 
     When ``rows`` are costly to compute, ``skewed_like`` names a plain table in which to look for the hot keys.
     It may have only some of the key columns.
@@ -153,14 +153,41 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null
     return null_safe_join(left, right, keys, how) if null_safe else left.join(right, list(keys), how)
 
 
+def _join_in_tasks(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool, tasks: int
+) -> DataFrame:
+    """The same join, by one shuffle of each side to so many tasks."""
+    if null_safe:
+        # Structs of one type are equal even with nulls inside.
+        key = F.struct(*keys).cast(left.select(*keys).union(right.select(*keys)).schema.toNullable())
+        left, right = left.withColumn(_KEY, key), right.withColumn(_KEY, key).drop(*keys)
+        return _join_in_tasks(left, right, [_KEY], how, False, tasks).drop(_KEY)
+    left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+    if how in ("inner", "left"):
+        return left.join(right, list(keys), how)
+    # Spark would move a semi or anti join ahead of the shuffle above, and shuffle for it in its own way.
+    found = right.select(*keys).distinct().withColumn("_found", F.lit(True))
+    marked = left.join(found.hint("merge"), list(keys), "left")
+    return marked.where(F.isnull("_found") if how == "left_anti" else F.isnotnull("_found")).drop("_found")
+
+
 def _shuffled_lookup(
     rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, hot: HotKeys, null_safe: bool
 ) -> DataFrame:
+    """Spark sizes a shuffle's tasks by compressed bytes, which for narrow rows are a fraction of what a sort holds."""
+    spark = rows.sparkSession
+    needed = tasks_for(spark, hot.table_rows)
+
+    def join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+        if needed <= spark.sparkContext.defaultParallelism:
+            return _join(left, right, on, how, null_safe)
+        return _join_in_tasks(left, right, on, how, null_safe, max(needed, task_count(spark)))
+
     if not hot:
-        return _join(rows, dimension, keys, how, null_safe)
+        return join(rows, dimension, keys)
     salted = rows.withColumn(_PART, _own_part(rows, hot))
     repeated = dimension.withColumn(_PART, F.explode(_all_parts(hot)))
-    return _join(salted, repeated, [*keys, _PART], how, null_safe).drop(_PART)
+    return join(salted, repeated, [*keys, _PART]).drop(_PART)
 
 
 def _sieve(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], words: int) -> tuple[DataFrame, DataFrame]:

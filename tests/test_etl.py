@@ -11,6 +11,7 @@ import pytest
 from tablecare.etl import cleaning, matching, queries, sql
 from tablecare.etl.repairs import convert_to_ledger
 from tablecare.etl.spend_models import learn_tiers
+from tablecare.session import TASK_ROWS_SETTING, settings
 from tablecare.sources.inputs import InputFolder
 from tablecare.sources.working import inline_rows, materialize
 from tests.support import assert_matches_sql, bag, plan_of, run_sql, write_tables
@@ -275,3 +276,25 @@ def test_names_are_matched_without_broadcasting_their_gaps(spark, tmp_path, monk
     expected = [(0, "matched", 0, 1, 1), (1, "ambiguous", None, 1, 2), *unmatched]
     assert bag(queries.crm_match_customers(spark, folder)) == bag(expected)
     assert "SortMergeJoin [gap" in plans[-1] and "BroadcastHashJoin [gap" not in plans[-1]
+
+
+@pytest.fixture
+def many_lines_dir(spark, as_if_large, tmp_path):
+    """Orders of one line each, enough for four tasks per core at 100 rows a task. Some lack their order or product."""
+    count = 400 * max(8, spark.sparkContext.defaultParallelism)
+    amounts = {"unit_price": Decimal("99.50"), "quantity": 2, "discount": Decimal("0.10")}
+    with settings(spark, {TASK_ROWS_SETTING: "100"}):
+        yield write_tables(
+            tmp_path / "input",
+            shop_customers=[{"customer_id": number, "country": "UK"} for number in range(80)],
+            shop_orders=[{"order_id": number, "customer_id": number % 90} for number in range(5, count)],
+            order_details=[{"order_id": number, "product_id": number, **amounts} for number in range(count)],
+            products=[{"product_id": number, "category_name": str(number % 7)} for number in range(count - 5)],
+        )
+
+
+def test_revenue_joins_the_lines_in_as_many_tasks_as_they_need(spark, many_lines_dir):
+    revenue = queries.revenue_by_segment(spark, many_lines_dir)
+    tasks = InputFolder(spark, many_lines_dir)["order_details"].count() // 100
+    assert plan_of(revenue).count(f", {tasks}), REPARTITION_BY_NUM") == 4
+    assert_matches_sql(revenue, many_lines_dir, sql.REVENUE_BY_SEGMENT)

@@ -110,6 +110,19 @@ def test_a_salted_lookup_equals_a_plain_join(spark, as_if_large, how, null_safe)
     assert bag(lookup(rows, dimension, ["key"], how, null_safe=null_safe)) == bag(expected)
 
 
+@pytest.mark.parametrize("null_safe", [False, True])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_of_many_rows_is_shuffled_once_to_enough_tasks(spark, as_if_large, how, null_safe):
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    rows = spark.range(50 * tasks).selectExpr("id", "if(id % 3 = 0, null, id) AS key")
+    dimension = inline_rows(spark, [(None, "none"), (1, "one"), (1, "uno"), (3, "three")], "key BIGINT, name STRING")
+    expected = lookup(rows, dimension, ["key"], how, null_safe=null_safe)
+    with settings(spark, {TASK_ROWS_SETTING: "50"}):
+        joined = lookup(rows, dimension, ["key"], how, null_safe=null_safe)
+    assert plan_of(joined).count("Exchange") == plan_of(joined).count(f", {tasks}), REPARTITION_BY_NUM") == 2
+    assert joined.columns == expected.columns and bag(joined) == bag(expected)
+
+
 @pytest.mark.parametrize("key_type", ["BIGINT", "INT"])
 @pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
 def test_a_sparse_lookup_equals_a_plain_join(spark, as_if_large, how, key_type):
