@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tablecare.etl import cleaning, matching, queries, sql
+from tablecare.etl import cleaning, matching, quality, queries, sql
 from tablecare.etl.repairs import convert_to_ledger
 from tablecare.etl.spend_models import learn_tiers
 from tablecare.session import TASK_ROWS_SETTING, settings
@@ -298,3 +298,12 @@ def test_revenue_joins_the_lines_in_as_many_tasks_as_they_need(spark, many_lines
     tasks = InputFolder(spark, many_lines_dir)["order_details"].count() // 100
     assert plan_of(revenue).count(f", {tasks}), REPARTITION_BY_NUM") == 4
     assert_matches_sql(revenue, many_lines_dir, sql.REVENUE_BY_SEGMENT)
+
+
+def test_no_task_checks_many_more_order_lines_than_it_is_meant_to(spark, many_lines_dir, output):
+    tables = InputFolder(spark, many_lines_dir).read("order_details", "shop_orders", "products")
+    checked = quality.check_order_lines(*tables).selectExpr("spark_partition_id() AS task", "reason")
+    assert max(Counter(line.task for line in checked.collect()).values()) < 200
+    rejected = queries.validate_order_lines(spark, many_lines_dir, output.path)
+    assert_matches_sql(rejected, many_lines_dir, sql.REJECTED_ORDER_LINES)
+    assert bag(output["checked_order_lines"].read().select(*tables[0].columns)) == bag(tables[0])
