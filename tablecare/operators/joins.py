@@ -19,6 +19,9 @@ _PART, _KEY = "_part", "_lookup_key"
 _LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 _MAX_BROADCAST_ROWS = 1_000_000
 
+# A key takes at least about this much room in a file, which spares the smallest dimensions a count.
+_MIN_BYTES_PER_KEY = 1
+
 # A sieve is a Bloom filter kept as a table of 64-bit words. Once it is full it lets more rows through, and loses none.
 _SIEVED_JOINS = ("inner", "left_semi", "left_anti")
 _KEYS_PER_WORD = 4
@@ -62,9 +65,12 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``dimension`` that has few rows per key.
 
-    A dimension within the broadcast threshold is broadcast. A larger one is joined by a shuffle in which
-    only the hot keys are salted: their rows are cut into parts, and their dimension rows are repeated once
-    for each part. Many rows get a task per ``spark.tablecare.taskRows``, so a task's memory does not grow with them.
+    A dimension within the broadcast threshold is broadcast, unless it is found to have over a million rows: the
+    threshold goes by compressed bytes, and a hash table of narrow rows is many times as large.
+
+    Any other is joined by a shuffle in which only the hot keys are salted: their rows are cut into parts, and their
+    dimension rows are repeated once for each part. Many rows get a task per ``spark.tablecare.taskRows``, so a task's
+    memory does not grow with them.
 
     When ``rows`` are costly to compute, ``skewed_like`` names a plain table in which to look for the hot keys.
     It may have only some of the key columns.
@@ -72,7 +78,10 @@ def lookup(
     if how not in _LOOKUP_JOINS:
         raise ValueError(f"how must be one of {_LOOKUP_JOINS}, not {how!r}")
     if fits_broadcast(dimension):
-        return _join(rows, F.broadcast(dimension), keys, how, null_safe)
+        if _has_few_rows(dimension):
+            return _join(rows, F.broadcast(dimension), keys, how, null_safe)
+        # Without the hint, Spark would still broadcast it for its few bytes.
+        dimension = dimension.hint("merge")
     hot = find_hot_keys(rows if skewed_like is None else skewed_like, keys)
     return _shuffled_lookup(rows, dimension, keys, how, hot, null_safe)
 
@@ -149,6 +158,11 @@ def as_of(
     return answered.where("_asks").drop("_asks", "_setting")
 
 
+def _has_few_rows(dimension: DataFrame) -> bool:
+    is_tiny = estimated_bytes(dimension) <= _MAX_BROADCAST_ROWS * _MIN_BYTES_PER_KEY
+    return is_tiny or dimension.count() <= _MAX_BROADCAST_ROWS
+
+
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:
     return null_safe_join(left, right, keys, how) if null_safe else left.join(right, list(keys), how)
 

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import json
 from collections import Counter
 from pathlib import Path
 
@@ -78,3 +79,21 @@ def shuffled_rows(collected):
         return own + sum(written_below(children.apply(index)) for index in range(children.size()))
 
     return written_below(collected._jdf.queryExecution().executedPlan())
+
+
+def peak_task_memory(spark, log_folder, action):
+    """The most bytes that one task of an action held for joins and sorts, by an event log kept in an empty folder."""
+    jvm, context = spark._jvm, spark._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    folder = jvm.java.net.URI(log_folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), folder, plain)
+    log.start()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (log_folder / "events").read_text().splitlines())
+    return max(event["Task Metrics"]["Peak Execution Memory"] for event in events if "Task Metrics" in event)

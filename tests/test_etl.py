@@ -3,6 +3,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -11,10 +12,11 @@ import pytest
 from tablecare.etl import cleaning, matching, quality, queries, sql
 from tablecare.etl.repairs import convert_to_ledger
 from tablecare.etl.spend_models import learn_tiers
+from tablecare.operators.joins import fits_broadcast
 from tablecare.session import TASK_ROWS_SETTING, settings
 from tablecare.sources.inputs import InputFolder
 from tablecare.sources.working import inline_rows, materialize
-from tests.support import assert_matches_sql, bag, plan_of, run_sql, write_tables
+from tests.support import assert_matches_sql, bag, peak_task_memory, plan_of, run_sql, write_tables
 
 GROSS_SPEND = f"""
 SELECT customer_id, country, sum({sql.GROSS}) AS gross
@@ -307,3 +309,40 @@ def test_no_task_checks_many_more_order_lines_than_it_is_meant_to(spark, many_li
     rejected = queries.validate_order_lines(spark, many_lines_dir, output.path)
     assert_matches_sql(rejected, many_lines_dir, sql.REJECTED_ORDER_LINES)
     assert bag(output["checked_order_lines"].read().select(*tables[0].columns)) == bag(tables[0])
+
+
+def write_lines_and_orders(spark, folder, line_count, order_count):
+    """One file of lines and one of orders. Some lines lack their order or product, or have no quantity."""
+    write_tables(folder, shop_orders=[], products=[{"product_id": number} for number in range(1, 500)])
+    no_orders = InputFolder(spark, str(folder))["shop_orders"]
+    orders = no_orders.unionByName(spark.range(1, order_count + 1).toDF("order_id"), allowMissingColumns=True)
+    orders.coalesce(1).write.parquet(f"{folder}/shop_orders.parquet", mode="append")
+    lines = spark.range(line_count, numPartitions=1).selectExpr(
+        "id % 701 AS order_id",
+        "id % 499 AS product_id",
+        "CAST(99.5 AS DECIMAL(12,2)) AS unit_price",
+        "int(id % 907) AS quantity",
+        "CAST(0.1 AS DECIMAL(4,2)) AS discount",
+    )
+    lines.write.parquet(f"{folder}/order_details.parquet")
+    return str(folder)
+
+
+def test_very_many_orders_are_not_broadcast_to_their_lines_though_their_file_is_small(spark, tmp_path):
+    folder = write_lines_and_orders(spark, tmp_path, line_count=2_000, order_count=1_500_000)
+    lines, orders, products = InputFolder(spark, folder).read("order_details", "shop_orders", "products")
+    plan = plan_of(quality.check_order_lines(lines, orders, products))
+    assert fits_broadcast(orders)
+    assert "SortMergeJoin [order_id" in plan and "BroadcastHashJoin [product_id" in plan
+    assert_matches_sql(queries.validate_order_lines(spark, folder), folder, sql.REJECTED_ORDER_LINES)
+
+
+def test_a_task_needs_no_more_memory_to_store_more_order_lines(spark, tmp_path_factory, output):
+    def memory_for(line_count):
+        folder = write_lines_and_orders(spark, tmp_path_factory.mktemp("input"), line_count, order_count=1_000)
+        validate = partial(queries.validate_order_lines, spark, folder, output.path)
+        memory = peak_task_memory(spark, tmp_path_factory.mktemp("events"), validate)
+        assert output["checked_order_lines"].read().count() == line_count
+        return memory
+
+    assert memory_for(400_000) <= memory_for(2_000)

@@ -123,6 +123,21 @@ def test_a_lookup_of_many_rows_is_shuffled_once_to_enough_tasks(spark, as_if_lar
     assert joined.columns == expected.columns and bag(joined) == bag(expected)
 
 
+@pytest.mark.parametrize("null_safe", [False, True])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_dimension_of_few_bytes_but_many_rows_is_not_broadcast(spark, monkeypatch, how, null_safe):
+    rows = spark.range(150 * spark.sparkContext.defaultParallelism).selectExpr("id", "if(id % 3 = 0, null, id) AS key")
+    dimension = inline_rows(spark, [(None, "none"), (1, "one"), (1, "uno"), (3, "three")], "key BIGINT, name STRING")
+    expected = lookup(rows, dimension, ["key"], how, null_safe=null_safe)
+    assert "BroadcastHashJoin" in plan_of(expected)
+    monkeypatch.setattr("tablecare.operators.joins._MAX_BROADCAST_ROWS", 3)
+    for task_rows in ("50", "500000"):
+        with settings(spark, {TASK_ROWS_SETTING: task_rows}):
+            joined = lookup(rows, dimension, ["key"], how, null_safe=null_safe)
+        assert joined.columns == expected.columns and bag(joined) == bag(expected)
+        assert "Broadcast" not in plan_of(joined)
+
+
 @pytest.mark.parametrize("key_type", ["BIGINT", "INT"])
 @pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
 def test_a_sparse_lookup_equals_a_plain_join(spark, as_if_large, how, key_type):
